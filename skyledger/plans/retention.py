@@ -1,0 +1,58 @@
+"""Finding files that no table uses and that are old enough to go.
+
+Overwritten data disappears when Spark commits the overwrite. What lingers is the output of jobs
+that were killed before they committed, and of micro-batches that a stream had to repeat.
+
+Nothing is deleted here. The library never removes files that it did not just write, so the list
+is meant for an operator or for the store's own lifecycle rules.
+"""
+
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.clock import as_utc
+from skyledger.sources import files
+from skyledger.sources.bronze import scan_states
+from skyledger.sources.warehouse import Warehouse
+
+RETENTION = timedelta(hours=168)
+
+# Where Spark keeps a job's output until it commits. Ordinary listings skip these folders.
+_STAGING_FOLDERS = "{_temporary,.spark-staging-*}"
+
+
+def unused_files(table: DataFrame, location: str) -> DataFrame:
+    """The data files under a table's location that a read of the table does not touch."""
+    spark = table.sparkSession
+    folders = [location, *files.matching(spark, f"{location}/{_STAGING_FOLDERS}")]
+    stored = spark.read.load(folders, "binaryFile", recursiveFileLookup=True).select(
+        F.input_file_name().alias("path"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("written_at"),
+    )
+    used = spark.createDataFrame([(path,) for path in table.inputFiles()], "path string")
+    return stored.join(used, "path", "left_anti")
+
+
+def expired_files(
+    bronze: str, warehouse: Warehouse, clock: datetime | None = None, retention: timedelta = RETENTION
+) -> DataFrame:
+    """The unused files of bronze, flights and anomalies that were written before the retention.
+
+    Younger ones are left alone, since a job that is still running may yet commit them.
+    """
+    tables = {
+        "live_states": (scan_states(warehouse.spark, bronze), bronze),
+        "silver_flights": (warehouse.flights.read(), warehouse.flights.location),
+        "silver_anomalies": (warehouse.anomalies.read(), warehouse.anomalies.location),
+    }
+    listings = (
+        unused_files(rows, location).select(F.lit(name).alias("table_name"), "*")
+        for name, (rows, location) in tables.items()
+        if files.exists(warehouse.spark, location)
+    )
+    unused = reduce(DataFrame.unionByName, listings)
+    return unused.where(F.col("written_at") < as_utc(clock) - retention)
