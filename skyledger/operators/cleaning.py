@@ -35,11 +35,11 @@ def report_columns(columns: Sequence[str]) -> list[Column]:
     """Unpack ``columns`` from the key and the struct of ``first_report``, with NaN as null."""
 
     def unpack(name: str) -> Column:
-        value = F.col(name) if name in REPORT_KEY else F.col("report")[name]
+        value = F.col("report")[name]
         is_double = schemas.BRONZE[name].dataType == schemas.DOUBLE
         return (nan_to_null(value) if is_double else value).alias(name)
 
-    return [unpack(name) for name in columns]
+    return [F.col(name) if name in REPORT_KEY else unpack(name) for name in columns]
 
 
 def drop_unlocated(states: DataFrame) -> DataFrame:
@@ -54,7 +54,9 @@ def dedupe_states(states: DataFrame, columns: Sequence[str] | None = None) -> Da
     shuffle. ``columns`` are the ones to return; all bronze columns by default.
     """
     columns = columns or schemas.BRONZE.names
-    return states.groupBy(*REPORT_KEY).agg(first_report(columns)).select(*report_columns(columns))
+    # Time comes first because the groups are sorted, and bronze is nearly in that order already.
+    polls = states.groupBy("api_timestamp", "icao24")
+    return polls.agg(first_report(columns)).select(*report_columns(columns))
 
 
 def clean_states(states: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -67,6 +67,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    # Spark 4.1 cannot cache a plan that is sorted by a column it no longer has. This merges no
+    # partitions, but makes the plan forget its order.
+    rows = rows.coalesce(2**31 - 1)
     try:
         yield rows.persist()
     finally:

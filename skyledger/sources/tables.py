@@ -74,7 +74,7 @@ class Table:
         if self._is_empty():
             self.overwrite_partitions(rows)
             return
-        with cached(rows):
+        with cached(rows) as rows:
             stale = self._partitions_of(self.read()) - self._partitions_of(rows)
             self.overwrite_partitions(rows)
         self._clear(stale)
@@ -85,7 +85,7 @@ class Table:
         Only the partitions that gain or lose a row are rewritten. Nothing is deleted except the
         keys listed in ``delete``. Repeating an upsert changes nothing.
         """
-        with cached(rows):
+        with cached(rows) as rows:
             filled = self._partitions_of_unique(rows)
             if self._is_empty():
                 self.overwrite_partitions(rows)

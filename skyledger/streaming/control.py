@@ -30,8 +30,8 @@ def for_each_batch(
     """
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            handle(batch, batch_id)
+        with cached(batch) as rows:
+            handle(rows, batch_id)
 
     return stream_writer.foreachBatch(handle_cached).start()
 
