@@ -10,7 +10,7 @@ from skyledger.functions.clock import utc_date
 from skyledger.functions.geo import signed_turn
 from skyledger.functions.values import is_airborne, is_finite
 from skyledger.learning.holdout import in_last_days
-from skyledger.operators.tracks import POSITION, aggregate_flights, direct_km, previous_point
+from skyledger.operators.tracks import POSITION, direct_km, flight_points, per_flight
 from skyledger.runtime import materialize
 
 # Categories below this one mean that the transponder did not say.
@@ -40,32 +40,32 @@ def flight_features(states: DataFrame) -> DataFrame:
     speed, altitude, rate = (
         F.when(is_airborne(), F.col(name)) for name in ("velocity", "baro_altitude", "vertical_rate")
     )
-    turn = F.abs(signed_turn(previous_point("true_track"), "true_track"))
-    flights = aggregate_flights(
-        states,
-        (*POSITION, "baro_altitude", "velocity", "vertical_rate", "true_track", "category"),
-        F.avg(speed).alias("mean_speed"),
-        F.max(speed).alias("top_speed"),
-        F.stddev(speed).alias("speed_spread"),
-        F.avg(altitude).alias("mean_altitude"),
-        F.max(altitude).alias("top_altitude"),
-        F.avg(F.when(rate > 1, rate)).alias("climb_rate"),
-        F.avg(F.when(rate < -1, -rate)).alias("descent_rate"),
-        F.avg(turn).alias("turn_per_report"),
-        F.avg(F.col("on_ground").cast("int")).alias("ground_share"),
-        F.avg(F.when(F.col("on_ground"), F.col("velocity"))).alias("taxi_speed"),
-    ).withColumns(
-        {
-            "seconds": F.col("last.api_timestamp") - F.col("first.api_timestamp"),
-            "direct_km": direct_km(),
-        }
+    fields = (*POSITION, "baro_altitude", "velocity", "vertical_rate", "true_track", "category")
+    category, time = F.col("first.category"), F.col("api_timestamp")
+    flights = (
+        flight_points(states, fields)
+        .groupBy(
+            "flight_id",
+            utc_date("first.api_timestamp").alias("flight_date"),
+            F.when(category >= FIRST_KNOWN_CATEGORY, category).alias("known_category"),
+        )
+        .agg(
+            F.avg(speed).alias("mean_speed"),
+            F.max(speed).alias("top_speed"),
+            F.stddev(speed).alias("speed_spread"),
+            F.avg(altitude).alias("mean_altitude"),
+            F.max(altitude).alias("top_altitude"),
+            F.avg(F.when(rate > 1, rate)).alias("climb_rate"),
+            F.avg(F.when(rate < -1, -rate)).alias("descent_rate"),
+            F.avg(F.abs(signed_turn("previous.true_track", "true_track"))).alias("turn_per_report"),
+            F.avg(F.col("on_ground").cast("int")).alias("ground_share"),
+            F.avg(F.when(F.col("on_ground"), F.col("velocity"))).alias("taxi_speed"),
+            (F.max(time) - F.min(time)).alias("seconds"),
+            per_flight(direct_km()).alias("direct_km"),
+        )
     )
-    category = F.col("first.category")
-    return flights.select(
-        "flight_id",
-        utc_date("first.api_timestamp").alias("flight_date"),
-        F.when(category >= FIRST_KNOWN_CATEGORY, category).alias("known_category"),
-        *(F.when(is_finite(name), F.col(name)).otherwise(_MISSING).alias(name) for name in FEATURES),
+    return flights.withColumns(
+        {name: F.when(is_finite(name), F.col(name)).otherwise(_MISSING) for name in FEATURES}
     )
 
 

@@ -17,13 +17,7 @@ from skyledger.functions.geo import (
     interpolate_longitude,
 )
 from skyledger.operators.proximity import SiteIndex
-from skyledger.operators.tracks import (
-    POSITION,
-    direct_km,
-    flight_points,
-    is_plausible_step,
-    previous_point,
-)
+from skyledger.operators.tracks import POSITION, direct_km, flight_points, is_plausible_step
 from skyledger.runtime import materialize
 
 # Shares of the way from one end to the other; closer together on departure and approach.
@@ -38,7 +32,7 @@ def track_shapes(states: DataFrame, airports: DataFrame, min_km: float = 30) ->
     An end is named by its airport, or else by its one-degree cell. Ground stays and circuits,
     which end within ``min_km`` of their start, follow no corridor and are left out.
     """
-    before, now = _progress(*map(previous_point, POSITION)), _progress(*map(F.col, POSITION))
+    before, now = _progress("previous.latitude", "previous.longitude"), _progress(*POSITION)
     share = (F.col("goal") - F.col("before")) / (F.col("now") - F.col("before"))
     passages = (
         flight_points(states, POSITION)
@@ -116,7 +110,7 @@ def learn_corridors(states: DataFrame, airports: DataFrame, max_spread_km: float
     return corridors.withColumns({"latitudes": latitudes, "longitudes": longitudes}).drop("centre")
 
 
-def _progress(lat: Column, lon: Column) -> Column:
+def _progress(lat: str, lon: str) -> Column:
     """From 0 at a flight's start to 1 at its end. Waiting or holding makes no progress."""
     flown = great_circle_km("first.latitude", "first.longitude", lat, lon)
     return F.try_divide(flown, flown + great_circle_km(lat, lon, "last.latitude", "last.longitude"))

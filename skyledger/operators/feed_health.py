@@ -1,6 +1,6 @@
 """How well the feed and its ingestion are doing: freshness, outages, lateness and repeats."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +29,17 @@ BRONZE_TESTS = (
 def check_freshness(
     states: DataFrame, as_of: datetime | None = None, max_age: int = MAX_AGE_SECONDS
 ) -> DataFrame:
-    """One row that says how old the newest stored report is, and whether that is healthy."""
-    checked_at = F.lit(as_utc(as_of))
-    ingested = parse_instant("ingested_at")
-    newest = states.where(ingested <= checked_at).agg(F.max(ingested).alias("newest"))
-    return newest.select(*_freshness(checked_at, F.col("newest"), max_age))
+    """One row that says how old the newest stored report is, and whether that is healthy.
+
+    While the stream is running, only the partitions of the last two hours are read.
+    """
+    as_of = as_utc(as_of)
+    ingested, since = parse_instant("ingested_at"), as_of - timedelta(hours=1)
+    day, hour = F.col("ingest_date"), F.col("ingest_hour")
+    stored = states.where(ingested <= as_of)
+    recent = stored.where((day > since.date()) | ((day == since.date()) & (hour >= since.hour)))
+    newest = (stored if recent.isEmpty() else recent).agg(F.max(ingested).alias("newest"))
+    return newest.select(*_freshness(F.lit(as_of), F.col("newest"), max_age))
 
 
 def replay_freshness_checks(

@@ -48,7 +48,7 @@ def simplify_tracks(
     points = flight_points(states, POSITION).select(
         "flight_id",
         F.col("first.api_timestamp").alias("span"),
-        F.col("state_count").alias("span_points"),
+        F.col("row_count").alias("span_points"),
         *_POINT,
     )
     spans = (

@@ -6,8 +6,8 @@ few rows at the edges of each slice meet per key, to carry information from slic
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,9 @@ from skyledger.functions.clock import DAY, period_number, periods_between
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
 Total = tuple[Callable[[Column], Column], Column]
 
+# What every summary of a run holds, and how to merge it from the summaries of its pieces.
+_SUMMARY = {"first": F.min, "last": F.max, "row_count": F.sum}
+
 # The slice of rows without a time, which come before all others.
 _UNTIMED_SLICE = -(2**63)
 
@@ -88,8 +91,8 @@ class Runs:
     """A way to cut each key's rows, in time order, into runs such as flights or ground stays.
 
     ``breaks(before, row)`` is given two consecutive rows, as structs of the time and ``fields``,
-    and says whether a new run starts at the second; null counts as no. Times must be unique per
-    key. A row without a time comes first.
+    and says whether a new run starts at the second; null counts as no. Keys are text, and times
+    must be unique per key. A row without a time comes first.
     """
 
     keys: Sequence[str]
@@ -98,26 +101,6 @@ class Runs:
     time: str = "api_timestamp"
     slice_seconds: int = DAY
 
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Add ``previous`` (the row before), ``starts_run`` and ``run``, counted per key from 1."""
-        cut = self._cut(rows)
-        history = Window.partitionBy(*self.keys).orderBy("_slice")
-        starts = self._starts(F.col("_carried"), F.col("first")).cast("long") + F.col("_cuts")
-        handovers = (
-            cut.groupBy(*self.keys, "_slice")
-            .agg(*self.aggregates({}), F.max("_piece").alias("_cuts"))
-            .withColumn("_carried", F.lag("last").over(history))
-            .withColumn("_first_run", F.sum(starts).over(history) - F.col("_cuts"))
-            .select(*self.keys, "_slice", "_carried", "_first_run")
-        )
-        previous = F.coalesce("_before", "_carried")
-        return cut.join(handovers.hint("merge"), [*self.keys, "_slice"]).select(
-            *rows.columns,
-            previous.alias("previous"),
-            self._starts(previous, self._row()).alias("starts_run"),
-            (F.col("_first_run") + F.col("_piece")).alias("run"),
-        )
-
     def summarize(
         self,
         rows: DataFrame,
@@ -129,8 +112,8 @@ class Runs:
     ) -> DataFrame:
         """Give one row per run: its keys, ``first`` and ``last`` row, ``row_count`` and totals.
 
-        This equals grouping the result of ``label``, but passes over the rows only once: each
-        slice is reduced to pieces of runs, and the pieces are stitched together.
+        It passes over the rows once: each slice is reduced to pieces of runs, and the pieces that
+        continue each other are merged.
 
         ``keep`` selects runs by their summary. ``numbered`` adds ``run``, which also counts the
         runs that were not kept; all kept runs of a key then meet, so ``keep`` should limit how
@@ -138,17 +121,41 @@ class Runs:
         """
         totals = totals or {}
         keep = F.lit(True) if keep is None else keep
-        pieces = (
-            self._cut(rows)
-            .groupBy(*self.keys, "_slice", "_piece")
-            .agg(*self.aggregates(totals), F.max("_at_edge").alias("_at_edge"))
-            .where(F.col("_at_edge") | keep)
-        )
+        pieces = self._pieces(self._cut(rows), totals, keep)
         if resume is not None:
             earlier = resume.withColumns({"_piece": F.lit(0), "_at_edge": F.lit(True)})
             pieces = pieces.unionByName(earlier, allowMissingColumns=True)
-        runs = self._stitch(pieces, totals, numbered).where(keep)
-        return runs if numbered else runs.drop("run")
+        mergers = _SUMMARY | {name: combine for name, (combine, _) in totals.items()}
+        merged = (merge(F.col(name)).alias(name) for name, merge in mergers.items())
+        runs = self._number(pieces, numbered).groupBy(*self.keys, "_apart", "run").agg(*merged)
+        return runs.where(keep).drop("_apart", *(() if numbered else ("run",)))
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``previous`` (the row before), ``starts_run`` and ``run``, counted per key from 1."""
+        previous = F.coalesce("_before", "_carried")
+        return self._with_slice_facts(rows, Runs._openings).select(
+            *rows.columns,
+            previous.alias("previous"),
+            self._starts(previous, self._row()).alias("starts_run"),
+            (F.col("_first_run") + F.col("_piece")).alias("run"),
+        )
+
+    def members(self, rows: DataFrame, keep: Column) -> DataFrame:
+        """The rows of the runs that ``keep`` selects, each with its run's numbered summary.
+
+        ``previous`` is the row before within the run.
+        """
+        own_run = F.col("_runs")[F.col("_piece")]
+        continues = F.col(self.time) > own_run["first"][self.time]
+        return (
+            self._with_slice_facts(rows, partial(Runs._kept_runs, keep=keep))
+            .where(own_run.isNotNull())
+            .select(
+                *rows.columns,
+                F.when(continues, F.coalesce("_before", own_run["_carried"])).alias("previous"),
+                *(own_run[name].alias(name) for name in ("run", *_SUMMARY)),
+            )
+        )
 
     def aggregates(self, totals: Mapping[str, Total]) -> list[Column]:
         """The columns of a run's summary, for rows that are already grouped by run."""
@@ -163,7 +170,7 @@ class Runs:
         return F.struct(self.time, *self.fields)
 
     def _starts(self, before: Column, row: Column) -> Column:
-        return before.isNull() | F.coalesce(self.breaks(before, row), F.lit(False))
+        return before.isNull() | self.breaks(before, row).eqNullSafe(True)
 
     def _cut(self, rows: DataFrame) -> DataFrame:
         """Number the pieces of each slice from 0. Only piece 0 can continue an earlier run."""
@@ -186,24 +193,65 @@ class Runs:
             )
         )
 
-    def _stitch(self, pieces: DataFrame, totals: Mapping[str, Total], numbered: bool) -> DataFrame:
-        """Merge the pieces that continue each other across slices."""
-        # Pieces inside a slice are whole runs; unless they need a number, they stay apart.
+    def _pieces(self, cut: DataFrame, totals: Mapping[str, Total], keep: Column) -> DataFrame:
+        """Summarise each piece, dropping whole runs that are not wanted."""
+        return (
+            cut.groupBy(*self.keys, "_slice", "_piece")
+            .agg(*self.aggregates(totals), F.max("_at_edge").alias("_at_edge"))
+            .where(F.col("_at_edge") | keep)
+        )
+
+    def _number(self, pieces: DataFrame, numbered: bool) -> DataFrame:
+        """Give the pieces that continue each other the same ``_apart`` and ``run``."""
+        # Pieces inside a slice are whole runs; unless they need a true number, they stay apart.
         apart = F.when(~F.col("_at_edge") & F.lit(not numbered), F.col("_slice"))
         ordered = Window.partitionBy(*self.keys, "_apart").orderBy("_start")
         piece = F.col("_piece")
-        opens = self._starts(F.lag("last").over(ordered), F.col("first")).cast("long")
-        advance = F.when(piece == 0, opens).otherwise(piece - F.lag(piece, 1, 0).over(ordered))
+        opens = self._starts(F.col("_carried"), F.col("first")).cast("long")
+        advance = F.when(piece == 0, opens).otherwise(piece - F.col("_piece_before"))
         return (
             pieces.withColumns({"_apart": apart, "_start": F.col("first")[self.time]})
-            .withColumn("_advance", advance)
-            .withColumn("run", F.sum("_advance").over(ordered))
-            .groupBy(*self.keys, "_apart", "run")
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.sum("row_count").alias("row_count"),
-                *(combine(F.col(name)).alias(name) for name, (combine, _) in totals.items()),
+            .select(
+                "*",
+                F.lag("last").over(ordered).alias("_carried"),
+                F.lag(piece, default=0).over(ordered).alias("_piece_before"),
             )
-            .drop("_apart")
+            .withColumn("run", F.sum(advance).over(ordered))
+        )
+
+    def _with_slice_facts(
+        self, rows: DataFrame, facts: Callable[["Runs", DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Cut rows and join them with one row of facts per slice, without shuffling them again.
+
+        A null-safe join would shuffle, so a null key is spelled as a flag until after the join.
+        """
+        flags = {key: f"_has_{key}" for key in self.keys}
+        flagged = replace(self, keys=(*self.keys, *flags.values()))
+        rows = rows.withColumns({flag: F.isnotnull(key) for key, flag in flags.items()})
+        cut = flagged._cut(rows.fillna("", list(self.keys)))
+        joined = cut.join(facts(flagged, cut).hint("merge"), [*flagged.keys, "_slice"])
+        return joined.withColumns({key: F.when(F.col(flags[key]), F.col(key)) for key in flags})
+
+    def _openings(self, cut: DataFrame) -> DataFrame:
+        """Per slice: the last row before it, and the number of the run that it opens with."""
+        history = Window.partitionBy(*self.keys).orderBy("_slice")
+        starts = self._starts(F.col("_carried"), F.col("first")).cast("long") + F.col("_cuts")
+        return (
+            cut.groupBy(*self.keys, "_slice")
+            .agg(*self.aggregates({}), F.max("_piece").alias("_cuts"))
+            .withColumn("_carried", F.lag("last").over(history))
+            .withColumn("_first_run", F.sum(starts).over(history) - F.col("_cuts"))
+        )
+
+    def _kept_runs(self, cut: DataFrame, keep: Column) -> DataFrame:
+        """Per slice: a map from each of its kept pieces to the summary of the whole run."""
+        whole_run = Window.partitionBy(*self.keys, "_apart", "run")
+        entry = F.struct("_piece", F.struct("run", *_SUMMARY, "_carried"))
+        return (
+            self._number(self._pieces(cut, {}, keep), numbered=True)
+            .withColumns({name: merge(name).over(whole_run) for name, merge in _SUMMARY.items()})
+            .where(keep)
+            .groupBy(*self.keys, "_slice")
+            .agg(F.map_from_entries(F.collect_list(entry)).alias("_runs"))
         )

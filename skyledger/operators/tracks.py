@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import MINUTE, period_number, utc_date
 from skyledger.functions.geo import great_circle_km, interpolate, interpolate_longitude
 from skyledger.operators.cleaning import REPORT_KEY, clean_states
-from skyledger.operators.flights import (
-    SEGMENT_KEY,
-    flight_id,
-    is_flight,
-    label_segments,
-    segmentation,
-)
+from skyledger.operators.flights import flight_id, is_flight, segmentation
 
 POSITION = ("latitude", "longitude")
 
@@ -30,45 +24,25 @@ TRACK_LISTS = {
 }
 
 
-def aggregate_flights(states: DataFrame, fields: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate the reports of each flight, next to its id and its ``first`` and ``last`` report.
+def flight_points(states: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The clean reports that belong to flights, with their time, ground flag and ``fields``.
 
-    The aggregates can use the time, the ground flag, ``fields`` and ``previous_point``.
+    Each also has its ``flight_id``, the flight's ``row_count``, and three reports as structs: the
+    flight's ``first`` and ``last``, and the ``previous`` one, which is null at the departure.
     """
-    return (
-        label_segments(states, fields)
-        .groupBy(*SEGMENT_KEY)
-        .agg(*segmentation(fields).aggregates({}), *aggregates)
-        .where(is_flight())
-        .withColumn("flight_id", flight_id())
-    )
-
-
-def flight_points(states: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The reports that belong to flights, each with its flight's id, size and two end reports."""
     reports = clean_states(states, (*REPORT_KEY, "on_ground", *fields))
-    flights = (
-        segmentation(fields)
-        .summarize(reports, keep=is_flight(), numbered=True)
-        .withColumnsRenamed({"run": "segment", "row_count": "state_count"})
-    )
-    points = label_segments(states, fields).join(flights.hint("merge"), list(SEGMENT_KEY))
-    return points.withColumn("flight_id", flight_id())
-
-
-def previous_point(name: str) -> Column:
-    """A column of the report before, or null on the first report of a flight."""
-    return F.when(~F.col("is_new_flight"), F.col("previous")[name])
+    points = segmentation(fields).members(reports, keep=is_flight())
+    return points.withColumnRenamed("run", "segment").withColumn("flight_id", flight_id())
 
 
 def step_km() -> Column:
     """How far a flight moved since its previous report."""
-    return great_circle_km(*map(previous_point, POSITION), *POSITION)
+    return great_circle_km("previous.latitude", "previous.longitude", *POSITION)
 
 
 def is_plausible_step() -> Column:
     """True when a report has one before it in its flight, and an aircraft could fly that step."""
-    seconds = F.col("api_timestamp") - previous_point("api_timestamp")
+    seconds = F.col("api_timestamp") - F.col("previous.api_timestamp")
     return 1000 * step_km() <= MAX_SPEED * seconds
 
 
@@ -77,29 +51,36 @@ def direct_km() -> Column:
     return great_circle_km("first.latitude", "first.longitude", "last.latitude", "last.longitude")
 
 
+def per_flight(value: Column) -> Column:
+    """Aggregate a value that all points of a flight share, computing it only at the departure."""
+    return F.max(F.when(F.isnull("previous"), value))
+
+
 def path_lengths(states: DataFrame) -> DataFrame:
     """The distance that each flight really flew, against the direct one."""
-    flights = aggregate_flights(
-        states,
-        POSITION,
-        F.sum(step_km()).alias("path_km"),
-        F.max(step_km()).alias("longest_step_km"),
-    )
     direct = F.col("direct_km")
-    return flights.select(
-        "flight_id", "path_km", "longest_step_km", direct_km().alias("direct_km")
-    ).withColumn("detour_ratio", F.when(direct >= 1, F.col("path_km") / direct))
+    return (
+        flight_points(states, POSITION)
+        .withColumn("step", step_km())
+        .groupBy("flight_id")
+        .agg(
+            F.sum("step").alias("path_km"),
+            F.max("step").alias("longest_step_km"),
+            per_flight(direct_km()).alias("direct_km"),
+        )
+        .withColumn("detour_ratio", F.when(direct >= 1, F.col("path_km") / direct))
+    )
 
 
 def assemble_tracks(states: DataFrame) -> DataFrame:
     """One row per flight, with its whole track as four parallel lists in time order."""
     track = F.sort_array(F.collect_list(F.struct(*TRACK_LISTS.values())))
-    fields = ("callsign", *POSITION, "baro_altitude")
-    return aggregate_flights(states, fields, track.alias("track")).select(
-        "flight_id",
-        "first.callsign",
-        utc_date("first.api_timestamp").alias("flight_date"),
-        *(F.col("track")[source].alias(name) for name, source in TRACK_LISTS.items()),
+    return (
+        flight_points(states, ("callsign", *POSITION, "baro_altitude"))
+        .groupBy("flight_id", "first.callsign", utc_date("first.api_timestamp").alias("flight_date"))
+        .agg(track.alias("track"))
+        .withColumns({name: F.col("track")[source] for name, source in TRACK_LISTS.items()})
+        .drop("track")
     )
 
 
@@ -109,13 +90,13 @@ def resample_tracks(states: DataFrame, every: int = MINUTE) -> DataFrame:
     A report yields the samples between the report before and itself, so no track is gathered.
     """
     time, sample = F.col("api_timestamp"), F.col("sample_ts")
-    since = F.coalesce(previous_point("api_timestamp"), time - 1)
+    since = F.coalesce(F.col("previous.api_timestamp"), time - 1)
     first, last = (period_number(since, every) + 1) * every, period_number(time, every) * every
     share = (sample - since) / (time - since)
 
     def value(name: str) -> Column:
         between = interpolate_longitude if name == "longitude" else interpolate
-        interpolated = between(previous_point(name), name, share)
+        interpolated = between(f"previous.{name}", name, share)
         return F.when(sample == time, F.col(name)).otherwise(interpolated).alias(name)
 
     fields = (*POSITION, "baro_altitude")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from skyledger.operators.gold import airspace_congestion, carrier_performance, daily_airport_stats
 from skyledger.sources.bronze import scan_states
 from skyledger.sources.tables import Table
+from skyledger.sources.warehouse import Warehouse
 
 
 def run_airport_stats(flights_table: str, target: Table) -> None:
@@ -34,3 +35,10 @@ def run_gold(
     run_airport_stats(flights_table, airport_stats)
     run_carrier_stats(flights_table, carrier_stats)
     run_congestion(bronze, congestion)
+
+
+def run_warehouse_gold(bronze: str, warehouse: Warehouse) -> None:
+    """Bring a warehouse's gold tables up to date with its own flights table."""
+    warehouse.flights.register()
+    targets = warehouse.airport_stats, warehouse.carrier_stats, warehouse.congestion
+    run_gold(warehouse.flights.name, bronze, *targets)

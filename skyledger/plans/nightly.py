@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import as_utc
 from skyledger.operators.quality import MIN_DAILY_ROWS, DataCheckError, require_partition_volume
-from skyledger.plans.gold import run_gold
+from skyledger.plans.gold import run_warehouse_gold
 from skyledger.plans.marts import register_marts, require_sound_marts
-from skyledger.plans.silver import checked_states, run_anomalies, run_flights
+from skyledger.plans.silver import checked_states, replace_anomalies, upsert_flights
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,16 +54,10 @@ def _attempt(
     states = checked_states(warehouse.spark, bronze)
     row_count = require_partition_volume(states, clock.date(), min_rows)
     log.info("bronze holds %d reports for the day before %s", row_count, clock.date())
-    run_flights(bronze, airports, warehouse.flights)
-    run_anomalies(bronze, warehouse.anomalies, clock)
+    upsert_flights(states, airports, warehouse.flights)
+    replace_anomalies(states, warehouse.anomalies, clock)
     log.info("stored the silver tables")
-    run_gold(
-        warehouse.flights.name,
-        bronze,
-        warehouse.airport_stats,
-        warehouse.carrier_stats,
-        warehouse.congestion,
-    )
+    run_warehouse_gold(bronze, warehouse)
     log.info("stored the gold tables")
     register_marts(warehouse)
     require_sound_marts(warehouse)

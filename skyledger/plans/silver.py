@@ -37,10 +37,14 @@ def run_flights(
     upsert_flights(checked_states(target.spark, bronze), airports, target, gap_seconds)
 
 
+def replace_anomalies(states: DataFrame, target: Table, clock: datetime | None = None) -> None:
+    """Replace the anomaly table with the alerts of the five rules, detected at ``clock``."""
+    target.replace(stamp_detection(detect_anomalies(states), clock))
+
+
 def run_anomalies(bronze: str, target: Table, clock: datetime | None = None) -> None:
-    """Apply the five rules to all of bronze and replace the anomaly table with the alerts."""
-    alerts = detect_anomalies(checked_states(target.spark, bronze))
-    target.replace(stamp_detection(alerts, clock))
+    """Check bronze, and replace the anomaly table with the alerts in all of it."""
+    replace_anomalies(checked_states(target.spark, bronze), target, clock)
 
 
 def refresh_flights(

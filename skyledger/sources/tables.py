@@ -50,7 +50,7 @@ class Table:
             f"CREATE TABLE {self.name} ({self.layout.schema.toDDL()}) USING parquet"
             " OPTIONS (partitionOverwriteMode 'dynamic')"
             f" PARTITIONED BY ({', '.join(self.layout.partition_by)})"
-            f" LOCATION {sql_literal(self.location)}"
+            f" LOCATION {sql_literal(files.qualified(self.spark, self.location))}"
         )
         if files.has_data(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self.name)

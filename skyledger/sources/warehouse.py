@@ -33,6 +33,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, database: str, folder: str) -> "Warehouse":
         """Open a warehouse, creating its database if the catalog lacks it."""
+        folder = files.qualified(spark, folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(folder)}")
         return cls(spark, database, folder)
 

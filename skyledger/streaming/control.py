@@ -1,5 +1,6 @@
 """Starting streams, reading how far they got, and keeping data from one micro-batch to the next."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,14 +11,16 @@ from pyspark.sql.types import StructType
 
 from skyledger.runtime import cached
 
-TRIGGER_INTERVAL = "60 seconds"
+log = logging.getLogger(__name__)
+
+TRIGGER_SECONDS = 60
 
 _INTAKE = "intake"
 
 
 def writer(stream: DataFrame, checkpoint: str, drain: bool) -> DataStreamWriter:
     """A checkpointed writer that runs once a minute or, with ``drain``, until the backlog is done."""
-    trigger = {"availableNow": True} if drain else {"processingTime": TRIGGER_INTERVAL}
+    trigger = {"availableNow": True} if drain else {"processingTime": f"{TRIGGER_SECONDS} seconds"}
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
@@ -49,7 +52,23 @@ def batch_counts(query: StreamingQuery) -> dict[int, int]:
         # A trigger that found nothing to do also reports progress, but runs no batch.
         if "addBatch" in progress.durationMs:
             intake = progress.observedMetrics.get(_INTAKE)
-            counts[progress.batchId] = (intake and intake["records"]) or 0
+            records = intake["records"] if intake else progress.numInputRows
+            counts[progress.batchId] = records or 0
+    return counts
+
+
+def run_to_end(query: StreamingQuery) -> dict[int, int]:
+    """Wait for a stream to end, logging the records of each batch, and return those counts."""
+    counts, ended = {}, False
+    try:
+        while not ended:
+            ended = query.awaitTermination(TRIGGER_SECONDS)
+            for batch_id, records in batch_counts(query).items():
+                if batch_id not in counts:
+                    log.info("batch %d: %d records", batch_id, records)
+                    counts[batch_id] = records
+    finally:
+        query.stop()
     return counts
 
 

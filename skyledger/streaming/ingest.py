@@ -80,7 +80,7 @@ def start_ingest(
     """Append the reports of landed responses to bronze, exactly once across stops and crashes.
 
     The file sink commits a batch's files in one log entry and skips a batch that it already has.
-    ``batch_counts`` gives the number of records in each batch.
+    ``run_to_end`` logs and returns the number of records in each batch.
     """
     reports = add_ingest_partitions(parse_snapshots(read_snapshots(spark, landing, raw)))
     sink = writer(count_records(reports), checkpoint, drain)

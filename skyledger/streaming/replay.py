@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.clock import MINUTE
 from skyledger.runtime import scratch_folder
 from skyledger.sources import files
-from skyledger.streaming.control import batch_counts
+from skyledger.streaming.control import run_to_end
 from skyledger.streaming.reports import WATERMARK_DELAY, ingested_seconds, land_heartbeats
 
 MIN_DELIVERIES = 2
@@ -49,15 +49,6 @@ def replay_reports(
         run_to_end(job(drain=True))
 
 
-def run_to_end(query: StreamingQuery) -> dict[int, int]:
-    """Wait for a draining stream to finish, and return the records of each of its batches."""
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return batch_counts(query)
-
-
 def _deliver(
     rows: DataFrame, arrival: Column, landing: str, at_least: int, rows_per_core: int
 ) -> Iterator[int | None]:

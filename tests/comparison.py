@@ -30,8 +30,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The result has the columns, types and rows that the statement gives."""
-    assert_same_table(result.toArrow(), run_sql(statement, data_dir))
+    """The result has the columns, types and rows that the statement gives, and there are some."""
+    expected = run_sql(statement, data_dir)
+    assert expected.num_rows > 0
+    assert_same_table(result.toArrow(), expected)
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
@@ -68,6 +70,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 
 def _sortable(value: object) -> tuple:
+    if isinstance(value, dict):
+        value = list(value.values())
     if isinstance(value, list):
         return (1, [_sortable(item) for item in value])
     if value is None:
