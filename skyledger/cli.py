@@ -46,7 +46,8 @@ _OPTIONS = {
 
 def _ingest(spark: SparkSession, args: Args) -> None:
     """stream landed feed responses into bronze"""
-    run_to_end(start_ingest(spark, args.landing, args.bronze, args.checkpoint, args.drain, args.raw))
+    stream = start_ingest(spark, args.landing, args.bronze, args.checkpoint, args.drain, args.raw)
+    run_to_end(stream)
 
 
 def _backfill(spark: SparkSession, args: Args) -> None:

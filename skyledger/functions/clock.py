@@ -12,7 +12,7 @@ HOUR = 3_600
 DAY = 86_400
 MICROS = 1_000_000
 
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)$"
+_ZONE_OFFSET = r"[+-]\d\d:?\d\d$"
 
 
 def as_utc(moment: datetime | None) -> datetime:
@@ -55,7 +55,9 @@ def week_start(date: ColumnOrName) -> Column:
 def parse_instant(text: ColumnOrName) -> Column:
     """Read an ISO-8601 instant as a timestamp. Anything else, a zoneless time too, is null."""
     text = column(text)
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    has_time = F.substring(text, 11, 1) == "T"
+    has_zone = text.endswith("Z") | text.rlike(_ZONE_OFFSET)
+    return F.when(has_time & has_zone, text.try_cast("timestamp"))
 
 
 def format_instant(moment: ColumnOrName) -> Column:

@@ -13,6 +13,15 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(struct: Column) -> Column:
+    """Select the fields of a costly struct as columns.
+
+    Spark pushes a filter through a plain projection by copying the expression into it, once per
+    mention. It does not push one through a generator, even one that yields a single row.
+    """
+    return F.inline(F.array(struct))
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """Treat NaN as missing. Spark would sort it above every number and spread it through sums."""
     return F.nanvl(value, F.lit(None).cast("double"))

@@ -38,7 +38,8 @@ _MISSING = -1e6
 def flight_features(states: DataFrame) -> DataFrame:
     """Per flight: its id and date, its ``known_category`` or null, and the ``FEATURES``."""
     speed, altitude, rate = (
-        F.when(is_airborne(), F.col(name)) for name in ("velocity", "baro_altitude", "vertical_rate")
+        F.when(is_airborne(), F.col(name))
+        for name in ("velocity", "baro_altitude", "vertical_rate")
     )
     fields = (*POSITION, "baro_altitude", "velocity", "vertical_rate", "true_track", "category")
     category, time = F.col("first.category"), F.col("api_timestamp")

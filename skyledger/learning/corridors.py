@@ -7,7 +7,7 @@ That finds as many corridors per route as there are, and each pass is one aggreg
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import (
@@ -16,6 +16,7 @@ from skyledger.functions.geo import (
     interpolate,
     interpolate_longitude,
 )
+from skyledger.functions.values import computed_once
 from skyledger.operators.proximity import SiteIndex
 from skyledger.operators.tracks import POSITION, direct_km, flight_points, is_plausible_step
 from skyledger.runtime import materialize
@@ -23,6 +24,9 @@ from skyledger.runtime import materialize
 # Shares of the way from one end to the other; closer together on departure and approach.
 STAGES = (0.03, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97)
 
+# Half the width of an airway: four nautical miles.
+MAX_SPREAD_KM = 7.4
+
 _COORDINATES = range(3 * len(STAGES))
 
 
@@ -32,21 +36,24 @@ def track_shapes(states: DataFrame, airports: DataFrame, min_km: float = 30) ->
     An end is named by its airport, or else by its one-degree cell. Ground stays and circuits,
     which end within ``min_km`` of their start, follow no corridor and are left out.
     """
-    before, now = _progress("previous.latitude", "previous.longitude"), _progress(*POSITION)
-    share = (F.col("goal") - F.col("before")) / (F.col("now") - F.col("before"))
-    passages = (
-        flight_points(states, POSITION)
-        .where((direct_km() >= min_km) & is_plausible_step())
-        .withColumns({"before": before, "now": now})
-        .select("*", F.explode(F.lit(list(STAGES))).alias("goal"))
-        .where((F.col("before") < F.col("goal")) & (F.col("goal") <= F.col("now")))
-        .withColumn("place", _between(F.col("previous"), F.struct(*POSITION), share))
+    before, now, goal = F.col("before"), F.col("now"), F.col("goal")
+    step = F.struct(
+        _progress("previous.latitude", "previous.longitude").alias("before"),
+        _progress(*POSITION).alias("now"),
     )
-    first_passages = (
-        F.min_by("place", F.when(F.col("goal") == stage, F.col("api_timestamp"))) for stage in STAGES
+    passage = F.struct(
+        "api_timestamp", ((goal - before) / (now - before)).alias("share"), "previous", *POSITION
     )
-    flights = passages.groupBy("flight_id", "first", "last").agg(
-        F.array(*first_passages).alias("places")
+    first_passages = (F.min(F.when(goal == stage, F.col("passage"))) for stage in STAGES)
+    flights = (
+        flight_points(states, POSITION)
+        .where(is_plausible_step())
+        .select("*", computed_once(step))
+        .withColumn("goal", F.explode(F.filter(_stages(), lambda at: (before < at) & (at <= now))))
+        .withColumn("passage", passage)
+        .groupBy("flight_id", "first", "last")
+        .agg(F.array(*first_passages).alias("passages"))
+        .where(direct_km() >= min_km)
     )
     index = SiteIndex.of_airports(airports)
     for end, name in (("first", "origin"), ("last", "destination")):
@@ -54,32 +61,33 @@ def track_shapes(states: DataFrame, airports: DataFrame, min_km: float = 30) ->
         cell = F.format_string("(%d,%d)", F.floor(lat), F.floor(lon))
         flights = index.attach(flights, lat, lon, name).withColumn(name, F.coalesce(name, cell))
 
-    def seen_or_direct(place: Column, stage: Column) -> Column:
-        return F.coalesce(place, _between(F.col("first"), F.col("last"), stage))
+    def place(passed: Column, stage: Column) -> Column:
+        """Where a stage was passed; on the direct line if a glitch in the track hides that."""
+        seen = _between(passed["previous"], passed, passed["share"])
+        direct = _between(F.col("first"), F.col("last"), stage)
+        return F.when(passed.isNull(), direct).otherwise(seen)
 
-    shape = F.flatten(F.zip_with("places", F.lit(list(STAGES)), seen_or_direct))
+    shape = F.flatten(F.zip_with("passages", _stages(), place))
     return flights.select("flight_id", "origin", "destination", shape.alias("shape"))
 
 
-def assign_corridors(shapes: DataFrame, max_spread_km: float = 15) -> DataFrame:
+def assign_corridors(shapes: DataFrame, max_spread_km: float = MAX_SPREAD_KM) -> DataFrame:
     """Add ``corridor_id`` to shapes, so that no corridor has a spread above ``max_spread_km``.
 
     The spread is the root mean square distance of the tracks from their centre line.
     """
-    variances = F.array(*(F.var_pop(F.col("shape")[at]) for at in _COORDINATES))
     widest = F.array_position("variances", F.array_max("variances")).cast("int") - 1
+    side = (F.col("shape")[F.col("axis")] > F.col("cut")).cast("int")
     pending = materialize(
         shapes.withColumn("corridor_id", F.format_string("%s-%s/", "origin", "destination"))
     )
     settled = []
     while not settled or not pending.isEmpty():
         cuts = (
-            pending.groupBy("corridor_id")
-            .agg(_centre().alias("centre"), variances.alias("variances"), _spread_km().alias("spread"))
-            .where(F.col("spread") > max_spread_km)
+            _describe(pending.groupBy("corridor_id"))
+            .where(F.col("spread_km") > max_spread_km)
             .select("corridor_id", widest.alias("axis"), F.col("centre")[widest].alias("cut"))
         )
-        side = (F.col("shape")[F.col("axis")] > F.col("cut")).cast("int")
         sided = materialize(
             pending.join(cuts, "corridor_id", "left").select(*pending.columns, side.alias("side"))
         )
@@ -93,21 +101,21 @@ def assign_corridors(shapes: DataFrame, max_spread_km: float = 15) -> DataFrame:
     return assigned.withColumn("corridor_id", F.rtrim("corridor_id", F.lit("/")))
 
 
-def learn_corridors(states: DataFrame, airports: DataFrame, max_spread_km: float = 15) -> DataFrame:
+def learn_corridors(
+    states: DataFrame, airports: DataFrame, max_spread_km: float = MAX_SPREAD_KM
+) -> DataFrame:
     """One row per corridor: its ends, its flights, its spread and its centre line."""
-    corridors = (
-        assign_corridors(track_shapes(states, airports), max_spread_km)
-        .groupBy("corridor_id", "origin", "destination")
-        .agg(
-            F.count("*").alias("num_flights"),
-            _spread_km().alias("spread_km"),
-            _centre().alias("centre"),
-        )
-    )
+    assigned = assign_corridors(track_shapes(states, airports), max_spread_km)
+    corridors = _describe(assigned.groupBy("corridor_id", "origin", "destination"))
     places = F.array(*(F.slice("centre", at + 1, 3) for at in _COORDINATES[::3]))
     latitudes = F.transform(places, lambda xyz: F.degrees(F.atan2(xyz[2], F.hypot(xyz[0], xyz[1]))))
     longitudes = F.transform(places, lambda xyz: F.degrees(F.atan2(xyz[1], xyz[0])))
-    return corridors.withColumns({"latitudes": latitudes, "longitudes": longitudes}).drop("centre")
+    lines = corridors.withColumns({"latitudes": latitudes, "longitudes": longitudes})
+    return lines.drop("centre", "variances")
+
+
+def _stages() -> Column:
+    return F.lit(list(STAGES))
 
 
 def _progress(lat: str, lon: str) -> Column:
@@ -122,9 +130,15 @@ def _between(start: Column, end: Column, share: Column) -> Column:
     return F.array(*cartesian_km(lat, lon))
 
 
-def _centre() -> Column:
-    return F.array(*(F.avg(F.col("shape")[at]) for at in _COORDINATES))
+def _describe(corridors: GroupedData) -> DataFrame:
+    """Per group of shapes: its size, its spread, and the mean and variance of each coordinate."""
 
+    def per_coordinate(aggregate: str) -> Column:
+        return F.expr(f"array({', '.join(f'{aggregate}(shape[{at}])' for at in _COORDINATES)})")
 
-def _spread_km() -> Column:
-    return F.sqrt(sum(F.var_pop(F.col("shape")[at]) for at in _COORDINATES) / len(STAGES))
+    total_variance = F.aggregate("variances", F.lit(0.0), lambda total, part: total + part)
+    return corridors.agg(
+        F.count("*").alias("num_flights"),
+        per_coordinate("avg").alias("centre"),
+        per_coordinate("var_pop").alias("variances"),
+    ).withColumn("spread_km", F.sqrt(total_variance / len(STAGES)))

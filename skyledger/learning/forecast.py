@@ -37,7 +37,9 @@ def backtest_forecast(flights: DataFrame) -> DataFrame:
     """Forecast the last week from the days before it. Under two weeks of flights give no rows."""
     dates = F.count("*").over(Window.partitionBy("airport_icao"))
     series = materialize(
-        movement_series(flights).withColumn("dates", dates).where(F.col("dates") >= 2 * HOLDOUT_DAYS)
+        movement_series(flights)
+        .withColumn("dates", dates)
+        .where(F.col("dates") >= 2 * HOLDOUT_DAYS)
     )
     held_out = in_last_days(series)
     actuals = series.where(held_out).select(

@@ -1,8 +1,9 @@
 """Scoring flights by how far they depart from the normal profile of flights like them.
 
 A profile is a flight's altitude, speed and detour in each fifth of its time. Its peers are the
-flights of its route or, where those are too few, of about the same distance. Normal is the peers'
-median and the scale their interquartile range, so odd flights do not distort either.
+flights of the same aircraft category on its route or, where those are too few, over about the same
+distance. Normal is the peers' median and the scale their interquartile range, so odd flights
+distort neither.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import great_circle_km
 from skyledger.functions.values import has_route, is_airborne, is_finite
+from skyledger.operators.flights import add_flight_distance, attach_nearest_airports, flight_ends
 from skyledger.operators.incidents import attribute_alerts
 from skyledger.operators.proximity import SiteIndex
 from skyledger.operators.routes import ROUTE
-from skyledger.operators.tracks import POSITION, direct_km, flight_points, is_plausible_step
+from skyledger.operators.tracks import POSITION, flight_points, is_plausible_step
 from skyledger.runtime import broadcast_if_small, materialize
 
 PHASES = 5
@@ -29,27 +31,27 @@ _FLIGHT = ("flight_id", "icao24", "departure_ts", "arrival_ts", *ROUTE)
 
 def flight_profiles(states: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per flight, ``phase`` and ``measure``, with its mean ``value`` while airborne."""
-    departure, arrival = F.col("first.api_timestamp"), F.col("last.api_timestamp")
+    departure, arrival = F.col("departure_ts"), F.col("arrival_ts")
     phase = F.floor(PHASES * (F.col("api_timestamp") - departure) / (arrival - departure + 1)) + 1
-    via_here = sum(
-        great_circle_km(f"{end}.latitude", f"{end}.longitude", *POSITION) for end in ("first", "last")
-    )
+    origin, destination = ("origin_lat", "origin_lon"), ("dest_lat", "dest_lon")
+    via_here = great_circle_km(*origin, *POSITION) + great_circle_km(*POSITION, *destination)
+    facts = {**flight_ends(), "category": F.col("first.category")}
     phases = (
-        flight_points(states, (*POSITION, "baro_altitude", "velocity"))
+        flight_points(states, (*POSITION, "baro_altitude", "velocity", "category"))
         .where(is_airborne() & is_plausible_step())
-        .groupBy("flight_id", "icao24", "first", "last", phase.cast("int").alias("phase"))
+        .withColumns(facts)
+        .groupBy("flight_id", "icao24", *facts, phase.cast("int").alias("phase"))
         .agg(
             F.avg("baro_altitude").alias("altitude"),
             F.avg("velocity").alias("speed"),
-            F.avg(via_here - direct_km()).alias("detour"),
+            F.avg(via_here).alias("via_km"),
         )
     )
-    index = SiteIndex.of_airports(airports)
-    for end, airport in zip(("first", "last"), ROUTE, strict=True):
-        phases = index.attach(phases, f"{end}.latitude", f"{end}.longitude", airport)
+    described_by = [*_FLIGHT, "category", "traveled_distance", "phase"]
     return (
-        phases.withColumns({"departure_ts": departure, "arrival_ts": arrival, "km": direct_km()})
-        .unpivot([*_FLIGHT, "km", "phase"], list(_LEAST_SCALES), "measure", "value")
+        attach_nearest_airports(add_flight_distance(phases), SiteIndex.of_airports(airports))
+        .withColumn("detour", F.col("via_km") - F.col("traveled_distance"))
+        .unpivot(described_by, list(_LEAST_SCALES), "measure", "value")
         .where(is_finite("value"))
     )
 
@@ -62,30 +64,10 @@ def score_trajectories(
     The score is the root mean square of its deviations, in robust standard deviations.
     ``is_unusual`` marks scores above ``threshold`` on flights that raised none of the ``alerts``.
     """
-    distance_band = F.pow(2, F.floor(F.log2(F.greatest("km", F.lit(1.0))))).cast("int")
-    peer_groups = F.array(
-        F.when(has_route(), F.concat_ws("-", *ROUTE)), F.format_string("%d+ km", distance_band)
-    )
-    compared = (
-        materialize(profiles)
-        .select("*", F.posexplode(peer_groups).alias("breadth", "peers"))
-        .where(F.isnotnull("peers"))
-    )
-    norm_key = ["breadth", "peers", "phase", "measure"]
-    norms = broadcast_if_small(
-        compared.groupBy(*norm_key)
-        .agg(F.count("*").alias("flights"), F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("q"))
-        .where((F.col("breadth") > 0) | (F.col("flights") >= min_peers))
-    )
-    lower, normal, upper = (F.col("q")[at] for at in range(3))
-    least_scale = F.create_map(*(F.lit(item) for pair in _LEAST_SCALES.items() for item in pair))
-    scale = F.greatest((upper - lower) / _NORMAL_IQR, least_scale[F.col("measure")])
     deviation = F.col("deviation")
     worst = F.max(F.struct(F.abs(deviation), "measure", "phase", deviation))
     scored = materialize(
-        compared.join(norms, norm_key)
-        .groupBy(*_FLIGHT, "phase", "measure")
-        .agg(F.min_by((F.col("value") - normal) / scale, "breadth").alias("deviation"))
+        _deviations(materialize(profiles), min_peers)
         .groupBy(*_FLIGHT)
         .agg(
             F.sqrt(F.avg(deviation * deviation)).alias("score"),
@@ -98,3 +80,32 @@ def score_trajectories(
         .fillna(False, ["fired_rule"])
         .withColumn("is_unusual", (F.col("score") > threshold) & ~F.col("fired_rule"))
     )
+
+
+def _deviations(profiles: DataFrame, min_peers: int) -> DataFrame:
+    """Add each value's ``deviation`` from the narrowest group of peers that is large enough."""
+    distance_band = F.floor(F.log2(F.col("traveled_distance") + 1))
+    narrow_to_broad = [
+        F.when(has_route(), F.xxhash64(F.lit(0), "phase", "measure", "category", *ROUTE)),
+        F.xxhash64(F.lit(1), "phase", "measure", "category", distance_band),
+        F.xxhash64(F.lit(2), "phase", "measure", distance_band),
+    ]
+    is_broadest = F.col("breadth") == len(narrow_to_broad) - 1
+    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 1000)
+    norms = broadcast_if_small(
+        profiles.select("value", F.posexplode(F.array(*narrow_to_broad)).alias("breadth", "peers"))
+        .where(F.isnotnull("peers"))
+        .groupBy("breadth", "peers")
+        .agg(F.count("*").alias("flights"), quartiles.alias("quartiles"))
+        .where(is_broadest | (F.col("flights") >= min_peers))
+        .select("peers", "quartiles")
+    )
+    profiles = profiles.withColumn("norm", F.lit(None))
+    for peers in narrow_to_broad:
+        profiles = profiles.withColumn("peers", peers).join(norms, "peers", "left")
+        profiles = profiles.withColumn("norm", F.coalesce("norm", "quartiles")).drop("quartiles")
+
+    lower, normal, upper = (F.col("norm")[at] for at in range(3))
+    least_scale = F.create_map(*(F.lit(item) for pair in _LEAST_SCALES.items() for item in pair))
+    scale = F.greatest((upper - lower) / _NORMAL_IQR, least_scale[F.col("measure")])
+    return profiles.withColumn("deviation", (F.col("value") - normal) / scale)

@@ -30,7 +30,8 @@ def movement_series(flights: DataFrame) -> DataFrame:
 def traffic_spikes(flights: DataFrame, baseline_days: int = 7, limit: float = 3) -> DataFrame:
     """Score each airport's day against the days before, and call it a spike, a drop or normal."""
     movements = F.col("total_movements")
-    before = Window.partitionBy("airport_icao").orderBy("flight_date").rowsBetween(-baseline_days, -1)
+    history = Window.partitionBy("airport_icao").orderBy("flight_date")
+    before = history.rowsBetween(-baseline_days, -1)
     has_baseline = F.count("*").over(before) == baseline_days
     score = F.round("z_score", 6)
     verdict = F.when(score > limit, "SPIKE").when(score < -limit, "DROP")

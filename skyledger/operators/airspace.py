@@ -48,7 +48,8 @@ def heatmap(states: DataFrame) -> DataFrame:
     levels = F.posexplode(F.lit([degrees / finest for degrees in ZOOM_DEGREES]))
     cells = materialize(
         visits.select("*", levels.alias("zoom_level", "scale"))
-        .groupBy("zoom_level", *(F.floor(F.col(name) / F.col("scale")).alias(name) for name in CELL))
+        .withColumns({name: F.floor(F.col(name) / F.col("scale")) for name in CELL})
+        .groupBy("zoom_level", *CELL)
         .agg(
             F.sum("reports").alias("report_count"),
             F.count_distinct("icao24").alias("aircraft_count"),

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DAY, MINUTE, as_utc, utc_date
+from skyledger.functions.clock import MINUTE, as_utc, utc_date
 from skyledger.functions.values import is_airborne, is_number, nan_to_null
 from skyledger.operators.cleaning import REPORT_KEY, report_order
 from skyledger.operators.timeline import with_previous
@@ -41,8 +41,8 @@ ALERT_SUBJECT = ("icao24", "callsign", "latitude", "longitude", "baro_altitude",
 SEQUENCE_ORDER = report_order((*ALERT_SUBJECT, "on_ground"))
 SEQUENCE_INPUTS = (*REPORT_KEY, *SEQUENCE_ORDER)
 
-# A shared address has many raw reports in every poll, so its first slices are short.
-SEQUENCE_SLICES = (10 * MINUTE, DAY)
+# A shared address has many raw reports in every poll, so its slices are short.
+SEQUENCE_SLICES = (10 * MINUTE,)
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.clock import HOUR, MICROS, MINUTE, as_utc, parse_instant, period_number
-from skyledger.functions.values import is_airborne
+from skyledger.functions.clock import (
+    HOUR,
+    MICROS,
+    MINUTE,
+    as_utc,
+    parse_instant,
+    period_number,
+    utc_date,
+)
+from skyledger.functions.geo import cartesian_km
+from skyledger.functions.values import is_airborne, is_located
 from skyledger.operators.cleaning import REPORT_KEY, clean_states
 from skyledger.operators.quality import AcceptedValues, NotNull, Unique, run_data_tests
 from skyledger.operators.timeline import with_previous
@@ -145,6 +154,46 @@ def heavy_addresses(states: DataFrame, one_in: int = 200) -> DataFrame:
     ).where(F.col("estimated_reports") * one_in >= F.col("total_reports"))
 
 
+def shared_addresses(states: DataFrame, min_km: float = 10) -> DataFrame:
+    """Addresses that were in two places in one poll, so that their flights mix several aircraft.
+
+    A poll's extent is the greatest spread of the address's positions along any axis through the
+    globe. That needs no pairs of reports, and never exceeds a true distance between two of them.
+    """
+    spreads = (F.max(axis) - F.min(axis) for axis in cartesian_km("latitude", "longitude"))
+    split_at = F.when(F.col("extent_km") > min_km, F.col("api_timestamp"))
+    return (
+        states.where(is_located() & F.isnotnull("api_timestamp"))
+        .groupBy(*REPORT_KEY)
+        .agg(F.greatest(*spreads).alias("extent_km"))
+        .groupBy("icao24")
+        .agg(
+            F.count("*").alias("poll_count"),
+            F.count(split_at).alias("split_polls"),
+            F.max("extent_km").alias("max_extent_km"),
+            F.min(split_at).alias("first_split_ts"),
+            F.max(split_at).alias("last_split_ts"),
+        )
+        .where(F.col("split_polls") > 0)
+    )
+
+
+def position_staleness(states: DataFrame, max_age: int = 15) -> DataFrame:
+    """Per day and position source, how old the positions already were when they were polled."""
+    age = F.col("api_timestamp") - F.col("time_position")
+    return (
+        states.where(is_located() & age.isNotNull())
+        .groupBy(utc_date("api_timestamp").alias("event_date"), "position_source")
+        .agg(
+            F.count("*").alias("report_count"),
+            F.count_if(age > max_age).alias("stale_reports"),
+            F.count_distinct(F.when(age > max_age, F.col("icao24"))).alias("stale_aircraft"),
+            F.avg(age).alias("avg_age_seconds"),
+            F.max(age).alias("max_age_seconds"),
+        )
+    )
+
+
 def audit_duplicates(states: DataFrame) -> DataFrame:
     """Reports stored more than once: exact repeats, redeliveries, or copies that disagree."""
     key = list(REPORT_KEY)

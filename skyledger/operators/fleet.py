@@ -48,7 +48,9 @@ def fleet_utilization(flights: DataFrame) -> DataFrame:
     aircraft_day = ("carrier_code", "icao24", "day")
     midnight = F.col("day") * DAY
     earlier = (
-        Window.partitionBy(*aircraft_day).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*aircraft_day)
+        .orderBy("start")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     uncovered_from = F.greatest("start", F.max("end").over(earlier))
     return (

@@ -106,19 +106,25 @@ def attach_nearest_airports(flights: DataFrame, airports: SiteIndex) -> DataFram
     return flights
 
 
+def flight_ends() -> dict[str, Column]:
+    """When and where a segment began and ended, from its ``first`` and ``last`` report."""
+    return {
+        "departure_ts": F.col("first.api_timestamp"),
+        "origin_lat": F.col("first.latitude"),
+        "origin_lon": F.col("first.longitude"),
+        "arrival_ts": F.col("last.api_timestamp"),
+        "dest_lat": F.col("last.latitude"),
+        "dest_lon": F.col("last.longitude"),
+    }
+
+
 def describe_flights(summaries: DataFrame) -> DataFrame:
     """Add the columns of a flight, other than id and airports, to summaries of segments."""
-    first, last = F.col("first"), F.col("last")
     flights = summaries.withColumns(
         {
-            "callsign": first["callsign"],
-            "origin_country": first["origin_country"],
-            "departure_ts": first["api_timestamp"],
-            "origin_lat": first["latitude"],
-            "origin_lon": first["longitude"],
-            "arrival_ts": last["api_timestamp"],
-            "dest_lat": last["latitude"],
-            "dest_lon": last["longitude"],
+            **flight_ends(),
+            "callsign": F.col("first.callsign"),
+            "origin_country": F.col("first.origin_country"),
             "avg_altitude": F.try_divide("altitude_sum", "altitude_count"),
             "avg_speed": F.try_divide("speed_sum", "speed_count"),
             "state_count": F.col("row_count"),

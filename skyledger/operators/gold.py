@@ -18,7 +18,7 @@ _AIRPORT_MEANS = {
 
 
 def airport_visits(flights: DataFrame) -> DataFrame:
-    """Each flight once per known end, with ``airport_icao``, ``is_departure`` and ``movement_ts``."""
+    """Each flight once per known end, as ``airport_icao``, ``is_departure``, ``movement_ts``."""
 
     def end(airport: str, time: str, is_departure: bool) -> Column:
         return F.struct(

@@ -4,6 +4,7 @@ Every loop runs until it is finished, not for a fixed number of passes, and chec
 so that a lost executor costs one pass at most.
 """
 
+import math
 from functools import partial, reduce
 from itertools import count
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.runtime import materialize
 
 # PageRank passes between two checkpoints.
-_PASSES = 8
+_PASSES = 12
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
     lookup = leaders.select(F.col("member").alias(name), F.col("leader").alias("_leader"))
-    return rows.join(lookup, name, "left").withColumn(name, F.coalesce("_leader", name)).drop("_leader")
+    joined = rows.join(lookup, name, "left")
+    return joined.withColumn(name, F.coalesce("_leader", name)).drop("_leader")
 
 
 def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -82,23 +84,22 @@ def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return reached
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """The PageRank ``score`` of every ``node`` on edges that have a ``weight``.
 
     A node without outgoing edges passes its score to all nodes alike. That only scales the
     solution, so the passes leave it out and the scores are normalised once at the end. They stop
-    when no score changes by more than ``tolerance`` of itself.
+    when another pass would move all scores together by less than ``tolerance`` of the least one.
     """
     transfers = materialize(_transfers(edges, damping))
     scores = transfers.where("stays").select(F.col("source").alias("node"), F.lit(1.0).alias("s0"))
-    while True:
+    residual = math.inf
+    while residual > tolerance:
         history = materialize(reduce(partial(_pass_on, transfers), range(_PASSES), scores))
-        change, weights = _extrapolate(history)
-        if change <= tolerance:
-            latest = F.col(f"s{_PASSES}")
-            return history.select("node", (latest / history.agg(F.sum(latest)).scalar()).alias("score"))
+        weights, residual = _extrapolate(history)
         blend = sum(weight * F.col(f"s{number + 1}") for number, weight in enumerate(weights))
         scores = history.select("node", blend.alias("s0"))
+    return scores.select("node", (F.col("s0") / scores.agg(F.sum("s0")).scalar()).alias("score"))
 
 
 def _transfers(edges: DataFrame, damping: float) -> DataFrame:
@@ -121,21 +122,22 @@ def _pass_on(transfers: DataFrame, scores: DataFrame, number: int) -> DataFrame:
     )
 
 
-def _extrapolate(history: DataFrame) -> tuple[float, list[float]]:
-    """The last pass's largest relative change, and the best weights for blending the passes.
+def _extrapolate(history: DataFrame) -> tuple[list[float], float]:
+    """The weights of the blend of passes whose changes cancel best, and the change that is left.
 
-    The blend whose changes cancel best is much nearer the limit than the last pass alone (reduced
-    rank extrapolation). It takes only the inner products of the changes to find it.
+    That blend is much nearer the limit than the last pass alone (reduced rank extrapolation), and
+    it takes only the inner products of the changes to find it.
     """
     changes = [f"(s{number + 1} - s{number})" for number in range(_PASSES)]
     upper = np.triu_indices(_PASSES)
-    change, *products = history.selectExpr(
-        f"max(abs({changes[-1]}) / greatest(s{_PASSES}, 1))",
-        *(f"sum({changes[row]} * {changes[column]})" for row, column in zip(*upper, strict=True)),
+    products = history.selectExpr(
+        *(f"sum({changes[row]} * {changes[column]})" for row, column in zip(*upper, strict=True))
     ).first()
-    if not change:
-        return 0.0, []
+    if not any(products):
+        return [1.0], 0.0
     gram = np.zeros((_PASSES, _PASSES))
     gram[upper] = gram.T[upper] = products
-    weights = np.linalg.solve(gram / gram.trace() + 1e-14 * np.eye(_PASSES), np.ones(_PASSES))
-    return change, (weights / weights.sum()).tolist()
+    gram += 1e-15 * gram.trace() * np.eye(_PASSES)
+    weights = np.linalg.solve(gram, np.ones(_PASSES))
+    weights /= weights.sum()
+    return weights.tolist(), math.sqrt(abs(weights @ gram @ weights))

@@ -70,7 +70,9 @@ def carrier_anomaly_rates(alerts: DataFrame, flights: DataFrame) -> DataFrame:
             F.sum(F.zeroifnull("alerts")).alias("anomaly_count"),
             F.count("alerts").alias("flights_affected"),
         )
-        .withColumn("anomalies_per_100h", F.try_divide(100 * F.col("anomaly_count"), "flight_hours"))
+        .withColumn(
+            "anomalies_per_100h", F.try_divide(100 * F.col("anomaly_count"), "flight_hours")
+        )
     )
 
 

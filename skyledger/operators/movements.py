@@ -103,6 +103,34 @@ def position_jumps(states: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame
     )
 
 
+def go_arounds(
+    states: DataFrame,
+    airports: DataFrame,
+    below_m: float = 1000,
+    within_km: float = 15,
+    min_rate: float = 2.0,
+) -> DataFrame:
+    """Approaches that were broken off: a descent low over an airport that turns into a climb.
+
+    Level reports in between are passed over, but a report on the ground means that the aircraft
+    did land. The airport and the altitude are those of the last descending report.
+    """
+    fields = ("on_ground", "vertical_rate", "baro_altitude", *POSITION)
+    rate, before = F.col("vertical_rate"), F.col("previous")
+    reports = timed_reports(states, "callsign", *fields).where(
+        F.col("on_ground") | (is_airborne() & (F.abs(rate) >= min_rate))
+    )
+    was_approaching = (before["vertical_rate"] < 0) & (before["baro_altitude"] < below_m)
+    steps = with_recent_previous(reports, ["icao24"], "api_timestamp", fields, 3 * MINUTE)
+    climbs_away = steps.where(was_approaching & ~before["on_ground"] & is_airborne() & (rate > 0))
+    return (
+        SiteIndex.of_airports(airports, within_km)
+        .attach(climbs_away, "previous.latitude", "previous.longitude", "airport_icao")
+        .where(F.isnotnull("airport_icao"))
+        .select(*REPORT_KEY, "callsign", "airport_icao", before["baro_altitude"].alias("lowest_m"))
+    )
+
+
 def heading_breaks(states: DataFrame, max_turn: float = 120) -> DataFrame:
     """Turns of more than ``max_turn`` degrees between two consecutive airborne reports."""
     return (

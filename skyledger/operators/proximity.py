@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
-from skyledger.functions.values import ColumnOrName, is_airborne, is_finite
+from skyledger.functions.values import ColumnOrName, computed_once, is_airborne, is_finite
 from skyledger.operators.cleaning import timed_reports
-from skyledger.runtime import BROADCAST_ROWS, broadcast_if_small
+from skyledger.runtime import BROADCAST_ROWS
 
 AIRPORT_RADIUS_KM = 50.0
 
@@ -24,6 +24,9 @@ _SLACK_KM = 1e-6
 # Dot products of two positions that differ by less than this may be in the wrong order.
 _DOT_PRODUCT_ERROR = 1e-6
 
+# A cube is as wide as a site's circle, which therefore reaches into two cubes along each axis.
+_CUBES_PER_SITE = 8
+
 _AXES = ("_x", "_y", "_z")
 
 
@@ -85,7 +88,8 @@ class SiteIndex:
             .groupBy(F.col("cube").alias("_cube"))
             .agg(F.sort_array(F.collect_list("site")).alias("_sites"))
         )
-        self._cubes = broadcast_if_small(cubes, F.size("_sites"), broadcast_rows)
+        fits = sites.count() * _CUBES_PER_SITE <= broadcast_rows
+        self._cubes = F.broadcast(cubes) if fits else cubes.hint("merge")
 
     @classmethod
     def of_airports(cls, airports: DataFrame, radius_km: float = AIRPORT_RADIUS_KM) -> "SiteIndex":
@@ -113,10 +117,9 @@ class SiteIndex:
             km = great_circle_km(lat, lon, site["latitude"], site["longitude"])
             return F.struct(km.alias("km"), site["rank"].alias("rank"), site["code"].alias("code"))
 
-        # Unpacked by a generator, so that no later filter is pushed down to repeat the search.
-        nearest = F.inline(F.array(F.array_min(F.transform(_contenders(), measured))))
+        nearest = computed_once(F.array_min(F.transform(_contenders(), measured)))
         in_range = F.col("_km") <= self._radius_km
-        found = {code_as: "_code", distance_as: "_km"}
+        found = {code_as: "_code"} | ({distance_as: "_km"} if distance_as else {})
         return (
             rows.withColumns(_axes(lat, lon))
             .withColumn("_cube", self._grid.cube(*map(F.col, _AXES)))
@@ -125,7 +128,7 @@ class SiteIndex:
             .select(*rows.columns, nearest.alias("_km", "_rank", "_code"))
             .select(
                 *rows.columns,
-                *(F.when(in_range, F.col(value)).alias(name) for name, value in found.items() if name),
+                *(F.when(in_range, F.col(value)).alias(name) for name, value in found.items()),
             )
         )
 

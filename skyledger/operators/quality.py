@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from skyledger import schemas
+from skyledger.runtime import local_rows
 
 MIN_DAILY_ROWS = 10_000
 
@@ -43,8 +44,7 @@ def compare_schemas(actual: StructType, expected: StructType) -> list[tuple]:
 
 def check_schema(rows: DataFrame, expected: StructType = schemas.BRONZE) -> DataFrame:
     """Report, position by position, whether names, types and nullability are as expected."""
-    report = compare_schemas(rows.schema, expected)
-    return rows.sparkSession.createDataFrame(report, _SCHEMA_REPORT)
+    return local_rows(rows.sparkSession, compare_schemas(rows.schema, expected), _SCHEMA_REPORT)
 
 
 def require_schema(actual: StructType, expected: StructType = schemas.BRONZE) -> None:

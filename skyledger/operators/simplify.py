@@ -158,7 +158,8 @@ def _kept_points(
         error = _distance_km(lat[inner], lon[inner], steady_lat, lon[start] + east * share)
 
         worst = np.fmax.reduceat(error, offsets)
-        earliest = np.minimum.reduceat(np.where(error == np.repeat(worst, sizes), inner, end), offsets)
+        is_worst = error == np.repeat(worst, sizes)
+        earliest = np.minimum.reduceat(np.where(is_worst, inner, end), offsets)
         splits = worst > tolerance_km
         cuts = earliest[splits]
         keep[cuts] = True

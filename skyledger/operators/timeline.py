@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, period_number, periods_between
+from skyledger.functions.values import computed_once
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
 Total = tuple[Callable[[Column], Column], Column]
@@ -145,16 +146,13 @@ class Runs:
 
         ``previous`` is the row before within the run.
         """
-        own_run = F.col("_runs")[F.col("_piece")]
-        continues = F.col(self.time) > own_run["first"][self.time]
+        continues = F.col(self.time) > F.col("first")[self.time]
+        previous = F.when(continues, F.coalesce("_before", "_carried"))
         return (
             self._with_slice_facts(rows, partial(Runs._kept_runs, keep=keep))
-            .where(own_run.isNotNull())
-            .select(
-                *rows.columns,
-                F.when(continues, F.coalesce("_before", own_run["_carried"])).alias("previous"),
-                *(own_run[name].alias(name) for name in ("run", *_SUMMARY)),
-            )
+            .select("*", computed_once(F.col("_runs")[F.col("_piece")]))
+            .where(F.isnotnull("run"))
+            .select(*rows.columns, previous.alias("previous"), "run", *_SUMMARY)
         )
 
     def aggregates(self, totals: Mapping[str, Total]) -> list[Column]:

@@ -77,7 +77,8 @@ def assemble_tracks(states: DataFrame) -> DataFrame:
     track = F.sort_array(F.collect_list(F.struct(*TRACK_LISTS.values())))
     return (
         flight_points(states, ("callsign", *POSITION, "baro_altitude"))
-        .groupBy("flight_id", "first.callsign", utc_date("first.api_timestamp").alias("flight_date"))
+        .withColumn("flight_date", utc_date("first.api_timestamp"))
+        .groupBy("flight_id", "first.callsign", "flight_date")
         .agg(track.alias("track"))
         .withColumns({name: F.col("track")[source] for name, source in TRACK_LISTS.items()})
         .drop("track")
@@ -111,3 +112,33 @@ def resample_tracks(states: DataFrame, every: int = MINUTE) -> DataFrame:
             F.when(sample == time, 0).otherwise(time - since).alias("gap_seconds"),
         )
     )
+
+
+def flight_phases(states: DataFrame, level_rate: float = 2.5) -> DataFrame:
+    """Each flight's minutes in climb, level flight, descent and on the ground, and its cruise.
+
+    The time since the report before counts towards a report's phase. The averages of the flights
+    table include climb and taxiing; the cruise altitude and speed here are of level flight alone.
+    """
+    seconds = F.col("api_timestamp") - F.col("previous.api_timestamp")
+    climbed = F.col("baro_altitude") - F.col("previous.baro_altitude")
+    rate, phase = F.coalesce("vertical_rate", climbed / seconds), F.col("phase")
+    airborne_phase = F.when(rate > level_rate, "climb").when(rate < -level_rate, "descent")
+    own_phase = F.when(F.col("on_ground"), "ground").when(
+        rate.isNotNull(), airborne_phase.otherwise("level")
+    )
+    minutes = (
+        (F.sum(F.when(phase == name, seconds).otherwise(0)) / MINUTE).alias(f"{name}_min")
+        for name in ("climb", "level", "descent", "ground", "unknown")
+    )
+    return (
+        flight_points(states, ("baro_altitude", "velocity", "vertical_rate"))
+        .where(F.isnotnull("previous"))
+        .withColumn("phase", own_phase.otherwise("unknown"))
+        .groupBy("flight_id")
+        .agg(
+            *minutes,
+            F.avg(F.when(phase == "level", F.col("baro_altitude"))).alias("cruise_altitude"),
+            F.avg(F.when(phase == "level", F.col("velocity"))).alias("cruise_speed"),
+        )
+    )

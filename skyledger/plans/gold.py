@@ -1,4 +1,4 @@
-"""The gold jobs: from the flights table and bronze to the airport, carrier and congestion tables."""
+"""The gold jobs: from flights and bronze to the airport, carrier and congestion tables."""
 
 from pyspark.sql import DataFrame
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import as_utc
+from skyledger.runtime import local_rows
 from skyledger.sources import files
 from skyledger.sources.bronze import scan_states
 from skyledger.sources.warehouse import Warehouse
@@ -33,12 +34,15 @@ def unused_files(table: DataFrame, location: str) -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("written_at"),
     )
-    used = spark.createDataFrame([(path,) for path in table.inputFiles()], "path string")
+    used = local_rows(spark, zip(table.inputFiles()), "path string")
     return stored.join(used, "path", "left_anti")
 
 
 def expired_files(
-    bronze: str, warehouse: Warehouse, clock: datetime | None = None, retention: timedelta = RETENTION
+    bronze: str,
+    warehouse: Warehouse,
+    clock: datetime | None = None,
+    retention: timedelta = RETENTION,
 ) -> DataFrame:
     """The unused files of bronze, flights and anomalies that were written before the retention.
 

@@ -119,7 +119,8 @@ links AS (
     SELECT here, there FROM links
     UNION SELECT cell, there FROM reach JOIN links ON other = here
 ), regions AS (
-    SELECT * FROM cells JOIN (SELECT cell, min(other) AS region FROM reach GROUP BY ALL) USING (cell)
+    SELECT * FROM cells
+    JOIN (SELECT cell, min(other) AS region FROM reach GROUP BY ALL) USING (cell)
 )
 """
 

@@ -156,7 +156,8 @@ WITH per_flight AS (
       ON a.icao24 = f.icao24 AND api_timestamp BETWEEN departure_ts AND arrival_ts
     WHERE f.callsign IS NOT NULL GROUP BY ALL
 )
-SELECT callsign[:3] AS carrier_code, count(*) AS num_flights, sum(duration_min) / 60 AS flight_hours,
+SELECT callsign[:3] AS carrier_code, count(*) AS num_flights,
+       sum(duration_min) / 60 AS flight_hours,
        sum(alerts)::BIGINT AS anomaly_count, count(*) FILTER (alerts > 0) AS flights_affected,
        100 * anomaly_count / flight_hours AS anomalies_per_100h
 FROM per_flight GROUP BY carrier_code

@@ -87,7 +87,8 @@ WITH flown AS (
     SELECT *, bool_or(NOT on_ground) OVER (PARTITION BY flight_id ORDER BY api_timestamp) AS flew
     FROM ({_SEGMENTS_SQL.format(gap=10800)})
 ), points AS (
-    SELECT *, min(api_timestamp) FILTER (on_ground AND flew) OVER (PARTITION BY flight_id) AS landing
+    SELECT *,
+           min(api_timestamp) FILTER (on_ground AND flew) OVER (PARTITION BY flight_id) AS landing
     FROM flown QUALIFY landing IS NULL OR api_timestamp <= landing
 ), mostly_airborne AS (
     SELECT flight_id, count(landing) > 0 AS landed FROM points GROUP BY ALL
@@ -117,6 +118,31 @@ GROUP BY flight_id, traveled_distance
 """
 
 
+def flight_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's time in climb, level flight, descent and on the ground, and its true cruise."""
+    return tracks.flight_phases(Inputs(spark, data_dir).states())
+
+
+FLIGHT_PHASES_SQL = f"""
+WITH steps AS (
+    SELECT *, api_timestamp - lag(api_timestamp) OVER flight AS gap,
+           coalesce(vertical_rate, (baro_altitude - lag(baro_altitude) OVER flight) / gap) AS rate,
+           CASE WHEN on_ground THEN 'ground' WHEN rate IS NULL THEN 'unknown'
+                WHEN rate > 2.5 THEN 'climb' WHEN rate < -2.5 THEN 'descent'
+                ELSE 'level' END AS phase
+    FROM ({FLIGHT_POINTS_SQL}) WINDOW flight AS (PARTITION BY flight_id ORDER BY api_timestamp)
+)
+SELECT flight_id, sum(if(phase = 'climb', gap, 0)) / 60 AS climb_min,
+       sum(if(phase = 'level', gap, 0)) / 60 AS level_min,
+       sum(if(phase = 'descent', gap, 0)) / 60 AS descent_min,
+       sum(if(phase = 'ground', gap, 0)) / 60 AS ground_min,
+       sum(if(phase = 'unknown', gap, 0)) / 60 AS unknown_min,
+       avg(baro_altitude) FILTER (phase = 'level') AS cruise_altitude,
+       avg(velocity) FILTER (phase = 'level') AS cruise_speed
+FROM steps WHERE gap IS NOT NULL GROUP BY flight_id
+"""
+
+
 def flight_track_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each flight's whole track as a line of JSON, and read the files back."""
     folder = scratch_folder(spark, "tracks")

@@ -1,10 +1,14 @@
 """Queries that check bronze and the feed behind it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.operators import feed_health, quality
-from skyledger.queries.reports import CLEAN_STATES_SQL
+from skyledger.queries import sql
+from skyledger.queries.anomalies import CLOCK
+from skyledger.queries.reports import CLEAN_STATES_SQL, LOCATED_SQL
 from skyledger.sources.inputs import Inputs
 
 INGESTED_MICROS_SQL = "epoch_us(TRY_CAST(ingested_at AS TIMESTAMPTZ))"
@@ -27,6 +31,20 @@ FROM dates LEFT JOIN live_states ON ingest_date = checked_date GROUP BY checked_
 """
 
 
+def check_freshness(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+    """One freshness check: how old the newest report in bronze is when the night starts."""
+    return feed_health.check_freshness(Inputs(spark, data_dir).states(), as_of)
+
+
+CHECK_FRESHNESS_SQL = f"""
+SELECT TIMESTAMP '{CLOCK:%F %T}' AS checked_at, coalesce(min(age) // 1000000, -1) AS age_seconds,
+       age_seconds BETWEEN 0 AND 299 AS healthy,
+       if(healthy, 'stream_ok', 'restart_stream') AS next_action
+FROM (SELECT epoch_us(TIMESTAMP '{CLOCK:%F %T}') - {INGESTED_MICROS_SQL} AS age FROM live_states)
+WHERE age >= 0
+"""
+
+
 def stream_health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replay of the ten-minute freshness check that decides whether ingestion needs a restart."""
     return feed_health.replay_freshness_checks(Inputs(spark, data_dir).states())
@@ -144,3 +162,39 @@ SELECT icao24, count(*) AS estimated_reports, (sum(count(*)) OVER ())::BIGINT AS
 FROM live_states WHERE icao24 IS NOT NULL GROUP BY icao24
 QUALIFY estimated_reports * 200 >= total_reports
 """
+
+
+def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that several aircraft use at once, however few reports they send."""
+    return feed_health.shared_addresses(Inputs(spark, data_dir).states())
+
+
+SHARED_ADDRESSES_SQL = f"""
+WITH placed AS (
+    SELECT icao24, api_timestamp, cos(radians(latitude)) * cos(radians(longitude)) AS x,
+           cos(radians(latitude)) * sin(radians(longitude)) AS y, sin(radians(latitude)) AS z
+    FROM live_states WHERE {LOCATED_SQL}
+), polls AS (
+    SELECT icao24, api_timestamp, 6371 * max(greatest(a.x - b.x, a.y - b.y, a.z - b.z)) AS km
+    FROM placed a JOIN placed b USING (icao24, api_timestamp) GROUP BY ALL
+)
+SELECT icao24, count(*) AS poll_count, count(*) FILTER (km > 10) AS split_polls,
+       max(km) AS max_extent_km, min(api_timestamp) FILTER (km > 10) AS first_split_ts,
+       max(api_timestamp) FILTER (km > 10) AS last_split_ts
+FROM polls GROUP BY icao24 HAVING split_polls > 0
+"""
+
+
+def position_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far positions lag behind the poll time that every job takes as their time."""
+    return feed_health.position_staleness(Inputs(spark, data_dir).states())
+
+
+POSITION_STALENESS_SQL = f"""
+SELECT {sql.utc_date("api_timestamp")} AS event_date, position_source, count(*) AS report_count,
+       count(*) FILTER (age > 15) AS stale_reports,
+       count(DISTINCT icao24) FILTER (age > 15) AS stale_aircraft,
+       avg(age) AS avg_age_seconds, max(age) AS max_age_seconds
+FROM (SELECT *, api_timestamp - time_position AS age FROM live_states WHERE {LOCATED_SQL})
+WHERE age IS NOT NULL GROUP BY ALL
+"""

@@ -87,6 +87,26 @@ FROM ({STEPS_SQL.format(among="true")}) WHERE implied_speed > 350
 """
 
 
+def go_arounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approaches that were broken off low over an airport, which no anomaly rule notices."""
+    inputs = Inputs(spark, data_dir)
+    return movements.go_arounds(inputs.states(), inputs.airports())
+
+
+GO_AROUNDS_SQL = f"""
+SELECT icao24, api_timestamp, callsign, airport_icao, p.baro_altitude AS lowest_m
+FROM (
+    SELECT *, {sql.km("p.latitude", "p.longitude", "a.latitude", "a.longitude")} AS km
+    FROM ({STEPS_SQL.format(among="on_ground OR (NOT on_ground AND abs(vertical_rate) >= 2)")}),
+         airports a
+    WHERE gap <= 180 AND NOT on_ground AND vertical_rate > 0
+      AND NOT p.on_ground AND p.vertical_rate < 0 AND p.baro_altitude < 1000
+)
+WHERE km <= 15
+QUALIFY row_number() OVER (PARTITION BY icao24, api_timestamp ORDER BY km, list_position) = 1
+"""
+
+
 def heading_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abrupt changes of heading between consecutive airborne reports."""
     return movements.heading_breaks(Inputs(spark, data_dir).states())

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import network
 from skyledger.queries import sql
+from skyledger.runtime import use_all_cores
 from skyledger.sources.inputs import Inputs
 
 
+def _flights_and_airfields(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    inputs = Inputs(spark, data_dir)
+    return use_all_cores(inputs.flights()), inputs.airfields()
+
+
 def flights_nearest_airfield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ends of every stored flight, matched against the worldwide directory of airfields."""
-    inputs = Inputs(spark, data_dir)
-    return network.nearest_airfields(inputs.flights(), inputs.airfields())
+    return network.nearest_airfields(*_flights_and_airfields(spark, data_dir))
 
 
 # Half a degree of latitude is more than 50 km.
@@ -36,14 +41,13 @@ FROM ({FLIGHTS_NEAREST_AIRFIELD_SQL}) WHERE origin_airfield <> dest_airfield GRO
 
 def airfield_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airfields scored by their importance (PageRank) in the network of flights really flown."""
-    inputs = Inputs(spark, data_dir)
-    return network.rank_airfields(inputs.flights(), inputs.airfields())
+    return network.rank_airfields(*_flights_and_airfields(spark, data_dir))
 
 
 def airfield_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest legs from each main airport to every airfield, over routes really flown."""
-    inputs = Inputs(spark, data_dir)
-    return network.reachable_airfields(inputs.flights(), inputs.airfields(), inputs.airports())
+    airports = Inputs(spark, data_dir).airports()
+    return network.reachable_airfields(*_flights_and_airfields(spark, data_dir), airports)
 
 
 AIRFIELD_REACHABILITY_SQL = f"""

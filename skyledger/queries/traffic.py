@@ -93,8 +93,10 @@ AIRCRAFT_TURNAROUNDS_SQL = """
 SELECT origin_airport AS airport_icao, count(*) AS turnarounds, min(stay / 60) AS min_minutes,
        avg(stay / 60) AS avg_minutes, median(stay / 60) AS median_minutes
 FROM (
-    SELECT *, departure_ts - lag(arrival_ts) OVER legs AS stay, lag(dest_airport) OVER legs AS came_to
-    FROM flight_log WINDOW legs AS (PARTITION BY icao24 ORDER BY departure_ts, arrival_ts, flight_id)
+    SELECT *, departure_ts - lag(arrival_ts) OVER legs AS stay,
+           lag(dest_airport) OVER legs AS came_to
+    FROM flight_log
+    WINDOW legs AS (PARTITION BY icao24 ORDER BY departure_ts, arrival_ts, flight_id)
 )
 WHERE came_to = origin_airport AND stay > 0 AND stay <= 21600 GROUP BY ALL
 """
@@ -114,7 +116,7 @@ FROM ({_DELAYS_SQL}) GROUP BY ALL
 
 
 def carrier_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carriers ranked each week by their share of flights at most fifteen minutes over the usual."""
+    """Carriers ranked each week by their share of flights at most fifteen minutes late."""
     return routes.carrier_on_time(Inputs(spark, data_dir).flights())
 
 

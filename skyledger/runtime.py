@@ -3,11 +3,14 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -63,10 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the actions inside the block. Lost blocks are recomputed from lineage."""
-    if rows.is_cached:
-        yield rows
-        return
+    """Give a cached form of rows for a block's actions. Lost blocks are recomputed from lineage."""
     # Spark 4.1 cannot cache a plan that is sorted by a column it no longer has. This merges no
     # partitions, but makes the plan forget its order.
     rows = rows.coalesce(2**31 - 1)
@@ -93,3 +93,10 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def local_rows(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """Turn facts about metadata into a DataFrame, through Arrow so that no Python worker starts."""
+    schema = StructType.fromDDL(ddl)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)

@@ -55,7 +55,8 @@ def partition_files(spark: SparkSession, bronze: str) -> DataFrame:
     sizes = states.groupBy(*BRONZE_PARTITIONS).agg(
         F.count("*").alias("row_count"), F.count_distinct("_metadata.file_name").alias("file_count")
     )
-    distinct = states.distinct().groupBy(*BRONZE_PARTITIONS).agg(F.count("*").alias("distinct_rows"))
+    versions = states.distinct().groupBy(*BRONZE_PARTITIONS)
+    distinct = versions.agg(F.count("*").alias("distinct_rows"))
     return sizes.join(distinct, list(BRONZE_PARTITIONS)).select(
         *BRONZE_PARTITIONS, "row_count", "distinct_rows", "file_count"
     )

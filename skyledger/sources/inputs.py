@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.runtime import use_all_cores
 from skyledger.sources.bronze import scan_states
 
 
@@ -28,8 +29,8 @@ class Inputs:
         return scan_states(self.spark, self.bronze)
 
     def snapshots(self) -> DataFrame:
-        """Raw feed responses."""
-        return self._read("feed_snapshots")
+        """Raw feed responses, spread out because a small file can hold a lot of JSON to parse."""
+        return use_all_cores(self._read("feed_snapshots"))
 
     def flights(self) -> DataFrame:
         """Stored flights of earlier weeks."""

@@ -26,11 +26,24 @@ class DuplicateKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, how it is partitioned, and the key by which it is upserted."""
+    """A table's columns, how it is partitioned, and the key by which it is upserted.
+
+    ``is_summary`` says that a partition's size does not grow with the traffic, as when it has one
+    row per airport. Each partition is then written by one task, on as many cores as there are.
+    Other tables are rebalanced, which splits large partitions among tasks.
+    """
 
     schema: StructType
     partition_by: tuple[str, ...]
     key: tuple[str, ...] = ()
+    is_summary: bool = False
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that they are written as few, large files."""
+        if self.is_summary:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            return rows.repartition(cores, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
 
 
 @dataclass(frozen=True)
@@ -64,9 +77,9 @@ class Table:
         """Replace the partitions that ``rows`` fall into, and leave the others."""
         self.register()
         stored_order = self.spark.table(self.name).columns
-        balanced = rows.select(*stored_order).hint("rebalance", *self.layout.partition_by)
-        balanced.write.insertInto(self.name, overwrite=True)
-        # A micro-batch writes through a session of its own, which leaves this one's file list stale.
+        distributed = self.layout.distribute(rows.select(*stored_order))
+        distributed.write.insertInto(self.name, overwrite=True)
+        # A micro-batch writes through its own session, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
     def replace(self, rows: DataFrame) -> None:

@@ -12,12 +12,13 @@ from skyledger.sources.tables import Layout, Table, sql_literal
 
 FLIGHTS = Layout(schemas.FLIGHT, ("flight_date",), key=("flight_id",))
 ANOMALIES = Layout(schemas.ANOMALY, ("detection_date",))
-AIRPORT_STATS = Layout(schemas.AIRPORT_DAY, ("flight_date",))
-CARRIER_STATS = Layout(schemas.CARRIER_DAY, ("flight_date",))
+AIRPORT_STATS = Layout(schemas.AIRPORT_DAY, ("flight_date",), is_summary=True)
+CARRIER_STATS = Layout(schemas.CARRIER_DAY, ("flight_date",), is_summary=True)
 CONGESTION = Layout(
     schemas.CONGESTION_CELL,
     ("hour_date",),
     key=("hour_date", "ingest_hour", "grid_lat", "grid_lon"),
+    is_summary=True,
 )
 CELL_SKETCHES = Layout(schemas.CELL_SKETCH, ("event_date",))
 

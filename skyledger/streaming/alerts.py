@@ -93,7 +93,8 @@ def start_emergency_nearby(
     for every cube and slot in reach, so the traffic is shuffled and stored only once.
     """
     grid, slot_seconds = CubeGrid(2 * within_km), 2 * within_seconds
-    time, reach = F.col("api_timestamp"), F.expr(f"INTERVAL {within_seconds} SECONDS")
+    time, moment = F.col("api_timestamp"), F.col("event_time")
+    reach = F.expr(f"INTERVAL {within_seconds} SECONDS")
     columns = (*REPORT_KEY, *POSITION, "on_ground", "squawk")
     reports = timely_reports(read_reports(spark, landing), columns, is_located())
     emergencies = (
@@ -112,7 +113,7 @@ def start_emergency_nearby(
     is_near = (
         (F.col("cube") == F.col("nearby_cube"))
         & (F.col("slot") == F.col("nearby_slot"))
-        & F.col("nearby_event_time").between(F.col("event_time") - reach, F.col("event_time") + reach)
+        & F.col("nearby_event_time").between(moment - reach, moment + reach)
         & (F.col("icao24") != F.col("nearby_icao24"))
     )
     pairs = (

@@ -19,7 +19,7 @@ _INTAKE = "intake"
 
 
 def writer(stream: DataFrame, checkpoint: str, drain: bool) -> DataStreamWriter:
-    """A checkpointed writer that runs once a minute or, with ``drain``, until the backlog is done."""
+    """A checkpointed writer that runs once a minute or, with ``drain``, through the backlog."""
     trigger = {"availableNow": True} if drain else {"processingTime": f"{TRIGGER_SECONDS} seconds"}
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 

@@ -96,7 +96,8 @@ def start_ingest_counts(
     minutes = (
         count_records(assessed.select("fetched_at", kept), kept)
         .groupBy(
-            utc_date(fetched).alias("fetch_date"), period_start(fetched, MINUTE).alias("fetch_minute")
+            utc_date(fetched).alias("fetch_date"),
+            period_start(fetched, MINUTE).alias("fetch_minute"),
         )
         .agg(
             F.count("*").alias("snapshot_count"),
@@ -128,6 +129,8 @@ def start_live_map(
     return _upsert_updates(newest, target, checkpoint, drain)
 
 
-def _upsert_updates(stream: DataFrame, target: Table, checkpoint: str, drain: bool) -> StreamingQuery:
+def _upsert_updates(
+    stream: DataFrame, target: Table, checkpoint: str, drain: bool
+) -> StreamingQuery:
     updates = writer(stream, checkpoint, drain).outputMode("update")
     return for_each_batch(updates, lambda changed, _: target.upsert(changed))

@@ -59,7 +59,9 @@ def is_timely() -> Column:
     return (ingested_seconds() - F.col("api_timestamp")).between(0, MAX_LATENESS)
 
 
-def timely_reports(stream: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
+def timely_reports(
+    stream: DataFrame, columns: Sequence[str], where: Column | None = None
+) -> DataFrame:
     """``columns`` of the timely reports that satisfy ``where``, with a watermarked ``event_time``.
 
     Heartbeats come through with every other column null, and may be filtered out afterwards.
@@ -86,7 +88,9 @@ def settled_reports(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("event_time", *REPORT_KEY)
         .agg(first_report(columns))
         .select(
-            *report_columns(columns), "event_time", F.isnull("report.ingested_at").alias("is_heartbeat")
+            *report_columns(columns),
+            "event_time",
+            F.isnull("report.ingested_at").alias("is_heartbeat"),
         )
     )
 
@@ -100,7 +104,8 @@ def start_dedupe(
         .where(~F.col("is_heartbeat"))
         .select(*CLEAN_COLUMNS, utc_date("api_timestamp").alias("event_date"))
     )
-    return writer(clean, checkpoint, drain).partitionBy("event_date").format("parquet").start(output)
+    sink = writer(clean, checkpoint, drain)
+    return sink.partitionBy("event_date").format("parquet").start(output)
 
 
 def read_deduped(spark: SparkSession, output: str) -> DataFrame:

@@ -13,7 +13,14 @@ import pyarrow.parquet as pq
 
 from tests.builders import MIDNIGHT, NAN, NOON, feed_state, flight, report, snapshot
 
-PLACES = [(89.97, 30.0), (-89.99, -100.0), (-29.0, 179.98), (-29.0, -179.99), (0.0, 0.0), (49.6, 0.0)]
+PLACES = [
+    (89.97, 30.0),
+    (-89.99, -100.0),
+    (-29.0, 179.98),
+    (-29.0, -179.99),
+    (0.0, 0.0),
+    (49.6, 0.0),
+]
 PAUSES = [1, 59, 120, 121, 299, 300, 301, 600, 601, 3599, 3600, 10_800, 10_801, 90_000]
 DELAYS = [0, 0.5, 61, 1800, 3600, 3600.9, 3601, -1, 200_000]
 ODD_VALUES = {
@@ -41,6 +48,7 @@ def awkward_reports(seed: int = 0) -> list[dict]:
     rng = random.Random(seed)
     rows = [row for number in range(24) for row in _wanderer(rng, number)]
     rows += [*_endless_flight(), *_hold_over_midnight(), *_crowds(), *_road_over_the_meridian()]
+    rows += _missed_approach()
     rng.shuffle(rows)
     return rows
 
@@ -61,7 +69,9 @@ def _wanderer(rng: random.Random, number: int) -> Iterator[dict]:
         now = {"icao24": address, "latitude": lat, "longitude": lon, "on_ground": on_ground}
         now |= {"baro_altitude": altitude, "true_track": track}
         for _ in range(rng.choice([1, 1, 1, 1, 2, 3])):
-            odd = {name: rng.choice(pool) for name, pool in ODD_VALUES.items() if rng.random() < 0.03}
+            odd = {
+                name: rng.choice(pool) for name, pool in ODD_VALUES.items() if rng.random() < 0.03
+            }
             row = report(time, rng.choice(DELAYS) if rng.random() < 0.2 else 2, **now | odd)
             yield from [row] * rng.choice([1, 1, 1, 2])
 
@@ -78,6 +88,13 @@ def _hold_over_midnight() -> Iterator[dict]:
         yield report(MIDNIGHT + 60 * step, icao24="circler", true_track=-60.0 * step % 360)
 
 
+def _missed_approach() -> Iterator[dict]:
+    """Over midnight at the polar airport: down, level and up, then down, on the ground and up."""
+    for step, rate in enumerate((-4.0, 0.0, 8.0, -4.0, None, 8.0), start=-1):
+        height = {"baro_altitude": 200.0, "vertical_rate": rate, "on_ground": rate is None}
+        yield report(MIDNIGHT + 60 * step, icao24="missed", latitude=89.99, **height)
+
+
 def _crowds() -> Iterator[dict]:
     """Cells just above and at the congestion limit, touching at corners and over the meridian."""
     cells = {(10, 178): 21, (11, 179): 51, (12, -180): 21, (12, -179): 20, (12, -178): 50}

@@ -29,6 +29,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows that ``run_sql`` gives, as tuples."""
+    return list(zip(*run_sql(statement, data_dir).to_pydict().values(), strict=True))
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the statement gives, and there are some."""
     expected = run_sql(statement, data_dir)

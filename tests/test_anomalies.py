@@ -76,4 +76,5 @@ def test_detection_is_dated_by_the_clock_or_by_a_column(spark):
     rows = states(spark, [report(MIDNIGHT)])
     by_clock = stamp_detection(rows, datetime(2025, 4, 1, 0, 30, tzinfo=UTC))
     by_event = stamp_detection(rows, F.timestamp_seconds("api_timestamp"))
-    assert values(by_clock.union(by_event), "detection_date") == [date(2025, 3, 10), date(2025, 4, 1)]
+    assert values(by_clock, "detection_date") == [date(2025, 4, 1)]
+    assert values(by_event, "detection_date") == [date(2025, 3, 10)]

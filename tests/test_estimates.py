@@ -7,7 +7,7 @@ from skyledger.queries.gold import CELL_SQL
 from skyledger.queries.health import INGESTED_MICROS_SQL, approx_ingest_lateness
 from skyledger.queries.reports import LOCATED_SQL
 from tests.builders import NOON, values
-from tests.comparison import run_sql
+from tests.comparison import sql_rows
 
 EXACT_CELL_AIRCRAFT = f"""
 SELECT DISTINCT event_date, grid_lat, grid_lon, count(*) OVER today AS reports,
@@ -17,7 +17,8 @@ FROM (
     WHERE NOT on_ground AND {LOCATED_SQL} AND api_timestamp IS NOT NULL
 )
 WINDOW today AS (PARTITION BY grid_lat, grid_lon, event_date),
-       seven AS (PARTITION BY grid_lat, grid_lon ORDER BY event_date RANGE INTERVAL 6 DAYS PRECEDING)
+       seven AS (PARTITION BY grid_lat, grid_lon
+                 ORDER BY event_date RANGE INTERVAL 6 DAYS PRECEDING)
 """
 
 EXACT_LATENESS = f"""
@@ -28,7 +29,7 @@ SELECT ingest_date, list(late) AS late FROM (
 
 
 def test_cell_estimates_are_close_to_exact_counts(spark, awkward_dir):
-    exact = sorted(zip(*run_sql(EXACT_CELL_AIRCRAFT, awkward_dir).to_pydict().values(), strict=True))
+    exact = sorted(sql_rows(EXACT_CELL_AIRCRAFT, awkward_dir))
     found = sorted(approx_cell_aircraft(spark, awkward_dir).collect())
     assert [row[:4] for row in found] == [row[:4] for row in exact]
     for row, exact_row in zip(found, exact, strict=True):
@@ -54,7 +55,7 @@ def test_sketches_of_crowded_cells_stay_small_and_combine(spark):
 
 
 def test_lateness_percentiles_have_a_small_rank_error(spark, awkward_dir):
-    exact = dict(zip(*run_sql(EXACT_LATENESS, awkward_dir).to_pydict().values(), strict=True))
+    exact = dict(sql_rows(EXACT_LATENESS, awkward_dir))
     found = approx_ingest_lateness(spark, awkward_dir).collect()
     assert sorted(row.ingest_date for row in found) == sorted(exact)
     for ingest_date, count, greatest, over_hour, *percentiles in found:

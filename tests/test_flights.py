@@ -11,7 +11,7 @@ from skyledger.operators.simplify import simplify_tracks
 from skyledger.queries.flights import FLIGHT_POINTS_SQL, track_simplify
 from tests.brute_force import distance_km, douglas_peucker
 from tests.builders import MIDNIGHT, NAN, NOON, airports, cruise, report, states, values
-from tests.comparison import run_sql
+from tests.comparison import sql_rows
 
 
 def test_the_first_located_copy_is_kept(spark):
@@ -110,11 +110,11 @@ def test_refined_flights_bridge_oceans_and_end_at_the_landing(spark):
 
 def test_simplified_tracks_equal_the_recursive_algorithm(spark, awkward_dir):
     columns = "flight_id, api_timestamp, latitude, longitude"
-    points = run_sql(f"SELECT {columns} FROM ({FLIGHT_POINTS_SQL}) ORDER BY ALL", awkward_dir)
+    points = sql_rows(f"SELECT {columns} FROM ({FLIGHT_POINTS_SQL}) ORDER BY ALL", awkward_dir)
     tracks = defaultdict(list)
-    for flight_id, *point in zip(*points.to_pydict().values(), strict=True):
+    for flight_id, *point in points:
         tracks[flight_id].append(point)
-    expected = [(name, *point) for name, track in tracks.items() for point in douglas_peucker(track)]
+    expected = [(name, *kept) for name, track in tracks.items() for kept in douglas_peucker(track)]
     assert sorted(map(tuple, track_simplify(spark, awkward_dir).collect())) == expected
 
 

@@ -9,7 +9,7 @@ from skyledger.operators.graph import connected_components, fewest_hops, page_ra
 from skyledger.queries.network import FLOWN_LINKS_SQL, airfield_rank
 from tests import brute_force
 from tests.builders import table, values
-from tests.comparison import run_sql
+from tests.comparison import sql_rows
 
 
 def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
@@ -18,7 +18,8 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     edges += [tuple(rng.choices(range(400, 700), k=2)) for _ in range(150)]
     nodes = spark.range(700).toDF("node")
     groups = defaultdict(set)
-    for row in connected_components(nodes, table(spark, edges, "source long, target long")).collect():
+    found = connected_components(nodes, table(spark, edges, "source long, target long"))
+    for row in found.collect():
         groups[row.component].add(row.node)
     assert set(map(frozenset, groups.values())) == brute_force.components(range(700), edges)
 
@@ -35,7 +36,9 @@ def test_fewest_hops_follow_edges_forwards_and_survive_cycles(spark):
     ]
 
 
-@pytest.mark.parametrize("edges", [[], [("a", "b", 3), ("b", "a", 1), ("c", "a", 1), ("c", "d", 4)]])
+@pytest.mark.parametrize(
+    "edges", [[], [("a", "b", 3), ("b", "a", 1), ("c", "a", 1), ("c", "d", 4)]]
+)
 def test_page_rank_with_a_closed_cycle_and_a_dead_end(spark, edges):
     found = page_rank(table(spark, edges, "source string, target string, weight long"))
     expected = brute_force.page_rank(edges) if edges else {}
@@ -43,7 +46,7 @@ def test_page_rank_with_a_closed_cycle_and_a_dead_end(spark, edges):
 
 
 def test_airfield_rank_solves_the_page_rank_equations(spark, awkward_dir):
-    links = list(zip(*run_sql(FLOWN_LINKS_SQL, awkward_dir).to_pydict().values(), strict=True))
+    links = sql_rows(FLOWN_LINKS_SQL, awkward_dir)
     departures, arrivals = Counter(), Counter()
     for origin, destination, flights in links:
         departures[origin] += flights

@@ -140,7 +140,8 @@ def test_only_unused_files_expire_and_only_after_a_week(spark, warehouse, tmp_pa
 
     def expired_after(hours):
         clock = datetime.now(UTC) + timedelta(hours=hours)
-        return sorted(Path(p).name for p in values(expired_files(str(bronze), warehouse, clock), "path"))
+        paths = values(expired_files(str(bronze), warehouse, clock), "path")
+        return sorted(Path(path).name for path in paths)
 
     assert expired_after(167) == []
     assert expired_after(169) == ["part.parquet", "uncommitted.parquet"]

@@ -145,7 +145,8 @@ def test_five_different_profiles_get_five_clusters(spark):
     hours = [1] * 200 + [2, 3, 4, 500]
     rows = [flight(f"a_{at:03}", seconds=3600 * length) for at, length in enumerate(hours)]
     found = cluster_profiles(flights(spark, [*rows, flight("b_1", avg_speed=NAN)]))
-    assert [kind for _, kind in values(found, "flight_id", "cluster_id")] == [0] * 200 + [1, 2, 3, 4]
+    kinds = [kind for _, kind in values(found, "flight_id", "cluster_id")]
+    assert kinds == [0] * 200 + [1, 2, 3, 4]
     assert values(cluster_profiles(flights(spark, rows[:2])), "cluster_id") == [0, 0]
 
 
@@ -158,7 +159,8 @@ def test_two_ways_between_the_same_airports_are_two_corridors(spark, leg_airport
     found = learn_corridors(states(spark, rows + parked), leg_airports)
     south, north = found.orderBy("num_flights").collect()
     for corridor, count, bulge in ((south, 4, -0.6), (north, 7, 0.8)):
-        assert (corridor.origin, corridor.destination, corridor.num_flights) == ("QWST", "QEST", count)
+        assert (corridor.origin, corridor.destination) == ("QWST", "QEST")
+        assert corridor.num_flights == count
         assert corridor.spread_km < 5
         assert max(corridor.latitudes, key=abs) == pytest.approx(bulge, abs=0.05)
         assert min(map(abs, corridor.longitudes)) > 178

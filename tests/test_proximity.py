@@ -32,7 +32,8 @@ def test_the_index_finds_what_measuring_every_site_finds(spark, radius, broadcas
 
     ddl = "id int, latitude double, longitude double"
     sites, points = (
-        table(spark, [(number, *at) for number, at in enumerate(rows)], ddl) for rows in (sites, points)
+        table(spark, [(number, *at) for number, at in enumerate(rows)], ddl)
+        for rows in (sites, points)
     )
     index = SiteIndex(sites, "id", "id", radius, broadcast_rows)
     found = index.attach(points, "latitude", "longitude", "site", "km")
@@ -42,6 +43,7 @@ def test_the_index_finds_what_measuring_every_site_finds(spark, radius, broadcas
 def test_ties_radius_and_missing_coordinates(spark):
     index = SiteIndex.of_airports(airports(spark, QZZZ=(0, 10.25), QAAA=(0, 9.75), QBBB=(0, 10.25)))
     points = [(0, 10), (0, 10.25), (0.449, 9.75), (0.45, 9.75), (None, 10), (0, NAN)]
-    rows = table(spark, [(at, *point) for at, point in enumerate(points)], "id int, a double, b double")
+    numbered = [(number, *point) for number, point in enumerate(points)]
+    rows = table(spark, numbered, "id int, a double, b double")
     found = values(index.attach(rows, "a", "b", "airport"), "id", "airport")
     assert [airport for _, airport in found] == ["QZZZ", "QZZZ", "QAAA", None, None, None]

@@ -16,7 +16,8 @@ def parsed(spark, column, items):
 
 def test_a_state_becomes_a_bronze_row(spark):
     body = {"time": NOON, "states": [feed_state(callsign="QAA101  ")]}
-    rows = add_ingest_partitions(parse_snapshots(snapshots(spark, [snapshot(1, body, NOON + 2.25)])))
+    landed = snapshots(spark, [snapshot(1, body, NOON + 2.25)])
+    rows = add_ingest_partitions(parse_snapshots(landed))
     assert rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.BRONZE]
     (row,) = rows.collect()
     assert row.asDict() == report(late=2.25)
@@ -29,11 +30,13 @@ def test_callsigns_are_stripped(spark):
 
 
 def test_sensors_become_lists(spark):
-    assert parsed(spark, "sensors", [None, 7, [], [3, 1, 3], "n/a"]) == [None, [7], [], [3, 1, 3], None]
+    found = parsed(spark, "sensors", [None, 7, [], [3, 1, 3], "n/a"])
+    assert found == [None, [7], [], [3, 1, 3], None]
 
 
 def test_items_of_the_wrong_type_become_null(spark):
-    assert parsed(spark, "velocity", [250, "250.5", "n/a", True, [1]]) == [250, 250.5, None, None, None]
+    speeds = parsed(spark, "velocity", [250, "250.5", "n/a", True, [1]])
+    assert speeds == [250, 250.5, None, None, None]
     assert parsed(spark, "on_ground", [True, False, 1, "yes"]) == [True, False, None, None]
     assert parsed(spark, "category", [3, 3.0, 3.5, 2**31]) == [3, 3, None, None]
 

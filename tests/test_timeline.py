@@ -72,7 +72,9 @@ def test_runs_are_labelled_across_slices(events, history, slice_seconds):
     assert_same_rows(runs.label(events), plain_runs(events, history))
 
 
-@pytest.mark.parametrize(("slice_seconds", "numbered"), [(100, True), (20_000, True), (20_000, False)])
+@pytest.mark.parametrize(
+    ("slice_seconds", "numbered"), [(100, True), (20_000, True), (20_000, False)]
+)
 def test_summaries_equal_grouped_labels(events, history, slice_seconds, numbered):
     runs = Runs(["key"], ["value"], rises_or_pauses, "time", slice_seconds)
     totals, keep = {"total": (F.sum, F.col("value"))}, F.col("row_count") >= 5
