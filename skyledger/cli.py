@@ -17,13 +17,14 @@ from skyledger.sources.bronze import publish_states, scan_states
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.control import run_to_end
 from skyledger.streaming.ingest import start_ingest
+from skyledger.streaming.jobs import JOB_NAMES, start_job
 
 log = logging.getLogger(__name__)
 
 Args = argparse.Namespace
 
 _OPTIONS = {
-    "--landing": {"required": True, "help": "folder in which feed responses land"},
+    "--landing": {"required": True, "help": "folder in which the stream's input lands"},
     "--snapshots": {"required": True, "help": "Parquet table of feed responses"},
     "--bronze": {"required": True, "help": "folder of position reports"},
     "--target": {"required": True, "help": "folder of the published copy"},
@@ -50,6 +51,13 @@ def _ingest(spark: SparkSession, args: Args) -> None:
     run_to_end(stream)
 
 
+def _stream(spark: SparkSession, args: Args) -> None:
+    """run one of the live jobs on landed responses or reports"""
+    airports = spark.read.parquet(args.airports) if args.airports else None
+    warehouse = _warehouse(spark, args)
+    run_to_end(start_job(args.job, args.landing, warehouse, airports, args.drain, args.raw))
+
+
 def _backfill(spark: SparkSession, args: Args) -> None:
     """append a backlog of feed responses to bronze"""
     snapshots = spark.read.parquet(args.snapshots)
@@ -135,6 +143,9 @@ def _parser() -> argparse.ArgumentParser:
 
     tables = ("--warehouse", "--database")
     add(_ingest, "--landing", "--bronze", "--checkpoint", "--drain", "--raw")
+    stream = add(_stream, "--landing", *tables, "--drain", "--raw")
+    stream.add_argument("job", choices=JOB_NAMES)
+    stream.add_argument("--airports", help="Parquet table of airports, for the last two jobs")
     add(_backfill, "--snapshots", "--bronze", "--quarantine")
     add(_publish, "--bronze", "--target", "--date")
     add(_health, "--bronze", "--clock")

@@ -28,8 +28,11 @@ def nan_to_null(value: ColumnOrName) -> Column:
 
 
 def is_number(value: ColumnOrName) -> Column:
-    """True when the value is neither null nor NaN. The null test reaches the Parquet scan."""
-    return F.isnotnull(value) & ~F.isnan(value)
+    """True when the value is neither null nor NaN.
+
+    Spark ranks NaN above infinity. Unlike ``isnan``, that comparison reaches the Parquet scan.
+    """
+    return F.isnotnull(value) & (column(value) <= math.inf)
 
 
 def is_finite(value: ColumnOrName) -> Column:

@@ -98,7 +98,7 @@ def assign_corridors(shapes: DataFrame, max_spread_km: float = MAX_SPREAD_KM) ->
             .drop("side")
         )
     assigned = reduce(DataFrame.unionByName, settled)
-    return assigned.withColumn("corridor_id", F.rtrim("corridor_id", F.lit("/")))
+    return assigned.withColumn("corridor_id", F.regexp_replace("corridor_id", "/$", ""))
 
 
 def learn_corridors(

@@ -66,7 +66,7 @@ def score_trajectories(
     """
     deviation = F.col("deviation")
     worst = F.max(F.struct(F.abs(deviation), "measure", "phase", deviation))
-    scored = materialize(
+    scored = (
         _deviations(materialize(profiles), min_peers)
         .groupBy(*_FLIGHT)
         .agg(
@@ -74,10 +74,10 @@ def score_trajectories(
             *(worst[name].alias(f"worst_{name}") for name in ("measure", "phase", "deviation")),
         )
     )
-    flagged = attribute_alerts(alerts, scored).select("flight_id", F.lit(True).alias("fired_rule"))
     return (
-        scored.join(flagged.distinct(), "flight_id", "left")
-        .fillna(False, ["fired_rule"])
+        attribute_alerts(alerts, scored, "right")
+        .groupBy(*scored.columns)
+        .agg((F.count("anomaly_type") > 0).alias("fired_rule"))
         .withColumn("is_unusual", (F.col("score") > threshold) & ~F.col("fired_rule"))
     )
 

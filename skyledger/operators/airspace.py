@@ -56,6 +56,7 @@ def heatmap(states: DataFrame) -> DataFrame:
             F.try_divide(F.sum("altitude_sum"), F.sum("altitude_count")).alias("avg_altitude"),
         )
     )
+    # One row per zoom level, whatever the traffic.
     peak_per_level = cells.groupBy("zoom_level").agg(F.max("report_count").alias("peak"))
     return cells.join(F.broadcast(peak_per_level), "zoom_level").select(
         *cells.columns, (F.col("report_count") / F.col("peak")).alias("intensity")

@@ -82,10 +82,10 @@ def emergency_squawk() -> Rule:
 
 def extreme_vertical_rate(high: float = 25, critical: float = 40) -> Rule:
     """The aircraft climbs or descends faster than ``high`` m/s."""
-    rate = F.abs("vertical_rate")
+    climb, rate = F.col("vertical_rate"), F.abs("vertical_rate")
     return Rule(
         "EXTREME_VERTICAL_RATE",
-        fires=is_airborne() & is_number(rate) & ~F.col("vertical_rate").between(-high, high),
+        fires=is_airborne() & is_number(climb) & ~climb.between(-high, high),
         severity=F.when(rate > critical, "CRITICAL").otherwise("HIGH"),
         detail=F.format_string(VERTICAL_RATE_DETAIL, rate),
     )

@@ -20,7 +20,7 @@ from skyledger.functions.values import is_airborne, is_located
 from skyledger.operators.cleaning import REPORT_KEY, clean_states
 from skyledger.operators.quality import AcceptedValues, NotNull, Unique, run_data_tests
 from skyledger.operators.timeline import with_previous
-from skyledger.runtime import broadcast_if_small
+from skyledger.runtime import broadcast_if_small, materialize
 
 MAX_AGE_SECONDS = 5 * MINUTE
 
@@ -94,27 +94,26 @@ def feed_outages(states: DataFrame, min_gap: int = 5 * MINUTE) -> DataFrame:
     """Silences of the whole feed, with the aircraft airborne before and on both sides of each."""
     polls = states.select(F.col("api_timestamp").alias("resumed_ts")).distinct()
     gap = F.col("resumed_ts") - F.col("last_ts")
-    outages = with_previous(
-        polls, [], "resumed_ts", {"last_ts": F.col("resumed_ts")}, keep=gap > min_gap
+    outages = materialize(
+        with_previous(polls, [], "resumed_ts", {"last_ts": F.col("resumed_ts")}, keep=gap > min_gap)
     )
-    sides = broadcast_if_small(
-        outages.withColumn("api_timestamp", F.explode(F.array("last_ts", "resumed_ts")))
+    both_polls = F.explode(F.array("last_ts", "resumed_ts")).alias("api_timestamp")
+    is_before = F.col("api_timestamp") == F.col("last_ts")
+    airborne = (
+        states.where(is_airborne() & F.isnotnull("icao24"))
+        .join(broadcast_if_small(outages.select("last_ts", both_polls)), "api_timestamp")
+        .groupBy("last_ts", "icao24")
+        .agg(F.bool_or(is_before).alias("before"), F.bool_or(~is_before).alias("after"))
+        .where("before")
+        .groupBy("last_ts")
+        .agg(F.count("*").alias("before"), F.count_if("after").alias("after"))
     )
-    sightings = states.where(is_airborne()).select(*REPORT_KEY).join(sides, "api_timestamp")
-    time = F.col("api_timestamp")
-    was_airborne = F.isnotnull("icao24") & (F.col("first_seen") == F.col("last_ts"))
-    return (
-        # The sides themselves keep an outage in the result when nobody was airborne around it.
-        sightings.unionByName(sides, allowMissingColumns=True)
-        .groupBy("last_ts", "resumed_ts", "icao24")
-        .agg(F.min(time).alias("first_seen"), F.max(time).alias("last_seen"))
-        .groupBy("last_ts", "resumed_ts", gap.alias("gap_seconds"))
-        .agg(
-            F.count_if(was_airborne).alias("airborne_before"),
-            F.count_if(was_airborne & (F.col("last_seen") == F.col("resumed_ts"))).alias(
-                "airborne_both"
-            ),
-        )
+    return outages.join(airborne, "last_ts", "left").select(
+        "last_ts",
+        "resumed_ts",
+        gap.alias("gap_seconds"),
+        F.zeroifnull("before").alias("airborne_before"),
+        F.zeroifnull("after").alias("airborne_both"),
     )
 
 

@@ -71,17 +71,18 @@ def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
     A breadth-first search from all starts at once; only newly reached nodes are expanded.
     """
-    frontier = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("hops"))
-    reached = frontier = materialize(frontier)
-    while not frontier.isEmpty():
-        frontier = materialize(
-            frontier.join(edges, F.col("node") == F.col("source"))
-            .select("start", F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"))
-            .distinct()
-            .join(reached, ["start", "node"], "left_anti")
+    itself = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("hops"))
+    reached = materialize(itself)
+    for hops in count():
+        frontier = reached.where(F.col("hops") == hops)
+        if frontier.isEmpty():
+            return reached
+        onward = frontier.join(edges, F.col("node") == F.col("source"))
+        reached = materialize(
+            reached.union(onward.select("start", "target", F.col("hops") + 1))
+            .groupBy("start", "node")
+            .agg(F.min("hops").alias("hops"))
         )
-        reached = reached.unionByName(frontier)
-    return reached
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:

@@ -14,11 +14,12 @@ from skyledger.operators.timeline import Runs
 from skyledger.runtime import broadcast_if_small, materialize
 
 
-def attribute_alerts(alerts: DataFrame, flights: DataFrame) -> DataFrame:
+def attribute_alerts(alerts: DataFrame, flights: DataFrame, how: str = "left") -> DataFrame:
     """Count alerts per aircraft, poll and type, and add the flight they happened on, if any.
 
     A flight is listed under each hour that it touches. That makes the range join an equi-join in
-    which an alert meets only the few flights of its aircraft in its own hour.
+    which an alert meets only the few flights of its aircraft in its own hour. With ``how`` set to
+    ``right``, it is the flights without an alert that are kept.
     """
     counted = alerts.groupBy(*REPORT_KEY, "anomaly_type").agg(
         F.count("*").alias("anomaly_count"), F.count_if(_is_critical()).alias("critical_count")
@@ -32,7 +33,11 @@ def attribute_alerts(alerts: DataFrame, flights: DataFrame) -> DataFrame:
         & (period_number(time, HOUR) == F.col("_hour"))
         & time.between(F.col("departure_ts"), F.col("arrival_ts"))
     )
-    return counted.join(flight_hours.hint("merge"), happened_on, "left").drop("_aircraft", "_hour")
+    return (
+        counted.join(flight_hours.hint("merge"), happened_on, how)
+        .withColumn("icao24", F.coalesce("icao24", "_aircraft"))
+        .drop("_aircraft", "_hour")
+    )
 
 
 def anomalies_by_route(alerts: DataFrame, flights: DataFrame) -> DataFrame:
@@ -51,18 +56,10 @@ def anomalies_by_route(alerts: DataFrame, flights: DataFrame) -> DataFrame:
 
 def carrier_anomaly_rates(alerts: DataFrame, flights: DataFrame) -> DataFrame:
     """Alerts per hundred flight hours of each carrier, going by the flight's callsign."""
-    flights = materialize(
-        flights.where(F.isnotnull("callsign")).select(
-            "flight_id", "icao24", "callsign", "departure_ts", "arrival_ts"
-        )
-    )
-    per_flight = (
-        attribute_alerts(alerts, flights)
-        .groupBy("flight_id")
-        .agg(F.sum("anomaly_count").alias("alerts"))
-    )
     return (
-        flights.join(per_flight, "flight_id", "left")
+        attribute_alerts(alerts, flights.where(F.isnotnull("callsign")), "right")
+        .groupBy("flight_id", "callsign", "departure_ts", "arrival_ts")
+        .agg(F.sum("anomaly_count").alias("alerts"))
         .groupBy(carrier_code().alias("carrier_code"))
         .agg(
             F.count("*").alias("num_flights"),

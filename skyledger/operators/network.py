@@ -39,9 +39,6 @@ def rank_airfields(flights: DataFrame, airfields: DataFrame) -> DataFrame:
 def reachable_airfields(flights: DataFrame, airfields: DataFrame, airports: DataFrame) -> DataFrame:
     """The fewest legs from each main airport in the network to every airfield that it reaches."""
     links = broadcast_if_small(flown_links(flights, airfields))
-    starts = (
-        links.select(F.explode(F.array("source", "target")).alias("start"))
-        .distinct()
-        .join(airports, F.col("start") == F.col("airport_icao"), "left_semi")
-    )
+    nodes = links.select(F.explode(F.array("source", "target")).alias("start")).distinct()
+    starts = airports.select(F.col("airport_icao").alias("start")).join(nodes, "start", "left_semi")
     return fewest_hops(starts, links).toDF("airport_icao", "airfield_code", "min_legs")

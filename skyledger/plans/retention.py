@@ -3,8 +3,8 @@
 Overwritten data disappears when Spark commits the overwrite. What lingers is the output of jobs
 that were killed before they committed, and of micro-batches that a stream had to repeat.
 
-Nothing is deleted here. The library never removes files that it did not just write, so the list
-is meant for an operator or for the store's own lifecycle rules.
+Nothing is deleted here: a wrong location or clock must not be able to destroy data. The list is
+meant for an operator or for the store's own lifecycle rules.
 """
 
 from datetime import datetime, timedelta

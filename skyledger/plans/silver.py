@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.anomalies import detect_anomalies, stamp_detection
 from skyledger.operators.flights import GAP_SECONDS, build_flights, flight_changes
-from skyledger.operators.quality import require_schema
+from skyledger.operators.quality import DataCheckError, require_schema
 from skyledger.runtime import broadcast_if_small, materialize
 from skyledger.sources.bronze import scan_states, stored_schema
 from skyledger.sources.tables import Table
@@ -15,7 +16,12 @@ from skyledger.sources.tables import Table
 
 def checked_states(spark: SparkSession, bronze: str) -> DataFrame:
     """Read bronze, stopping if its files differ from the bronze schema."""
-    require_schema(stored_schema(spark, bronze))
+    try:
+        require_schema(stored_schema(spark, bronze))
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            raise DataCheckError("schema mismatch: files disagree on a column's type") from error
+        raise
     return scan_states(spark, bronze)
 
 

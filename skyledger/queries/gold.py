@@ -1,5 +1,7 @@
 """Queries that build the gold tables and marts, alone or as a whole night."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.gold import run_airport_stats, run_carrier_stats, run_congestion
@@ -161,7 +163,8 @@ SELECT *, failures = 0 AS passed FROM (
 def nightly_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a whole night into a new warehouse, and count each table's and mart's rows per date."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    run_nightly(inputs.bronze, inputs.airports(), warehouse, CLOCK, min_rows=0)
+    airports = inputs.airports()
+    run_nightly(inputs.bronze, airports, warehouse, CLOCK, min_rows=0, retry_delay=timedelta())
     return rows_per_date(warehouse)
 
 

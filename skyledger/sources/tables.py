@@ -5,6 +5,7 @@ after all tasks have succeeded, so a failed job leaves the table as it was and c
 The swap itself goes partition by partition, and a table must have one writer at a time.
 """
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.runtime import cached
+from skyledger.runtime import cached, cores
 from skyledger.sources import files
 
 Partition = tuple
@@ -41,8 +42,7 @@ class Layout:
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that they are written as few, large files."""
         if self.is_summary:
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            return rows.repartition(cores, *self.partition_by)
+            return rows.repartition(cores(rows.sparkSession), *self.partition_by)
         return rows.hint("rebalance", *self.partition_by)
 
 
@@ -58,7 +58,9 @@ class Table:
     def register(self) -> None:
         """Enter the table in the catalog if it is absent, with any partitions already stored."""
         if self.spark.catalog.tableExists(self.name):
+            self._require_own_entry()
             return
+        files.make_folder(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE {self.name} ({self.layout.schema.toDDL()}) USING parquet"
             " OPTIONS (partitionOverwriteMode 'dynamic')"
@@ -114,6 +116,15 @@ class Table:
                 self.overwrite_partitions(kept.unionByName(rows.select(*kept.columns)))
         self._clear({partition for partition, emptied in losing.items() if emptied} - filled)
 
+    def _require_own_entry(self) -> None:
+        """Refuse a table of the same name that is elsewhere or that an overwrite would empty."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
+        entry = json.loads(described[0][0])
+        places = {files.qualified(self.spark, at) for at in (self.location, entry["location"])}
+        mode = entry.get("storage_properties", {}).get("partitionOverwriteMode")
+        if len(places) > 1 or mode != "dynamic":
+            raise ValueError(f"the catalog's {self.name} is not the table at {self.location}")
+
     def _is_empty(self) -> bool:
         return not files.has_data(self.spark, self.location)
 

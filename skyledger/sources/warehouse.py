@@ -59,11 +59,11 @@ class Warehouse:
 
     def link(self, name: str, location: str) -> str:
         """Give Parquet data stored elsewhere a name in this warehouse, and return that name."""
-        path = files.qualified(self.spark, location)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name_of(name)} AS SELECT * FROM parquet.`{path}`"
-        )
-        return self.name_of(name)
+        catalog, full_name = self.spark.catalog, self.name_of(name)
+        catalog.createTable(full_name, files.qualified(self.spark, location), "parquet")
+        if files.matching(self.spark, f"{location}/*=*"):
+            catalog.recoverPartitions(full_name)
+        return full_name
 
     @property
     def flights(self) -> Table:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from skyledger.runtime import cached
+from skyledger.runtime import cached, setting
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,8 @@ def for_each_batch(
     """
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
+        # A stateful stream turns adaptive execution off, but its own plan is already fixed here.
+        with setting(batch.sparkSession, "spark.sql.adaptive.enabled", True), cached(batch) as rows:
             handle(rows, batch_id)
 
     return stream_writer.foreachBatch(handle_cached).start()
@@ -52,8 +53,7 @@ def batch_counts(query: StreamingQuery) -> dict[int, int]:
         # A trigger that found nothing to do also reports progress, but runs no batch.
         if "addBatch" in progress.durationMs:
             intake = progress.observedMetrics.get(_INTAKE)
-            records = intake["records"] if intake else progress.numInputRows
-            counts[progress.batchId] = records or 0
+            counts[progress.batchId] = (intake["records"] or 0) if intake else 0
     return counts
 
 

@@ -118,8 +118,9 @@ def start_live_map(
     """
     recency = ("api_timestamp", "snapshot_id", "state_position")
     shown = (name for name in LIVE_MAP.schema.names if name not in ("icao24", *recency))
+    states = count_records(split_states(read_snapshots(target.spark, landing, raw)))
     newest = (
-        normalize_states(split_states(read_snapshots(target.spark, landing, raw)))
+        normalize_states(states)
         .where(is_located() & F.isnotnull("api_timestamp"))
         .withColumn("seen_date", utc_date("api_timestamp"))
         .groupBy("icao24")

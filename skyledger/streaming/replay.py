@@ -7,12 +7,12 @@ each the job is started from its checkpoint and drained, which bounds the state
 import math
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import MINUTE
-from skyledger.runtime import scratch_folder
+from skyledger.runtime import SHUFFLE_PARTITIONS, cores, scratch_folder, setting
 from skyledger.sources import files
 from skyledger.streaming.control import run_to_end
 from skyledger.streaming.reports import WATERMARK_DELAY, ingested_seconds, land_heartbeats
@@ -34,7 +34,7 @@ def replay_snapshots(
     counts = {}
     arrival = F.unix_seconds("fetched_at")
     for _ in _deliver(snapshots, arrival, landing, deliveries, SNAPSHOTS_PER_CORE):
-        counts |= run_to_end(job(drain=True))
+        counts |= _drain(snapshots.sparkSession, job)
     return counts
 
 
@@ -46,7 +46,14 @@ def replay_reports(
         if ends_at is not None:
             silence = range(ends_at, ends_at + 2 * WATERMARK_DELAY, 10 * MINUTE)
             land_heartbeats(states.sparkSession, landing, silence)
-        run_to_end(job(drain=True))
+        _drain(states.sparkSession, job)
+
+
+def _drain(spark: SparkSession, job: Job) -> dict[int, int]:
+    # A stream keeps the settings that it starts with, and deliveries are sized per core.
+    with setting(spark, SHUFFLE_PARTITIONS, cores(spark)):
+        query = job(drain=True)
+    return run_to_end(query)
 
 
 def _deliver(
@@ -56,7 +63,7 @@ def _deliver(
     spark = rows.sparkSession
     first, last, total = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
     first, last = first or 0, last or 0
-    capacity = rows_per_core * spark.sparkContext.defaultParallelism
+    capacity = rows_per_core * cores(spark)
     steps = max(at_least, math.ceil(total / capacity))
     step = F.floor((F.coalesce(arrival, F.lit(first)) - first) * steps / (last - first + 1))
 

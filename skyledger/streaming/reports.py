@@ -23,7 +23,8 @@ from skyledger.streaming.control import count_records, writer
 MAX_LATENESS = HOUR
 WATERMARK_DELAY = MAX_LATENESS + 1
 
-LANDED_REPORT = schemas.schema(*schemas.BRONZE, heartbeat_ts=schemas.BIGINT)
+# The underscore hides the folder from everything that reads the reports beside it.
+_HEARTBEATS = "_heartbeats"
 
 CLEAN_COLUMNS = (
     *REPORT_KEY,
@@ -38,15 +39,16 @@ CLEAN_COLUMNS = (
 
 
 def read_reports(spark: SparkSession, landing: str) -> DataFrame:
-    """Stream the reports and heartbeats in the Parquet files under a folder, such as bronze."""
-    reader = spark.readStream.schema(LANDED_REPORT).option("recursiveFileLookup", True)
-    return reader.parquet(landing)
+    """Stream the Parquet reports under a folder, such as bronze, and its heartbeats."""
+    reports = spark.readStream.schema(schemas.BRONZE).parquet(landing, recursiveFileLookup=True)
+    beats = spark.readStream.schema("heartbeat_ts bigint").parquet(f"{landing}/{_HEARTBEATS}/*")
+    return reports.unionByName(beats, allowMissingColumns=True)
 
 
 def land_heartbeats(spark: SparkSession, landing: str, times: range) -> None:
     """Tell the streams that all reports ingested up to each of these epoch seconds have landed."""
     beats = spark.range(times.start, times.stop, times.step, 1).toDF("heartbeat_ts")
-    beats.write.mode("append").parquet(f"{landing}/heartbeats")
+    beats.write.mode("append").parquet(f"{landing}/{_HEARTBEATS}")
 
 
 def ingested_seconds() -> Column:

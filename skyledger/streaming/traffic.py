@@ -1,5 +1,7 @@
 """Live traffic counts: per grid cell and hour, and around each airport."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from skyledger.operators.proximity import SiteIndex
 from skyledger.operators.tracks import POSITION
 from skyledger.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema
 from skyledger.sources.tables import Layout, Table
-from skyledger.streaming.control import for_each_batch, writer
+from skyledger.streaming.control import count_records, for_each_batch, writer
 from skyledger.streaming.reports import read_reports, timely_reports
 
 _CELL_HOUR = schema(event_date=DATE, hour_start=TIMESTAMP, grid_lat=BIGINT, grid_lon=BIGINT)
@@ -36,7 +38,7 @@ def start_congestion(
 
     Exact counts without a limit on lateness must remember every aircraft of every cell for good,
     which is too much for a state store. Each micro-batch logs its visits by date beside the
-    checkpoint instead, and recounts the cells that it touched from the log of their dates.
+    checkpoint instead, and recounts the cells that it touched from the log of their hours.
     """
     key, log = _CELL_HOUR.names, f"{checkpoint}/visits"
     sightings = (
@@ -51,9 +53,10 @@ def start_congestion(
     )
 
     def upsert_changed(batch: DataFrame, batch_id: int) -> None:
-        dates = [row.event_date for row in batch.select("event_date").distinct().dropna().collect()]
-        if not dates:
+        touched = batch.select("event_date", F.unix_seconds("hour_start")).distinct().collect()
+        if not touched:
             return
+        dates, hours = map(set, zip(*touched, strict=True))
         visits = batch.groupBy(*key, "icao24").agg(F.count("*").alias("reports"))
         (
             visits.withColumn("batch_id", F.lit(batch_id))
@@ -65,6 +68,7 @@ def start_congestion(
         reader = batch.sparkSession.read.schema(_VISIT).option("basePath", log)
         changed = (
             reader.parquet(*(f"{log}/event_date={date}" for date in dates))
+            .where(F.col("hour_start").isin(*(datetime.fromtimestamp(at, UTC) for at in hours)))
             .join(batch.select(*key).distinct(), key, "left_semi")
             .groupBy(*key)
             .agg(
@@ -74,7 +78,7 @@ def start_congestion(
         )
         target.upsert(classify_congestion(changed))
 
-    return for_each_batch(writer(sightings, checkpoint, drain), upsert_changed)
+    return for_each_batch(writer(count_records(sightings), checkpoint, drain), upsert_changed)
 
 
 def start_airport_load(

@@ -52,10 +52,13 @@ def test_a_small_day_stops_the_night_before_any_write(spark, bronze, warehouse):
     assert warehouse.table_names() == []
 
 
-def test_drift_in_a_single_file_stops_the_night(spark, bronze, warehouse):
-    drifted = states(spark, [report(NOON + 7200)]).withColumn("note", F.lit("new"))
+@pytest.mark.parametrize(
+    ("column", "message"), [("note", "found note string"), ("category", "files disagree")]
+)
+def test_drift_in_a_single_file_stops_the_night(spark, bronze, warehouse, column, message):
+    drifted = states(spark, [report(NOON + 7200)]).withColumn(column, F.lit("new"))
     drifted.write.partitionBy("ingest_date", "ingest_hour").parquet(bronze, mode="append")
-    with pytest.raises(DataCheckError, match="found note string"):
+    with pytest.raises(DataCheckError, match=message):
         run_nightly(bronze, airports(spark), warehouse, CLOCK, min_rows=0)
     assert warehouse.table_names() == []
 

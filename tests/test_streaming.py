@@ -9,7 +9,7 @@ import pytest
 from skyledger.sources.bronze import append_states, scan_states
 from skyledger.streaming import alerts, flights, ingest, traffic
 from skyledger.streaming.control import run_to_end
-from skyledger.streaming.reports import land_heartbeats
+from skyledger.streaming.reports import land_heartbeats, read_deduped, start_dedupe
 from tests.builders import (
     NOON,
     airports,
@@ -130,3 +130,13 @@ def test_congestion_counts_an_aircraft_once_however_late_it_repeats(spark, at, w
     run_to_end(start())
     found = values(target.read(), "grid_lat", "aircraft_count", "report_count")
     assert found == [(-1, 1, 1), (50, 2, 3)]
+
+
+def test_a_stream_can_follow_the_bronze_that_ingestion_writes(spark, at, tmp_path):
+    bronze = str(tmp_path / "bronze")
+    at.land(snapshots(spark, [snapshot(1, [feed_state()] * 2)]))
+    run_to_end(ingest.start_ingest(spark, at.landing, bronze, str(tmp_path / "cp"), drain=True))
+    land_heartbeats(spark, bronze, range(NOON + 9000, NOON + 9001))
+    run_to_end(start_dedupe(spark, bronze, at.output, at.checkpoint, drain=True))
+    assert values(read_deduped(spark, at.output), "api_timestamp") == [NOON]
+    assert scan_states(spark, bronze).count() == 2

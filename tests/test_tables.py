@@ -1,5 +1,6 @@
 """Replacing and upserting named tables, and writing bronze."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -69,6 +70,19 @@ def test_a_failed_write_leaves_the_table_as_it_was(target):
     assert stored(target) == [("a", MON, 1)]
 
 
+def test_another_table_of_the_same_name_is_not_overwritten(target, tmp_path):
+    target.replace(rows(target, ("a", MON, 1)))
+    with pytest.raises(ValueError, match="is not the table at"):
+        replace(target, location=str(tmp_path)).upsert(rows(target, ("b", MON, 2)))
+    assert stored(target) == [("a", MON, 1)]
+
+
+def test_partitioned_data_can_be_linked_by_name(warehouse, target):
+    target.replace(rows(target, ("a", MON, 1)))
+    linked = warehouse.spark.table(warehouse.link("linked", target.location))
+    assert values(linked, "id", "day") == [("a", MON)]
+
+
 def test_bronze_keeps_every_value_and_reads_single_days(spark, tmp_path):
     odd = report(icao24="001e10", callsign="", velocity=NAN, sensors=[], squawk=None)
     today = states(spark, [odd, odd, report(MIDNIGHT - 1)])
