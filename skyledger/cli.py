@@ -85,6 +85,14 @@ def _flights(spark: SparkSession, args: Args) -> None:
     silver.run_flights(args.bronze, airports, _warehouse(spark, args).flights, args.gap_seconds)
 
 
+def _refresh(spark: SparkSession, args: Args) -> None:
+    """rebuild the flights of aircraft with reports from one ingest date, and list the changes"""
+    states = silver.checked_states(spark, args.bronze)
+    arrived = scan_states(spark, args.bronze, args.date)
+    airports, target = spark.read.parquet(args.airports), _warehouse(spark, args).flights
+    _emit(silver.refresh_flights(states, arrived, airports, target), args)
+
+
 def _anomalies(spark: SparkSession, args: Args) -> None:
     """replace the anomaly table from bronze"""
     silver.run_anomalies(args.bronze, _warehouse(spark, args).anomalies, args.clock)
@@ -150,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_publish, "--bronze", "--target", "--date")
     add(_health, "--bronze", "--clock")
     add(_flights, "--bronze", "--airports", *tables, "--gap-seconds")
+    add(_refresh, "--bronze", "--airports", *tables, "--date", "--output")
     add(_anomalies, "--bronze", *tables, "--clock")
     add(_gold, "--bronze", *tables)
     add(_marts, *tables)

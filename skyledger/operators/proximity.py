@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
-from skyledger.functions.values import ColumnOrName, computed_once, is_airborne, is_finite
+from skyledger.functions.values import ColumnOrName, column, computed_once, is_airborne, is_finite
 from skyledger.operators.cleaning import timed_reports
 from skyledger.runtime import BROADCAST_ROWS
 
@@ -24,7 +24,7 @@ _SLACK_KM = 1e-6
 # Dot products of two positions that differ by less than this may be in the wrong order.
 _DOT_PRODUCT_ERROR = 1e-6
 
-# A cube is as wide as a site's circle, which therefore reaches into two cubes along each axis.
+# A cube is wider than a site's circle, which therefore reaches two cubes at most along each axis.
 _CUBES_PER_SITE = 8
 
 _AXES = ("_x", "_y", "_z")
@@ -74,17 +74,19 @@ class SiteIndex:
         radius_km: float,
         broadcast_rows: int = BROADCAST_ROWS,
     ):
-        self._radius_km = radius_km
-        self._grid = CubeGrid(2 * max(radius_km, 1.0))
+        grid = CubeGrid(2 * (radius_km + 1))
         site = F.struct(
-            F.col(rank).alias("rank"),
-            F.col(code).alias("code"),
-            "latitude",
-            "longitude",
-            *(axis.alias(name) for name, axis in _axes("latitude", "longitude").items()),
+            F.col(rank).alias("rank"), F.col(code).alias("code"), "_lat", "_lon", *_AXES
         )
+        self._axes = _axes("_lat", "_lon")
+        self._own_cube = grid.cube(*map(F.col, _AXES))
+        self._nearest = computed_once(F.array_min(F.transform(_contenders(), _measured)))
+        self._closeness = F.transform("_sites", _dot_product)
+        self._radius_km = radius_km
+
+        placed = self._placed(sites, "latitude", "longitude").withColumn("site", site)
         cubes = (
-            self._grid.spread(sites.withColumn("site", site), radius_km)
+            grid.spread(placed, radius_km)
             .groupBy(F.col("cube").alias("_cube"))
             .agg(F.sort_array(F.collect_list("site")).alias("_sites"))
         )
@@ -112,31 +114,31 @@ class SiteIndex:
         distance_as: str | None = None,
     ) -> DataFrame:
         """Add the nearest site's code, and optionally its distance; null if none is in range."""
-
-        def measured(site: Column) -> Column:
-            km = great_circle_km(lat, lon, site["latitude"], site["longitude"])
-            return F.struct(km.alias("km"), site["rank"].alias("rank"), site["code"].alias("code"))
-
-        nearest = computed_once(F.array_min(F.transform(_contenders(), measured)))
         in_range = F.col("_km") <= self._radius_km
         found = {code_as: "_code"} | ({distance_as: "_km"} if distance_as else {})
         return (
-            rows.withColumns(_axes(lat, lon))
-            .withColumn("_cube", self._grid.cube(*map(F.col, _AXES)))
+            self._placed(rows, lat, lon)
+            .withColumn("_cube", self._own_cube)
             .join(self._cubes, "_cube", "left")
-            .withColumn("_closeness", F.transform("_sites", _dot_product))
-            .select(*rows.columns, nearest.alias("_km", "_rank", "_code"))
-            .select(
-                *rows.columns,
-                *(F.when(in_range, F.col(value)).alias(name) for name, value in found.items()),
-            )
+            .withColumn("_closeness", self._closeness)
+            .select("*", self._nearest.alias("_km", "_rank", "_code"))
+            .withColumns({name: F.when(in_range, F.col(value)) for name, value in found.items()})
+            .drop("_lat", "_lon", *_AXES, "_cube", "_sites", "_closeness", "_km", "_rank", "_code")
         )
 
+    def _placed(self, rows: DataFrame, lat: ColumnOrName, lon: ColumnOrName) -> DataFrame:
+        return rows.withColumns({"_lat": column(lat), "_lon": column(lon)}).withColumns(self._axes)
+
 
-def _axes(lat: ColumnOrName, lon: ColumnOrName) -> dict[str, Column]:
+def _axes(lat: str, lon: str) -> dict[str, Column]:
     return dict(zip(_AXES, cartesian_km(lat, lon), strict=True))
 
 
+def _measured(site: Column) -> Column:
+    km = great_circle_km("_lat", "_lon", site["_lat"], site["_lon"])
+    return F.struct(km.alias("km"), site["rank"].alias("rank"), site["code"].alias("code"))
+
+
 def _dot_product(site: Column) -> Column:
     x, y, z = (site[axis] * F.col(axis) for axis in _AXES)
     return x + y + z

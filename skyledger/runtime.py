@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 
 # Narrow rows, such as grid cells and polygon edges: a million stay around 100 MB in memory.
 BROADCAST_ROWS = 1_000_000
@@ -22,7 +23,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every Column expression doubles the time to build a plan.
+    # The flights plan alone has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a call site for every Column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,8 @@ def stored_schema(spark: SparkSession, bronze: str) -> StructType:
 def append_states(states: DataFrame, bronze: str) -> None:
     """Add reports to bronze. Stored rows stay as they are, and nothing is de-duplicated."""
     _require_batch_folder(states.sparkSession, bronze)
-    _compact_writer(states).mode("append").parquet(bronze)
+    with files.compact_writer(states.select(*schemas.BRONZE.names), BRONZE_PARTITIONS) as writer:
+        writer.partitionBy(*BRONZE_PARTITIONS).parquet(bronze, mode="append")
 
 
 def publish_states(
@@ -45,8 +46,7 @@ def publish_states(
     if folders[1].startswith(folders[0]):
         raise ValueError(f"cannot publish {source} to {target}: one contains the other")
     _require_batch_folder(spark, target)
-    writer = _compact_writer(scan_states(spark, source, ingest_date))
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    files.overwrite_partitions(scan_states(spark, source, ingest_date), target, BRONZE_PARTITIONS)
 
 
 def partition_files(spark: SparkSession, bronze: str) -> DataFrame:
@@ -62,12 +62,6 @@ def partition_files(spark: SparkSession, bronze: str) -> DataFrame:
     )
 
 
-def _compact_writer(states: DataFrame) -> DataFrameWriter:
-    """Rebalancing gathers each small partition into one file and splits the large ones."""
-    balanced = states.select(*schemas.BRONZE.names).hint("rebalance", *BRONZE_PARTITIONS)
-    return balanced.write.partitionBy(*BRONZE_PARTITIONS)
-
-
 def _require_batch_folder(spark: SparkSession, folder: str) -> None:
     if files.exists(spark, f"{folder}/{_STREAM_LOG}"):
         raise ValueError(f"{folder} belongs to a stream; readers would not see a batch write")

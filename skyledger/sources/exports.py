@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from skyledger.schemas import BIGINT, DATE, DOUBLE, STRING, schema
+from skyledger.sources import files
 
 TRACK = schema(
     flight_id=STRING,
@@ -18,8 +19,8 @@ TRACK = schema(
 
 def write_tracks(tracks: DataFrame, folder: str) -> None:
     """Write one JSON object per flight into a new folder, partitioned by flight date."""
-    balanced = tracks.select(*TRACK.names).hint("rebalance", "flight_date")
-    balanced.write.partitionBy("flight_date").option("ignoreNullFields", False).json(folder)
+    with files.compact_writer(tracks.select(*TRACK.names), ["flight_date"]) as writer:
+        writer.partitionBy("flight_date").option("ignoreNullFields", False).json(folder)
 
 
 def read_tracks(spark: SparkSession, folder: str) -> DataFrame:

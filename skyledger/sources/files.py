@@ -1,6 +1,33 @@
-"""The few file-system operations that DataFrames lack, on any store that Spark can reach."""
+"""Files and folders on any store that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from skyledger.runtime import ADAPTIVE_EXECUTION, setting
+
+
+@contextmanager
+def compact_writer(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrameWriter]:
+    """A writer that gathers each small partition into one file and splits the large ones.
+
+    Opening a file costs more than filling a small one, so little data still gets every core.
+    """
+    spark = rows.sparkSession
+    with (
+        setting(spark, ADAPTIVE_EXECUTION, True),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
+    ):
+        yield rows.hint("rebalance", *partition_by).write
+
+
+def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of a Parquet folder that ``rows`` fall into, and leave the others."""
+    with compact_writer(rows, partition_by) as writer:
+        dynamic = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        dynamic.partitionBy(*partition_by).parquet(folder)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -46,6 +73,6 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def _open(spark: SparkSession, location: str):
+def _open(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

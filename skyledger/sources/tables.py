@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.runtime import cached, cores
+from skyledger.runtime import cached
 from skyledger.sources import files
 
 Partition = tuple
@@ -27,23 +27,11 @@ class DuplicateKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, how it is partitioned, and the key by which it is upserted.
-
-    ``is_summary`` says that a partition's size does not grow with the traffic, as when it has one
-    row per airport. Each partition is then written by one task, on as many cores as there are.
-    Other tables are rebalanced, which splits large partitions among tasks.
-    """
+    """A table's columns, how it is partitioned, and the key by which it is upserted."""
 
     schema: StructType
     partition_by: tuple[str, ...]
     key: tuple[str, ...] = ()
-    is_summary: bool = False
-
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows so that they are written as few, large files."""
-        if self.is_summary:
-            return rows.repartition(cores(rows.sparkSession), *self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
 
 
 @dataclass(frozen=True)
@@ -79,8 +67,8 @@ class Table:
         """Replace the partitions that ``rows`` fall into, and leave the others."""
         self.register()
         stored_order = self.spark.table(self.name).columns
-        distributed = self.layout.distribute(rows.select(*stored_order))
-        distributed.write.insertInto(self.name, overwrite=True)
+        with files.compact_writer(rows.select(*stored_order), self.layout.partition_by) as writer:
+            writer.insertInto(self.name, overwrite=True)
         # A micro-batch writes through its own session, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from skyledger.runtime import cached, setting
+from skyledger.runtime import ADAPTIVE_EXECUTION, cached, setting
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def for_each_batch(
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off, but its own plan is already fixed here.
-        with setting(batch.sparkSession, "spark.sql.adaptive.enabled", True), cached(batch) as rows:
+        with setting(batch.sparkSession, ADAPTIVE_EXECUTION, True), cached(batch) as rows:
             handle(rows, batch_id)
 
     return stream_writer.foreachBatch(handle_cached).start()

@@ -15,7 +15,12 @@ from skyledger.functions.clock import MINUTE
 from skyledger.runtime import SHUFFLE_PARTITIONS, cores, scratch_folder, setting
 from skyledger.sources import files
 from skyledger.streaming.control import run_to_end
-from skyledger.streaming.reports import WATERMARK_DELAY, ingested_seconds, land_heartbeats
+from skyledger.streaming.reports import (
+    LIVE_COLUMNS,
+    WATERMARK_DELAY,
+    ingested_seconds,
+    land_heartbeats,
+)
 
 MIN_DELIVERIES = 2
 
@@ -42,7 +47,8 @@ def replay_reports(
     states: DataFrame, landing: str, job: Job, deliveries: int = MIN_DELIVERIES
 ) -> None:
     """Replay reports in at least ``deliveries`` steps, then let the job finish what is waiting."""
-    for ends_at in _deliver(states, ingested_seconds(), landing, deliveries, REPORTS_PER_CORE):
+    reports = states.select(*LIVE_COLUMNS)
+    for ends_at in _deliver(reports, ingested_seconds(), landing, deliveries, REPORTS_PER_CORE):
         if ends_at is not None:
             silence = range(ends_at, ends_at + 2 * WATERMARK_DELAY, 10 * MINUTE)
             land_heartbeats(states.sparkSession, landing, silence)

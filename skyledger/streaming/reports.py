@@ -23,6 +23,9 @@ from skyledger.streaming.control import count_records, writer
 MAX_LATENESS = HOUR
 WATERMARK_DELAY = MAX_LATENESS + 1
 
+# What the live jobs read of a report: enough to rank its copies and to apply every rule.
+LIVE_COLUMNS = (*REPORT_KEY, *report_order(["vertical_rate"]), "squawk")
+
 # The underscore hides the folder from everything that reads the reports beside it.
 _HEARTBEATS = "_heartbeats"
 
@@ -42,7 +45,7 @@ def read_reports(spark: SparkSession, landing: str) -> DataFrame:
     """Stream the Parquet reports under a folder, such as bronze, and its heartbeats."""
     reports = spark.readStream.schema(schemas.BRONZE).parquet(landing, recursiveFileLookup=True)
     beats = spark.readStream.schema("heartbeat_ts bigint").parquet(f"{landing}/{_HEARTBEATS}/*")
-    return reports.unionByName(beats, allowMissingColumns=True)
+    return reports.select(*LIVE_COLUMNS).unionByName(beats, allowMissingColumns=True)
 
 
 def land_heartbeats(spark: SparkSession, landing: str, times: range) -> None:

@@ -13,6 +13,7 @@ from skyledger.operators.gold import classify_congestion
 from skyledger.operators.proximity import SiteIndex
 from skyledger.operators.tracks import POSITION
 from skyledger.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema
+from skyledger.sources import files
 from skyledger.sources.tables import Layout, Table
 from skyledger.streaming.control import count_records, for_each_batch, writer
 from skyledger.streaming.reports import read_reports, timely_reports
@@ -58,13 +59,8 @@ def start_congestion(
             return
         dates, hours = map(set, zip(*touched, strict=True))
         visits = batch.groupBy(*key, "icao24").agg(F.count("*").alias("reports"))
-        (
-            visits.withColumn("batch_id", F.lit(batch_id))
-            .hint("rebalance", "event_date")
-            .write.partitionBy("event_date", "batch_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(log, mode="overwrite")
-        )
+        logged = visits.withColumn("batch_id", F.lit(batch_id))
+        files.overwrite_partitions(logged, log, ("event_date", "batch_id"))
         reader = batch.sparkSession.read.schema(_VISIT).option("basePath", log)
         changed = (
             reader.parquet(*(f"{log}/event_date={date}" for date in dates))
