@@ -19,7 +19,7 @@ from skyledger.functions.geo import (
 from skyledger.functions.values import computed_once
 from skyledger.operators.proximity import SiteIndex
 from skyledger.operators.tracks import POSITION, direct_km, flight_points, is_plausible_step
-from skyledger.runtime import materialize
+from skyledger.runtime import materialize, write_out
 
 # Shares of the way from one end to the other; closer together on departure and approach.
 STAGES = (0.03, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97)
@@ -88,7 +88,7 @@ def assign_corridors(shapes: DataFrame, max_spread_km: float = MAX_SPREAD_KM) ->
             .where(F.col("spread_km") > max_spread_km)
             .select("corridor_id", widest.alias("axis"), F.col("centre")[widest].alias("cut"))
         )
-        sided = materialize(
+        sided = write_out(
             pending.join(cuts, "corridor_id", "left").select(*pending.columns, side.alias("side"))
         )
         settled.append(sided.where(F.isnull("side")).drop("side"))

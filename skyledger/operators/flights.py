@@ -178,7 +178,8 @@ def build_refined_flights(
     summaries = (
         reports.join(_landings(reports), list(SEGMENT_KEY), "left")
         .where(F.isnull("landing_ts") | (F.col("api_timestamp") <= F.col("landing_ts")))
-        .groupBy(*SEGMENT_KEY)
+        # Grouping by the join's own key would keep Spark from splitting a very long segment.
+        .groupBy(flight_id().alias("flight_id"), "icao24")
         .agg(
             *segmentation().aggregates(flight_totals()),
             F.count_if("on_ground").alias("ground_count"),
@@ -186,8 +187,7 @@ def build_refined_flights(
         )
         .where(is_flight() & (2 * F.col("ground_count") <= F.col("row_count")))
     )
-    flights = describe_flights(summaries).withColumn("flight_id", flight_id())
-    located = attach_nearest_airports(flights, SiteIndex.of_airports(airports))
+    located = attach_nearest_airports(describe_flights(summaries), SiteIndex.of_airports(airports))
     return located.select(*schemas.FLIGHT.names, "landed")
 
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import materialize
+from skyledger.runtime import materialize, write_out
 
 # PageRank passes between two checkpoints.
 _PASSES = 12
@@ -27,7 +27,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     contractions = []
     for seed in count():
-        edges = materialize(_both_ways(edges))
+        edges = write_out(_both_ways(edges))
         if edges.isEmpty():
             break
         leaders = materialize(_leaders(edges, seed))

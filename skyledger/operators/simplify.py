@@ -25,7 +25,7 @@ from skyledger.functions.geo import (
     interpolate_longitude,
 )
 from skyledger.operators.tracks import POSITION, flight_points
-from skyledger.runtime import materialize
+from skyledger.runtime import broadcast_if_small, materialize, write_out
 
 # Sends the numpy step along with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,17 +66,16 @@ def simplify_tracks(
 def _split_long_spans(points: DataFrame, tolerance_km: float, max_points: int) -> DataFrame:
     """Take Douglas-Peucker steps across the cluster until every span fits into a task."""
     fits = F.col("span_points") <= max_points
-    points = points.withColumn("opens_flight", F.col("api_timestamp") == F.col("span"))
+    points = materialize(points.withColumn("opens_flight", F.col("api_timestamp") == F.col("span")))
     fitting = []
     while True:
-        points = materialize(points)
         fitting.append(points.where(fits))
         too_long = points.where(~fits).drop("span_points")
         if too_long.isEmpty():
             return reduce(DataFrame.unionByName, fitting)
         points = _split_at_worst_point(too_long, tolerance_km)
         sizes = points.groupBy(*_SPAN_KEY).agg(F.count("*").alias("span_points"))
-        points = points.join(sizes, _SPAN_KEY)
+        points = write_out(points.join(broadcast_if_small(sizes), _SPAN_KEY))
 
 
 def _split_at_worst_point(points: DataFrame, tolerance_km: float) -> DataFrame:
@@ -84,7 +83,7 @@ def _split_at_worst_point(points: DataFrame, tolerance_km: float) -> DataFrame:
     time, span, cut = F.col("api_timestamp"), F.col("span"), F.col("cut")
     point = F.struct(*_POINT)
     ends = points.groupBy(*_SPAN_KEY).agg(F.min(point).alias("start"), F.max(point).alias("end"))
-    framed = points.join(ends, _SPAN_KEY)
+    framed = points.join(broadcast_if_small(ends), _SPAN_KEY)
     is_end = time.isin(span, F.col("end.api_timestamp"))
     cuts = (
         framed.where(~is_end & (_error_km() > tolerance_km))
@@ -94,7 +93,7 @@ def _split_at_worst_point(points: DataFrame, tolerance_km: float) -> DataFrame:
     # The point at the cut ends one new span and starts the other.
     new_spans = F.when(time == cut, F.array(span, cut)).when(time > cut, F.array(cut))
     return (
-        framed.join(cuts, _SPAN_KEY, "left")
+        framed.join(broadcast_if_small(cuts), _SPAN_KEY, "left")
         .where(cut.isNotNull() | is_end)
         .withColumn("span", F.explode(new_spans.otherwise(F.array(span))))
         .select(*points.columns)

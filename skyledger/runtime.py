@@ -90,6 +90,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through Parquet, for loops that join their result with itself.
+
+    A checkpoint inherits the planner's estimate of its size, and joins multiply estimates. After
+    twenty such passes the number alone would not fit in memory. Files have a true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Give a cached form of rows for a block's actions. Lost blocks are recomputed from lineage."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import MINUTE
-from skyledger.runtime import SHUFFLE_PARTITIONS, cores, scratch_folder, setting
+from skyledger.runtime import SHUFFLE_PARTITIONS, cores, setting
 from skyledger.sources import files
 from skyledger.streaming.control import run_to_end
 from skyledger.streaming.reports import (
@@ -73,9 +73,9 @@ def _deliver(
     steps = max(at_least, math.ceil(total / capacity))
     step = F.floor((F.coalesce(arrival, F.lit(first)) - first) * steps / (last - first + 1))
 
-    staging = scratch_folder(spark, "deliveries")
+    # Streams do not look into a folder with an underscore, and a move reveals a delivery whole.
+    staging = f"{landing}/_deliveries"
     rows.withColumn("step", step).write.partitionBy("step").parquet(staging)
-    files.make_folder(spark, landing)
     for number in range(steps):
         if files.exists(spark, f"{staging}/step={number}"):
             files.move_folder(spark, f"{staging}/step={number}", f"{landing}/delivery-{number}")

@@ -24,6 +24,12 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     assert set(map(frozenset, groups.values())) == brute_force.components(range(700), edges)
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    nodes = spark.range(50_001).toDF("node")
+    chain = spark.range(50_000).selectExpr("id AS source", "id + 1 AS target")
+    assert connected_components(nodes, chain).select("component").distinct().count() == 1
+
+
 def test_fewest_hops_follow_edges_forwards_and_survive_cycles(spark):
     edges = table(spark, ["ab", "bc", "ca", "cd", "ad", "ea"], "source string, target string")
     found = fewest_hops(table(spark, "bd", "start string"), edges)
