@@ -38,6 +38,7 @@ def with_recent_previous(
     return (
         rows.where(F.isnotnull(time))
         .withColumn("_day", F.explode(periods_between(time, F.col(time) + within, DAY)))
+        .repartition(*keys, "_day")
         .withColumn("previous", F.lag(F.struct(time, *fields)).over(day))
         .where(F.col("_day") == period_number(time, DAY))
         .where(F.col(time) - F.col("previous")[time] <= within)
@@ -179,6 +180,8 @@ class Runs:
         cuts = before.isNotNull() & self._starts(before, self._row())
         return (
             rows.withColumn("_slice", own_slice)
+            # Left to the window, the shuffle would carry each row twice: flat and as a struct.
+            .repartition(*self.keys, "_slice")
             .select(
                 "*",
                 F.lag(self._row()).over(ordered).alias("_before"),

@@ -17,7 +17,7 @@ from skyledger.operators.incidents import anomalies_by_route, anomaly_feed
 from skyledger.operators.movements import callsign_history
 from skyledger.operators.proximity import close_encounters
 from skyledger.operators.snapshots import parse_snapshots
-from skyledger.operators.tracks import resample_tracks
+from skyledger.operators.tracks import assemble_tracks, resample_tracks
 from skyledger.runtime import broadcast_if_small
 from skyledger.sources.bronze import append_states, scan_states
 from tests.builders import NOON, report, states
@@ -51,10 +51,10 @@ def test_spatial_and_range_joins_are_equi_joins_in_the_jvm(sample):
 
 @pytest.mark.parametrize(
     ("operator", "summary_shuffles"),
-    [(summarize_flights, 1), (segment_states, 2), (resample_tracks, 2)],
+    [(summarize_flights, 1), (segment_states, 2), (resample_tracks, 2), (assemble_tracks, 3)],
 )
 def test_flights_scan_the_reports_once_and_shuffle_them_twice(sample, operator, summary_shuffles):
-    """Summaries of slices go to their aircraft and, to label reports, back to their slices."""
+    """Summaries go to their aircraft, back to their slices, and as parts of tracks to a flight."""
     rows = operator(sample.states())
     rows.collect()
     plan = plan_of(rows)
