@@ -18,7 +18,13 @@ from skyledger.functions.geo import (
 )
 from skyledger.functions.values import computed_once
 from skyledger.operators.proximity import SiteIndex
-from skyledger.operators.tracks import POSITION, direct_km, flight_points, is_plausible_step
+from skyledger.operators.tracks import (
+    CIRCUIT_KM,
+    POSITION,
+    direct_km,
+    flight_points,
+    is_plausible_step,
+)
 from skyledger.runtime import materialize, write_out
 
 # Shares of the way from one end to the other; closer together on departure and approach.
@@ -30,7 +36,7 @@ MAX_SPREAD_KM = 7.4
 _COORDINATES = range(3 * len(STAGES))
 
 
-def track_shapes(states: DataFrame, airports: DataFrame, min_km: float = 30) -> DataFrame:
+def track_shapes(states: DataFrame, airports: DataFrame, min_km: float = CIRCUIT_KM) -> DataFrame:
     """Per flight: its ``origin``, ``destination`` and ``shape``, the x, y and z of each stage.
 
     An end is named by its airport, or else by its one-degree cell. Ground stays and circuits,
@@ -76,6 +82,8 @@ def assign_corridors(shapes: DataFrame, max_spread_km: float = MAX_SPREAD_KM) ->
 
     The spread is the root mean square distance of the tracks from their centre line.
     """
+    if max_spread_km <= 0:
+        raise ValueError("a corridor needs some width")
     widest = F.array_position("variances", F.array_max("variances")).cast("int") - 1
     side = (F.col("shape")[F.col("axis")] > F.col("cut")).cast("int")
     pending = materialize(

@@ -1,21 +1,27 @@
 """Scoring flights by how far they depart from the normal profile of flights like them.
 
-A profile is a flight's altitude, speed and detour in each fifth of its time. Its peers are the
+A profile is a flight's altitude, speed and detour in each fifth of its way. Its peers are the
 flights of the same aircraft category on its route or, where those are too few, over about the same
 distance. Normal is the peers' median and the scale their interquartile range, so odd flights
 distort neither.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import great_circle_km
-from skyledger.functions.values import has_route, is_airborne, is_finite
+from skyledger.functions.values import computed_once, has_route, is_airborne, is_finite
 from skyledger.operators.flights import add_flight_distance, attach_nearest_airports, flight_ends
 from skyledger.operators.incidents import attribute_alerts
 from skyledger.operators.proximity import SiteIndex
 from skyledger.operators.routes import ROUTE
-from skyledger.operators.tracks import POSITION, flight_points, is_plausible_step
+from skyledger.operators.tracks import (
+    CIRCUIT_KM,
+    POSITION,
+    direct_km,
+    flight_points,
+    is_plausible_step,
+)
 from skyledger.runtime import broadcast_if_small, materialize
 
 PHASES = 5
@@ -23,31 +29,54 @@ PHASES = 5
 # The least scale of each measure (m, m/s, km), lest near-identical peers make trifles stand out.
 _LEAST_SCALES = {"altitude": 300.0, "speed": 10.0, "detour": 5.0}
 
+# A track that begins or ends above this height is a fragment, and is compared with fragments.
+_ALOFT_M = 1500
+
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
-_FLIGHT = ("flight_id", "icao24", "departure_ts", "arrival_ts", *ROUTE)
+_FLIGHT = ("flight_id", "icao24", "departure_ts", "arrival_ts", *ROUTE, "has_jumps")
 
 
 def flight_profiles(states: DataFrame, airports: DataFrame) -> DataFrame:
-    """One row per flight, ``phase`` and ``measure``, with its mean ``value`` while airborne."""
-    departure, arrival = F.col("departure_ts"), F.col("arrival_ts")
-    phase = F.floor(PHASES * (F.col("api_timestamp") - departure) / (arrival - departure + 1)) + 1
-    origin, destination = ("origin_lat", "origin_lon"), ("dest_lat", "dest_lon")
-    via_here = great_circle_km(*origin, *POSITION) + great_circle_km(*POSITION, *destination)
-    facts = {**flight_ends(), "category": F.col("first.category")}
+    """One row per flight, ``phase`` and ``measure``, with its mean ``value`` while airborne.
+
+    Phases go by distance, so that time on the ground does not shift them; for a circuit, which
+    gets nowhere, they go by time. Reports after an impossible step only set ``has_jumps``.
+    """
+    facts = {
+        **flight_ends(),
+        "category": F.col("first.category"),
+        "found_aloft": (F.col("first.baro_altitude") > _ALOFT_M).eqNullSafe(True),
+        "lost_aloft": (F.col("last.baro_altitude") > _ALOFT_M).eqNullSafe(True),
+    }
+    measured = F.struct(
+        great_circle_km("origin_lat", "origin_lon", *POSITION).alias("flown"),
+        great_circle_km(*POSITION, "dest_lat", "dest_lon").alias("remaining"),
+        is_plausible_step().alias("is_plausible"),
+    )
+    via_here, departure = F.col("flown") + F.col("remaining"), F.col("departure_ts")
+    by_time = (F.col("api_timestamp") - departure) / (F.col("arrival_ts") - departure)
+    progress = F.when(direct_km() >= CIRCUIT_KM, F.col("flown") / via_here).otherwise(by_time)
+    phase = F.least(F.floor(PHASES * progress) + 1, F.lit(PHASES)).cast("int")
+
+    def mean(value: Column) -> Column:
+        return F.avg(F.when(is_airborne() & F.col("is_plausible"), value))
+
     phases = (
         flight_points(states, (*POSITION, "baro_altitude", "velocity", "category"))
-        .where(is_airborne() & is_plausible_step())
         .withColumns(facts)
-        .groupBy("flight_id", "icao24", *facts, phase.cast("int").alias("phase"))
+        .select("*", computed_once(measured))
+        .groupBy("flight_id", "icao24", *facts, phase.alias("phase"))
         .agg(
-            F.avg("baro_altitude").alias("altitude"),
-            F.avg("velocity").alias("speed"),
-            F.avg(via_here).alias("via_km"),
+            mean(F.col("baro_altitude")).alias("altitude"),
+            mean(F.col("velocity")).alias("speed"),
+            mean(via_here).alias("via_km"),
+            F.count_if(~F.col("is_plausible")).alias("jumps"),
         )
+        .withColumn("has_jumps", F.max("jumps").over(Window.partitionBy("flight_id")) > 0)
     )
-    described_by = [*_FLIGHT, "category", "traveled_distance", "phase"]
+    described_by = [*_FLIGHT, "category", "found_aloft", "lost_aloft", "traveled_distance", "phase"]
     return (
         attach_nearest_airports(add_flight_distance(phases), SiteIndex.of_airports(airports))
         .withColumn("detour", F.col("via_km") - F.col("traveled_distance"))
@@ -62,7 +91,8 @@ def score_trajectories(
     """One row per flight with a profile: its ``score`` and where it deviates most.
 
     The score is the root mean square of its deviations, in robust standard deviations.
-    ``is_unusual`` marks scores above ``threshold`` on flights that raised none of the ``alerts``.
+    ``is_unusual`` marks scores above ``threshold`` on flights that raised none of the ``alerts``
+    and have no jumps, which point to bad data or a shared address instead.
     """
     deviation = F.col("deviation")
     worst = F.max(F.struct(F.abs(deviation), "measure", "phase", deviation))
@@ -74,21 +104,23 @@ def score_trajectories(
             *(worst[name].alias(f"worst_{name}") for name in ("measure", "phase", "deviation")),
         )
     )
+    is_explained = F.col("fired_rule") | F.col("has_jumps")
     return (
         attribute_alerts(alerts, scored, "right")
         .groupBy(*scored.columns)
         .agg((F.count("anomaly_type") > 0).alias("fired_rule"))
-        .withColumn("is_unusual", (F.col("score") > threshold) & ~F.col("fired_rule"))
+        .withColumn("is_unusual", (F.col("score") > threshold) & ~is_explained)
     )
 
 
 def _deviations(profiles: DataFrame, min_peers: int) -> DataFrame:
     """Add each value's ``deviation`` from the narrowest group of peers that is large enough."""
     distance_band = F.floor(F.log2(F.col("traveled_distance") + 1))
+    alike = ("phase", "measure", "found_aloft", "lost_aloft")
     narrow_to_broad = [
-        F.when(has_route(), F.xxhash64(F.lit(0), "phase", "measure", "category", *ROUTE)),
-        F.xxhash64(F.lit(1), "phase", "measure", "category", distance_band),
-        F.xxhash64(F.lit(2), "phase", "measure", distance_band),
+        F.when(has_route(), F.xxhash64(F.lit(0), *alike, "category", *ROUTE)),
+        F.xxhash64(F.lit(1), *alike, "category", distance_band),
+        F.xxhash64(F.lit(2), *alike, distance_band),
     ]
     is_broadest = F.col("breadth") == len(narrow_to_broad) - 1
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 1000)

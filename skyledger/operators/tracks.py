@@ -15,6 +15,9 @@ POSITION = ("latitude", "longitude")
 # No civil aircraft moves faster over the ground, in m/s.
 MAX_SPEED = 350
 
+# A flight that ends this near to its start is a circuit or a ground stay.
+CIRCUIT_KM = 30
+
 # Each list of an assembled track, and the column of a report that it lists.
 TRACK_LISTS = {
     "times": "api_timestamp",

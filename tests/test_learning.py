@@ -175,9 +175,13 @@ def test_odd_flights_that_fire_no_rule_are_unusual(spark, leg_airports):
     ]
     rows += leg("high", baro_altitude=6000.0) + leg("slow", velocity=110.0) + leg("wide", 2.0)
     rows += leg("known", velocity=400.0)
+    rows += [*leg("glitch"), report(NOON + 2460, icao24="glitch", latitude=0.0, longitude=0.0)]
+    at_the_gate = {"on_ground": True, "latitude": 0.0, "longitude": -178.0}
+    rows += leg("parks") + cruise(NOON + 2460, count=100, icao24="parks", **at_the_gate)
     reports = states(spark, rows)
     scored = score_trajectories(flight_profiles(reports, leg_airports), detect_anomalies(reports))
     found = scored.toPandas().set_index("icao24")
     unusual = found[found.is_unusual].worst_measure.sort_index()
     assert unusual.equals(pd.Series({"high": "altitude", "slow": "speed", "wide": "detour"}))
     assert list(found[found.fired_rule].index) == ["known"]
+    assert list(found[found.has_jumps].index) == ["glitch"]
