@@ -204,7 +204,7 @@ def audit_duplicates(states: DataFrame) -> DataFrame:
         .otherwise("EXACT")
     )
     return (
-        keyed.join(repeated, key, "left_semi")
+        keyed.join(broadcast_if_small(repeated), key, "left_semi")
         .groupBy(*key)
         .agg(
             F.count("*").alias("copies"),
