@@ -95,6 +95,13 @@ class Runs:
     ``breaks(before, row)`` is given two consecutive rows, as structs of the time and ``fields``,
     and says whether a new run starts at the second; null counts as no. Keys are text, and times
     must be unique per key. A row without a time comes first.
+
+    A *piece* is the part of a run that lies in one slice. Pieces are found slice by slice, and
+    only the first and last of each, its *edges*, can belong to a longer run::
+
+        slices   |-------- Monday --------|-------- Tuesday -------|
+        pieces    0 0 0   1 1 1 1   2 2 2   0 0 0 0   1 1   2 2 2
+        runs      1 1 1   2 2 2 2   3 3 3   3 3 3 3   4 4   5 5 5
     """
 
     keys: Sequence[str]

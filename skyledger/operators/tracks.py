@@ -76,7 +76,10 @@ def path_lengths(states: DataFrame) -> DataFrame:
 
 
 def assemble_tracks(states: DataFrame) -> DataFrame:
-    """One row per flight, with its whole track as four parallel lists in time order."""
+    """One row per flight, with its whole track as four parallel lists in time order.
+
+    A track has one point per poll at most, so its size goes by the flight's duration alone.
+    """
     track = F.sort_array(F.collect_list(F.struct(*TRACK_LISTS.values())))
     return (
         flight_points(states, ("callsign", *POSITION, "baro_altitude"))

@@ -20,6 +20,7 @@ from skyledger.operators.cleaning import REPORT_KEY
 from skyledger.operators.proximity import CubeGrid
 from skyledger.operators.tracks import POSITION
 from skyledger.schemas import BIGINT, DOUBLE, STRING
+from skyledger.sources import files
 from skyledger.streaming.control import Handover, for_each_batch, writer
 from skyledger.streaming.reports import is_timely, read_reports, timely_reports
 
@@ -58,7 +59,8 @@ def start_anomalies(
             reports = reports.unionByName(known, allowMissingColumns=True)
             alerts = alerts.unionByName(detect_anomalies(reports, rules))
             known = _last_heard(reports)
-        alerts.hint("rebalance").write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        numbered = alerts.withColumn("batch_id", F.lit(batch_id))
+        files.overwrite_partitions(numbered, output, ["batch_id"])
         last_heard.write(known, batch_id)
 
     both = immediate.unionByName(released, allowMissingColumns=True)

@@ -6,21 +6,29 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.operators.anomalies import detect_anomalies
+from skyledger.operators.flights import build_flights
 from skyledger.sources.bronze import append_states, scan_states
 from skyledger.streaming import alerts, flights, ingest, traffic
 from skyledger.streaming.control import run_to_end
-from skyledger.streaming.reports import land_heartbeats, read_deduped, start_dedupe
+from skyledger.streaming.jobs import start_job
+from skyledger.streaming.replay import replay_reports
+from skyledger.streaming.reports import is_timely, land_heartbeats, read_deduped, start_dedupe
+from tests.awkward import awkward_reports
 from tests.builders import (
+    MIDNIGHT,
     NOON,
     airports,
     cruise,
     feed_state,
+    moment,
     report,
     snapshot,
     snapshots,
     states,
     values,
 )
+from tests.comparison import assert_same_rows
 
 
 @dataclass
@@ -140,3 +148,25 @@ def test_a_stream_can_follow_the_bronze_that_ingestion_writes(spark, at, tmp_pat
     run_to_end(start_dedupe(spark, bronze, at.output, at.checkpoint, drain=True))
     assert values(read_deduped(spark, at.output), "api_timestamp") == [NOON]
     assert scan_states(spark, bronze).count() == 2
+
+
+@pytest.fixture
+def busy_night(spark):
+    """Five hours of odd, late and repeated reports, so that every delivery cuts through flights."""
+    start, end = (moment(MIDNIGHT + hours * 3600).isoformat() for hours in (-1, 4))
+    return states(spark, [row for row in awkward_reports() if start < row["ingested_at"] < end])
+
+
+def test_replayed_alerts_equal_the_batch_alerts(spark, at, busy_night):
+    job = partial(alerts.start_anomalies, spark, at.landing, at.output, at.checkpoint)
+    replay_reports(busy_night, at.landing, job, deliveries=4)
+    expected = detect_anomalies(busy_night.where(is_timely()))
+    assert_same_rows(alerts.read_alerts(spark, at.output), expected)
+
+
+def test_replayed_flights_equal_the_batch_flights(spark, at, warehouse, busy_night):
+    job = partial(start_job, "live_flights", at.landing, warehouse, airports(spark))
+    replay_reports(busy_night, at.landing, job, deliveries=4)
+    found = warehouse.table("live_flights", flights.LIVE_FLIGHTS).read().drop("batch_id")
+    expected = build_flights(busy_night.where(is_timely()), airports(spark)).drop("flight_id")
+    assert_same_rows(found, expected)
