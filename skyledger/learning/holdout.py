@@ -10,8 +10,8 @@ HOLDOUT_DAYS = 7
 
 def in_last_days(rows: DataFrame, days: int = HOLDOUT_DAYS) -> Column:
     """True in the ``days`` calendar days that end at the latest ``flight_date`` of ``rows``."""
-    latest = rows.agg(F.max("flight_date")).first()[0]
-    return F.col("flight_date") > F.date_sub(F.lit(latest), days)
+    latest_day = rows.agg(F.unix_date(F.max("flight_date"))).first()[0] or 0
+    return F.col("flight_date") > F.date_from_unix_date(F.lit(latest_day - days))
 
 
 def split_routed_flights(flights: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -24,10 +24,11 @@ def label_regions(cells: DataFrame, cells_per_degree: int, by: Sequence[str] = (
     cells = materialize(cells.withColumn("node", F.monotonically_increasing_id()))
     lat, lon, half_way = F.col("grid_lat"), F.col("grid_lon"), 180 * cells_per_degree
     # An edge works both ways, so it is enough to look east and along the own column.
-    eastwards = F.array(lon, lon + 1, F.when(lon == half_way - 1, -half_way))
+    eastwards = F.array(lon, F.try_add(lon, F.lit(1)), F.when(lon == half_way - 1, -half_way))
+    rows_around = F.array(*(F.try_add(lat, F.lit(step)) for step in (-1, 0, 1)))
     edges = (
         cells.select(*by, *CELL, F.col("node").alias("source"))
-        .withColumn("grid_lat", F.explode(F.sequence(lat - 1, lat + 1)))
+        .withColumn("grid_lat", F.explode(rows_around))
         .withColumn("grid_lon", F.explode(eastwards))
         .join(cells.select(*by, *CELL, F.col("node").alias("target")), [*by, *CELL])
     )

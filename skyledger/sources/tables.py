@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 from skyledger.runtime import cached
 from skyledger.sources import files
 
-Partition = tuple
+# A partition's values as text. A glitched time can give a date that Python cannot represent.
+Partition = tuple[str | None, ...]
 
 
 class DuplicateKeyError(ValueError):
@@ -124,42 +125,38 @@ class Table:
         """A filter that prunes the scan to ``partitions``, column by column."""
         tests = []
         for name, values in zip(self.layout.partition_by, zip(*partitions), strict=True):
-            listed = F.col(name).isin(*(set(values) - {None}))
+            kind = self.layout.schema[name].dataType
+            listed = F.col(name).isin(*(F.lit(text).cast(kind) for text in set(values) - {None}))
             tests.append(listed | F.isnull(name) if None in values else listed)
         return reduce(and_, tests)
 
     def _partitions_of(self, rows: DataFrame) -> set[Partition]:
-        return {tuple(row) for row in rows.select(*self.layout.partition_by).distinct().collect()}
+        return set(self._per_partition(rows, F.count("*")))
 
     def _partitions_of_unique(self, rows: DataFrame) -> set[Partition]:
         """The partitions of ``rows``, found in the same pass that checks their keys."""
-        names = self.layout.partition_by
-        others = [F.min(name).alias(name) for name in names if name not in self.layout.key]
-        partitions = (
-            rows.groupBy(*self.layout.key)
-            .agg(F.count("*").alias("copies"), *others)
-            .groupBy(*names)
-            .agg(F.count_if(F.col("copies") > 1).alias("repeated"))
-            .collect()
-        )
-        if repeated := sum(row.repeated for row in partitions):
-            key = ", ".join(self.layout.key)
-            raise DuplicateKeyError(f"{self.name}: {repeated} values of ({key}) are repeated")
-        return {row[:-1] for row in partitions}
+        key = self.layout.key
+        others = (F.min(name).alias(name) for name in self.layout.partition_by if name not in key)
+        keys = rows.groupBy(*key).agg(F.count("*").alias("copies"), *others)
+        repeats = self._per_partition(keys, F.count_if(F.col("copies") > 1))
+        if repeated := sum(repeats.values()):
+            raise DuplicateKeyError(f"{self.name}: {repeated} values of {key} are repeated")
+        return set(repeats)
 
     def _partitions_losing(self, gone: DataFrame) -> dict[Partition, bool]:
         """The partitions that hold one of the keys, and whether they hold nothing else."""
         marked = gone.withColumn("_gone", F.lit(True)).alias("gone")
-        partitions = (
-            self.read()
-            .alias("stored")
-            .join(marked, self._same_key(), "left")
-            .groupBy(*(f"stored.{name}" for name in self.layout.partition_by))
-            .agg(F.count("_gone").alias("lost"), F.count("*").alias("held"))
-            .where(F.col("lost") > 0)
-            .collect()
+        stored = self.read().alias("stored").join(marked, self._same_key(), "left")
+        counts = self._per_partition(
+            stored.select("stored.*", "_gone"), F.struct(F.count("_gone"), F.count("*"))
         )
-        return {row[:-2]: row.lost == row.held for row in partitions}
+        return {partition: lost == held for partition, (lost, held) in counts.items() if lost}
+
+    def _per_partition(self, rows: DataFrame, aggregate: Column) -> dict:
+        """Fetch one aggregated value for each partition that ``rows`` fall into."""
+        as_text = (F.col(name).cast("string") for name in self.layout.partition_by)
+        aggregated = rows.groupBy(*self.layout.partition_by).agg(aggregate.alias("_value"))
+        return {row[:-1]: row[-1] for row in aggregated.select(*as_text, "_value").collect()}
 
     def _clear(self, partitions: Collection[Partition]) -> None:
         """Overwrite partitions with no rows; a dynamic overwrite passes those over."""

@@ -1,7 +1,5 @@
 """Live traffic counts: per grid cell and hour, and around each airport."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,7 +52,8 @@ def start_congestion(
     )
 
     def upsert_changed(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("event_date", F.unix_seconds("hour_start")).distinct().collect()
+        when = F.col("event_date").cast("string"), F.unix_seconds("hour_start")
+        touched = batch.select(*when).dropna().distinct().collect()
         if not touched:
             return
         dates, hours = map(set, zip(*touched, strict=True))
@@ -64,7 +63,7 @@ def start_congestion(
         reader = batch.sparkSession.read.schema(_VISIT).option("basePath", log)
         changed = (
             reader.parquet(*(f"{log}/event_date={date}" for date in dates))
-            .where(F.col("hour_start").isin(*(datetime.fromtimestamp(at, UTC) for at in hours)))
+            .where(F.col("hour_start").isin(*(F.timestamp_seconds(F.lit(at)) for at in hours)))
             .join(batch.select(*key).distinct(), key, "left_semi")
             .groupBy(*key)
             .agg(

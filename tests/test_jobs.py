@@ -105,6 +105,14 @@ def test_the_anomaly_table_holds_only_the_latest_run(bronze, warehouse):
     assert values(warehouse.anomalies.read(), "detection_date") == [TUE] * 12
 
 
+def test_a_time_in_milliseconds_does_not_stop_an_upsert(spark, warehouse):
+    rows = states(spark, [report(), report(api_timestamp=NOON * 1000)])
+    for _ in range(2):
+        gold.upsert_congestion(rows, warehouse.congestion)
+    years = warehouse.congestion.read().select(F.year("hour_date").alias("year"))
+    assert values(years, "year") == [2025, 57159]
+
+
 def test_marts_follow_their_tables_and_bad_rows_fail_the_tests(spark, warehouse):
     register_marts(warehouse)
     bad = {"anomaly_severity": "LOW", "detection_date": TUE}
