@@ -164,9 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_marts, *tables)
     add(_nightly, "--bronze", "--airports", *tables, "--clock", "--min-rows", "--retries")
     add(_expired, "--bronze", *tables, "--clock", "--output")
-    add(_query, "--data", "--output").add_argument(
-        "name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s"
-    )
+    queries = dict(sorted(all_queries().items()))
+    query = add(_query, "--data", "--output")
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
     return parser
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+_ADAPTIVE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 # Narrow rows, such as grid cells and polygon edges: a million stay around 100 MB in memory.
 BROADCAST_ROWS = 1_000_000
@@ -107,8 +108,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     # Spark 4.1 cannot cache a plan that is sorted by a column it no longer has. This merges no
     # partitions, but makes the plan forget its order.
     rows = rows.coalesce(2**31 - 1)
+    # Lets adaptive execution size the cached partitions and split skewed ones.
+    with setting(rows.sparkSession, _ADAPTIVE_CACHING, True):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
