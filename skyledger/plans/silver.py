@@ -65,7 +65,8 @@ def refresh_flights(
     rebuilt = materialize(build_flights(states.join(aircraft, "icao24", "left_semi"), airports))
     stored = target.read().join(aircraft, "icao24", "left_semi")
     changes = materialize(flight_changes(stored, rebuilt))
-    # Leaving out unchanged flights spares their partitions, which is most of the history.
-    differing = materialize(rebuilt.subtract(stored.select(*rebuilt.columns)))
-    target.upsert(differing, delete=changes.where(F.col("change_type") == "DELETE"))
+    # A row that is on both sides is left alone, which spares most partitions of the history.
+    versions = stored.unionByName(rebuilt).groupBy(*rebuilt.columns).count()
+    outdated = materialize(versions.where(F.col("count") == 1).select("flight_id"))
+    target.upsert(rebuilt.join(outdated, "flight_id", "left_semi"), delete=outdated)
     return changes

@@ -92,21 +92,17 @@ def start_emergency_nearby(
     """Write, for each report with an emergency code, the other airborne aircraft close to it.
 
     It is a stream-stream equi-join on cube and slot of time. The rare emergencies are repeated
-    for every cube and slot in reach, so the traffic is shuffled and stored only once.
+    for every cube and slot in reach, so the traffic need not be.
     """
     grid, slot_seconds = CubeGrid(2 * within_km), 2 * within_seconds
     time, moment = F.col("api_timestamp"), F.col("event_time")
     reach = F.expr(f"INTERVAL {within_seconds} SECONDS")
     columns = (*REPORT_KEY, *POSITION, "on_ground", "squawk")
     reports = timely_reports(read_reports(spark, landing), columns, is_located())
-    emergencies = (
-        reports.where(emergency_squawk().fires)
-        .select("event_time", *REPORT_KEY, *POSITION)
-        .dropDuplicates()
-    )
+    emergencies = _sightings(reports.where(emergency_squawk().fires))
     slots = periods_between(time - within_seconds, time + within_seconds, slot_seconds)
     around = grid.spread(emergencies, within_km).withColumn("slot", F.explode(slots))
-    traffic = reports.where(is_airborne()).select(
+    traffic = _sightings(reports.where(is_airborne())).select(
         grid.cube(*cartesian_km(*POSITION)).alias("nearby_cube"),
         period_number(time, slot_seconds).alias("nearby_slot"),
         *(F.col(name).alias(f"nearby_{name}") for name in ("event_time", "icao24", *POSITION)),
@@ -127,3 +123,8 @@ def start_emergency_nearby(
         .select(*NEARBY_TRAFFIC.names)
     )
     return writer(pairs, checkpoint, drain).format("parquet").start(output)
+
+
+def _sightings(reports: DataFrame) -> DataFrame:
+    """Distinct positions. Unlike ``dropDuplicates``, a count merges copies before the shuffle."""
+    return reports.groupBy("event_time", *REPORT_KEY, *POSITION).count().drop("count")
