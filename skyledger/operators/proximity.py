@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import period_number, periods_between
 from skyledger.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
 from skyledger.functions.values import ColumnOrName, column, computed_once, is_airborne, is_finite
 from skyledger.operators.cleaning import timed_reports
@@ -188,3 +189,29 @@ def close_encounters(
         )
         .where((F.col("vertical_m") < vertical_m) & (F.col("distance_km") < horizontal_km))
     )
+
+
+def nearby_traffic(
+    subjects: DataFrame, traffic: DataFrame, within_km: float, within_seconds: int
+) -> DataFrame:
+    """For each subject's address and time, the other aircraft near it and how near they came.
+
+    Subjects are repeated for every cube and slot of time in reach, so they should be the fewer.
+    """
+    grid, slot_seconds = CubeGrid(2 * within_km), 2 * within_seconds + 1
+    time = F.col("api_timestamp")
+    slots = periods_between(time - within_seconds, time + within_seconds, slot_seconds)
+    around = grid.spread(subjects, within_km).withColumn("slot", F.explode(slots))
+    own_cube = grid.cube(*cartesian_km("latitude", "longitude"))
+    home = traffic.withColumns({"cube": own_cube, "slot": period_number(time, slot_seconds)})
+    apart = F.abs(F.col("a.api_timestamp") - F.col("b.api_timestamp"))
+    distance = great_circle_km("a.latitude", "a.longitude", "b.latitude", "b.longitude")
+    return (
+        around.hint("merge")
+        .alias("a")
+        .join(home.alias("b"), ["cube", "slot"])
+        .where((F.col("a.icao24") != F.col("b.icao24")) & (apart <= within_seconds))
+        .groupBy("a.icao24", "a.api_timestamp", F.col("b.icao24").alias("nearby_icao24"))
+        .agg(F.min(distance).alias("min_distance_km"))
+        .where(F.col("min_distance_km") <= within_km)
+    )

@@ -163,7 +163,7 @@ def stream_emergency_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, output, checkpoint = _folders(spark)
     job = partial(alerts.start_emergency_nearby, spark, landing, output, checkpoint)
     replay_reports(Inputs(spark, data_dir).states(), landing, job)
-    return spark.read.schema(alerts.NEARBY_TRAFFIC).parquet(output)
+    return alerts.read_nearby_traffic(spark, output)
 
 
 STREAM_EMERGENCY_NEARBY_SQL = f"""

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
-from skyledger.functions.clock import MINUTE, period_number, periods_between
-from skyledger.functions.geo import cartesian_km, great_circle_km
+from skyledger.functions.clock import MINUTE
 from skyledger.functions.values import is_airborne, is_located, is_number
 from skyledger.operators.anomalies import (
     SEQUENCE_INPUTS,
@@ -17,12 +16,12 @@ from skyledger.operators.anomalies import (
     single_report_rules,
 )
 from skyledger.operators.cleaning import REPORT_KEY
-from skyledger.operators.proximity import CubeGrid
+from skyledger.operators.proximity import nearby_traffic
 from skyledger.operators.tracks import POSITION
 from skyledger.schemas import BIGINT, DOUBLE, STRING
 from skyledger.sources import files
 from skyledger.streaming.control import Handover, for_each_batch, writer
-from skyledger.streaming.reports import is_timely, read_reports, timely_reports
+from skyledger.streaming.reports import is_timely, read_reports, settled_until, timely_reports
 
 NEARBY_TRAFFIC = schemas.schema(
     icao24=STRING, api_timestamp=BIGINT, nearby_icao24=STRING, min_distance_km=DOUBLE
@@ -59,8 +58,7 @@ def start_anomalies(
             reports = reports.unionByName(known, allowMissingColumns=True)
             alerts = alerts.unionByName(detect_anomalies(reports, rules))
             known = _last_heard(reports)
-        numbered = alerts.withColumn("batch_id", F.lit(batch_id))
-        files.overwrite_partitions(numbered, output, ["batch_id"])
+        _write_batch(alerts, output, batch_id)
         last_heard.write(known, batch_id)
 
     both = immediate.unionByName(released, allowMissingColumns=True)
@@ -91,40 +89,41 @@ def start_emergency_nearby(
 ) -> StreamingQuery:
     """Write, for each report with an emergency code, the other airborne aircraft close to it.
 
-    It is a stream-stream equi-join on cube and slot of time. The rare emergencies are repeated
-    for every cube and slot in reach, so the traffic need not be.
+    The state store merges copies and releases positions in event-time order. An emergency is
+    answered once the traffic after it has been released, and the last few minutes of positions
+    are handed from batch to batch.
     """
-    grid, slot_seconds = CubeGrid(2 * within_km), 2 * within_seconds
-    time, moment = F.col("api_timestamp"), F.col("event_time")
-    reach = F.expr(f"INTERVAL {within_seconds} SECONDS")
+    time, is_emergency = F.col("api_timestamp"), F.col("is_emergency")
     columns = (*REPORT_KEY, *POSITION, "on_ground", "squawk")
-    reports = timely_reports(read_reports(spark, landing), columns, is_located())
-    emergencies = _sightings(reports.where(emergency_squawk().fires))
-    slots = periods_between(time - within_seconds, time + within_seconds, slot_seconds)
-    around = grid.spread(emergencies, within_km).withColumn("slot", F.explode(slots))
-    traffic = _sightings(reports.where(is_airborne())).select(
-        grid.cube(*cartesian_km(*POSITION)).alias("nearby_cube"),
-        period_number(time, slot_seconds).alias("nearby_slot"),
-        *(F.col(name).alias(f"nearby_{name}") for name in ("event_time", "icao24", *POSITION)),
+    sightings = (
+        timely_reports(read_reports(spark, landing), columns, is_located())
+        .groupBy("event_time", *REPORT_KEY, *POSITION)
+        .agg(
+            F.bool_or(emergency_squawk().fires).alias("is_emergency"),
+            F.bool_or(is_airborne()).alias("is_airborne"),
+        )
     )
-    distance = great_circle_km(*POSITION, "nearby_latitude", "nearby_longitude")
-    is_near = (
-        (F.col("cube") == F.col("nearby_cube"))
-        & (F.col("slot") == F.col("nearby_slot"))
-        & F.col("nearby_event_time").between(moment - reach, moment + reach)
-        & (F.col("icao24") != F.col("nearby_icao24"))
-    )
-    pairs = (
-        around.join(traffic, is_near)
-        .select("event_time", *REPORT_KEY, "nearby_icao24", distance.alias("km"))
-        .groupBy("event_time", *REPORT_KEY, "nearby_icao24")
-        .agg(F.min("km").alias("min_distance_km"))
-        .where(F.col("min_distance_km") <= within_km)
-        .select(*NEARBY_TRAFFIC.names)
-    )
-    return writer(pairs, checkpoint, drain).format("parquet").start(output)
+    recent = Handover(checkpoint, sightings.drop("event_time").schema)
+
+    def write_pairs(batch: DataFrame, batch_id: int) -> None:
+        known = recent.read(batch.sparkSession, batch_id)
+        if (until := settled_until(batch)) is not None:
+            known = batch.drop("event_time").unionByName(known)
+            is_due = time + within_seconds <= until
+            due, traffic = known.where(is_emergency & is_due), known.where("is_airborne")
+            _write_batch(nearby_traffic(due, traffic, within_km, within_seconds), output, batch_id)
+            known = known.where(time + 2 * within_seconds > until)
+            known = known.withColumn("is_emergency", is_emergency & ~is_due)
+        recent.write(known, batch_id)
+
+    return for_each_batch(writer(sightings, checkpoint, drain), write_pairs)
+
+
+def read_nearby_traffic(spark: SparkSession, output: str) -> DataFrame:
+    """Read what ``start_emergency_nearby`` has written."""
+    return spark.read.schema(NEARBY_TRAFFIC).parquet(output).select(*NEARBY_TRAFFIC.names)
 
 
-def _sightings(reports: DataFrame) -> DataFrame:
-    """Distinct positions. Unlike ``dropDuplicates``, a count merges copies before the shuffle."""
-    return reports.groupBy("event_time", *REPORT_KEY, *POSITION).count().drop("count")
+def _write_batch(rows: DataFrame, output: str, batch_id: int) -> None:
+    """Each micro-batch has a partition of its own, so repeating it replaces what it wrote."""
+    files.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), output, ["batch_id"])

@@ -18,7 +18,7 @@ from skyledger.operators.proximity import SiteIndex
 from skyledger.runtime import cached
 from skyledger.sources.tables import Layout, Table
 from skyledger.streaming.control import Handover, for_each_batch, writer
-from skyledger.streaming.reports import read_reports, settled_reports
+from skyledger.streaming.reports import read_reports, settled_reports, settled_until
 
 # A live flight has no id: its number depends on reports that only the nightly job will see.
 LIVE_FLIGHT = schemas.schema(*(field for field in schemas.FLIGHT if field.name != "flight_id"))
@@ -45,12 +45,11 @@ def start_flights(
 
     def write_finished(batch: DataFrame, batch_id: int) -> None:
         still_open = open_segments.read(batch.sparkSession, batch_id)
-        settled_until = batch.agg(F.max(F.unix_seconds("event_time"))).first()[0]
-        if settled_until is None:
+        if (until := settled_until(batch)) is None:
             open_segments.write(still_open, batch_id)
             return
         released = batch.where(~F.col("is_heartbeat"))
-        is_open = F.col("last.api_timestamp") + GAP_SECONDS > settled_until
+        is_open = F.col("last.api_timestamp") + GAP_SECONDS > until
         with cached(cutting.summarize(released, totals, resume=still_open)) as segments:
             finished = describe_flights(segments.where(~is_open & is_flight()))
             flights = attach_nearest_airports(finished, index)

@@ -100,6 +100,11 @@ def settled_reports(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def settled_until(released: DataFrame) -> int | None:
+    """The epoch second up to which a micro-batch has released everything; None if it is empty."""
+    return released.agg(F.max(F.unix_seconds("event_time"))).first()[0]
+
+
 def start_dedupe(
     spark: SparkSession, landing: str, output: str, checkpoint: str, drain: bool = False
 ) -> StreamingQuery:

@@ -13,7 +13,13 @@ from skyledger.streaming import alerts, flights, ingest, traffic
 from skyledger.streaming.control import run_to_end
 from skyledger.streaming.jobs import start_job
 from skyledger.streaming.replay import replay_reports
-from skyledger.streaming.reports import is_timely, land_heartbeats, read_deduped, start_dedupe
+from skyledger.streaming.reports import (
+    WATERMARK_DELAY,
+    is_timely,
+    land_heartbeats,
+    read_deduped,
+    start_dedupe,
+)
 from tests.awkward import awkward_reports
 from tests.builders import (
     MIDNIGHT,
@@ -170,3 +176,18 @@ def test_replayed_flights_equal_the_batch_flights(spark, at, warehouse, busy_nig
     found = warehouse.table("live_flights", flights.LIVE_FLIGHTS).read().drop("batch_id")
     expected = build_flights(busy_night.where(is_timely()), airports(spark)).drop("flight_id")
     assert_same_rows(found, expected)
+
+
+def test_an_emergency_meets_traffic_from_the_batches_before_and_after(spark, at):
+    def paired(settled_until):
+        beat = settled_until + WATERMARK_DELAY
+        land_heartbeats(spark, at.landing, range(beat, beat + 1))
+        run_to_end(alerts.start_emergency_nearby(spark, at.landing, at.output, at.checkpoint, True))
+        return values(alerts.read_nearby_traffic(spark, at.output), "nearby_icao24")
+
+    others = [report(NOON + offset, icao24=str(offset)) for offset in (-121, -120, 119, 120, 121)]
+    at.land(states(spark, [report(squawk="7700")] * 2 + others))
+    assert paired(NOON + 119) == []
+    assert paired(NOON + 120) == ["-120", "119", "120"]
+    at.crash_before_last_commit()
+    assert paired(NOON + 121) == ["-120", "119", "120"]
