@@ -16,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 _ADAPTIVE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Narrow rows, such as grid cells and polygon edges: a million stay around 100 MB in memory.
 BROADCAST_ROWS = 1_000_000
@@ -95,10 +96,12 @@ def write_out(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but through Parquet, for loops that join their result with itself.
 
     A checkpoint inherits the planner's estimate of its size, and joins multiply estimates. After
-    twenty such passes the number alone would not fit in memory. Files have a true size.
+    twenty such passes the number alone would not fit in memory. Files have a true size. Spark
+    releases the shuffles behind the rows at once, so a chain of steps needs disk for one at a time.
     """
     folder = scratch_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES, True):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
