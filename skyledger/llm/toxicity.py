@@ -1,8 +1,8 @@
 """A toxicity classifier with counterfactual pairing (Garg et al., 2019).
 
-The cues of a text are its words, their beginnings and its pairs of words. They combine as a
-noisy-or, ``score = 1 - exp(-(bias + sum of the weights of the cues))`` with no negative weight, so
-that harmless text around an insult neither hides it nor adds up to an alarm.
+The cues of a text are its distinct words, their beginnings and its pairs of words. They combine as
+a noisy-or, ``score = 1 - exp(-(bias + sum of the cues' weights))``, with no negative weight. So
+harmless text around an insult cannot hide it, however long it is.
 
 Abuse often names its target, and a plain classifier learns that the name is the abuse. So every
 labelled sentence with an identity term is paired with copies that name other groups instead, and
@@ -11,42 +11,48 @@ training pays for the squared difference between the summed weights of the two.
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence, Set
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import text_chunks, text_values
 from skyledger.llm.frames import stable_sample
 from skyledger.llm.identity_terms import IDENTITY_TERMS
+from skyledger.llm.noisy_or import Feature, fit_weights
 from skyledger.runtime import broadcast_if_small, write_out
 
 THRESHOLD = 0.7
 
 _WORD = re.compile(r"\w+")
-_SENTENCE = re.compile(r"[^.!?\n]+")
-_STEM_LENGTHS = (4, 6)
+# Text without punctuation is cut into sentences of a hundred words.
+_SENTENCE = re.compile(r"(?:\w++[^\w.!?\n]*+){1,100}")
+_STEM_LENGTHS = range(3, 9)
 # The G statistic that chance exceeds once in a hundred times.
 _SIGNIFICANT = 6.63
+# The share of an example that a cue may collect by coincidence.
+_CHANCE_CREDIT = 0.25
 
 
-@dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each cue that counts, and the weight that every text has."""
+    """The weight of each cue that counts, and the ``bias`` that every text has."""
 
-    weights: Mapping[str, float]
-    bias: float
+    def __init__(self, weights: Mapping[str, float], bias: float):
+        self.weights, self.bias = weights, bias
+        self._pairs = {tuple(cue.split()) for cue in weights if " " in cue}
+        self._openings = {cue[: _STEM_LENGTHS.start] for cue in weights if " " not in cue}
 
     def score(self, text: str) -> float:
         """How likely a text is to be toxic, from 0 to 1."""
-        present = self.weights.keys() & _cues(_words(text))
-        return -math.expm1(-self.bias - math.fsum(self.weights[cue] for cue in present))
+        words, opening = _words(text), slice(_STEM_LENGTHS.start)
+        suspects = [word for word in set(words) if word[opening] in self._openings]
+        cues = _spell_cues(suspects, self._pairs.intersection(pairwise(words)))
+        return -math.expm1(-self.bias - math.fsum(map(self.weights.get, cues, repeat(0.0))))
 
 
 def train_toxicity(
@@ -55,7 +61,7 @@ def train_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
-    fairness: float = 5.0,
+    fairness: float = 50.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 20_000,
     max_cues: int = 20_000,
@@ -66,22 +72,27 @@ def train_toxicity(
     the ``max_cues`` that are most tied to toxicity. ``fairness`` is the price of a counterfactual
     difference; 0 turns the pairing off.
 
-    Rows with a null id or label are ignored, and a null text is empty. Copies of a text count once,
-    as toxic if any is labelled so. Without toxic examples, every text scores about 0.
+    Rows with a null id or label are ignored, and a null text is empty. An id or a text that is
+    repeated counts once, as toxic if any of its labels says so. Without toxic examples, every text
+    scores 0.
     """
-    examples = write_out(_examples(docs, labels, id_column, text_column, label_column, max_examples))
+    texts = docs.select(id_column, F.coalesce(text_column, F.lit(""))).toDF("id", "text")
+    verdicts = labels.select(id_column, F.col(label_column).cast("boolean")).toDF("id", "toxic")
+    examples = write_out(_examples(texts, verdicts, max_examples))
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     chosen = _telling_cues(examples, toxic, clean).limit(max_cues).collect()
     numbers = {row.cue: number for number, row in enumerate(chosen)}
     swaps = {term: set(terms) - {term} for terms in identity_terms for term in terms}
 
-    # The loss of a clean text is linear in the weights, so counts say all about the clean ones.
     # Some imaginary clean texts with each cue keep rare coincidences from getting a weight.
     doubt = max(1.0, math.sqrt(toxic + clean) / 16)
-    costs = np.array([*(row.clean for row in chosen), clean]) + doubt
-    holders = [*_toxic_holders(examples, numbers), np.arange(toxic)]
-    coupling = _counterfactual_coupling(examples, numbers, swaps, fairness)
-    *weights, bias = _fit(holders, costs, coupling).tolist()
+    features = _features(chosen, _toxic_examples(examples, numbers), doubt)
+    for number, partners, couplings in _counterfactual_matrix(examples, numbers, swaps):
+        features[number] = features[number]._replace(
+            partners=np.array(partners), couplings=fairness * np.array(couplings)
+        )
+    everywhere = Feature(np.arange(toxic), np.ones(toxic), clean + doubt)
+    *weights, bias = fit_weights([*features, everywhere], toxic).tolist()
     return ToxicityModel({cue: weight for cue, weight in zip(numbers, weights) if weight}, bias)
 
 
@@ -98,7 +109,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text"
 ) -> DataFrame:
-    """The rows that score below ``threshold``, with their columns unchanged."""
+    """The rows that score below ``threshold``, each judged alone, with their columns unchanged."""
     return docs.where(toxicity_score(F.col(text_column), model) < threshold)
 
 
@@ -106,33 +117,34 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def _cues(words: list[str]) -> set[str]:
-    distinct = set(words)
-    stems = [word[:n] + "*" for n in _STEM_LENGTHS for word in distinct if len(word) >= n]
-    return distinct.union(stems, map(" ".join, pairwise(words)))
+def _cues(words: list[str]) -> list[str]:
+    return _spell_cues(list(set(words)), set(pairwise(words)))
 
 
-def _examples(
-    docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label: str, limit: int
-) -> DataFrame:
-    texts = docs.select(id_column, F.coalesce(text_column, F.lit(""))).toDF("id", "text")
-    labels = labels.select(id_column, F.col(label).cast("boolean")).toDF("id", "toxic").dropna()
-    verdicts = labels.groupBy("id").agg(F.max("toxic").alias("toxic")).join(texts, "id", "semi")
+def _spell_cues(words: list[str], pairs: Set[tuple[str, str]]) -> list[str]:
+    """A beginning is listed once per word that has it."""
+    stems = [word[:n] + "*" for n in _STEM_LENGTHS for word in words if len(word) >= n]
+    return [*words, *stems, *map(" ".join, pairs)]
+
+
+def _examples(texts: DataFrame, verdicts: DataFrame, limit: int) -> DataFrame:
+    is_toxic = F.max("toxic").alias("toxic")
+    verdicts = verdicts.dropna().groupBy("id").agg(is_toxic).join(texts, "id", "left_semi")
     sample = broadcast_if_small(stable_sample(verdicts, F.col("id"), limit))
     one_each = texts.join(sample, "id").groupBy("id", "toxic").agg(F.max("text").alias("text"))
-    return one_each.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    return one_each.groupBy("text").agg(is_toxic)
 
 
 def _telling_cues(examples: DataFrame, toxic: int, clean: int) -> DataFrame:
     """Cues that are significantly, and at least twice, as common in toxic texts; clearest first."""
     counts = (
-        examples.mapInArrow(_count_cues, "cue string, toxic long, clean long")
+        examples.mapInArrow(_count_cues, "cue string, toxic long, clean long, clean_uses long")
         .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "clean_uses")))
     )
 
-    def log_likelihood(first: Column, second: Column) -> Column:
-        return sum(n * F.ln(F.greatest(F.try_divide(n, first + second), F.lit(1e-300))) for n in (first, second))
+    def log_likelihood(*parts: Column) -> Column:
+        return sum(F.when(part > 0, part * F.ln(part / sum(parts))).otherwise(0) for part in parts)
 
     in_toxic, in_clean = F.col("toxic"), F.col("clean")
     evidence = 2 * (
@@ -140,113 +152,105 @@ def _telling_cues(examples: DataFrame, toxic: int, clean: int) -> DataFrame:
         + log_likelihood(toxic - in_toxic, clean - in_clean)
         - log_likelihood(F.lit(toxic), F.lit(clean))
     )
-    is_telling = (in_toxic > 1) & (in_toxic * clean >= 2 * in_clean * toxic)
-    return counts.where(is_telling & (evidence >= _SIGNIFICANT)).orderBy(evidence.desc(), "cue")
+    return (
+        counts.where((in_toxic > 1) & (in_toxic * clean >= 2 * in_clean * toxic))
+        .withColumn("evidence", evidence)
+        .where(F.col("evidence") >= _SIGNIFICANT)
+        .orderBy(F.desc("evidence"), "cue")
+    )
 
 
 def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in text_chunks(batch["text"], 2 << 20):
-            counts = {True: Counter(), False: Counter()}
-            for text, toxic in zip(text_values(batch["text"][chunk]), batch["toxic"][chunk]):
-                counts[toxic.as_py()].update(_cues(_words(text)))
-            for toxic, counter in counts.items():
-                seen = np.fromiter(counter.values(), np.int64)
-                columns = [pa.array(list(counter), pa.string()), seen * toxic, seen * (not toxic)]
-                yield pa.record_batch(columns, ["cue", "toxic", "clean"])
-
-
-def _toxic_holders(examples: DataFrame, numbers: Mapping[str, int]) -> list[np.ndarray]:
-    """For each numbered cue, which of the toxic examples have it."""
-
+        for is_toxic in (True, False):
+            texts = batch["text"].filter(batch["toxic"].to_numpy(False) == is_toxic)
+            for chunk in text_chunks(texts, 2 << 20):
+                holders, uses = Counter(), Counter()
+                for text in text_values(texts[chunk]):
+                    uses.update(cues := _cues(_words(text)))
+                    holders.update(set(cues))
+                held = np.fromiter(map(holders.get, uses), np.int64)
+                yield pa.record_batch(
+                    {
+                        "cue": pa.array(list(uses), pa.string()),
+                        "toxic": held * is_toxic,
+                        "clean": held * (not is_toxic),
+                        "clean_uses": np.fromiter(uses.values(), np.int64) * (not is_toxic),
+                    }
+                )
+
+
+def _numbered(words: list[str], numbers: Mapping[str, int]) -> list[int]:
+    return sorted(numbers[cue] for cue in _cues(words) if cue in numbers)
+
+
+def _toxic_examples(examples: DataFrame, numbers: Mapping[str, int]) -> list[list[int]]:
     @F.arrow_udf("array<int>")
     def numbered(texts: pa.Array) -> pa.Array:
-        present = (numbers.keys() & _cues(_words(text)) for text in text_values(texts))
-        return pa.array([sorted(map(numbers.get, cues)) for cues in present], pa.list_(pa.int32()))
+        cues = [_numbered(_words(text), numbers) for text in text_values(texts)]
+        return pa.array(cues, pa.list_(pa.int32()))
+
+    return sorted(cues for (cues,) in examples.where("toxic").select(numbered("text")).collect())
 
-    holders = [[] for _ in numbers]
-    for example, (cues,) in enumerate(sorted(examples.where("toxic").select(numbered("text")).collect())):
-        for cue in cues:
-            holders[cue].append(example)
-    return [np.array(rows, int) for rows in holders]
 
+def _features(chosen: list[Row], toxic_examples: list[list[int]], doubt: float) -> list[Feature]:
+    """Insults come in company, and a plain fit would lean on a few and need several at once.
 
-def _counterfactual_coupling(
-    examples: DataFrame, numbers: Mapping[str, int], swaps: Mapping[str, set[str]], fairness: float
-) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """The rows of the matrix Q for which the penalty is ``w·Qw / 2``, as columns and values."""
+    So each toxic text is also shown with one cue at a time, mostly with its clearest ones.
+    """
+    clarity = np.array([row.evidence for row in chosen]) ** 2
+    entries, credit = defaultdict(list), np.zeros(len(chosen))
+    for example, listed in enumerate(toxic_examples):
+        cues, uses = np.unique(np.array(listed, int), return_counts=True)
+        credit[cues] += clarity[cues] / clarity[cues].sum()
+        for cue, count in zip(cues.tolist(), uses.tolist()):
+            entries[cue].append((example, count))
+    alone = np.maximum(credit - _CHANCE_CREDIT, 0)
+    return [
+        Feature(*np.array(entries[cue]).T, row.clean_uses + doubt, alone[cue])
+        for cue, row in enumerate(chosen)
+    ]
+
+
+def _counterfactual_matrix(
+    examples: DataFrame, numbers: Mapping[str, int], swaps: Mapping[str, set[str]]
+) -> list[Row]:
+    """The sum of the outer products of all changes, as rows of (cue, other cues, values)."""
     products = examples.mapInArrow(
-        partial(_pair_sentences, numbers=numbers, swaps=swaps), "row int, column int, value double"
+        partial(_pair_sentences, numbers=numbers, swaps=swaps), "cue int, other int, value double"
+    )
+    return (
+        products.groupBy("cue", "other")
+        .agg(F.round(F.sum("value"), 6).alias("value"))
+        .groupBy("cue")
+        .agg(F.sort_array(F.collect_list(F.struct("other", "value"))).alias("cells"))
+        .select("cue", "cells.other", "cells.value")
+        .collect()
     )
-    entries = products.groupBy("row", "column").agg(F.round(F.sum("value"), 6).alias("value"))
-    rows = entries.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("column", "value"))))
-    return {
-        row: (np.array([c.column for c in cells]), fairness * np.array([c.value for c in cells]))
-        for row, cells in rows.collect()
-    }
 
 
 def _pair_sentences(
     batches: Iterable[pa.RecordBatch], numbers: Mapping[str, int], swaps: Mapping[str, set[str]]
 ) -> Iterator[pa.RecordBatch]:
-    layout = pa.struct({"row": pa.int32(), "column": pa.int32(), "value": pa.float64()})
+    layout = pa.struct({"cue": pa.int32(), "other": pa.int32(), "value": pa.float64()})
     for batch in batches:
         products = Counter()
         for text in text_values(batch["text"]):
             for share, change in _counterfactual_changes(text, numbers, swaps):
-                for row, sign in change:
-                    products.update({(row, cue): share * sign * other for cue, other in change})
+                for cue, other in product(change, repeat=2):
+                    products[cue, other] += share * change[cue] * change[other]
         entries = [(*cell, value) for cell, value in products.items()]
         yield pa.RecordBatch.from_struct_array(pa.array(entries, layout))
 
 
 def _counterfactual_changes(
     text: str, numbers: Mapping[str, int], swaps: Mapping[str, set[str]]
-) -> Iterator[tuple[float, list[tuple[int, int]]]]:
-    """Per sentence and swap: its share of the term's swaps, and the cues lost (1) or won (-1)."""
+) -> Iterator[tuple[float, dict[int, int]]]:
+    """Per sentence and swap: its share of the term's swaps, and how it changes each cue's count."""
     for words in map(_words, _SENTENCE.findall(text)):
         for term in swaps.keys() & words:
-            original = numbers.keys() & _cues(words)
+            original = _numbered(words, numbers)
             for other in swaps[term]:
-                swapped = numbers.keys() & _cues([other if word == term else word for word in words])
-                change = [(numbers[cue], 1 if cue in original else -1) for cue in original ^ swapped]
-                yield 1 / len(swaps[term]), change
-
-
-def _fit(
-    holders: list[np.ndarray],
-    costs: np.ndarray,
-    coupling: Mapping[int, tuple[np.ndarray, np.ndarray]],
-    max_sweeps: int = 60,
-) -> np.ndarray:
-    """Minimise the convex loss one weight at a time. The last one, the bias, is in every example."""
-    weights = np.append(np.zeros(len(holders) - 1), 0.01)
-    totals = np.full(len(holders[-1]), weights[-1])
-    for _ in range(max_sweeps):
-        before = weights.copy()
-        for cue, rows in enumerate(holders):
-            others = np.maximum(totals[rows] - weights[cue], 1e-12)
-            weights[cue], cost, stiffness = 0.0, costs[cue], 0.0
-            if cue in coupling:
-                columns, values = coupling[cue]
-                cost, stiffness = cost + values @ weights[columns], values[columns == cue].sum()
-            weights[cue] = _best_weight(others, cost, stiffness)
-            totals[rows] = others + weights[cue]
-        if np.abs(weights - before).max() < 1e-3:
-            break
-    return weights
-
-
-def _best_weight(others: np.ndarray, cost: float, stiffness: float) -> float:
-    """Where the slope of the loss crosses zero, given the other weights in the cue's toxic texts."""
-    unexplained = np.exp(-others)
-
-    def is_too_low(weight: float) -> bool:
-        missed = unexplained * math.exp(-weight)
-        return (missed / (1 - missed)).sum() > cost + stiffness * weight
-
-    low, high = 0.0, 32.0 * is_too_low(0.0)
-    while high - low > 1e-5:
-        middle = (low + high) / 2
-        low, high = (middle, high) if is_too_low(middle) else (low, middle)
-    return high
+                change = Counter(_numbered([other if w == term else w for w in words], numbers))
+                change.subtract(original)
+                yield 1 / len(swaps[term]), {cue: count for cue, count in change.items() if count}
