@@ -27,6 +27,7 @@ def describe_blocks(title: str, blocks: list[Block]) -> list[Item]:
     frame = _frame_roles(blocks, headline)
     story, densest = _story_scope(blocks, headline, frame), _densest_box(blocks, frame)
     declared = sorted({role for block in blocks for role in block.element.roles} & CONTENT_ROLES)
+    agree = story and story.first <= densest.first and densest.end <= story.end
 
     chain, previous = [], None
     for number, block in enumerate(blocks):
@@ -34,14 +35,17 @@ def describe_blocks(title: str, blocks: list[Block]) -> list[Item]:
         in_story = story is not None and story.first <= number < story.end
         in_densest = densest.first <= number < densest.end
         side = "none" if headline is None else (number > headline) - (number < headline)
-        place = f"{in_story},{in_densest}"
+        place = f"{in_story},{in_densest},{agree}"
+        likeness = (box.names == densest.names) if box.names else box.tag
         features = [
             f"tag={element.tag}",
             f"parent={element.parent and element.parent.tag}",
             f"place={place},{side}",
             f"own box={box is story},{box is densest},{element is box}",
             f"box size={place},{min(box.end - box.first, 5)}",
+            f"page size={min(len(blocks), 4)}",
             f"tag in place={element.tag},{place}",
+            f"styled as densest={likeness},{box.depth == densest.depth},{side}",
             *_text_features(block),
             *(f"name={name}" for name in box.names[:8]),
             *(f"outside={role}" for role in declared if role not in element.roles),
@@ -52,7 +56,7 @@ def describe_blocks(title: str, blocks: list[Block]) -> list[Item]:
             if role in CONTENT_ROLES or ancestor not in frame:
                 features.append(f"role={role}")
                 is_marked |= role not in CONTENT_ROLES
-        features.append(f"marked={is_marked},{place}")
+        features += [f"marked={is_marked}", f"marked={is_marked},{place}"]
         chain.append((features, _link(previous, box)))
         previous = box
     return chain
@@ -95,7 +99,7 @@ def _find_headline(title: str, blocks: list[Block]) -> int | None:
         roles = block.element.roles.keys()
         echoes_title = bool(title) and (block.text in title or title in block.text)
         return (
-            2 * (block.element.tag == "h1")
+            {"h1": 2, "h2": 1}.get(block.element.tag, 0)
             + 2 * echoes_title * min(1.0, 2 * len(block.text) / max(len(title), 1))
             + (0.9 if roles & CONTENT_ROLES else -1.5 * ("header" in roles))
             - 0.9 * len(roles - CONTENT_ROLES - {"header"})

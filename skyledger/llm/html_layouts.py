@@ -43,48 +43,62 @@ class _Layout:
     def page(self) -> str:
         site = self.words(1, 2)
         title = self.random.choice([self.headline, f"{self.headline} | {site}", site])
+        article = self.main_text("div", self.prose()) if self.chance(0.03) else self.article()
+        body = article if self.chance(0.08) else self.site_around(article, site)
+        return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
+
+    def site_around(self, article: str, site: str) -> str:
         top = self.some(0.5, self.notice, lambda: self.masthead(site), self.menu, self.advert)
         below = self.some(0.35, self.share, self.sidebar, self.comments, self.form, self.advert)
-        centre = self.some(0.2, self.menu, self.advert) + self.article() + below
+        centre = self.some(0.2, self.menu, self.advert) + article + below
         if self.chance(0.5):
             centre = self.part("main", centre)
         left, right = self.some(0.3, self.sidebar), self.some(0.3, self.sidebar, self.comments)
-        columns = [left, centre, right]
-        if self.chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
-        body = top + "".join(columns) + self.some(0.85, self.footer) + self.some(0.2, self.notice)
+        middle = left + centre + right
+        if self.chance(0.12):
+            middle = f"<table><tr><td>{left}<td>{centre}<td>{right or self.blurb()}</table>"
+        body = top + middle + self.some(0.85, self.footer) + self.some(0.2, self.notice)
         if self.chance(0.3):
             wrapper = self.random.choice(["page", "wrap", "has-sidebar", "with-ads", "content"])
-            body = f'<div class="{wrapper}">{body}</div>'
-        elif self.chance(0.05):
-            body = f"<form>{body}</form>"
-        return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
+            return f'<div class="{wrapper}">{body}</div>'
+        return f"<form>{body}</form>" if self.chance(0.05) else body
 
     def article(self) -> str:
-        tag = self.random.choice(["h1"] * 6 + ["h2"])
+        tag = self.random.choice(["h1"] * 12 + ["h2", "h2", "div"])
         head = self.main_text(tag, self.headline) if self.chance(0.85) else ""
+        if self.chance(0.1):
+            lines = "<br><br>".join(self.prose() for _ in range(self.random.randint(2, 5)))
+            return self.main_text(self.random.choice(["div", "td"]), head + lines)
         if self.named and self.chance(0.3):
             head += f'<div class="byline">{self.words(2, 6)}</div>'
         if self.chance(0.2):
             head = self.part("header", head)
-        paragraph = self.random.choice(["p"] * 6 + ["div"])
-        sections = [self.passage(paragraph) for _ in range(self.random.choice([1, 1, 1, 2, 4]))]
-        if len(sections) > 1 or self.chance(0.3):
-            tag = self.random.choice(["div", "section"])
-            name = self.random.choice(["text", "entry-content"]) if self.named else self.word()
-            sections = [f'<{tag} class="{name}">{section}</{tag}>' for section in sections]
-        tail = self.some(0.12, self.share, self.footer, self.comments, self.sidebar, self.form)
-        if self.chance(0.1):
-            return head + self.part("article", "".join(sections) + tail)
+        body = self.sections()
+        body += self.some(0.12, self.share, self.footer, self.comments, self.sidebar, self.form)
         role = self.random.choice(["article", "article", "main"])
-        return self.part(role, head + "".join(sections) + tail)
+        forms = [self.part(role, head + body), head + self.part(role, body), head + body]
+        return self.random.choices(forms, [16, 2, 1])[0]
 
-    def passage(self, paragraph: str) -> str:
-        pieces = [self.main_text(paragraph, self.prose())]
+    def sections(self) -> str:
+        paragraph = self.random.choice(["p"] * 6 + ["div"])
+        wrapping = self.random.choice(["{}"] * 12 + ["<div>{}</div>", "<div><div>{}</div></div>"])
+        count = self.random.choice([1, 1, 1, 2, 4])
+        passages = [self.passage(paragraph, wrapping) for _ in range(count)]
+        if count == 1 and self.chance(0.7):
+            return passages[0]
+        tag = self.random.choice(["div", "section"])
+        name = self.random.choice(["text", "entry-content"]) if self.named else self.word()
+        boxes = (f'<{tag} class="{name}">{passage}</{tag}>' for passage in passages)
+        return "".join(box + self.some(0.2, self.advert) for box in boxes)
+
+    def passage(self, paragraph: str, wrapping: str) -> str:
+        def running_text() -> str:
+            return wrapping.format(self.main_text(paragraph, self.prose()))
+
+        pieces = [running_text()]
         for _ in range(self.random.choice([0, 1, 2, 3, 5, 9])):
-            pieces.append(self.some(0.04, self.advert, self.sidebar, self.form, self.share))
-            pieces.append(self.some(0.25, self.formatted_text))
-            pieces.append(self.main_text(paragraph, self.prose()) if self.chance(0.9) else "")
+            pieces.append(self.some(0.04, self.advert, self.sidebar, self.form, self.notice))
+            pieces.append(self.some(0.25, self.formatted_text) + self.some(0.9, running_text))
         return "".join(pieces)
 
     def formatted_text(self) -> str:
@@ -140,8 +154,9 @@ class _Layout:
     def comments(self) -> str:
         tag = self.random.choice(["div", "div", "li", "article"])
         author = self.random.choice(["<b>{}</b>", "<div><a href=/>{}</a></div>", "<h4>{}</h4>", ""])
+        wordiness = self.random.choice([1, 1, 4])
         entries = "".join(
-            f"<{tag}>{author.format(self.words(1, 3))}<p>{self.prose()}</p></{tag}>"
+            f"<{tag}>{author.format(self.words(1, 3))}<p>{self.prose() * wordiness}</p></{tag}>"
             for _ in range(self.random.randint(1, 4))
         )
         return self.part("comments", self.heading("comments") + entries)
@@ -150,7 +165,8 @@ class _Layout:
         if role in _SEMANTIC_TAGS and self.chance(self.tagged):
             return f"<{_SEMANTIC_TAGS[role]}>{content}</{_SEMANTIC_TAGS[role]}>"
         names = ROLE_WORDS[role].split() if self.chance(self.named) else [self.word()]
-        tag = self.random.choice(["div"] * 4 + ["section"])
+        may_be_paragraph = len(names) > 1 and "<" not in content
+        tag = self.random.choice(["div", "div", "p" if may_be_paragraph else "section"])
         return f'<{tag} class="{self.random.choice(names)}">{content}</{tag}>'
 
     def main_text(self, tag: str, content: str) -> str:
@@ -169,7 +185,7 @@ class _Layout:
         return self.random.choice([" ", " | "]).join(links)
 
     def blurb(self, role: str | None = None) -> str:
-        text = self.words(3, self.random.choice([10, 25, 60])) + self.random.choice([".", ".", ""])
+        text = self.words(3, self.random.choice([10, 25, 90])) + self.random.choice([".", ".", ""])
         if role and self.chance(0.4):
             text = f"{_STOCK_PHRASES[role]} {text}"
         return f"<p>{text}</p>" if self.chance(0.5) else text
