@@ -118,10 +118,18 @@ WITH texts AS (
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM split
     WHERE item IS NOT NULL AND len(words) > 0
+), places AS (
+    SELECT doc_id, item, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS start
+    FROM split
+), following AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id, item ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
+    FROM places
 ), runs AS (
-    SELECT doc_id, item, width, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
-    FROM split JOIN widths ON item IS NULL OR width = least(len(words), 10)
+    SELECT doc_id, item, width, start, string_split(ten, ' ')[:width] AS run
+    FROM following JOIN widths
+        ON start + width - 1 <= n_words AND (item IS NULL OR width = least(n_words, 10))
 ), hits AS (
     SELECT d.doc_id, b.item, unnest(range(d.start, d.start + d.width)) AS place
     FROM runs d JOIN runs b ON d.run = b.run AND d.item IS NULL AND b.item IS NOT NULL
@@ -227,10 +235,14 @@ WITH RECURSIVE split AS (
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), places AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS start
+    FROM split
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM split WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM places QUALIFY start <= greatest(n_words - 4, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

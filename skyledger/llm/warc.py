@@ -8,7 +8,6 @@ Executors open the archives through ``pyarrow.fs``, so they must lie in a store
 """
 
 import gzip
-import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
