@@ -13,11 +13,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import MINUTE, as_utc, utc_date
+from skyledger.functions.clock import as_utc, utc_date
 from skyledger.functions.values import is_airborne, is_number, nan_to_null
 from skyledger.operators.cleaning import REPORT_KEY, report_order
-from skyledger.operators.timeline import with_previous
-from skyledger.runtime import cores
+from skyledger.operators.timeline import with_previous_in_order
 
 # From least to most severe.
 SEVERITIES = ("MEDIUM", "HIGH", "CRITICAL")
@@ -42,9 +41,6 @@ ALERT_SUBJECT = ("icao24", "callsign", "latitude", "longitude", "baro_altitude",
 SEQUENCE_ORDER = report_order((*ALERT_SUBJECT, "on_ground"))
 SEQUENCE_INPUTS = (*REPORT_KEY, *SEQUENCE_ORDER)
 
-# A shared address has many raw reports in every poll, so its slices are short.
-SEQUENCE_SLICES = (10 * MINUTE,)
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -168,28 +164,15 @@ def _any_fires(rules: Sequence[Rule]) -> Column:
 
 def _firing_in_sequence(states: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The reports that fire one of ``rules``, with the previous values that those need."""
-    return with_previous(
-        _collapse_floods(states.where(F.isnotnull("api_timestamp")).select(*SEQUENCE_INPUTS)),
+    return with_previous_in_order(
+        states.where(F.isnotnull("api_timestamp")).select(*SEQUENCE_INPUTS),
         ["icao24"],
-        "api_timestamp",
+        ["api_timestamp", *SEQUENCE_ORDER],
         {name: value for rule in rules for name, value in rule.previous.items()},
-        tiebreak=SEQUENCE_ORDER,
         keep=_any_fires(rules),
-        slices=SEQUENCE_SLICES,
     )
 
 
-def _collapse_floods(reports: DataFrame) -> DataFrame:
-    """Drop identical copies if one report's could exceed a quarter of a core's share of the rows.
-
-    Slices of time cannot split the copies of a report, but nothing changes between them, so all
-    but one can go. That takes a shuffle, which a count of the reports per poll usually rules out.
-    """
-    polls = reports.groupBy("api_timestamp").count()
-    is_flooded = F.max("count") > F.sum("count") / cores(reports.sparkSession) / 4
-    return reports.distinct() if polls.agg(is_flooded).first()[0] else reports
-
-
 def _alerts(reports: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     fired = F.inline(F.array(*(rule.alert() for rule in rules)))
     return reports.select(*ALERT_SUBJECT, fired).where(F.isnotnull("anomaly_type"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, period_number, periods_between
 from skyledger.functions.values import computed_once
+from skyledger.runtime import shuffle_partitions
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
 Total = tuple[Callable[[Column], Column], Column]
@@ -66,13 +67,45 @@ def with_previous(
     neighbours inside its slice is settled there. The rest move on to the next longer slice, and
     finally to the key's whole history.
     """
+    spans = [period_number(time, length) for length in slices]
     keep = F.lit(True) if keep is None else keep
-    rows = rows.where(F.isnotnull(time)).withColumns(
-        {name: F.lit(None) for name in (*values, "_settled_in")}
+    return _settle(rows.where(F.isnotnull(time)), keys, [time, *tiebreak], values, keep, spans)
+
+
+def with_previous_in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    keep: Column,
+) -> DataFrame:
+    """Like ``with_previous``, for rows of which any number may share a key and a time.
+
+    Slices of time cannot split those, so the slices here are equally large ranges of the whole
+    order. Even identical rows are split, by the partition that they come from.
+    """
+    count, number = shuffle_partitions(rows.sparkSession), F.spark_partition_id()
+    ranged = (
+        rows.withColumn("_range", number)
+        .repartitionByRange(count, *keys, *order, "_range")
+        .withColumn("_range", number)
+        # Moves no row to another partition, but tells the window that the ranges are apart.
+        .repartitionById(count, "_range")
     )
-    for length in (*slices, None):
-        span = [period_number(time, length)] if length else []
-        ordered = Window.partitionBy(*keys, *span, "_settled_in").orderBy(time, *tiebreak)
+    return _settle(ranged, keys, order, values, keep, [F.col("_range")]).drop("_range")
+
+
+def _settle(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    keep: Column,
+    slices: Sequence[Column],
+) -> DataFrame:
+    rows = rows.withColumns({name: F.lit(None) for name in (*values, "_settled_in")})
+    for span in (*([number] for number in slices), []):
+        ordered = Window.partitionBy(*keys, *span, "_settled_in").orderBy(*order)
         earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         found, at_edge = {}, []
@@ -81,8 +114,8 @@ def with_previous(
             found[name] = F.coalesce(name, F.when(value.isNotNull(), latest))
             place = F.count(value).over(earlier)
             at_edge.append(value.isNotNull() & place.isin(0, F.count(value).over(whole) - 1))
-        if length:
-            settles = F.when(~reduce(or_, at_edge), period_number(time, slices[0]))
+        if span:
+            settles = F.when(~reduce(or_, at_edge), slices[0])
             found["_settled_in"] = F.coalesce("_settled_in", settles)
         rows = rows.withColumns(found).where(F.isnull("_settled_in") | keep)
     return rows.where(keep).drop("_settled_in")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.runtime import build_session
+from skyledger.runtime import STATE_STORE, build_session
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
@@ -23,12 +23,16 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        # For a few rows, the store on the heap opens much faster than the one on disk.
+        STATE_STORE: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
     }
     return build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
