@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, period_number, periods_between, utc_date
 from skyledger.functions.values import carrier_code
+from skyledger.operators.crowds import join_in_tiles
 
 
 def overlapping_flights(flights: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def overlapping_flights(flights: DataFrame) -> DataFrame:
     overlap = F.least(earlier["arrival_ts"], later["arrival_ts"]) - later["departure_ts"]
     same_departure = earlier["departure_ts"] == later["departure_ts"]
     return (
-        under_way.join(departing.hint("merge"), ["icao24", "hour"])
+        join_in_tiles(under_way, departing, ["icao24", "hour"])
         .where((earlier < later) & (overlap >= 0))
         .select(
             F.least(earlier["flight_id"], later["flight_id"]).alias("flight_id_a"),

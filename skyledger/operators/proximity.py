@@ -15,7 +15,8 @@ from skyledger.functions.clock import period_number, periods_between
 from skyledger.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
 from skyledger.functions.values import ColumnOrName, column, computed_once, is_airborne, is_finite
 from skyledger.operators.cleaning import timed_reports
-from skyledger.runtime import BROADCAST_ROWS
+from skyledger.operators.crowds import join_in_tiles
+from skyledger.runtime import BROADCAST_ROWS, write_out
 
 AIRPORT_RADIUS_KM = 50.0
 
@@ -162,11 +163,12 @@ def close_encounters(
     """Pairs of airborne aircraft that were within both separation limits in the same poll.
 
     Reports are only compared inside one poll, cube and layer of altitude. Cubes and layers are
-    several times the limits, so that a report is copied to about three of them.
+    three times the limits, so that a report is copied to about eight of them. A crowd in one of
+    them is spread over many tasks.
     """
-    grid, layer_m = CubeGrid(6 * horizontal_km), 6 * vertical_m
+    grid, layer_m = CubeGrid(3 * horizontal_km), 3 * vertical_m
     altitude = F.col("baro_altitude")
-    reports = (
+    reports = write_out(
         timed_reports(states, "latitude", "longitude", "baro_altitude", "on_ground")
         .where(is_airborne() & is_finite(altitude))
         .drop("on_ground")
@@ -177,8 +179,7 @@ def close_encounters(
     around = grid.spread(reports, horizontal_km).withColumn("layer", F.explode(layers))
     distance = great_circle_km("a.latitude", "a.longitude", "b.latitude", "b.longitude")
     return (
-        home.alias("a")
-        .join(around.hint("merge").alias("b"), ["cube", "api_timestamp", "layer"])
+        join_in_tiles(home, around, ["cube", "api_timestamp", "layer"])
         .where(F.col("a.icao24") < F.col("b.icao24"))
         .select(
             "api_timestamp",
@@ -207,11 +208,9 @@ def nearby_traffic(
     apart = F.abs(F.col("a.api_timestamp") - F.col("b.api_timestamp"))
     distance = great_circle_km("a.latitude", "a.longitude", "b.latitude", "b.longitude")
     return (
-        around.hint("merge")
-        .alias("a")
-        .join(home.alias("b"), ["cube", "slot"])
+        join_in_tiles(home, around, ["cube", "slot"])
         .where((F.col("a.icao24") != F.col("b.icao24")) & (apart <= within_seconds))
-        .groupBy("a.icao24", "a.api_timestamp", F.col("b.icao24").alias("nearby_icao24"))
+        .groupBy("b.icao24", "b.api_timestamp", F.col("a.icao24").alias("nearby_icao24"))
         .agg(F.min(distance).alias("min_distance_km"))
         .where(F.col("min_distance_km") <= within_km)
     )

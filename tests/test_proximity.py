@@ -1,13 +1,14 @@
 """Nearest sites, against measuring every site."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from skyledger.functions.geo import HALF_CIRCUMFERENCE_KM
-from skyledger.operators.proximity import SiteIndex
+from skyledger.operators.proximity import SiteIndex, close_encounters
 from tests.brute_force import distance_km
-from tests.builders import NAN, airports, table, values
+from tests.builders import NAN, airports, report, states, table, values
 
 
 def scatter(rng, count):
@@ -47,3 +48,23 @@ def test_ties_radius_and_missing_coordinates(spark):
     rows = table(spark, numbered, "id int, a double, b double")
     found = values(index.attach(rows, "a", "b", "airport"), "id", "airport")
     assert [airport for _, airport in found] == ["QZZZ", "QZZZ", "QAAA", None, None, None]
+
+
+def test_crowds_at_a_pole_and_on_the_date_line_meet_as_when_measuring_every_pair(spark):
+    rng = random.Random(3)
+    at_the_pole = [(rng.uniform(89.8, 90), rng.uniform(-180, 180)) for _ in range(100)]
+    on_the_line = [(rng.uniform(0.01, 0.1), rng.uniform(179.93, 180.01)) for _ in range(700)]
+    crowd = {
+        f"{number:03}": (lat, (lon + 180) % 360 - 180, rng.uniform(2690, 3500))
+        for number, (lat, lon) in enumerate(at_the_pole + on_the_line)
+    }
+    expected = [
+        (a, b)
+        for (a, here), (b, there) in combinations(crowd.items(), 2)
+        if abs(here[2] - there[2]) < 300 and distance_km(*here[:2], *there[:2]) < 5.556
+    ]
+    rows = [
+        report(icao24=address, latitude=lat, longitude=lon, baro_altitude=altitude)
+        for address, (lat, lon, altitude) in crowd.items()
+    ]
+    assert values(close_encounters(states(spark, rows)), "icao24_a", "icao24_b") == expected

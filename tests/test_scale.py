@@ -1,8 +1,10 @@
 """The plans have the shape that large inputs need, and one busy address fills no task."""
 
+import random
 import re
 import uuid
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from skyledger.operators.snapshots import parse_snapshots
 from skyledger.operators.tracks import assemble_tracks, resample_tracks
 from skyledger.runtime import broadcast_if_small
 from skyledger.sources.bronze import append_states, scan_states
-from tests.builders import NOON, report, states
+from tests.builders import NOON, report, states, values
 
 
 def plan_of(rows) -> str:
@@ -133,3 +135,38 @@ def test_an_address_with_half_of_the_reports_fills_no_task(spark, operator, same
         for field in schemas.BRONZE
     )
     assert 0 < most_rows_in_a_task(operator(spark.range(total).select(*columns))) < total / 4
+
+
+@pytest.mark.usefixtures("fixed_partitions")
+def test_differing_reports_of_one_address_in_one_poll_fill_no_task(spark):
+    rng, half = random.Random(3), 10_000
+    crowd = [
+        report(icao24="000000", longitude=n / 1000, baro_altitude=rng.choice([3000.0] * 9 + [2e3]))
+        for n in range(half)
+    ]
+    others = [report(NOON + 60 * (n // 100), icao24=f"a{n % 100}") for n in range(half)]
+    before = report(NOON - 600, icao24="000000", baro_altitude=9000.0)
+    alerts = detect_anomalies(states(spark, rng.sample([before, *crowd, *others], 2 * half + 1)))
+    assert 0 < most_rows_in_a_task(alerts) < 2 * half / 4
+    drops = [
+        ("RAPID_ALTITUDE_DROP", row["longitude"])
+        for earlier, row in pairwise([before, *crowd])
+        if earlier["baro_altitude"] - row["baro_altitude"] > 500
+    ]
+    assert values(alerts, "anomaly_type", "longitude") == [*drops, ("SIGNAL_GAP", 0)]
+
+
+def test_planning_the_anomaly_rules_reads_no_row(spark):
+    unreadable = states(spark, [report()]).where(F.raise_error("was read").isNull())
+    assert detect_anomalies(unreadable).columns == schemas.ALERT.names
+
+
+def test_no_task_finds_most_encounters_of_a_crowd(spark):
+    rng = random.Random(4)
+    crowd = [
+        report(icao24=str(n), latitude=rng.uniform(50, 50.3), longitude=rng.uniform(10, 10.46))
+        for n in range(12_000)
+    ]
+    per_task = close_encounters(states(spark, crowd)).groupBy(F.spark_partition_id()).count()
+    found = values(per_task, "count")
+    assert max(found) < sum(found) / 4
