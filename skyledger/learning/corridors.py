@@ -3,8 +3,10 @@
 A track's shape is where it was at fixed stages of its way. Flights start in one cluster per pair
 of ends, and a cluster that is too wide is split where its shapes differ most, again and again.
 That finds as many corridors per route as there are, and each pass is one aggregate and one join.
+Final approaches are clustered the same way, starting from one cluster per airport.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -33,34 +35,21 @@ STAGES = (0.03, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97)
 # Half the width of an airway: four nautical miles.
 MAX_SPREAD_KM = 7.4
 
+APPROACH_KM = 25
+MAX_APPROACH_SPREAD_KM = 2.5
+ANYWHERE = "*"
+
 _COORDINATES = range(3 * len(STAGES))
 
 
-def track_shapes(states: DataFrame, airports: DataFrame, min_km: float = CIRCUIT_KM) -> DataFrame:
+def track_shapes(points: DataFrame, airports: DataFrame, min_km: float = CIRCUIT_KM) -> DataFrame:
     """Per flight: its ``origin``, ``destination`` and ``shape``, the x, y and z of each stage.
 
-    An end is named by its airport, or else by its one-degree cell. Ground stays and circuits,
-    which end within ``min_km`` of their start, follow no corridor and are left out.
+    ``points`` come from ``flight_points``. An end is named by its airport, or else by its
+    one-degree cell. Ground stays and circuits, which end within ``min_km`` of their start, follow
+    no corridor and are left out.
     """
-    before, now, goal = F.col("before"), F.col("now"), F.col("goal")
-    step = F.struct(
-        _progress("previous.latitude", "previous.longitude").alias("before"),
-        _progress(*POSITION).alias("now"),
-    )
-    passage = F.struct(
-        "api_timestamp", ((goal - before) / (now - before)).alias("share"), "previous", *POSITION
-    )
-    first_passages = (F.min(F.when(goal == stage, F.col("passage"))) for stage in STAGES)
-    flights = (
-        flight_points(states, POSITION)
-        .where(is_plausible_step())
-        .select("*", computed_once(step))
-        .withColumn("goal", F.explode(F.filter(_stages(), lambda at: (before < at) & (at <= now))))
-        .withColumn("passage", passage)
-        .groupBy("flight_id", "first", "last")
-        .agg(F.array(*first_passages).alias("passages"))
-        .where(direct_km() >= min_km)
-    )
+    flights = _passages(points, _route_progress, F.min).where(direct_km() >= min_km)
     index = SiteIndex.of_airports(airports)
     for end, name in (("first", "origin"), ("last", "destination")):
         lat, lon = (F.col(end)[axis] for axis in POSITION)
@@ -69,14 +58,29 @@ def track_shapes(states: DataFrame, airports: DataFrame, min_km: float = CIRCUIT
 
     def place(passed: Column, stage: Column) -> Column:
         """Where a stage was passed; on the direct line if a glitch in the track hides that."""
-        seen = _between(passed["previous"], passed, passed["share"])
         direct = _between(F.col("first"), F.col("last"), stage)
-        return F.when(passed.isNull(), direct).otherwise(seen)
+        return F.when(passed.isNull(), direct).otherwise(_place_of(passed))
 
     shape = F.flatten(F.zip_with("passages", _stages(), place))
     return flights.select("flight_id", "origin", "destination", shape.alias("shape"))
 
 
+def approach_shapes(points: DataFrame, airports: DataFrame) -> DataFrame:
+    """Like ``track_shapes``, for the last ``APPROACH_KM`` of the flights that end at an airport.
+
+    All have the origin ``ANYWHERE``, so arrivals from different places can share a path. After a
+    hold or a go-around, the last attempt counts.
+    """
+    flights = _passages(points, _approach_progress, F.max).where(F.forall("passages", F.isnotnull))
+    shape = F.flatten(F.transform("passages", _place_of))
+    return (
+        SiteIndex.of_airports(airports)
+        .attach(flights, "last.latitude", "last.longitude", "destination")
+        .where(F.isnotnull("destination"))
+        .select("flight_id", F.lit(ANYWHERE).alias("origin"), "destination", shape.alias("shape"))
+    )
+
+
 def assign_corridors(shapes: DataFrame, max_spread_km: float = MAX_SPREAD_KM) -> DataFrame:
     """Add ``corridor_id`` to shapes, so that no corridor has a spread above ``max_spread_km``.
 
@@ -110,11 +114,22 @@ def assign_corridors(shapes: DataFrame, max_spread_km: float = MAX_SPREAD_KM) ->
 
 
 def learn_corridors(
-    states: DataFrame, airports: DataFrame, max_spread_km: float = MAX_SPREAD_KM
+    states: DataFrame,
+    airports: DataFrame,
+    max_spread_km: float = MAX_SPREAD_KM,
+    max_approach_spread_km: float = MAX_APPROACH_SPREAD_KM,
 ) -> DataFrame:
-    """One row per corridor: its ends, its flights, its spread and its centre line."""
-    assigned = assign_corridors(track_shapes(states, airports), max_spread_km)
-    corridors = _describe(assigned.groupBy("corridor_id", "origin", "destination"))
+    """One row per cluster of tracks: its ends, its flights, its spread and its centre line.
+
+    Its ``kind`` is ``route`` or ``approach``. A track that no other follows shows no habit of the
+    traffic: it keeps its row, but is marked ``is_unassigned``.
+    """
+    points = write_out(flight_points(states, POSITION).where(is_plausible_step()))
+    routes = assign_corridors(track_shapes(points, airports), max_spread_km)
+    approaches = assign_corridors(approach_shapes(points, airports), max_approach_spread_km)
+    kind = F.when(F.col("origin") == ANYWHERE, "approach").otherwise("route").alias("kind")
+    clusters = routes.unionByName(approaches).groupBy("corridor_id", kind, "origin", "destination")
+    corridors = _describe(clusters).withColumn("is_unassigned", F.col("num_flights") == 1)
     places = F.array(*(F.slice("centre", at + 1, 3) for at in _COORDINATES[::3]))
     latitudes = F.transform(places, lambda xyz: F.degrees(F.atan2(xyz[2], F.hypot(xyz[0], xyz[1]))))
     longitudes = F.transform(places, lambda xyz: F.degrees(F.atan2(xyz[1], xyz[0])))
@@ -126,7 +141,37 @@ def _stages() -> Column:
     return F.lit(list(STAGES))
 
 
-def _progress(lat: str, lon: str) -> Column:
+def _passages(
+    points: DataFrame, progress: Callable[[str, str], Column], pick: Callable[[Column], Column]
+) -> DataFrame:
+    """Per flight and stage: the step in which it was passed, as ``pick`` chooses among several."""
+    before, now, goal = F.col("before"), F.col("now"), F.col("goal")
+    step = F.struct(
+        progress("previous.latitude", "previous.longitude").alias("before"),
+        progress(*POSITION).alias("now"),
+    )
+    passage = F.struct(
+        "api_timestamp", ((goal - before) / (now - before)).alias("share"), "previous", *POSITION
+    )
+    picked = (pick(F.when(goal == stage, F.col("passage"))) for stage in STAGES)
+    return (
+        points.select("*", computed_once(step))
+        .withColumn("goal", F.explode(F.filter(_stages(), lambda at: (before < at) & (at <= now))))
+        .withColumn("passage", passage)
+        .groupBy("flight_id", "first", "last")
+        .agg(F.array(*picked).alias("passages"))
+    )
+
+
+def _place_of(passage: Column) -> Column:
+    return _between(passage["previous"], passage, passage["share"])
+
+
+def _approach_progress(lat: str, lon: str) -> Column:
+    return 1 - great_circle_km(lat, lon, "last.latitude", "last.longitude") / APPROACH_KM
+
+
+def _route_progress(lat: str, lon: str) -> Column:
     """From 0 at a flight's start to 1 at its end. Waiting or holding makes no progress."""
     flown = great_circle_km("first.latitude", "first.longitude", lat, lon)
     return F.try_divide(flown, flown + great_circle_km(lat, lon, "last.latitude", "last.longitude"))

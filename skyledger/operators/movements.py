@@ -10,7 +10,7 @@ from skyledger.operators.cleaning import REPORT_KEY, timed_reports
 from skyledger.operators.flights import GAP_SECONDS
 from skyledger.operators.proximity import SiteIndex
 from skyledger.operators.timeline import Runs, with_previous, with_recent_previous
-from skyledger.operators.tracks import MAX_SPEED, POSITION
+from skyledger.operators.tracks import MAX_SPEED, POSITION, step_km
 
 MAX_TURN_STEP_SECONDS = 2 * MINUTE
 
@@ -109,20 +109,32 @@ def go_arounds(
     below_m: float = 1000,
     within_km: float = 15,
     min_rate: float = 2.0,
+    max_speed: float = 180,
+    max_rate: float = 25,
 ) -> DataFrame:
     """Approaches that were broken off: a descent low over an airport that turns into a climb.
 
     Level reports in between are passed over, but a report on the ground means that the aircraft
     did land. The airport and the altitude are those of the last descending report.
+
+    Two aircraft on one address must not pass for one, so both reports need the same callsign, and
+    lie no further apart than ``max_speed`` over the ground and ``max_rate`` in height allow.
     """
-    fields = ("on_ground", "vertical_rate", "baro_altitude", *POSITION)
+    fields = ("callsign", "on_ground", "vertical_rate", "baro_altitude", *POSITION)
     rate, before = F.col("vertical_rate"), F.col("previous")
-    reports = timed_reports(states, "callsign", *fields).where(
+    reports = timed_reports(states, *fields).where(
         F.col("on_ground") | (is_airborne() & (F.abs(rate) >= min_rate))
     )
     was_approaching = (before["vertical_rate"] < 0) & (before["baro_altitude"] < below_m)
     steps = with_recent_previous(reports, ["icao24"], "api_timestamp", fields, 3 * MINUTE)
-    climbs_away = steps.where(was_approaching & ~before["on_ground"] & is_airborne() & (rate > 0))
+    gap = F.col("api_timestamp") - before["api_timestamp"]
+    is_one_aircraft = (
+        before["callsign"].eqNullSafe(F.col("callsign"))
+        & (1000 * step_km() <= max_speed * gap)
+        & (F.abs(F.col("baro_altitude") - before["baro_altitude"]) <= max_rate * gap)
+    )
+    turns_upward = was_approaching & ~before["on_ground"] & is_airborne() & (rate > 0)
+    climbs_away = steps.where(turns_upward & is_one_aircraft)
     return (
         SiteIndex.of_airports(airports, within_km)
         .attach(climbs_away, "previous.latitude", "previous.longitude", "airport_icao")

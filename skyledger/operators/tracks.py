@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MINUTE, period_number, utc_date
 from skyledger.functions.geo import great_circle_km, interpolate, interpolate_longitude
+from skyledger.functions.values import is_airborne
 from skyledger.operators.cleaning import REPORT_KEY, clean_states
 from skyledger.operators.flights import flight_id, is_flight, segmentation
 
@@ -26,6 +27,11 @@ TRACK_LISTS = {
     "altitudes": "baro_altitude",
 }
 
+# Each mean over a flight's cruise, and the column of a report that it averages.
+CRUISE_MEASURES = {"cruise_altitude": "baro_altitude", "cruise_speed": "velocity"}
+
+_TALLY = "struct<total: double, readings: bigint>"
+
 
 def flight_points(states: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The clean reports that belong to flights, with their time, ground flag and ``fields``.
@@ -120,31 +126,45 @@ def resample_tracks(states: DataFrame, every: int = MINUTE) -> DataFrame:
     )
 
 
-def flight_phases(states: DataFrame, level_rate: float = 2.5) -> DataFrame:
+def flight_phases(states: DataFrame, level_rate: float = 2.5, layer_m: float = 300) -> DataFrame:
     """Each flight's minutes in climb, level flight, descent and on the ground, and its cruise.
 
-    The time since the report before counts towards a report's phase. The averages of the flights
-    table include climb and taxiing; the cruise altitude and speed here are of level flight alone.
+    The time since the report before counts towards a report's phase, which is unknown without a
+    ground flag. The averages of the flights table include climb and taxiing. The cruise here is
+    level flight within two layers of the flight's top one: the highest in which it was level more
+    than once, so that one wild altitude does not count, or else the highest at all.
     """
     seconds = F.col("api_timestamp") - F.col("previous.api_timestamp")
     climbed = F.col("baro_altitude") - F.col("previous.baro_altitude")
     rate, phase = F.coalesce("vertical_rate", climbed / seconds), F.col("phase")
     airborne_phase = F.when(rate > level_rate, "climb").when(rate < -level_rate, "descent")
     own_phase = F.when(F.col("on_ground"), "ground").when(
-        rate.isNotNull(), airborne_phase.otherwise("level")
-    )
-    minutes = (
-        (F.sum(F.when(phase == name, seconds).otherwise(0)) / MINUTE).alias(f"{name}_min")
-        for name in ("climb", "level", "descent", "ground", "unknown")
+        is_airborne() & rate.isNotNull(), airborne_phase.otherwise("level")
     )
-    return (
+    phases, measures = ("climb", "level", "descent", "ground", "unknown"), CRUISE_MEASURES.values()
+    layer = F.when(phase == "level", F.floor(F.col("baro_altitude") / layer_m).cast("double"))
+    layers = (
         flight_points(states, ("baro_altitude", "velocity", "vertical_rate"))
         .where(F.isnotnull("previous"))
         .withColumn("phase", own_phase.otherwise("unknown"))
+        .groupBy("flight_id", layer.alias("layer"))
+        .agg(
+            (F.count_if(layer.isNotNull()) > 1).alias("is_held"),
+            *(F.sum(F.when(phase == name, seconds).otherwise(0)).alias(name) for name in phases),
+            *(F.struct(F.sum(name), F.count(name)).cast(_TALLY).alias(name) for name in measures),
+        )
+    )
+    top = F.max(F.struct("is_held", "layer")).over(Window.partitionBy("flight_id"))["layer"]
+
+    def cruise_mean(name: str) -> Column:
+        tally = F.when(F.col("is_cruise"), F.col(name))
+        return F.try_divide(F.sum(tally["total"]), F.sum(tally["readings"]))
+
+    return (
+        layers.withColumn("is_cruise", F.abs(F.col("layer") - top) <= 2)
         .groupBy("flight_id")
         .agg(
-            *minutes,
-            F.avg(F.when(phase == "level", F.col("baro_altitude"))).alias("cruise_altitude"),
-            F.avg(F.when(phase == "level", F.col("velocity"))).alias("cruise_speed"),
+            *((F.sum(name) / MINUTE).alias(f"{name}_min") for name in phases),
+            *(cruise_mean(name).alias(result) for result, name in CRUISE_MEASURES.items()),
         )
     )

@@ -127,19 +127,23 @@ FLIGHT_PHASES_SQL = f"""
 WITH steps AS (
     SELECT *, api_timestamp - lag(api_timestamp) OVER flight AS gap,
            coalesce(vertical_rate, (baro_altitude - lag(baro_altitude) OVER flight) / gap) AS rate,
-           CASE WHEN on_ground THEN 'ground' WHEN rate IS NULL THEN 'unknown'
+           CASE WHEN on_ground THEN 'ground' WHEN rate IS NULL OR on_ground IS NULL THEN 'unknown'
                 WHEN rate > 2.5 THEN 'climb' WHEN rate < -2.5 THEN 'descent'
-                ELSE 'level' END AS phase
+                ELSE 'level' END AS phase,
+           if(phase = 'level' AND gap IS NOT NULL, floor(baro_altitude / 300), NULL) AS layer
     FROM ({FLIGHT_POINTS_SQL}) WINDOW flight AS (PARTITION BY flight_id ORDER BY api_timestamp)
+), tops AS (
+    SELECT flight_id, coalesce(max(layer) FILTER (readings > 1), max(layer)) AS top
+    FROM (SELECT flight_id, layer, count(*) AS readings FROM steps GROUP BY ALL) GROUP BY flight_id
 )
 SELECT flight_id, sum(if(phase = 'climb', gap, 0)) / 60 AS climb_min,
        sum(if(phase = 'level', gap, 0)) / 60 AS level_min,
        sum(if(phase = 'descent', gap, 0)) / 60 AS descent_min,
        sum(if(phase = 'ground', gap, 0)) / 60 AS ground_min,
        sum(if(phase = 'unknown', gap, 0)) / 60 AS unknown_min,
-       avg(baro_altitude) FILTER (phase = 'level') AS cruise_altitude,
-       avg(velocity) FILTER (phase = 'level') AS cruise_speed
-FROM steps WHERE gap IS NOT NULL GROUP BY flight_id
+       avg(baro_altitude) FILTER (abs(layer - top) <= 2) AS cruise_altitude,
+       avg(velocity) FILTER (abs(layer - top) <= 2) AS cruise_speed
+FROM steps JOIN tops USING (flight_id) WHERE gap IS NOT NULL GROUP BY flight_id
 """
 
 

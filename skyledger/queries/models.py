@@ -46,7 +46,7 @@ def cluster_flight_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corridors that traffic follows, each with its flights, spread and centre line."""
+    """The corridors and approach paths that traffic follows, with their spread and centre line."""
     inputs = Inputs(spark, data_dir)
     return learn_corridors(inputs.states(), inputs.airports())
 

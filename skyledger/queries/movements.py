@@ -97,10 +97,13 @@ GO_AROUNDS_SQL = f"""
 SELECT icao24, api_timestamp, callsign, airport_icao, p.baro_altitude AS lowest_m
 FROM (
     SELECT *, {sql.km("p.latitude", "p.longitude", "a.latitude", "a.longitude")} AS km
-    FROM ({STEPS_SQL.format(among="on_ground OR (NOT on_ground AND abs(vertical_rate) >= 2)")}),
+    FROM ({STEPS_SQL.format(among="on_ground OR (NOT on_ground AND abs(vertical_rate) >= 2)")}) s,
          airports a
     WHERE gap <= 180 AND NOT on_ground AND vertical_rate > 0
       AND NOT p.on_ground AND p.vertical_rate < 0 AND p.baro_altitude < 1000
+      AND callsign IS NOT DISTINCT FROM p.callsign
+      AND abs(baro_altitude - p.baro_altitude) <= 25 * gap
+      AND 1000 * {sql.km("p.latitude", "p.longitude", "s.latitude", "s.longitude")} <= 180 * gap
 )
 WHERE km <= 15
 QUALIFY row_number() OVER (PARTITION BY icao24, api_timestamp ORDER BY km, list_position) = 1

@@ -7,7 +7,18 @@ from skyledger.operators.airspace import locate_in_sectors
 from skyledger.operators.fleet import fleet_utilization, overlapping_flights
 from skyledger.operators.movements import go_arounds, holding_loops
 from skyledger.operators.quantiles import exact_quantiles
-from tests.builders import MIDNIGHT, airports, flight, flights, report, states, table, values
+from skyledger.operators.tracks import flight_phases
+from tests.builders import (
+    MIDNIGHT,
+    airports,
+    cruise,
+    flight,
+    flights,
+    report,
+    states,
+    table,
+    values,
+)
 
 SUN, MON = date(2025, 3, 9), date(2025, 3, 10)
 
@@ -64,11 +75,27 @@ def test_a_go_around_is_not_a_touch_and_go(spark):
             for step, (rate, on_ground) in enumerate(profile)
         ]
 
-    rows = states(spark, approach("missed", False) + approach("landed", True))
-    found = go_arounds(rows, airports(spark))
+    rows = approach("missed", False) + approach("landed", True)
+    for other_aircraft in ({"callsign": "QBB2"}, {"latitude": 50.3}, {"baro_altitude": 3300.0}):
+        *descent, climb = approach(f"shared {other_aircraft}", False)
+        rows += [*descent, climb | other_aircraft]
+    found = go_arounds(states(spark, rows), airports(spark))
     assert found.collect() == [("missed", MIDNIGHT + 120, "QAA101", "QWST", 200)]
 
 
+def test_cruise_is_level_flight_near_the_top_and_needs_a_ground_flag(spark):
+    profile = [(500, 0)] * 3 + [(5000, 9)] + [(9000, 0)] * 2 + [(30_000, 0)] + [(9600, 2.5)] * 2
+    rows = [
+        row | {"baro_altitude": altitude, "vertical_rate": rate, "velocity": altitude / 40}
+        for row, (altitude, rate) in zip(cruise(), [*profile, (4000, -2.6)])
+    ]
+    rows += cruise(icao24="parked", on_ground=None, baro_altitude=0.0, velocity=5.0)
+    assert sorted(flight_phases(states(spark, rows)).collect()) == [
+        ("a00001_1", 1, 7, 1, 0, 0, 9300, 232.5),
+        ("parked_1", 0, 0, 0, 0, 11, None, None),
+    ]
+
+
 def test_quantiles_are_values_at_exact_positions(spark):
     numbers = [("a", value / 4) for value in range(1, 11)] + [("b", 7.0)] * 5 + [("b", -1.0)]
     rows = table(spark, numbers, "key string, value double")

@@ -157,7 +157,7 @@ def test_two_ways_between_the_same_airports_are_two_corridors(spark, leg_airport
     rows[10] |= {"latitude": 0.0, "longitude": 0.0}
     parked = cruise(on_ground=True, longitude=10.0)
     found = learn_corridors(states(spark, rows + parked), leg_airports)
-    south, north = found.orderBy("num_flights").collect()
+    south, north = found.where("kind = 'route'").orderBy("num_flights").collect()
     for corridor, count, bulge in ((south, 4, -0.6), (north, 7, 0.8)):
         assert (corridor.origin, corridor.destination) == ("QWST", "QEST")
         assert corridor.num_flights == count
@@ -166,6 +166,22 @@ def test_two_ways_between_the_same_airports_are_two_corridors(spark, leg_airport
         assert min(map(abs, corridor.longitudes)) > 178
 
 
+def test_arrivals_from_two_origins_share_an_approach_and_lone_tracks_are_marked(spark):
+    def arrival(address, side):
+        """Joins the line of latitude 50 from one side, 36 km short of QEST."""
+        offsets = [side * max(0, 6 - step) / 10 for step in range(12)]
+        rows = cruise(icao24=address)
+        return [row | {"latitude": 50 + offset} for row, offset in zip(rows, offsets, strict=True)]
+
+    places = airports(spark, QNTH=(50.6, 10), QSTH=(49.4, 10), QEST=(50, 11.1))
+    found = learn_corridors(states(spark, arrival("a", 1) + arrival("b", -1)), places)
+    assert values(found, "kind", "origin", "destination", "num_flights", "is_unassigned") == [
+        ("approach", "*", "QEST", 2, False),
+        ("route", "QNTH", "QEST", 1, True),
+        ("route", "QSTH", "QEST", 1, True),
+    ]
+
+
 def test_odd_flights_that_fire_no_rule_are_unusual(spark, leg_airports):
     rng = random.Random(5)
     rows = [
