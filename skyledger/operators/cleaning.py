@@ -1,12 +1,13 @@
 """Selecting and de-duplicating raw position reports."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.values import is_located, is_number, nan_to_null
+from skyledger.functions.values import ColumnOrName, column, is_located, is_number, nan_to_null
 
 REPORT_KEY = ("icao24", "api_timestamp")
 
@@ -69,6 +70,29 @@ def timed_reports(states: DataFrame, *columns: str) -> DataFrame:
     return clean_states(states.where(F.isnotnull("api_timestamp")), (*REPORT_KEY, *columns))
 
 
+@dataclass(frozen=True)
+class Box:
+    """The least and greatest latitude and longitude, edges included. Each bound is optional."""
+
+    lamin: float | None = None
+    lamax: float | None = None
+    lomin: float | None = None
+    lomax: float | None = None
+
+    def holds(self, lat: ColumnOrName = "latitude", lon: ColumnOrName = "longitude") -> Column:
+        """Whether a position is inside; never null. A missing coordinate fails any bound on it."""
+        inside = F.lit(True)
+        for value, least, most in ((lat, self.lamin, self.lamax), (lon, self.lomin, self.lomax)):
+            if least is not None:
+                inside &= is_number(value) & (column(value) >= least)
+            if most is not None:
+                inside &= is_number(value) & (column(value) <= most)
+        return inside
+
+
+EVERYWHERE = Box()
+
+
 def filter_bbox(
     states: DataFrame,
     lamin: float | None = None,
@@ -76,10 +100,5 @@ def filter_bbox(
     lomin: float | None = None,
     lomax: float | None = None,
 ) -> DataFrame:
-    """Keep reports inside a box, edges included. A missing coordinate fails any bound on it."""
-    for name, least, greatest in (("latitude", lamin, lamax), ("longitude", lomin, lomax)):
-        if least is not None:
-            states = states.where(is_number(name) & (F.col(name) >= least))
-        if greatest is not None:
-            states = states.where(F.col(name) <= greatest)
-    return states
+    """Keep the reports inside the ``Box`` with these bounds."""
+    return states.where(Box(lamin, lamax, lomin, lomax).holds())

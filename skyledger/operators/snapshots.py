@@ -11,32 +11,43 @@ from pyspark.sql import types as T
 
 from skyledger import schemas
 from skyledger.functions.clock import format_instant, parse_instant, utc_date, utc_hour
+from skyledger.operators.cleaning import EVERYWHERE, Box
 
 REPORT_COLUMNS = (*schemas.FEED_STATE.names, "api_timestamp", "ingested_at")
 QUARANTINED_OUTCOMES = ("MALFORMED", "SKIPPED_STATES")
 
 _SURROUNDING_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+# A cast would also take "350f", "12d" and "0x1p3" for numbers.
+_JAVA_LITERAL = r"[xXdD]|[fF](?<![nN].)"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def split_states(snapshots: DataFrame) -> DataFrame:
-    """One row per complete state: its ``items`` as text, its place, and its snapshot's times."""
+def list_entries(snapshots: DataFrame) -> DataFrame:
+    """One row per entry of a list of states, or a single row for a response without any.
+
+    It has the entry's ``items`` as text, its ``state_position``, whether it ``is_complete``, and
+    its snapshot's id, times and ``is_malformed``.
+    """
     envelopes = _open_envelopes(snapshots).select(
         "snapshot_id",
-        _member("time", "string").try_cast("bigint").alias("api_timestamp"),
+        _member_text("time").try_cast("bigint").alias("api_timestamp"),
         format_instant("fetched_at").alias("ingested_at"),
+        _is_malformed().alias("is_malformed"),
         "entries",
     )
-    # With the inner form of explode, Spark adds a filter that parses each payload again.
     entries = F.posexplode_outer("entries").alias("state_position", "items")
-    return envelopes.select("*", entries).drop("entries").where(_is_complete(F.col("items")))
+    listed = envelopes.select("*", entries).drop("entries")
+    return listed.withColumn("is_complete", _is_complete(F.col("items")))
+
+
+def split_states(snapshots: DataFrame) -> DataFrame:
+    """One row per complete state: its ``items`` as text, its place, and its snapshot's times."""
+    return list_entries(snapshots).where("is_complete").drop("is_complete", "is_malformed")
 
 
 def normalize_states(split: DataFrame) -> DataFrame:
     """Replace ``items`` by typed columns. An item that cannot take its type becomes null."""
-    typed = {
-        field.name: _typed(F.get("items", place), field)
-        for place, field in enumerate(schemas.FEED_STATE)
-    }
+    typed = {name: _item(F.col("items"), name) for name in schemas.FEED_STATE.names}
     return split.withColumns(typed).drop("items")
 
 
@@ -51,45 +62,104 @@ def add_ingest_partitions(reports: DataFrame) -> DataFrame:
     return reports.withColumns({"ingest_date": utc_date(seconds), "ingest_hour": utc_hour(seconds)})
 
 
-def assess_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Add each response's ``outcome`` and how many of its states are kept and skipped."""
-    listed = F.array_size("entries")
+def assess_snapshots(snapshots: DataFrame, box: Box = EVERYWHERE) -> DataFrame:
+    """Add each response's ``outcome`` and how many of its states are kept and skipped.
+
+    ``states_outside`` counts those among the kept states that are not in ``box``.
+    """
+
+    def is_outside(items: Column) -> Column:
+        return _is_complete(items) & ~box.holds(_item(items, "latitude"), _item(items, "longitude"))
+
     kept = F.array_size(F.filter("entries", _is_complete))
-    is_object = F.try_variant_get("body", "$", "map<string,variant>").isNotNull()
-    wrong_states = F.isnull("entries") & _member("states", "string").isNotNull()
+    counts = {
+        "states_kept": kept,
+        "states_skipped": F.array_size("entries") - kept,
+        "states_outside": F.array_size(F.filter("entries", is_outside)),
+    }
     outcome = (
-        F.when(F.isnull("payload") | (F.col("payload") == ""), "NO_PAYLOAD")
-        .when(~is_object | wrong_states, "MALFORMED")
+        F.when(~_has_payload(), "NO_PAYLOAD")
+        .when(_is_malformed(), "MALFORMED")
         .when(F.col("states_skipped") > 0, "SKIPPED_STATES")
         .when(F.col("states_kept") > 0, "OK")
         .otherwise("NO_STATES")
     )
-    counts = {"states_kept": F.zeroifnull(kept), "states_skipped": F.zeroifnull(listed - kept)}
     return (
         _open_envelopes(snapshots)
-        .withColumns({name: count.cast("long") for name, count in counts.items()})
+        .withColumns({name: F.zeroifnull(count).cast("long") for name, count in counts.items()})
         .select(*snapshots.columns, outcome.alias("outcome"), *counts)
     )
 
 
+def is_quarantined() -> Column:
+    """True for an assessed response that was unreadable or had states skipped."""
+    return F.col("outcome").isin(*QUARANTINED_OUTCOMES)
+
+
+def ledger_entries(snapshots: DataFrame, box: Box = EVERYWHERE) -> DataFrame:
+    """The assessed responses, of which only the quarantined ones keep their payload."""
+    payload = F.when(is_quarantined(), F.col("payload"))
+    return assess_snapshots(snapshots, box).withColumn("payload", payload)
+
+
 def _open_envelopes(snapshots: DataFrame) -> DataFrame:
-    """Add the parsed ``body`` and its ``entries``, in which anything but a list is null."""
-    # The parser ignores whatever follows a complete value, but inside a list that is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(",0]")))
-    values = F.col("values")
+    """Add the parsed ``body`` and its ``entries``, in which anything but a list is null.
+
+    The fast parser refuses an object with a repeated member, or one of over 128 MiB. Such an
+    object is kept as ``text`` instead, and a slower parser takes it apart level by level.
+    """
+    # Parsers ignore whatever follows a complete value, so the payload must be followed by a mark.
+    mark = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit("["), "payload", F.lit(","), mark, F.lit("]"))
+
+    def unwrapped(name: str) -> Column:
+        is_whole = (F.array_size(name) == 2) & (F.get(name, 1).try_cast("string") == mark)
+        return F.when(is_whole, F.get(name, 0))
+
+    listed = F.from_json("text", "states array<string>")["states"]
+    entries = F.coalesce(_member("states", "array<array<string>>"), F.transform(listed, _texts))
     return (
-        snapshots.withColumn("values", F.try_variant_get(wrapped, "$", "array<variant>"))
-        .withColumn("body", F.when(F.array_size(values) == 2, F.get(values, 0)))
-        .withColumn("entries", _member("states", "array<array<string>>"))
+        snapshots.withColumn("values", _variants(wrapped))
+        .withColumn("texts", F.when(F.isnull("values"), _texts(wrapped)))
+        .withColumns({"body": unwrapped("values"), "text": unwrapped("texts")})
+        .withColumn("text", F.when(F.col("text").startswith("{"), F.col("text")))
+        .withColumn("entries", entries)
     )
 
 
+def _variants(json_list: Column) -> Column:
+    return F.try_variant_get(F.try_parse_json(json_list), "$", "array<variant>")
+
+
+def _texts(json_list: Column) -> Column:
+    return F.from_json(json_list, "array<string>", _STRICT_JSON)
+
+
 def _member(name: str, kind: str) -> Column:
     return F.try_variant_get("body", f"$.{name}", kind)
 
 
+def _member_text(name: str) -> Column:
+    return F.coalesce(_member(name, "string"), F.from_json("text", f"{name} string")[name])
+
+
+def _has_payload() -> Column:
+    return F.isnotnull("payload") & (F.col("payload") != "")
+
+
+def _is_malformed() -> Column:
+    members = F.try_variant_get("body", "$", "map<string,variant>")
+    is_no_object = members.isNull() & F.isnull("text")
+    is_wrong = is_no_object | _member_text("states").isNotNull()
+    return F.isnull("entries") & _has_payload() & is_wrong
+
+
 def _is_complete(entry: Column) -> Column:
-    return F.array_size(entry) >= len(schemas.FEED_STATE)
+    return entry.isNotNull() & (F.array_size(entry) >= len(schemas.FEED_STATE))
+
+
+def _item(items: Column, name: str) -> Column:
+    return _typed(F.get(items, schemas.FEED_STATE.names.index(name)), schemas.FEED_STATE[name])
 
 
 def _typed(item: Column, field: T.StructField) -> Column:
@@ -101,4 +171,6 @@ def _typed(item: Column, field: T.StructField) -> Column:
         return F.when(item.startswith("["), several).when(single.isNotNull(), F.array(single))
     if field.dataType == schemas.BOOLEAN:
         return F.when(item.isin("true", "false"), item == "true")
+    if field.dataType == schemas.DOUBLE:
+        return F.when(~item.rlike(_JAVA_LITERAL), item.try_cast("double"))
     return item.try_cast(field.dataType)

@@ -1,21 +1,21 @@
 """Batch ingestion of feed responses that have piled up."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from skyledger.operators.cleaning import EVERYWHERE, Box
 from skyledger.operators.snapshots import (
-    QUARANTINED_OUTCOMES,
     add_ingest_partitions,
-    assess_snapshots,
+    is_quarantined,
+    ledger_entries,
     parse_snapshots,
 )
 from skyledger.runtime import materialize
 from skyledger.sources.bronze import append_states
 
 
-def run_backfill(snapshots: DataFrame, bronze: str) -> None:
-    """Parse a backlog of feed responses and append its reports to bronze."""
-    append_states(add_ingest_partitions(parse_snapshots(snapshots)), bronze)
+def run_backfill(snapshots: DataFrame, bronze: str, box: Box = EVERYWHERE) -> None:
+    """Parse a backlog of feed responses and append its reports inside ``box`` to bronze."""
+    append_states(add_ingest_partitions(parse_snapshots(snapshots).where(box.holds())), bronze)
 
 
 def run_quarantine(snapshots: DataFrame, quarantine: str) -> DataFrame:
@@ -24,9 +24,6 @@ def run_quarantine(snapshots: DataFrame, quarantine: str) -> DataFrame:
     The quarantine folder is appended to. It is partitioned by outcome and keeps each payload
     unchanged, so that it can be inspected and loaded again.
     """
-    is_suspect = F.col("outcome").isin(*QUARANTINED_OUTCOMES)
-    assessed = materialize(
-        assess_snapshots(snapshots).withColumn("payload", F.when(is_suspect, F.col("payload")))
-    )
-    assessed.where(is_suspect).write.mode("append").partitionBy("outcome").parquet(quarantine)
+    assessed = materialize(ledger_entries(snapshots))
+    assessed.where(is_quarantined()).write.mode("append").partitionBy("outcome").parquet(quarantine)
     return assessed.select("snapshot_id", "outcome", "states_kept", "states_skipped")

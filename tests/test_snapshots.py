@@ -4,7 +4,7 @@ import json
 from datetime import date
 
 from skyledger import schemas
-from skyledger.operators.snapshots import add_ingest_partitions, parse_snapshots
+from skyledger.operators.snapshots import add_ingest_partitions, assess_snapshots, parse_snapshots
 from skyledger.plans.ingest import run_quarantine
 from tests.builders import NOON, feed_state, report, snapshot, snapshots, values
 
@@ -41,6 +41,32 @@ def test_items_of_the_wrong_type_become_null(spark):
     assert parsed(spark, "category", [3, 3.0, 3.5, 2**31]) == [3, 3, None, None]
 
 
+def test_only_real_numeric_text_is_a_number(spark):
+    speeds = parsed(spark, "velocity", ["350f", "12d", "12.D", "0x1p3", " -1.5e2 ", "inf"])
+    assert speeds == [None, None, None, None, -150, float("inf")]
+
+
+def test_repeated_members_do_not_matter_but_trailing_text_does(spark):
+    good = json.dumps({"time": NOON, "states": [feed_state(sensors=[3, 1]), 5]})
+    repeated = '{"x": 1, "x": {"y": 1, "y": 2}, "time": 1, ' + good[1:]
+    cases = {
+        good: "SKIPPED_STATES",
+        repeated: "SKIPPED_STATES",
+        good.replace("4], 5]", '4, {"y": 1, "y": 2}], 5]'): "SKIPPED_STATES",
+        '{"x": 1, "x": 2}': "NO_STATES",
+        '{"x": 1, "x": 2, "states": 7}': "MALFORMED",
+        f"[{repeated}]": "MALFORMED",
+        good.replace('"', "'"): "MALFORMED",
+        good + ",5]<html>": "MALFORMED",
+        repeated + ",0]": "MALFORMED",
+    }
+    landed = snapshots(spark, [snapshot(number, body) for number, body in enumerate(cases)])
+    outcomes = values(assess_snapshots(landed), "snapshot_id", "outcome")
+    assert outcomes == list(enumerate(cases.values()))
+    first, *others = parse_snapshots(landed).collect()
+    assert others == [first, first]
+
+
 def test_every_response_is_accounted_for(spark, tmp_path):
     good = json.dumps({"time": NOON, "states": [feed_state()]})
     cases = [
