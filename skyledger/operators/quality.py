@@ -47,7 +47,9 @@ def check_schema(rows: DataFrame, expected: StructType = schemas.BRONZE) -> Data
     return local_rows(rows.sparkSession, compare_schemas(rows.schema, expected), _SCHEMA_REPORT)
 
 
-def require_schema(actual: StructType, expected: StructType = schemas.BRONZE) -> None:
+def require_schema(
+    actual: StructType, expected: StructType = schemas.BRONZE, where: str = "the table"
+) -> None:
     """Stop on any difference from the expected schema, naming each column that differs."""
     drift = [
         f"column {position}: expected {name} {kind}, found {found_name} {found_kind}"
@@ -58,7 +60,7 @@ def require_schema(actual: StructType, expected: StructType = schemas.BRONZE) ->
         if not is_match
     ]
     if drift:
-        raise DataCheckError(f"schema mismatch: {'; '.join(drift)}")
+        raise DataCheckError(f"schema mismatch in {where}: {'; '.join(drift)}")
 
 
 def check_partition_volume(states: DataFrame, min_rows: int = MIN_DAILY_ROWS) -> DataFrame:

@@ -20,7 +20,7 @@ def run_carrier_stats(flights_table: str, target: Table) -> None:
 
 def upsert_congestion(states: DataFrame, target: Table) -> None:
     """Upsert the cells of raw reports, which keeps the history of days archived since."""
-    target.upsert(airspace_congestion(states))
+    target.upsert_changes(airspace_congestion(states))
 
 
 def run_congestion(bronze: str, target: Table) -> None:

@@ -2,26 +2,27 @@
 
 from datetime import datetime
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.anomalies import detect_anomalies, stamp_detection
 from skyledger.operators.flights import GAP_SECONDS, build_flights, flight_changes
-from skyledger.operators.quality import DataCheckError, require_schema
+from skyledger.operators.quality import require_schema
 from skyledger.runtime import broadcast_if_small, materialize
-from skyledger.sources.bronze import scan_states, stored_schema
+from skyledger.sources.bronze import scan_states
+from skyledger.sources.footers import file_schemas
 from skyledger.sources.tables import Table
 
 
+def require_bronze_schema(spark: SparkSession, bronze: str) -> None:
+    """Stop if any file differs from the bronze schema, and name that file."""
+    for file, stored in file_schemas(spark, bronze).items():
+        require_schema(stored, where=file)
+
+
 def checked_states(spark: SparkSession, bronze: str) -> DataFrame:
-    """Read bronze, stopping if its files differ from the bronze schema."""
-    try:
-        require_schema(stored_schema(spark, bronze))
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" in str(error):
-            raise DataCheckError("schema mismatch: files disagree on a column's type") from error
-        raise
+    """Read bronze, stopping if any of its files differs from the bronze schema."""
+    require_bronze_schema(spark, bronze)
     return scan_states(spark, bronze)
 
 
@@ -33,7 +34,7 @@ def upsert_flights(
     Flights that the reports no longer show stay in the table, including ids that late reports
     have made obsolete; ``refresh_flights`` removes those.
     """
-    target.upsert(build_flights(states, airports, gap_seconds))
+    target.upsert_changes(build_flights(states, airports, gap_seconds))
 
 
 def run_flights(

@@ -1,10 +1,11 @@
 """The bronze folder: raw position reports in Parquet, partitioned by ingest date and hour."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.sources import files
@@ -16,16 +17,16 @@ _STREAM_LOG = "_spark_metadata"
 
 
 def scan_states(spark: SparkSession, bronze: str, ingest_date: date | None = None) -> DataFrame:
-    """Read all of bronze, or only the partitions of one ingest date."""
-    states = spark.read.schema(schemas.BRONZE).parquet(bronze)
-    return states if ingest_date is None else states.where(F.col("ingest_date") == ingest_date)
-
-
-def stored_schema(spark: SparkSession, bronze: str) -> StructType:
-    """The schema that the bronze files really have, merged over all of them to expose drift."""
-    if files.exists(spark, bronze) and not files.has_data(spark, bronze):
-        return schemas.BRONZE
-    return spark.read.option("mergeSchema", True).parquet(bronze).schema
+    """Read all of bronze, or one ingest date without listing the others."""
+    reader = spark.read.schema(schemas.BRONZE)
+    if ingest_date is None:
+        return reader.parquet(bronze)
+    day = f"{bronze}/ingest_date={ingest_date}"
+    if files.exists(spark, day) and not _belongs_to_stream(spark, bronze):
+        states = reader.option("basePath", bronze).parquet(day)
+    else:
+        states = reader.parquet(bronze)
+    return states.where(F.col("ingest_date") == ingest_date)
 
 
 def append_states(states: DataFrame, bronze: str) -> None:
@@ -36,17 +37,26 @@ def append_states(states: DataFrame, bronze: str) -> None:
 
 
 def publish_states(
-    spark: SparkSession, source: str, target: str, ingest_date: date | None = None
+    spark: SparkSession, source: str | Sequence[str], target: str, ingest_date: date | None = None
 ) -> None:
-    """Copy bronze, or one day of it, into few large files for the nightly jobs.
+    """Copy one or several bronze folders, or one day of them, into few large files.
 
-    Each copied partition replaces its earlier copy, so publishing again doubles nothing.
+    The copy, or that day of it, then holds exactly their rows. Each partition replaces its earlier
+    copy, and one that they no longer have is overwritten with no rows.
     """
-    folders = sorted(f"{files.qualified(spark, folder)}/" for folder in (source, target))
-    if folders[1].startswith(folders[0]):
-        raise ValueError(f"cannot publish {source} to {target}: one contains the other")
+    sources = [source] if isinstance(source, str) else source
+    for folder in sources:
+        outer, inner = sorted(f"{files.qualified(spark, at)}/" for at in (folder, target))
+        if inner.startswith(outer):
+            raise ValueError(f"cannot publish {folder} to {target}: one contains the other")
     _require_batch_folder(spark, target)
-    files.overwrite_partitions(scan_states(spark, source, ingest_date), target, BRONZE_PARTITIONS)
+    states = reduce(DataFrame.unionByName, (scan_states(spark, at, ingest_date) for at in sources))
+    files.overwrite_partitions(states, target, BRONZE_PARTITIONS)
+
+    copied = scan_states(spark, target, ingest_date).select(*BRONZE_PARTITIONS).distinct()
+    nothing = states.drop(*BRONZE_PARTITIONS).limit(0)
+    for stale in copied.subtract(states.select(*BRONZE_PARTITIONS).distinct()).collect():
+        nothing.write.parquet(files.partition_folder(target, stale.asDict()), mode="overwrite")
 
 
 def partition_files(spark: SparkSession, bronze: str) -> DataFrame:
@@ -62,6 +72,10 @@ def partition_files(spark: SparkSession, bronze: str) -> DataFrame:
     )
 
 
+def _belongs_to_stream(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/{_STREAM_LOG}")
+
+
 def _require_batch_folder(spark: SparkSession, folder: str) -> None:
-    if files.exists(spark, f"{folder}/{_STREAM_LOG}"):
+    if _belongs_to_stream(spark, folder):
         raise ValueError(f"{folder} belongs to a stream; readers would not see a batch write")

@@ -1,13 +1,16 @@
 """Files and folders on any store that Spark can reach."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from skyledger.runtime import ADAPTIVE_EXECUTION, setting
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @contextmanager
 def compact_writer(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrameWriter]:
@@ -30,6 +33,12 @@ def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[st
         dynamic.partitionBy(*partition_by).parquet(folder)
 
 
+def partition_folder(table: str, values: Mapping[str, date | int | None]) -> str:
+    """Where Spark keeps the partition with these values."""
+    spelled = (_NULL_PARTITION if value is None else value for value in values.values())
+    return "/".join([table, *map("{}={}".format, values, spelled)])
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _open(spark, location)

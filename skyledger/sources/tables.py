@@ -13,9 +13,9 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from skyledger.runtime import cached
+from skyledger.runtime import cached, write_out
 from skyledger.sources import files
 
 # A partition's values as text. A glitched time can give a date that Python cannot represent.
@@ -105,6 +105,21 @@ class Table:
                 self.overwrite_partitions(kept.unionByName(rows.select(*kept.columns)))
         self._clear({partition for partition, emptied in losing.items() if emptied} - filled)
 
+    def upsert_changes(self, rows: DataFrame) -> None:
+        """Like ``upsert``, for rows of which most are stored already; those are left alone.
+
+        So a partition is rewritten only if a row in it changes. Doubles that differ by no more than
+        adding in another order can explain count as equal.
+        """
+        if self._is_empty():
+            self.upsert(rows)
+            return
+        with cached(rows) as rows:
+            if filled := self._partitions_of_unique(rows):
+                stored = self.read().where(self._within(filled)).alias("stored")
+                is_same = reduce(and_, map(_is_unchanged, self.layout.schema))
+                self.upsert(write_out(rows.alias("new").join(stored, is_same, "left_anti")))
+
     def _require_own_entry(self) -> None:
         """Refuse a table of the same name that is elsewhere or that an overwrite would empty."""
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
@@ -173,6 +188,13 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
 
 
+def _is_unchanged(field: StructField) -> Column:
+    stored, new = F.col(f"stored.{field.name}"), F.col(f"new.{field.name}")
+    if field.dataType != DoubleType():
+        return stored.eqNullSafe(new)
+    return stored.eqNullSafe(new) | (F.abs(F.try_divide(stored, new) - 1) < 1e-12)
+
+
 def sql_literal(value: object) -> str:
     """Quote a value for the places in a statement that take no parameters."""
     if value is None:

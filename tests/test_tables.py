@@ -109,3 +109,15 @@ def test_publishing_merges_files_and_can_be_repeated(spark, tmp_path):
 def test_bronze_cannot_be_published_over_itself(spark, tmp_path, target):
     with pytest.raises(ValueError, match="one contains the other"):
         publish_states(spark, str(tmp_path / "bronze"), f"file:{tmp_path / target}")
+
+
+def test_publishing_again_drops_what_the_source_has_lost(spark, tmp_path):
+    before, after, published = (str(tmp_path / name) for name in ("before", "after", "published"))
+    kept, next_day = report(NOON), report(NOON + 86_400)
+    append_states(states(spark, [kept, report(NOON + 3600), next_day]), before)
+    append_states(states(spark, [kept]), after)
+    publish_states(spark, before, published)
+    publish_states(spark, after, published, MON)
+    assert_same_rows(scan_states(spark, published), states(spark, [kept, next_day]))
+    publish_states(spark, after, published)
+    assert_same_rows(scan_states(spark, published), states(spark, [kept]))
