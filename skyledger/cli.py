@@ -7,17 +7,19 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.cleaning import Box
 from skyledger.operators.feed_health import check_freshness
 from skyledger.operators.flights import GAP_SECONDS
 from skyledger.operators.quality import MIN_DAILY_ROWS, DataCheckError
-from skyledger.plans import gold, ingest, marts, nightly, retention, silver
+from skyledger.plans import feed, gold, ingest, marts, nightly, silver
 from skyledger.queries.listing import all_queries
 from skyledger.runtime import build_session
 from skyledger.sources.bronze import publish_states, scan_states
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.control import run_to_end
-from skyledger.streaming.ingest import start_ingest
-from skyledger.streaming.jobs import JOB_NAMES, start_job
+from skyledger.streaming.ingest import start_audited_ingest, start_ingest
+from skyledger.streaming.jobs import REPORT_JOBS, RESPONSE_JOBS, start_job
+from skyledger.streaming.reports import end_input
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,12 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--database": {"default": "skyledger", "help": "catalog database (default: %(default)s)"},
     "--quarantine": {"help": "folder in which to set faulty responses aside"},
+    "--ledger": {"help": "folder that accounts for each response and keeps the faulty ones"},
+    "--history": {"nargs": "*", "default": [], "help": "folders of reports from before the stream"},
+    "--lamin": {"type": float, "help": "least latitude to store"},
+    "--lamax": {"type": float, "help": "greatest latitude to store"},
+    "--lomin": {"type": float, "help": "least longitude to store"},
+    "--lomax": {"type": float, "help": "greatest longitude to store"},
     "--output": {"help": "new folder for the result as Parquet, instead of showing it"},
     "--clock": {"type": datetime.fromisoformat, "help": "time of the run in UTC (default: now)"},
     "--date": {"type": date.fromisoformat, "help": "only this ingest date"},
@@ -41,34 +49,43 @@ _OPTIONS = {
     "--min-rows": {"type": int, "default": MIN_DAILY_ROWS, "help": "least reports per day"},
     "--retries": {"type": int, "default": nightly.RETRIES, "help": "attempts after the first"},
     "--drain": {"action": "store_true", "help": "work off the backlog and stop"},
+    "--end-of-input": {"action": "store_true", "help": "nothing more will land: finish and stop"},
     "--raw": {"action": "store_true", "help": "each landed file is one response body"},
 }
 
 
 def _ingest(spark: SparkSession, args: Args) -> None:
     """stream landed feed responses into bronze"""
-    stream = start_ingest(spark, args.landing, args.bronze, args.checkpoint, args.drain, args.raw)
-    run_to_end(stream)
+    folders, run = (args.landing, args.bronze), (args.checkpoint, args.drain, args.raw, _box(args))
+    if args.ledger:
+        run_to_end(*start_audited_ingest(spark, *folders, args.ledger, *run))
+    else:
+        run_to_end(start_ingest(spark, *folders, *run))
 
 
 def _stream(spark: SparkSession, args: Args) -> None:
     """run one of the live jobs on landed responses or reports"""
     airports = spark.read.parquet(args.airports) if args.airports else None
-    warehouse = _warehouse(spark, args)
-    run_to_end(start_job(args.job, args.landing, warehouse, airports, args.drain, args.raw))
+    warehouse, drain = _warehouse(spark, args), args.drain or args.end_of_input
+    if args.end_of_input and args.job in REPORT_JOBS:
+        end_input(spark, args.landing)
+    run_to_end(start_job(args.job, args.landing, warehouse, airports, drain, args.raw))
 
 
 def _backfill(spark: SparkSession, args: Args) -> None:
     """append a backlog of feed responses to bronze"""
     snapshots = spark.read.parquet(args.snapshots)
-    ingest.run_backfill(snapshots, args.bronze)
+    ingest.run_backfill(snapshots, args.bronze, _box(args))
     if args.quarantine:
         ingest.run_quarantine(snapshots, args.quarantine).groupBy("outcome").count().show()
 
 
 def _publish(spark: SparkSession, args: Args) -> None:
-    """copy the stream's bronze into few large files"""
-    publish_states(spark, args.bronze, args.target, args.date)
+    """check the stream's bronze and any earlier reports, and copy them into few large files"""
+    sources = [*args.history, args.bronze]
+    for source in sources:
+        silver.require_bronze_schema(spark, source)
+    publish_states(spark, sources, args.target, args.date)
 
 
 def _health(spark: SparkSession, args: Args) -> None:
@@ -116,9 +133,12 @@ def _nightly(spark: SparkSession, args: Args) -> None:
     nightly.run_nightly(args.bronze, airports, warehouse, args.clock, args.min_rows, args.retries)
 
 
-def _expired(spark: SparkSession, args: Args) -> None:
-    """list unused files that are older than the retention"""
-    _emit(retention.expired_files(args.bronze, _warehouse(spark, args), args.clock), args)
+def _feed(spark: SparkSession, args: Args) -> None:
+    """ingest what has landed, publish bronze, and run the night on the copy"""
+    folders = args.landing, args.bronze, args.checkpoint, args.target
+    airports, warehouse = spark.read.parquet(args.airports), _warehouse(spark, args)
+    night = args.clock, args.min_rows, args.retries
+    feed.run_feed_to_marts(*folders, airports, warehouse, args.history, *night, raw=args.raw)
 
 
 def _query(spark: SparkSession, args: Args) -> None:
@@ -126,6 +146,10 @@ def _query(spark: SparkSession, args: Args) -> None:
     _emit(all_queries()[args.name](spark, args.data), args)
 
 
+def _box(args: Args) -> Box:
+    return Box(args.lamin, args.lamax, args.lomin, args.lomax)
+
+
 def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
     return Warehouse.open(spark, args.database, args.warehouse)
 
@@ -150,20 +174,23 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     tables = ("--warehouse", "--database")
-    add(_ingest, "--landing", "--bronze", "--checkpoint", "--drain", "--raw")
-    stream = add(_stream, "--landing", *tables, "--drain", "--raw")
-    stream.add_argument("job", choices=JOB_NAMES)
+    box = ("--lamin", "--lamax", "--lomin", "--lomax")
+    intake = ("--landing", "--bronze", "--checkpoint", "--raw")
+    night = ("--airports", *tables, "--clock", "--min-rows", "--retries")
+    add(_ingest, *intake, "--drain", "--ledger", *box)
+    stream = add(_stream, "--landing", *tables, "--drain", "--end-of-input", "--raw")
+    stream.add_argument("job", choices=RESPONSE_JOBS + REPORT_JOBS)
     stream.add_argument("--airports", help="Parquet table of airports, for the last two jobs")
-    add(_backfill, "--snapshots", "--bronze", "--quarantine")
-    add(_publish, "--bronze", "--target", "--date")
+    add(_backfill, "--snapshots", "--bronze", "--quarantine", *box)
+    add(_publish, "--bronze", "--history", "--target", "--date")
     add(_health, "--bronze", "--clock")
     add(_flights, "--bronze", "--airports", *tables, "--gap-seconds")
     add(_refresh, "--bronze", "--airports", *tables, "--date", "--output")
     add(_anomalies, "--bronze", *tables, "--clock")
     add(_gold, "--bronze", *tables)
     add(_marts, *tables)
-    add(_nightly, "--bronze", "--airports", *tables, "--clock", "--min-rows", "--retries")
-    add(_expired, "--bronze", *tables, "--clock", "--output")
+    add(_nightly, "--bronze", *night)
+    add(_feed, *intake, "--history", "--target", *night)
     queries = dict(sorted(all_queries().items()))
     query = add(_query, "--data", "--output")
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")

@@ -8,14 +8,35 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.sources.warehouse import Warehouse
 
+# The column by whose sum each table can be reconciled with the one that it was built from.
+MEASURES = {
+    "silver_flights": "state_count",
+    "daily_airport_stats": "total_movements",
+    "fct_airport_daily": "total_movements",
+    "carrier_performance": "num_flights",
+    "airspace_congestion": "aircraft_count",
+    "fct_anomaly_summary": "occurrence_count",
+}
 
-def rows_per_date(warehouse: Warehouse) -> DataFrame:
-    """Count the rows of every table and view in a warehouse by its one date column."""
 
-    def counted(name: str) -> DataFrame:
-        rows = warehouse.spark.table(warehouse.name_of(name))
+def totals_per_date(warehouse: Warehouse, **others: DataFrame) -> DataFrame:
+    """The rows and the sum of the measure of every table and view, and of ``others``, by date."""
+
+    def dated(name: str, rows: DataFrame) -> DataFrame:
         (dated_by,) = (field.name for field in rows.schema if field.dataType == schemas.DATE)
-        return rows.select(F.lit(name).alias("table_name"), F.col(dated_by).alias("table_date"))
+        measure = F.col(MEASURES[name]) if name in MEASURES else F.lit(None)
+        return rows.select(F.lit(name), dated_by, measure.cast("long"))
+
+    names = warehouse.table_names()
+    tables = {name: warehouse.spark.table(warehouse.name_of(name)) for name in names} | others
+    return (
+        reduce(DataFrame.union, map(dated, tables, tables.values()))
+        .toDF("table_name", "table_date", "measure")
+        .groupBy("table_name", "table_date")
+        .agg(F.count("*").alias("row_count"), F.sum("measure").alias("measure_sum"))
+    )
 
-    dated = reduce(DataFrame.unionByName, map(counted, warehouse.table_names()))
-    return dated.groupBy("table_name", "table_date").agg(F.count("*").alias("row_count"))
+
+def rows_per_date(warehouse: Warehouse) -> DataFrame:
+    """Count the rows of every table and view in a warehouse by its one date column."""
+    return totals_per_date(warehouse).drop("measure_sum")

@@ -1,17 +1,21 @@
 """Queries that build the gold tables and marts, alone or as a whole night."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.plans.feed import run_feed_to_marts
 from skyledger.plans.gold import run_airport_stats, run_carrier_stats, run_congestion
-from skyledger.plans.inventory import rows_per_date
+from skyledger.plans.inventory import rows_per_date, totals_per_date
 from skyledger.plans.marts import AIRPORT_MART, ANOMALY_MART, check_marts, register_marts
 from skyledger.plans.nightly import run_nightly
 from skyledger.plans.silver import run_anomalies
 from skyledger.queries import sql
 from skyledger.queries.anomalies import CLOCK, SILVER_ANOMALIES_SQL
 from skyledger.queries.flights import SILVER_FLIGHTS_SQL
+from skyledger.queries.reports import INGESTED_STATES_SQL
+from skyledger.runtime import scratch_folder
+from skyledger.sources.bronze import scan_states
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Warehouse
 
@@ -168,17 +172,56 @@ def nightly_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_per_date(warehouse)
 
 
-NIGHTLY_BATCH_SQL = sql.over(
+_TABLE_TOTALS_SQL = sql.over(
     f"""
-    SELECT *, count(*) AS row_count FROM (
-        SELECT 'silver_flights' AS table_name, flight_date AS table_date FROM flight_log
-        UNION ALL SELECT 'silver_anomalies', detection_date FROM ({SILVER_ANOMALIES_SQL})
-        UNION ALL SELECT 'daily_airport_stats', flight_date FROM ({DAILY_AIRPORT_STATS_SQL})
-        UNION ALL SELECT 'carrier_performance', flight_date FROM ({CARRIER_PERFORMANCE_SQL})
-        UNION ALL SELECT 'airspace_congestion', hour_date FROM ({AIRSPACE_CONGESTION_SQL})
-        UNION ALL SELECT 'fct_airport_daily', flight_date FROM ({FCT_AIRPORT_DAILY_SQL})
-        UNION ALL SELECT 'fct_anomaly_summary', detection_date FROM ({FCT_ANOMALY_SUMMARY_SQL})
-    ) GROUP BY ALL
+    SELECT table_name, table_date, count(*) AS row_count, sum(measure)::BIGINT AS measure_sum FROM (
+        SELECT 'silver_flights', flight_date, state_count FROM flight_log
+        UNION ALL SELECT 'silver_anomalies', detection_date, NULL FROM ({SILVER_ANOMALIES_SQL})
+        UNION ALL SELECT 'daily_airport_stats', flight_date, total_movements
+                  FROM ({DAILY_AIRPORT_STATS_SQL})
+        UNION ALL SELECT 'carrier_performance', flight_date, num_flights
+                  FROM ({CARRIER_PERFORMANCE_SQL})
+        UNION ALL SELECT 'airspace_congestion', hour_date, aircraft_count
+                  FROM ({AIRSPACE_CONGESTION_SQL})
+        UNION ALL SELECT 'fct_airport_daily', flight_date, total_movements
+                  FROM ({FCT_AIRPORT_DAILY_SQL})
+        UNION ALL SELECT 'fct_anomaly_summary', detection_date, occurrence_count
+                  FROM ({FCT_ANOMALY_SUMMARY_SQL})
+    ) dated(table_name, table_date, measure) GROUP BY ALL
     """,
     flight_log=SILVER_FLIGHTS_SQL,
 )
+
+NIGHTLY_BATCH_SQL = f"SELECT * EXCLUDE (measure_sum) FROM ({_TABLE_TOTALS_SQL})"
+
+# The first night by which all the sample responses have landed.
+FEED_CLOCK = datetime(2025, 3, 19, 2, tzinfo=UTC)
+
+
+def feed_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the responses, publish them with the stored reports, run the night, and total it."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    root = scratch_folder(spark, "feed")
+    folders = {name: f"{root}/{name}" for name in ("landing", "bronze", "checkpoint", "published")}
+    inputs.snapshots().write.parquet(folders["landing"])
+    run_feed_to_marts(
+        **folders,
+        airports=inputs.airports(),
+        warehouse=warehouse,
+        history=[inputs.bronze],
+        clock=FEED_CLOCK,
+        min_rows=0,
+        retries=0,
+    )
+    return totals_per_date(warehouse, live_states=scan_states(spark, folders["published"]))
+
+
+FEED_TO_MARTS_SQL = sql.over(
+    f"""
+    SELECT * REPLACE (
+        if(table_name LIKE '%anomal%', DATE '{FEED_CLOCK.date()}', table_date) AS table_date)
+    FROM ({_TABLE_TOTALS_SQL})
+    UNION ALL SELECT 'live_states', ingest_date, count(*), NULL FROM live_states GROUP BY ALL
+    """,
+    live_states=f"FROM live_states UNION ALL BY NAME FROM ({INGESTED_STATES_SQL})",
+)

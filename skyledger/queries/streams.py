@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.cleaning import Box
 from skyledger.queries import sql
 from skyledger.queries.anomalies import ALERTS_SQL
 from skyledger.queries.flights import SILVER_FLIGHTS_SQL
@@ -46,6 +47,33 @@ def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_INGEST_BRONZE_SQL = INGESTED_STATES_SQL
 
 
+def stream_ingest_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the reports from 45° to 53° north and east of 0°, and account for all the others."""
+    (landing, bronze, checkpoint), ledger = _folders(spark), scratch_folder(spark, "ledger")
+    box = Box(lamin=45, lamax=53, lomin=0)
+    job = partial(ingest.start_audited_ingest, spark, landing, bronze, ledger, checkpoint, box=box)
+    replay_snapshots(Inputs(spark, data_dir).snapshots(), landing, job)
+    return ingest.hourly_account(spark, bronze, ledger)
+
+
+STREAM_INGEST_REGION_SQL = f"""
+WITH inside AS (
+    SELECT snapshot_id, count(*) AS stored, list(icao24) AS addresses FROM ({PARSED_STATES_SQL})
+    WHERE latitude BETWEEN 45 AND 53 AND longitude >= 0 AND NOT isnan(longitude) GROUP BY ALL
+)
+SELECT make_timestamp(epoch_us(fetched_at))::DATE AS ingest_date,
+       hour(make_timestamp(epoch_us(fetched_at)))::INT AS ingest_hour,
+       count(*) AS snapshot_count, count(*) FILTER (outcome = 'MALFORMED') AS malformed_count,
+       count(*) FILTER (outcome IN ('MALFORMED', 'SKIPPED_STATES')) AS quarantined_count,
+       sum(states_skipped)::BIGINT AS states_skipped,
+       sum(states_kept - coalesce(stored, 0))::BIGINT AS states_outside,
+       sum(coalesce(stored, 0))::BIGINT AS rows_stored,
+       list_unique(flatten(list(coalesce(addresses, []))))::BIGINT AS aircraft_count
+FROM feed_snapshots JOIN ({SNAPSHOT_QUARANTINE_SQL}) USING (snapshot_id)
+LEFT JOIN inside USING (snapshot_id) GROUP BY ALL
+"""
+
+
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many responses and records the stream takes in, minute by minute."""
     landing, _, checkpoint = _folders(spark)

@@ -6,18 +6,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from skyledger.runtime import ADAPTIVE_EXECUTION, cached, setting
+from skyledger.runtime import ADAPTIVE_EXECUTION, cached, cores, setting
 
 log = logging.getLogger(__name__)
 
 TRIGGER_SECONDS = 60
 
+# How much of a backlog each core takes into one micro-batch of a stream without a watermark.
+BATCH_BYTES_PER_CORE = 128 << 20
+
 _INTAKE = "intake"
 
 
+def batch_limit(spark: SparkSession) -> dict[str, int]:
+    """Reader options that cut a backlog into micro-batches, oldest files first."""
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * cores(spark)}
+
+
 def writer(stream: DataFrame, checkpoint: str, drain: bool) -> DataStreamWriter:
     """A checkpointed writer that runs once a minute or, with ``drain``, through the backlog."""
     trigger = {"availableNow": True} if drain else {"processingTime": f"{TRIGGER_SECONDS} seconds"}
@@ -40,36 +49,65 @@ def for_each_batch(
     return stream_writer.foreachBatch(handle_cached).start()
 
 
-def count_records(stream: DataFrame, per_row: Column | None = None) -> DataFrame:
-    """Add the number of records to each micro-batch's progress report, at no extra pass."""
-    records = F.sum(F.lit(1) if per_row is None else per_row)
-    return stream.observe(_INTAKE, records.alias("records"))
+def count_records(stream: DataFrame, per_row: Column | None = None, **others: Column) -> DataFrame:
+    """Add the number of records to each micro-batch's progress report, at no extra pass.
+
+    ``others`` are conditions, and the rows that meet each are counted under its name.
+    """
+    records = F.sum(F.lit(1) if per_row is None else per_row.cast("long"))
+    counts = (F.count_if(condition).alias(name) for name, condition in others.items())
+    return stream.observe(_INTAKE, F.coalesce(records, F.lit(0)).alias("records"), *counts)
+
+
+class _BatchLog(StreamingQueryListener):
+    """Logs and keeps what ``count_records`` counted in each micro-batch of one run of a stream."""
 
+    def __init__(self, query: StreamingQuery):
+        self.run_id = str(query.runId)
+        self.counts: dict[int, dict[str, int]] = {}
 
-def batch_counts(query: StreamingQuery) -> dict[int, int]:
-    """The records counted in each recent micro-batch, by batch id; 0 for an empty batch."""
-    counts = {}
-    for progress in query.recentProgress:
+    def note(self, progress: StreamingQueryProgress) -> None:
         # A trigger that found nothing to do also reports progress, but runs no batch.
-        if "addBatch" in progress.durationMs:
+        is_batch = str(progress.runId) == self.run_id and "addBatch" in progress.durationMs
+        if is_batch and progress.batchId not in self.counts:
             intake = progress.observedMetrics.get(_INTAKE)
-            counts[progress.batchId] = (intake["records"] or 0) if intake else 0
-    return counts
+            self.counts[progress.batchId] = intake.asDict() if intake else {"records": 0}
+            log.info("batch %d: %s", progress.batchId, self.counts[progress.batchId])
 
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        self.note(event.progress)
 
-def run_to_end(query: StreamingQuery) -> dict[int, int]:
-    """Wait for a stream to end, logging the records of each batch, and return those counts."""
-    counts, ended = {}, False
+    def onQueryStarted(self, event: object) -> None:
+        pass
+
+    def onQueryTerminated(self, event: object) -> None:
+        pass
+
+
+def follow(query: StreamingQuery, *companions: StreamingQuery) -> dict[int, dict[str, int]]:
+    """Wait for streams to end, and log and return the counts of each batch of the first.
+
+    If one of them fails, the others are stopped.
+    """
+    batches, streams = _BatchLog(query), SparkSession.active().streams
+    running = [query, *companions]
+    streams.addListener(batches)
     try:
-        while not ended:
-            ended = query.awaitTermination(TRIGGER_SECONDS)
-            for batch_id, records in batch_counts(query).items():
-                if batch_id not in counts:
-                    log.info("batch %d: %d records", batch_id, records)
-                    counts[batch_id] = records
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+        # Covers batches that ended before the listener was there, or whose events are under way.
+        for progress in query.recentProgress:
+            batches.note(progress)
     finally:
-        query.stop()
-    return counts
+        streams.removeListener(batches)
+        for stream in (query, *companions):
+            stream.stop()
+    return batches.counts
+
+
+def run_to_end(query: StreamingQuery, *companions: StreamingQuery) -> dict[int, int]:
+    """Like ``follow``, but return just the number of records in each batch."""
+    return {batch: counts["records"] for batch, counts in follow(query, *companions).items()}
 
 
 @dataclass(frozen=True)

@@ -8,19 +8,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
-from skyledger.functions.clock import MINUTE, period_start, utc_date
+from skyledger.functions.clock import MINUTE, period_start, utc_date, utc_hour
 from skyledger.functions.values import is_located
+from skyledger.operators.cleaning import EVERYWHERE, Box
 from skyledger.operators.snapshots import (
+    REPORT_COLUMNS,
     add_ingest_partitions,
     assess_snapshots,
+    is_quarantined,
+    ledger_entries,
+    list_entries,
     normalize_states,
-    parse_snapshots,
     split_states,
 )
 from skyledger.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP
-from skyledger.sources.bronze import BRONZE_PARTITIONS
+from skyledger.sources.bronze import BRONZE_PARTITIONS, scan_states
 from skyledger.sources.tables import Layout, Table
-from skyledger.streaming.control import count_records, for_each_batch, writer
+from skyledger.streaming.control import batch_limit, count_records, for_each_batch, writer
+
+LEDGER = schemas.schema(
+    *schemas.SNAPSHOT,
+    states_kept=BIGINT,
+    states_skipped=BIGINT,
+    states_outside=BIGINT,
+    outcome=STRING,
+)
 
 INGEST_COUNTS = Layout(
     schemas.schema(
@@ -61,7 +73,7 @@ def read_snapshots(spark: SparkSession, landing: str, raw: bool = False) -> Data
     They are Parquet rows of ``schemas.SNAPSHOT`` or, with ``raw``, one response body per file. A
     raw file's modification time is its fetch time and, in microseconds, its id.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, **batch_limit(spark))
     if not raw:
         return reader.schema(schemas.SNAPSHOT).parquet(landing)
     landed = F.col("_metadata.file_modification_time")
@@ -76,17 +88,71 @@ def start_ingest(
     checkpoint: str,
     drain: bool = False,
     raw: bool = False,
+    box: Box = EVERYWHERE,
 ) -> StreamingQuery:
-    """Append the reports of landed responses to bronze, exactly once across stops and crashes.
+    """Append the reports inside ``box`` to bronze, exactly once across stops and crashes.
 
     The file sink commits a batch's files in one log entry and skips a batch that it already has.
-    ``run_to_end`` logs and returns the number of records in each batch.
+    Besides the ``records`` stored, each batch counts its ``malformed_payloads``, its
+    ``states_skipped`` and its ``states_outside`` the box, which ``follow`` logs and returns.
     """
-    reports = add_ingest_partitions(parse_snapshots(read_snapshots(spark, landing, raw)))
-    sink = writer(count_records(reports), checkpoint, drain)
+    is_complete = F.col("is_complete")
+    is_stored = is_complete & box.holds()
+    entries = count_records(
+        normalize_states(list_entries(read_snapshots(spark, landing, raw))),
+        is_stored,
+        malformed_payloads=F.col("is_malformed"),
+        states_skipped=F.isnotnull("state_position") & ~is_complete,
+        states_outside=is_complete & ~is_stored,
+    )
+    reports = add_ingest_partitions(entries.where(is_stored).select(*REPORT_COLUMNS))
+    sink = writer(reports, checkpoint, drain)
     return sink.partitionBy(*BRONZE_PARTITIONS).format("parquet").start(bronze)
 
 
+def start_audited_ingest(
+    spark: SparkSession,
+    landing: str,
+    bronze: str,
+    ledger: str,
+    checkpoint: str,
+    drain: bool = False,
+    raw: bool = False,
+    box: Box = EVERYWHERE,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start ``start_ingest`` and, beside it, a stream that accounts for every response once.
+
+    The ``ledger`` folder gets a ``LEDGER`` row per response, partitioned by outcome. Its partitions
+    of malformed and partly skipped responses are the quarantine, and keep the payloads unchanged.
+    """
+    entries = ledger_entries(read_snapshots(spark, landing, raw), box)
+    sink = writer(entries, f"{checkpoint}/ledger", drain).partitionBy("outcome").format("parquet")
+    return start_ingest(spark, landing, bronze, checkpoint, drain, raw, box), sink.start(ledger)
+
+
+def hourly_account(spark: SparkSession, bronze: str, ledger: str) -> DataFrame:
+    """Per ingest hour of ``start_audited_ingest``: what came, what was left out, what was kept."""
+    fetched = F.unix_seconds("fetched_at")
+    taken_in = (
+        spark.read.schema(LEDGER)
+        .parquet(ledger)
+        .groupBy(utc_date(fetched).alias("ingest_date"), utc_hour(fetched).alias("ingest_hour"))
+        .agg(
+            F.count("*").alias("snapshot_count"),
+            F.count_if(F.col("outcome") == "MALFORMED").alias("malformed_count"),
+            F.count_if(is_quarantined() & F.isnotnull("payload")).alias("quarantined_count"),
+            F.sum("states_skipped").alias("states_skipped"),
+            F.sum("states_outside").alias("states_outside"),
+        )
+    )
+    stored = (
+        scan_states(spark, bronze)
+        .groupBy(*BRONZE_PARTITIONS)
+        .agg(F.count("*").alias("rows_stored"), F.count_distinct("icao24").alias("aircraft_count"))
+    )
+    return taken_in.join(stored, list(BRONZE_PARTITIONS), "left").fillna(0)
+
+
 def start_ingest_counts(
     landing: str, target: Table, checkpoint: str, drain: bool = False, raw: bool = False
 ) -> StreamingQuery:

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import alerts, flights, ingest, reports, traffic
 
-# The first two read feed responses, and the others position reports.
-JOB_NAMES = (
-    "ingest_counts",
-    "live_map",
+# The jobs that read feed responses, and those that read position reports.
+RESPONSE_JOBS = ("ingest_counts", "live_map")
+REPORT_JOBS = (
     "clean_reports",
     "live_alerts",
     "emergency_traffic",

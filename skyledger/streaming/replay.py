@@ -11,16 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.clock import MINUTE
+from skyledger.functions.values import computed_once
 from skyledger.runtime import SHUFFLE_PARTITIONS, cores, setting
 from skyledger.sources import files
 from skyledger.streaming.control import run_to_end
-from skyledger.streaming.reports import (
-    LIVE_COLUMNS,
-    WATERMARK_DELAY,
-    ingested_seconds,
-    land_heartbeats,
-)
+from skyledger.streaming.reports import LIVE_COLUMNS, end_input, ingested_seconds
 
 MIN_DELIVERIES = 2
 
@@ -29,7 +24,7 @@ REPORTS_PER_CORE = 500_000
 SNAPSHOTS_PER_CORE = 20_000
 
 # One of the ``start_`` functions, with every argument but ``drain`` already given.
-Job = Callable[..., StreamingQuery]
+Job = Callable[..., StreamingQuery | tuple[StreamingQuery, ...]]
 
 
 def replay_snapshots(
@@ -38,7 +33,7 @@ def replay_snapshots(
     """Replay feed responses in at least ``deliveries`` steps; return the records of each batch."""
     counts = {}
     arrival = F.unix_seconds("fetched_at")
-    for _ in _deliver(snapshots, arrival, landing, deliveries, SNAPSHOTS_PER_CORE):
+    for _ in deliver(snapshots, arrival, landing, deliveries, SNAPSHOTS_PER_CORE):
         counts |= _drain(snapshots.sparkSession, job)
     return counts
 
@@ -48,35 +43,36 @@ def replay_reports(
 ) -> None:
     """Replay reports in at least ``deliveries`` steps, then let the job finish what is waiting."""
     reports = states.select(*LIVE_COLUMNS)
-    for ends_at in _deliver(reports, ingested_seconds(), landing, deliveries, REPORTS_PER_CORE):
-        if ends_at is not None:
-            silence = range(ends_at, ends_at + 2 * WATERMARK_DELAY, 10 * MINUTE)
-            land_heartbeats(states.sparkSession, landing, silence)
+    for is_last in deliver(reports, ingested_seconds(), landing, deliveries, REPORTS_PER_CORE):
+        if is_last:
+            end_input(states.sparkSession, landing)
         _drain(states.sparkSession, job)
 
 
-def _drain(spark: SparkSession, job: Job) -> dict[int, int]:
-    # A stream keeps the settings that it starts with, and deliveries are sized per core.
-    with setting(spark, SHUFFLE_PARTITIONS, cores(spark)):
-        query = job(drain=True)
-    return run_to_end(query)
-
-
-def _deliver(
+def deliver(
     rows: DataFrame, arrival: Column, landing: str, at_least: int, rows_per_core: int
-) -> Iterator[int | None]:
-    """Land one equal stretch of time per step. The last step yields the last time of arrival."""
+) -> Iterator[bool]:
+    """Land an equal share of the rows per step, in order of arrival, and say if it was the last."""
     spark = rows.sparkSession
-    first, last, total = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
-    first, last = first or 0, last or 0
-    capacity = rows_per_core * cores(spark)
-    steps = max(at_least, math.ceil(total / capacity))
-    step = F.floor((F.coalesce(arrival, F.lit(first)) - first) * steps / (last - first + 1))
+    steps = max(at_least, math.ceil(rows.count() / (rows_per_core * cores(spark))))
+    shares = [number / steps for number in range(1, steps + 1)]
+    ends = rows.agg(F.percentile_approx(arrival, shares, 100 * steps)).first()[0] or [0]
+    cuts = F.lit(ends[:-1]).cast("array<bigint>")
+    step = F.size(F.filter(cuts, lambda cut: cut < F.col("arrival")))
 
     # Streams do not look into a folder with an underscore, and a move reveals a delivery whole.
     staging = f"{landing}/_deliveries"
-    rows.withColumn("step", step).write.partitionBy("step").parquet(staging)
+    timed = rows.select("*", computed_once(F.struct(arrival.alias("arrival"))))
+    timed.withColumn("step", step).drop("arrival").write.partitionBy("step").parquet(staging)
     for number in range(steps):
         if files.exists(spark, f"{staging}/step={number}"):
             files.move_folder(spark, f"{staging}/step={number}", f"{landing}/delivery-{number}")
-        yield last if number == steps - 1 else None
+        yield number == steps - 1
+
+
+def _drain(spark: SparkSession, job: Job) -> dict[int, int]:
+    # A stream keeps the partitions that it starts with. Unless chosen, there is one per core.
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS, None) or cores(spark)
+    with setting(spark, SHUFFLE_PARTITIONS, partitions):
+        started = job(drain=True)
+    return run_to_end(*started) if isinstance(started, tuple) else run_to_end(started)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
-from skyledger.functions.clock import HOUR, parse_instant, utc_date
+from skyledger.functions.clock import HOUR, MINUTE, parse_instant, utc_date
 from skyledger.functions.values import is_located
 from skyledger.operators.cleaning import REPORT_KEY, first_report, report_columns, report_order
-from skyledger.streaming.control import count_records, writer
+from skyledger.streaming.control import batch_limit, count_records, writer
 
 MAX_LATENESS = HOUR
 WATERMARK_DELAY = MAX_LATENESS + 1
@@ -41,9 +41,15 @@ CLEAN_COLUMNS = (
 )
 
 
-def read_reports(spark: SparkSession, landing: str) -> DataFrame:
-    """Stream the Parquet reports under a folder, such as bronze, and its heartbeats."""
-    reports = spark.readStream.schema(schemas.BRONZE).parquet(landing, recursiveFileLookup=True)
+def read_reports(spark: SparkSession, landing: str, in_any_order: bool = False) -> DataFrame:
+    """Stream the Parquet reports under a folder, such as bronze, and its heartbeats.
+
+    A backlog is cut into micro-batches only for a job that can take reports ``in_any_order``. Files
+    that were written together are not in order of arrival, and a watermark would lose those that
+    come up late. For the other jobs, ``replay_reports`` cuts a backlog by time of arrival.
+    """
+    reader = spark.readStream.options(**(batch_limit(spark) if in_any_order else {}))
+    reports = reader.schema(schemas.BRONZE).parquet(landing, recursiveFileLookup=True)
     beats = spark.readStream.schema("heartbeat_ts bigint").parquet(f"{landing}/{_HEARTBEATS}/*")
     return reports.select(*LIVE_COLUMNS).unionByName(beats, allowMissingColumns=True)
 
@@ -54,6 +60,17 @@ def land_heartbeats(spark: SparkSession, landing: str, times: range) -> None:
     beats.write.mode("append").parquet(f"{landing}/{_HEARTBEATS}")
 
 
+def end_input(spark: SparkSession, landing: str) -> None:
+    """Declare that all reports have landed, so that a drain finishes everything that is waiting.
+
+    The jobs then take the two hours after the last report as past, and drop reports from them.
+    """
+    reports = spark.read.schema(schemas.BRONZE).parquet(landing, recursiveFileLookup=True)
+    last = reports.agg(F.max(ingested_seconds())).first()[0]
+    if last is not None:
+        land_heartbeats(spark, landing, range(last, last + 2 * WATERMARK_DELAY, 10 * MINUTE))
+
+
 def ingested_seconds() -> Column:
     """When a report was stored, in whole epoch seconds."""
     return F.unix_seconds(parse_instant("ingested_at"))

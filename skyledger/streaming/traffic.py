@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.clock import HOUR, period_start, utc_date
+from skyledger.functions.clock import HOUR, period_number, period_start
 from skyledger.functions.geo import grid_cell
 from skyledger.functions.values import is_airborne, is_located
 from skyledger.operators.gold import classify_congestion
 from skyledger.operators.proximity import SiteIndex
 from skyledger.operators.tracks import POSITION
-from skyledger.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema
+from skyledger.schemas import BIGINT, STRING, TIMESTAMP, schema
 from skyledger.sources import files
 from skyledger.sources.tables import Layout, Table
 from skyledger.streaming.control import count_records, for_each_batch, writer
 from skyledger.streaming.reports import read_reports, timely_reports
 
-_CELL_HOUR = schema(event_date=DATE, hour_start=TIMESTAMP, grid_lat=BIGINT, grid_lon=BIGINT)
+# An epoch hour counts the hours since 1970.
+_CELL_HOUR = schema(epoch_hour=BIGINT, hour_start=TIMESTAMP, grid_lat=BIGINT, grid_lon=BIGINT)
 _VISIT = schema(*_CELL_HOUR, icao24=STRING, reports=BIGINT, batch_id=BIGINT)
 
 LIVE_CONGESTION = Layout(
     schema(*_CELL_HOUR, aircraft_count=BIGINT, report_count=BIGINT, congestion_level=STRING),
-    partition_by=("event_date",),
+    partition_by=("epoch_hour",),
     key=tuple(_CELL_HOUR.names),
 )
 
@@ -36,34 +37,33 @@ def start_congestion(
     """Keep a ``LIVE_CONGESTION`` table up to date with every report, however late it is.
 
     Exact counts without a limit on lateness must remember every aircraft of every cell for good,
-    which is too much for a state store. Each micro-batch logs its visits by date beside the
-    checkpoint instead, and recounts the cells that it touched from the log of their hours.
+    which is too much for a state store. Each micro-batch logs its visits by hour beside the
+    checkpoint instead, and recounts the cells that it touched from the log of their hours. No
+    other hour is listed, read or rewritten.
     """
     key, log = _CELL_HOUR.names, f"{checkpoint}/visits"
     sightings = (
-        read_reports(target.spark, landing)
+        read_reports(target.spark, landing, in_any_order=True)
         .where(is_airborne() & is_located() & F.isnotnull("api_timestamp"))
         .select(
-            utc_date("api_timestamp").alias("event_date"),
+            period_number("api_timestamp", HOUR).alias("epoch_hour"),
             period_start("api_timestamp", HOUR).alias("hour_start"),
             *grid_cell(),
             "icao24",
         )
+        .where(F.isnotnull("hour_start"))
     )
 
     def upsert_changed(batch: DataFrame, batch_id: int) -> None:
-        when = F.col("event_date").cast("string"), F.unix_seconds("hour_start")
-        touched = batch.select(*when).dropna().distinct().collect()
-        if not touched:
+        hours = [hour for (hour,) in batch.select("epoch_hour").distinct().collect()]
+        if not hours:
             return
-        dates, hours = map(set, zip(*touched, strict=True))
         visits = batch.groupBy(*key, "icao24").agg(F.count("*").alias("reports"))
         logged = visits.withColumn("batch_id", F.lit(batch_id))
-        files.overwrite_partitions(logged, log, ("event_date", "batch_id"))
+        files.overwrite_partitions(logged, log, ("epoch_hour", "batch_id"))
         reader = batch.sparkSession.read.schema(_VISIT).option("basePath", log)
         changed = (
-            reader.parquet(*(f"{log}/event_date={date}" for date in dates))
-            .where(F.col("hour_start").isin(*(F.timestamp_seconds(F.lit(at)) for at in hours)))
+            reader.parquet(*(f"{log}/epoch_hour={hour}" for hour in hours))
             .join(batch.select(*key).distinct(), key, "left_semi")
             .groupBy(*key)
             .agg(

@@ -1,26 +1,24 @@
-"""The batch jobs from end to end: gates, retries, refreshes, retention and the command line."""
+"""The batch jobs from end to end: gates, retries, refreshes and the command line."""
 
 import json
 import os
-import shutil
 from datetime import UTC, date, datetime, timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger import cli
+from skyledger import cli, schemas
 from skyledger.operators.flights import build_flights
 from skyledger.operators.quality import DataCheckError
 from skyledger.plans import gold, nightly
 from skyledger.plans.inventory import rows_per_date
 from skyledger.plans.marts import check_marts, register_marts, require_sound_marts
 from skyledger.plans.nightly import run_nightly
-from skyledger.plans.retention import expired_files
-from skyledger.plans.silver import refresh_flights, run_anomalies, upsert_flights
-from skyledger.sources.bronze import append_states
-from skyledger.streaming.control import run_to_end
-from skyledger.streaming.ingest import start_ingest
+from skyledger.plans.silver import refresh_flights, run_anomalies, run_flights, upsert_flights
+from skyledger.runtime import SESSION_SETTINGS, STATE_STORE, setting
+from skyledger.sources.bronze import append_states, scan_states
+from skyledger.sources.footers import file_schemas
+from skyledger.streaming.reports import read_deduped
 from tests.builders import (
     NOON,
     airports,
@@ -52,17 +50,63 @@ def test_a_small_day_stops_the_night_before_any_write(spark, bronze, warehouse):
     assert warehouse.table_names() == []
 
 
-@pytest.mark.parametrize(
-    ("column", "message"), [("note", "found note string"), ("category", "files disagree")]
-)
-def test_drift_in_a_single_file_stops_the_night(spark, bronze, warehouse, column, message):
-    drifted = states(spark, [report(NOON + 7200)]).withColumn(column, F.lit("new"))
+DRIFTS = {
+    "found note string": lambda rows: rows.withColumn("note", F.lit("new")),
+    "found category string": lambda rows: rows.withColumn("category", F.lit("new")),
+    "expected squawk string, found spi": lambda rows: rows.drop("squawk"),
+    "expected longitude double, found latitude": lambda rows: rows.select(
+        *rows.columns[:5], "latitude", "longitude", *rows.columns[7:]
+    ),
+}
+
+
+@pytest.mark.parametrize("message", DRIFTS)
+def test_drift_in_a_single_file_stops_every_job(spark, bronze, warehouse, message):
+    drifted = DRIFTS[message](states(spark, [report(NOON + 7200)]))
     drifted.write.partitionBy("ingest_date", "ingest_hour").parquet(bronze, mode="append")
-    with pytest.raises(DataCheckError, match=message):
-        run_nightly(bronze, airports(spark), warehouse, CLOCK, min_rows=0)
+    for job in (
+        lambda: run_nightly(bronze, airports(spark), warehouse, CLOCK, min_rows=0),
+        lambda: run_flights(bronze, airports(spark), warehouse.flights),
+        lambda: run_anomalies(bronze, warehouse.anomalies),
+    ):
+        with pytest.raises(DataCheckError, match=f"ingest_hour=14/part-.*{message}"):
+            job()
     assert warehouse.table_names() == []
 
 
+def test_files_in_a_store_that_only_spark_reaches_are_checked_too(spark, bronze):
+    with setting(spark, "fs.viewfs.mounttable.lake.link./bronze", f"file://{bronze}"):
+        assert list(file_schemas(spark, "viewfs://lake/bronze").values()) == [schemas.BRONZE]
+
+
+def test_one_trigger_leads_to_the_marts_and_a_second_rewrites_no_history(
+    spark, bronze, warehouse, tmp_path
+):
+    landed = [snapshot(n, [feed_state(icao24="d00004")], NOON + 60 * n) for n in range(10)]
+    snapshots(spark, landed).write.parquet(f"{tmp_path}/landing")
+    airports(spark).write.parquet(f"{tmp_path}/airports")
+    command = (
+        "feed --landing @landing --bronze @raw --checkpoint @cp --target @published"
+        f" --history {bronze} --airports @airports --clock {CLOCK.isoformat()}"
+        f" --warehouse {warehouse.folder} --database {warehouse.database} --retries 0 --min-rows"
+    )
+
+    def trigger(min_rows: int) -> int:
+        return cli.main([*command.replace("@", f"{tmp_path}/").split(), str(min_rows)])
+
+    def history_files() -> list[list[str]]:
+        return [table.read().inputFiles() for table in (warehouse.flights, warehouse.congestion)]
+
+    assert trigger(min_rows=47) == 1
+    assert scan_states(spark, f"{tmp_path}/published").count() == 46
+    assert warehouse.table_names() == []
+    assert trigger(min_rows=46) == 0
+    assert values(warehouse.flights.read(), "state_count") == [10, 12, 12, 12]
+    written = history_files()
+    assert trigger(min_rows=46) == 0
+    assert history_files() == written
+
+
 def test_a_night_that_fails_halfway_is_retried(spark, bronze, warehouse, monkeypatch):
     left_by_failure = []
 
@@ -139,24 +183,13 @@ def test_a_refresh_removes_stale_ids_and_can_be_repeated(spark, warehouse):
     assert_same_rows(warehouse.flights.read(), build_flights(everything, places))
 
 
-def test_only_unused_files_expire_and_only_after_a_week(spark, warehouse, tmp_path):
-    landing, bronze = tmp_path / "landing", tmp_path / "raw bronze"
-    snapshots(spark, [snapshot(1, [feed_state()])]).write.parquet(str(landing))
-    run_to_end(start_ingest(spark, str(landing), str(bronze), str(tmp_path / "cp"), drain=True))
-    (used,) = bronze.rglob("*.parquet")
-    unused = [used.with_name("uncommitted.parquet"), bronze / "_temporary" / "0" / "part.parquet"]
-    for path in unused:
-        path.parent.mkdir(parents=True, exist_ok=True)
-        shutil.copy(used, path)
-
-    def expired_after(hours):
-        clock = datetime.now(UTC) + timedelta(hours=hours)
-        paths = values(expired_files(str(bronze), warehouse, clock), "path")
-        return sorted(Path(path).name for path in paths)
-
-    assert expired_after(167) == []
-    assert expired_after(169) == ["part.parquet", "uncommitted.parquet"]
-    assert all(path.exists() for path in unused)
+def test_a_stream_finishes_every_report_at_the_end_of_its_input(spark, warehouse, tmp_path):
+    append_states(states(spark, cruise(count=90)), str(tmp_path))
+    command = f"stream clean_reports --landing {tmp_path} --end-of-input"
+    tables = f"--warehouse {warehouse.folder} --database {warehouse.database}"
+    with setting(spark, STATE_STORE, SESSION_SETTINGS[STATE_STORE]):
+        assert cli.main(f"{command} {tables}".split()) == 0
+    assert read_deduped(spark, f"{warehouse.folder}/clean_reports").count() == 90
 
 
 def test_the_command_line_goes_from_response_files_to_flights(spark, warehouse, tmp_path):

@@ -1,20 +1,23 @@
 """Streams across restarts, repeated batches and reports that arrive out of order."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from pathlib import Path
 
 import pytest
 
 from skyledger.operators.anomalies import detect_anomalies
+from skyledger.operators.cleaning import Box
 from skyledger.operators.flights import build_flights
+from skyledger.runtime import setting
 from skyledger.sources.bronze import append_states, scan_states
-from skyledger.streaming import alerts, flights, ingest, traffic
-from skyledger.streaming.control import run_to_end
+from skyledger.streaming import alerts, control, flights, ingest, traffic
+from skyledger.streaming.control import follow, run_to_end
 from skyledger.streaming.jobs import start_job
-from skyledger.streaming.replay import replay_reports
+from skyledger.streaming.replay import deliver, replay_reports
 from skyledger.streaming.reports import (
     WATERMARK_DELAY,
+    ingested_seconds,
     is_timely,
     land_heartbeats,
     read_deduped,
@@ -76,6 +79,40 @@ def test_ingest_stores_each_report_once_and_counts_every_batch(spark, at):
         append_states(states(spark, [report()]), at.output)
 
 
+def test_an_audited_ingest_accounts_once_for_all_that_it_leaves_out(spark, at, tmp_path):
+    ledger, box = str(tmp_path / "ledger"), Box(lamin=50, lomax=10)
+    folders = at.landing, at.output, ledger, at.checkpoint
+    start = partial(ingest.start_audited_ingest, spark, *folders, drain=True, box=box)
+    outside = [feed_state(latitude=49.9), feed_state(longitude=None), feed_state(longitude=10.1)]
+    # The error page and the short states are made up for the test.
+    landed = [snapshot(1, [feed_state(), *outside, [1], None]), snapshot(2, "<html>")]
+    at.land(snapshots(spark, [*landed, snapshot(3, None), snapshot(4, [feed_state()])]))
+    counts = {"records": 2, "malformed_payloads": 1, "states_skipped": 2, "states_outside": 3}
+    assert follow(*start()) == {0: counts}
+    at.crash_before_last_commit()
+    replace(at, checkpoint=f"{at.checkpoint}/ledger").crash_before_last_commit()
+    follow(*start())
+    assert ingest.hourly_account(spark, at.output, ledger).first()[1:] == (12, 4, 1, 2, 2, 3, 2, 1)
+    kept = values(spark.read.parquet(ledger).dropna(), "snapshot_id", "payload")
+    assert kept == [(row["snapshot_id"], row["payload"]) for row in landed]
+
+
+def test_a_backlog_is_cut_into_batches_that_are_all_counted(spark, at, monkeypatch):
+    monkeypatch.setattr(control, "BATCH_BYTES_PER_CORE", 1)
+    for number in range(5):
+        at.land(snapshots(spark, [snapshot(number, [feed_state()])]).coalesce(1))
+    with setting(spark, "spark.sql.streaming.numRecentProgressUpdates", 3):
+        query = ingest.start_ingest(spark, at.landing, at.output, at.checkpoint, drain=True)
+        assert run_to_end(query) == dict.fromkeys(range(5), 1)
+
+
+def test_a_stray_date_does_not_collapse_the_deliveries(spark, at):
+    rows = states(spark, [*cruise(count=79), report(ingested_at="1970-01-01T00:00:00Z")])
+    steps = deliver(rows, ingested_seconds(), at.landing, at_least=4, rows_per_core=1000)
+    landed = [spark.read.parquet(f"{at.landing}/delivery-*").count() for _ in steps]
+    assert landed == [20, 40, 60, 80]
+
+
 def test_batch_counts_add_up_to_the_minute_counts(spark, at, warehouse):
     target, counts = warehouse.table("counts", ingest.INGEST_COUNTS), {}
     for number, body in enumerate(([feed_state()] * 3, None)):
@@ -146,6 +183,16 @@ def test_congestion_counts_an_aircraft_once_however_late_it_repeats(spark, at, w
     assert found == [(-1, 1, 1), (50, 2, 3)]
 
 
+def test_a_batch_of_congestion_rewrites_only_its_own_hours(spark, at, warehouse):
+    target, written = warehouse.table("live_congestion", traffic.LIVE_CONGESTION), []
+    for landed in ([report(NOON - 1), report(NOON)], [report(NOON + 60)]):
+        at.land(states(spark, landed))
+        run_to_end(traffic.start_congestion(at.landing, target, at.checkpoint, drain=True))
+        written.append(set(target.read().inputFiles()))
+    (untouched,) = set.intersection(*written)
+    assert f"epoch_hour={NOON // 3600 - 1}/" in untouched
+
+
 def test_a_stream_can_follow_the_bronze_that_ingestion_writes(spark, at, tmp_path):
     bronze = str(tmp_path / "bronze")
     at.land(snapshots(spark, [snapshot(1, [feed_state()] * 2)]))
