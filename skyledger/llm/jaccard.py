@@ -32,12 +32,15 @@ from skyledger.llm.parity import (
     shingle_set,
 )
 from skyledger.operators.graph import connected_components
-from skyledger.runtime import broadcast_if_small, write_out
+from skyledger.runtime import broadcast_if_small, setting, write_out
 
 _BAND = pa.struct({"band": pa.int64(), "spare": pa.int64(), "keys": pa.list_(pa.int64())})
 _PROFILE = pa.struct({"size": pa.int64(), "fingerprint": pa.binary(), "bands": pa.list_(_BAND)})
 _SET = pa.struct({"size": pa.int64(), "sketch": pa.binary(), "shingles": pa.list_(pa.int64())})
 
+# The sets of a batch are larger than its texts, and are held twice on their way back to Spark.
+_BATCH_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -143,7 +146,7 @@ class _SketchJoin:
         self.similarity = similarity
         texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
         texts = texts.toDF("id", "text")
-        self.profiles = write_out(_describe(texts, _PROFILE, _profile, similarity))
+        self.profiles = _describe(texts, _PROFILE, _profile, similarity)
         usable = self.profiles.where("id IS NOT NULL AND size > 0")
         firsts = write_out(usable.groupBy("fingerprint").agg(F.min("id").alias("left_id")))
         members = usable.join(firsts, "fingerprint")
@@ -152,7 +155,7 @@ class _SketchJoin:
         self.buckets = _buckets(usable, representatives=members.where("left_id = id"))
         wanted = broadcast_if_small(self.buckets.select("id").distinct())
         candidates = texts.join(wanted, "id", "left_semi").distinct()
-        self.sets = write_out(_describe(candidates, _SET, _whole_set, similarity))
+        self.sets = _describe(candidates, _SET, _whole_set, similarity)
 
     def leader_links(self) -> DataFrame:
         """Links from each set to the two leaders of its buckets that look closest."""
@@ -217,10 +220,12 @@ class _SketchJoin:
             return pa.array(map(hamming_distance, utf8_values(left), utf8_values(right)), "int64")
 
         sketched = _attach(pairs.toDF("left_id", "right_id"), self.sets.drop("shingles"))
-        measured = sketched.withColumn("distance", distances("left_sketch", "right_sketch"))
+        sketches = ("left_sketch", "right_sketch")
+        # Filtering before the write would make Spark run the function twice, in two processes.
+        measured = write_out(sketched.withColumn("distance", distances(*sketches)).drop(*sketches))
         sizes, gap = F.expr("left_size + right_size"), F.expr("abs(left_size - right_size)")
         passing = measured.where(self._links(sizes, F.greatest(gap, "distance")))
-        return write_out(passing.select("left_id", "right_id", "distance"))
+        return passing.select("left_id", "right_id", "distance")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         measured = _attach(pairs, self.sets.drop("sketch")).select(
@@ -247,7 +252,7 @@ def _whole_set(shingles: np.ndarray, _: Fraction) -> tuple:
 
 
 def _describe(texts: DataFrame, layout: pa.StructType, fields, similarity: Similarity) -> DataFrame:
-    """The id of each text, and the ``fields`` of its shingle set."""
+    """Write out the id of each text, and the ``fields`` of its shingle set."""
     width, ratio = similarity.width, similarity.ratio
 
     @F.arrow_udf(from_arrow_type(layout))
@@ -255,7 +260,8 @@ def _describe(texts: DataFrame, layout: pa.StructType, fields, similarity: Simil
         sets = (shingle_set(text, width) for text in utf8_values(batch))
         return pa.array([fields(shingles, ratio) for shingles in sets], layout)
 
-    return texts.select("id", describe("text").alias("set")).select("id", "set.*")
+    with setting(texts.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        return write_out(texts.select("id", describe("text").alias("set")).select("id", "set.*"))
 
 
 def _buckets(profiles: DataFrame, representatives: DataFrame) -> DataFrame:
