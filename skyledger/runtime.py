@@ -3,10 +3,13 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -35,6 +38,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -111,9 +116,38 @@ def write_out(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "pass")
     with setting(rows.sparkSession, _RELEASE_SHUFFLES, True):
         rows.write.parquet(folder)
+    _working_tables.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def without_working_tables[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job write out its result and then remove the tables that it wrote out on the way.
+
+    Only the new folders that ``write_out`` itself made during that call are removed.
+    """
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _working_tables.set(made := [])
+        try:
+            rows = job(*args, **kwargs)
+        finally:
+            _working_tables.reset(outer)
+        result = write_out(rows)
+        for folder in made:
+            file_system, path = open_path(rows.sparkSession, folder)
+            file_system.delete(path, True)
+        return result
+
+    return run
+
+
+def open_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """A location's Hadoop file system, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Give a cached form of rows for a block's actions. Lost blocks are recomputed from lineage."""

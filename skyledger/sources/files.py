@@ -4,10 +4,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from skyledger.runtime import ADAPTIVE_EXECUTION, setting
+from skyledger.runtime import ADAPTIVE_EXECUTION, open_path, setting
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,13 +40,13 @@ def partition_folder(table: str, values: Mapping[str, date | int | None]) -> str
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, path = _open(spark, location)
+    file_system, path = open_path(spark, location)
     return file_system.exists(path)
 
 
 def has_data(spark: SparkSession, location: str) -> bool:
     """Whether a location holds anything besides hidden files, such as markers and logs."""
-    file_system, path = _open(spark, location)
+    file_system, path = open_path(spark, location)
     return file_system.exists(path) and any(
         not child.getPath().getName().startswith(("_", "."))
         for child in file_system.listStatus(path)
@@ -56,32 +55,27 @@ def has_data(spark: SparkSession, location: str) -> bool:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern."""
-    file_system, path = _open(spark, pattern)
+    file_system, path = open_path(spark, pattern)
     return [match.getPath().toString() for match in file_system.globStatus(path) or ()]
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The full form of a location, with its scheme, so that two spellings compare equal."""
-    file_system, path = _open(spark, location)
+    file_system, path = open_path(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder, with its parents, unless it is already there."""
-    file_system, path = _open(spark, location)
+    file_system, path = open_path(spark, location)
     file_system.mkdirs(path)
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Move a finished folder to a place that is still free."""
-    file_system, source_path = _open(spark, source)
-    _, target_path = _open(spark, target)
+    file_system, source_path = open_path(spark, source)
+    _, target_path = open_path(spark, target)
     if file_system.exists(target_path):
         raise FileExistsError(target)
     if not file_system.rename(source_path, target_path):
         raise OSError(f"could not move {source} to {target}")
-
-
-def _open(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -5,7 +5,16 @@ from unittest.mock import Mock
 
 import pytest
 
-from skyledger.runtime import SHARED_FOLDER_SETTING, SHUFFLE_PARTITIONS, setting, shared_folder
+from skyledger.runtime import (
+    SHARED_FOLDER_SETTING,
+    SHUFFLE_PARTITIONS,
+    setting,
+    shared_folder,
+    without_working_tables,
+    write_out,
+)
+from skyledger.sources import files
+from tests.builders import values
 
 
 def session_on(master, settings):
@@ -31,3 +40,18 @@ def test_a_changed_setting_is_restored(spark, name):
         assert spark.conf.get(name) == "3"
         raise ZeroDivisionError
     assert spark.conf.get(name, None) == before
+
+
+def test_a_job_removes_its_own_working_tables_and_nothing_else(spark):
+    working_files = []
+
+    @without_working_tables
+    def doubled(rows):
+        step = write_out(rows.selectExpr("2 * id AS id"))
+        working_files.extend(step.inputFiles())
+        return step
+
+    given = write_out(spark.range(3))
+    assert values(doubled(given), "id") == [0, 2, 4]
+    assert values(given, "id") == [0, 1, 2]
+    assert working_files and not any(files.exists(spark, file) for file in working_files)

@@ -2,7 +2,6 @@
 
 import random
 import re
-import uuid
 from datetime import date
 from itertools import pairwise
 
@@ -23,6 +22,7 @@ from skyledger.operators.tracks import assemble_tracks, resample_tracks
 from skyledger.runtime import broadcast_if_small
 from skyledger.sources.bronze import append_states, scan_states
 from tests.builders import NOON, report, states, values
+from tests.tasks import most_rows_in_a_task
 
 
 def plan_of(rows) -> str:
@@ -93,31 +93,6 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, limit, join):
     assert join in plan_of(spark.range(10).join(side, "id"))
 
 
-@pytest.fixture
-def fixed_partitions(spark):
-    """Keeps adaptive execution from merging partitions just because the test data is small."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-def most_rows_in_a_task(rows) -> int:
-    """Compute rows, and return the most shuffled records that any task had to read."""
-    context, group = rows.sparkSession.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    rows.write.format("noop").mode("overwrite").save()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store, most = context.statusTracker(), context._jsc.sc().statusStore(), 0
-    for job in tracker.getJobIdsForGroup(group):
-        for stage in tracker.getJobInfo(job).stageIds:
-            tasks = store.taskList(stage, 0, 1000)
-            for task in map(tasks.apply, range(tasks.size())):
-                most = max(most, task.taskMetrics().get().shuffleReadMetrics().recordsRead())
-    return most
-
-
-@pytest.mark.usefixtures("fixed_partitions")
 @pytest.mark.parametrize("operator", [segment_states, detect_anomalies, callsign_history])
 @pytest.mark.parametrize("same_poll", [False, True], ids=["long history", "copies of one report"])
 def test_an_address_with_half_of_the_reports_fills_no_task(spark, operator, same_poll):
@@ -134,10 +109,9 @@ def test_an_address_with_half_of_the_reports_fills_no_task(spark, operator, same
         varying.get(field.name, F.lit(report()[field.name])).cast(field.dataType).alias(field.name)
         for field in schemas.BRONZE
     )
-    assert 0 < most_rows_in_a_task(operator(spark.range(total).select(*columns))) < total / 4
+    assert 0 < most_rows_in_a_task(operator, spark.range(total).select(*columns)) < total / 4
 
 
-@pytest.mark.usefixtures("fixed_partitions")
 def test_differing_reports_of_one_address_in_one_poll_fill_no_task(spark):
     rng, half = random.Random(3), 10_000
     crowd = [
@@ -146,14 +120,15 @@ def test_differing_reports_of_one_address_in_one_poll_fill_no_task(spark):
     ]
     others = [report(NOON + 60 * (n // 100), icao24=f"a{n % 100}") for n in range(half)]
     before = report(NOON - 600, icao24="000000", baro_altitude=9000.0)
-    alerts = detect_anomalies(states(spark, rng.sample([before, *crowd, *others], 2 * half + 1)))
-    assert 0 < most_rows_in_a_task(alerts) < 2 * half / 4
+    rows = states(spark, rng.sample([before, *crowd, *others], 2 * half + 1))
+    assert 0 < most_rows_in_a_task(detect_anomalies, rows) < 2 * half / 4
     drops = [
         ("RAPID_ALTITUDE_DROP", row["longitude"])
         for earlier, row in pairwise([before, *crowd])
         if earlier["baro_altitude"] - row["baro_altitude"] > 500
     ]
-    assert values(alerts, "anomaly_type", "longitude") == [*drops, ("SIGNAL_GAP", 0)]
+    alerts = values(detect_anomalies(rows), "anomaly_type", "longitude")
+    assert alerts == [*drops, ("SIGNAL_GAP", 0)]
 
 
 def test_planning_the_anomaly_rules_reads_no_row(spark):
