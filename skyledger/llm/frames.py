@@ -42,6 +42,15 @@ def stable_sample(rows: DataFrame, key: Column, limit: int) -> DataFrame:
     return likely.distinct().orderBy(draw).limit(limit)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate that has one row per key, even if one key has most of them.
+
+    Adaptive execution cannot split a key in a stage that also finishes the aggregate, so that is
+    written out first.
+    """
+    return rows.join(write_out(summary), key, how)
+
+
 def add_total_before(
     rows: DataFrame, name: str, amount: Column, group: Column, bucket: Column, order: Column
 ) -> DataFrame:
@@ -63,6 +72,13 @@ def add_total_before(
     return rows.join(offsets, place).withColumn(name, total).drop(place, offset)
 
 
+def add_position(rows: DataFrame, name: str, order: Column) -> DataFrame:
+    """Number all rows from 0 in a given order, without bringing them into one task."""
+    part = spare_name(rows, "part")
+    ranged = write_out(rows.repartitionByRange(order).withColumn(part, F.spark_partition_id()))
+    return add_total_before(ranged, name, F.lit(1), F.lit(0), F.col(part), order).drop(part)
+
+
 def match_in_passes(
     rows: DataFrame,
     patterns: DataFrame,

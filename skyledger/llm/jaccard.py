@@ -10,18 +10,19 @@
 Words lie between ASCII white space, with A-Z lower-cased. Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
 from skyledger.llm.batches import utf8_values
-from skyledger.llm.frames import spare_name
+from skyledger.llm.frames import join_summary, spare_name
 from skyledger.llm.parity import (
     BAND_MASK,
     bit_sketch,
@@ -32,7 +33,7 @@ from skyledger.llm.parity import (
     shingle_set,
 )
 from skyledger.operators.graph import connected_components
-from skyledger.runtime import broadcast_if_small, setting, write_out
+from skyledger.runtime import broadcast_if_small, setting, without_working_tables, write_out
 
 _BAND = pa.struct({"band": pa.int64(), "spare": pa.int64(), "keys": pa.list_(pa.int64())})
 _PROFILE = pa.struct({"size": pa.int64(), "fingerprint": pa.binary(), "bands": pa.list_(_BAND)})
@@ -65,6 +66,7 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
+@without_working_tables
 def near_duplicate_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -91,11 +93,12 @@ def near_duplicate_groups(
     bridges = _attach(join.links_across(groups), groups).select("left_group", "right_group")
     merged = connected_components(groups.toDF("id", "node"), bridges.toDF("source", "target"))
     least = merged.groupBy("component").agg(F.min("id").alias("component_id"))
-    labelled = join.profiles.join(merged.join(least, "component"), "id", "left")
+    labelled = join.profiles.join(join_summary(merged, least, "component"), "id", "left")
     named = F.col("id").alias(id_column), F.col("size").alias("n_shingles")
     return labelled.select(*named, "component_id")
 
 
+@without_working_tables
 def similar_pairs(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -148,8 +151,8 @@ class _SketchJoin:
         texts = texts.toDF("id", "text")
         self.profiles = _describe(texts, _PROFILE, _profile, similarity)
         usable = self.profiles.where("id IS NOT NULL AND size > 0")
-        firsts = write_out(usable.groupBy("fingerprint").agg(F.min("id").alias("left_id")))
-        members = usable.join(firsts, "fingerprint")
+        firsts = usable.groupBy("fingerprint").agg(F.min("id").alias("left_id"))
+        members = join_summary(usable, firsts, "fingerprint")
         copies = members.where("left_id < id").select("left_id", F.col("id").alias("right_id"))
         self.copies = copies.distinct()
         self.buckets = _buckets(usable, representatives=members.where("left_id = id"))
@@ -181,7 +184,7 @@ class _SketchJoin:
                 F.max(F.struct("count", "group"))["group"].alias("largest"),
             )
         )
-        members = write_out(members.join(shapes.where("outsiders > 0"), "key"))
+        members = write_out(join_summary(members, shapes.where("outsiders > 0"), "key"))
         is_small = F.col("outsiders") <= self.similarity.joined_pairs / F.col("members")
         pairs = _joined_pairs(members.where(is_small)).union(self._tiled(members.where(~is_small)))
         ordered = pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).distinct()
@@ -195,7 +198,7 @@ class _SketchJoin:
         )
         members = members.join(self.sets.drop("shingles"), "id")
 
-        def side(sets: DataFrame, row: Column, column: Column):
+        def side(sets: DataFrame, row: Column, column: Column) -> GroupedData:
             placed = sets.withColumn("row", row).withColumn("column", column)
             tile = ["key", "row", "column"]
             return placed.select(*tile, "id", "group", "size", "sketch").groupBy(*tile)
@@ -251,7 +254,12 @@ def _whole_set(shingles: np.ndarray, _: Fraction) -> tuple:
     return len(shingles), bit_sketch(shingles), shingles.view(np.int64)
 
 
-def _describe(texts: DataFrame, layout: pa.StructType, fields, similarity: Similarity) -> DataFrame:
+def _describe(
+    texts: DataFrame,
+    layout: pa.StructType,
+    fields: Callable[[np.ndarray, Fraction], tuple],
+    similarity: Similarity,
+) -> DataFrame:
     """Write out the id of each text, and the ``fields`` of its shingle set."""
     width, ratio = similarity.width, similarity.ratio
 
@@ -284,7 +292,7 @@ def _buckets(profiles: DataFrame, representatives: DataFrame) -> DataFrame:
         .select("key", "id")
     )
     leaders = kept.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    return write_out(kept.join(leaders.where("leader < last").drop("last"), "key"))
+    return write_out(join_summary(kept, leaders.where("leader < last").drop("last"), "key"))
 
 
 def _attach(pairs: DataFrame, facts: DataFrame) -> DataFrame:

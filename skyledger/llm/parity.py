@@ -36,7 +36,9 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return shingles[_run_starts(shingles)]
 
 
-def max_difference(size, other_size, threshold: Fraction):
+def max_difference(
+    size: int | np.ndarray, other_size: int, threshold: Fraction
+) -> int | np.ndarray:
     """The largest symmetric difference at which sets of these sizes are still similar."""
     shared, whole = threshold.as_integer_ratio()
     return (size + other_size) * (whole - shared) // (whole + shared)

@@ -4,11 +4,12 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embed
 ``<name>.parquet``. Where SQL can state a result, the DuckDB statement stands beside the query.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import class_lm, jaccard, mixing, mtree, sharding, toxicity, warc
 from skyledger.llm.decontamination import find_contamination
+from skyledger.llm.frames import add_position
 from skyledger.llm.html_extraction import bootstrap_extractor, extract_main_text
 from skyledger.llm.url_filter import ALLOW, BLOCK, judge_urls
 from skyledger.runtime import local_rows, scratch_folder
@@ -37,9 +38,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 def rotating_recipe(docs: DataFrame) -> mixing.Recipe:
     """A mix as large as the corpus, in which the sources, by name, weigh 1, 2, 3, 1, 2, 3..."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weights = docs.select("source").distinct().withColumn("weight", position % 3 + 1.0)
-    text = F.col("text")
+    sources = add_position(docs.select("source").distinct(), "position", F.asc_nulls_last("source"))
+    weights, text = sources.withColumn("weight", F.col("position") % 3 + 1.0), F.col("text")
     return mixing.Recipe(weights, mixing.word_count(text), mixing.prose_quality(text))
 
 

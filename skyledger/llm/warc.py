@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from skyledger.llm.batches import batched_by_size, utf8_values
-from skyledger.llm.frames import spare_name
+from skyledger.llm.frames import join_summary, spare_name
 from skyledger.llm.warc_format import (
     RECORD,
     RESPONSE,
@@ -123,12 +123,9 @@ def read_pages(selection: DataFrame, index: DataFrame) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to_record"))
         .agg(F.min(F.struct(*_LOCATION)).alias("location"))
     )
-    revisits = (
-        read(REVISIT)
-        .select(F.struct(*page).alias("revisit"), "record.refers_to_record")
-        .join(originals, "refers_to_record", "left")
-    )
-    resolved = read_records(revisits.select("revisit", "location.*"))
+    revisits = read(REVISIT).select(F.struct(*page).alias("revisit"), "record.refers_to_record")
+    located = join_summary(revisits, originals, "refers_to_record", "left")
+    resolved = read_records(located.select("revisit", "location.*"))
     responses = read(RESPONSE).select(*page, no_page, "record.payload")
     return responses.union(resolved.select("revisit.*", "record.page_id", "record.payload"))
 
@@ -162,13 +159,13 @@ def coalesce_ranges(spans: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """The ``original`` page of each page id and digest that repeats an earlier payload."""
     large = pages.where(F.length("payload") >= min_bytes)
-    digests = write_out(large.select("page_id", "digest"))
+    digests = write_out(large.select("page_id", "digest").distinct())
     repeated = (
         digests.groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.max("page_id").alias("last"))
         .where("original < last")
     )
-    return digests.join(repeated, "digest").where("original < page_id").drop("last").distinct()
+    return join_summary(digests, repeated.drop("last"), "digest").where("original < page_id")
 
 
 def _open_store(location: str) -> tuple[FileSystem, str]:
