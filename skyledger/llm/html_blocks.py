@@ -78,6 +78,10 @@ class Element:
     is_hidden: bool = False
     label: bool = False
 
+    def holds(self, block_number: int) -> bool:
+        """Whether a block of the page lies inside this element."""
+        return self.first <= block_number < self.end
+
 
 @dataclass
 class Block:

@@ -35,7 +35,7 @@ def label_by_markup(pages: DataFrame, html_column: str = "html") -> DataFrame:
     return _label(pages, html_column, _declared_article)
 
 
-def layout_pages(spark: SparkSession, count: int = 1500) -> DataFrame:
+def layout_pages(spark: SparkSession, count: int = 2000) -> DataFrame:
     """The built-in labelled pages."""
 
     @F.arrow_udf("string")
@@ -46,7 +46,7 @@ def layout_pages(spark: SparkSession, count: int = 1500) -> DataFrame:
 
 
 def train_extractor(
-    labelled: DataFrame, max_pages: int = 2000, max_page_blocks: int = 500
+    labelled: DataFrame, max_pages: int = 2500, max_page_blocks: int = 500
 ) -> ChainModel:
     """Fit the model to a reproducible sample of labelled pages.
 
@@ -124,6 +124,6 @@ def _declared_article(blocks: list[Block]) -> list[bool] | None:
     def is_main(number: int, block: Block) -> bool:
         inner = {role for role, at in block.element.roles.items() if at.depth > article.depth}
         is_prose = inner <= CONTENT_ROLES and block.link_share < 0.8
-        return article.first <= number < article.end and (is_prose or block.element.tag == "h1")
+        return article.holds(number) and (is_prose or block.element.tag == "h1")
 
     return [is_main(number, block) for number, block in enumerate(blocks)]

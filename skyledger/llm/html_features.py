@@ -3,65 +3,92 @@
 import re
 from collections import Counter
 from collections.abc import Set
+from dataclasses import dataclass
 
 from skyledger.llm.crf import Item
 from skyledger.llm.html_blocks import CONTENT_ROLES, Block, Element
 
 # How a block is linked to the one before it.
-FIRST, SIBLINGS, NESTED, COUSINS, APART = range(LINK_KINDS := 5)
+FIRST, SIBLINGS, NESTED, COUSINS, APART, EDGE_OF_STORY = range(LINK_KINDS := 6)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that format running text rather than divide the page.
-_TEXT_ELEMENTS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
+_TEXT_ELEMENTS = HEADINGS.union("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 _STOCK_PHRASE = re.compile(
     "©|cookie|rights reserved|subscribe|newsletter|advertis|sponsor|sign up|log in|comment|reply"
     "|related|read more|share|privacy"
 )
 
 
+@dataclass(frozen=True)
+class _Outline:
+    """The landmarks of a page.
+
+    ``headline`` is the number of a block. ``story`` is the smallest element around it and the first
+    running text after it, and ``opening`` the box of that text. ``densest`` is the box with the
+    most text, and stands in for both on a page without headline. ``frame`` holds the elements whose
+    role says nothing, and ``declared`` the content roles that the page uses.
+    """
+
+    headline: int | None
+    story: Element
+    opening: Element
+    densest: Element
+    frame: Set[Element]
+    declared: list[str]
+
+
 def describe_blocks(title: str, blocks: list[Block]) -> list[Item]:
     """The features of each block, and the kind of its link to the block before it."""
     if not blocks:
         return []
-    headline = _find_headline(title, blocks)
-    frame = _frame_roles(blocks, headline)
-    story, densest = _story_scope(blocks, headline, frame), _densest_box(blocks, frame)
-    declared = sorted({role for block in blocks for role in block.element.roles} & CONTENT_ROLES)
-    agree = story and story.first <= densest.first and densest.end <= story.end
-
-    chain, previous = [], None
-    for number, block in enumerate(blocks):
-        element, box = block.element, _box_of(block.element)
-        in_story = story is not None and story.first <= number < story.end
-        in_densest = densest.first <= number < densest.end
-        side = "none" if headline is None else (number > headline) - (number < headline)
-        place = f"{in_story},{in_densest},{agree}"
-        likeness = (box.names == densest.names) if box.names else box.tag
-        features = [
-            f"tag={element.tag}",
-            f"parent={element.parent and element.parent.tag}",
-            f"place={place},{side}",
-            f"own box={box is story},{box is densest},{element is box}",
-            f"box size={place},{min(box.end - box.first, 5)}",
-            f"page size={min(len(blocks), 4)}",
-            f"tag in place={element.tag},{place}",
-            f"styled as densest={likeness},{box.depth == densest.depth},{side}",
-            *_text_features(block),
-            *(f"name={name}" for name in box.names[:8]),
-            *(f"outside={role}" for role in declared if role not in element.roles),
-        ]
-        is_marked = False
-        for role, ancestor in element.roles.items():
-            features.append(f"under={ancestor.tag}")
-            if role in CONTENT_ROLES or ancestor not in frame:
-                features.append(f"role={role}")
-                is_marked |= role not in CONTENT_ROLES
-        features += [f"marked={is_marked}", f"marked={is_marked},{place}"]
-        chain.append((features, _link(previous, box)))
+    boxes = _boxes(blocks)
+    outline, chain, previous = _outline(title, blocks, boxes), [], None
+    for number, (block, box) in enumerate(zip(blocks, boxes)):
+        features = _text_features(block) + _markup_features(number, block, box, outline)
+        is_edge = number in (outline.story.first, outline.story.end)
+        link = EDGE_OF_STORY if is_edge else _link(previous, box)
+        chain.append(([*features, f"page size={min(len(blocks), 4)}"], link))
         previous = box
     return chain
 
 
+def _markup_features(number: int, block: Block, box: Element, outline: _Outline) -> list[str]:
+    element, headline = block.element, outline.headline
+    story, densest = outline.story, outline.densest
+    side = "none" if headline is None else (number > headline) - (number < headline)
+    agreement = "no headline" if headline is None else story.holds(densest.first)
+    place = f"{story.holds(number)},{densest.holds(number)},{agreement}"
+    is_plain = _is_plain(block, outline.frame)
+    features = [
+        f"tag={element.tag},{element is box}",
+        f"tag={element.tag},{element is box},{place}",
+        f"parent={element.parent and element.parent.tag},{element is box},{story.holds(number)}",
+        f"place={place},{side}",
+        f"plain={is_plain}",
+        f"plain={is_plain},{place}",
+        f"own box={box is story},{box is densest},{element is box}",
+        f"box size={place},{min(box.end - box.first, 5)}",
+        f"like densest={_likeness(box, densest)},{side}",
+        f"like opening={_likeness(box, outline.opening)},{place}",
+        *(f"name={name}" for name in box.names[:8]),
+        *(f"outside={role}" for role in outline.declared if role not in element.roles),
+    ]
+    for role, ancestor in element.roles.items():
+        features.append(f"under={ancestor.tag}")
+        if role in CONTENT_ROLES or ancestor not in outline.frame:
+            features.append(f"role={role}")
+    return features
+
+
+def _likeness(box: Element, other: Element) -> str:
+    if box is other:
+        return "same"
+    if (box.tag, box.names, box.depth) != (other.tag, other.names, other.depth):
+        return "unlike"
+    return "same class" if box.names else "same tag"
+
+
 def _text_features(block: Block) -> list[str]:
     text, length = block.text, min(len(block.text).bit_length(), 10)
     links = int(4 * block.link_share + 0.9)
@@ -72,10 +99,24 @@ def _text_features(block: Block) -> list[str]:
     return features
 
 
+def _boxes(blocks: list[Block]) -> list[Element]:
+    """The division of the page that each block belongs to. A table of short cells is just text."""
+    tables = [_table_of(block.element) if len(block.text) < 128 else None for block in blocks]
+    cells = Counter(filter(None, tables))
+    around = {table: table.parent for table in cells if cells[table] == table.end - table.first}
+    return [_box_of(around.get(table, block.element)) for block, table in zip(blocks, tables)]
+
+
+def _table_of(element: Element) -> Element | None:
+    for tags in (("td", "th", "caption"), ("tr",), ("thead", "tbody", "tfoot")):
+        if element.tag in tags:
+            element = element.parent
+    return element if element.tag == "table" else None
+
+
 def _box_of(element: Element) -> Element:
-    """The division of the page that an element's text belongs to."""
     for _ in range(8):
-        if element.tag not in _TEXT_ELEMENTS:
+        if element.tag not in _TEXT_ELEMENTS or element.roles is not element.parent.roles:
             break
         element = element.parent
     return element
@@ -97,10 +138,11 @@ def _find_headline(title: str, blocks: list[Block]) -> int | None:
     def merit(number: int) -> float:
         block = blocks[number]
         roles = block.element.roles.keys()
-        echoes_title = bool(title) and (block.text in title or title in block.text)
+        share = len(block.text) / max(len(title), 1)
+        echoes_title = bool(title) and share > 0.1 and (block.text in title or title in block.text)
         return (
             {"h1": 2, "h2": 1}.get(block.element.tag, 0)
-            + 2 * echoes_title * min(1.0, 2 * len(block.text) / max(len(title), 1))
+            + 2 * echoes_title * min(1.0, 2 * share)
             + (0.9 if roles & CONTENT_ROLES else -1.5 * ("header" in roles))
             - 0.9 * len(roles - CONTENT_ROLES - {"header"})
             - block.link_share / 2
@@ -125,27 +167,29 @@ def _is_plain(block: Block, frame: Set[Element]) -> bool:
     return all(role in CONTENT_ROLES or element in frame for role, element in roles)
 
 
-def _story_scope(blocks: list[Block], headline: int | None, frame: Set[Element]) -> Element | None:
-    """The smallest element around the headline and the first running text after it."""
-    if headline is None:
-        return None
-    following = (
-        number
-        for number in range(headline + 1, len(blocks))
-        if blocks[number].link_share < 0.5
-        and blocks[number].element.tag not in HEADINGS
-        and _is_plain(blocks[number], frame)
-    )
-    opening, scope = next(following, headline), _box_of(blocks[headline].element)
-    while scope.end <= opening:
-        scope = scope.parent
-    return scope
-
-
-def _densest_box(blocks: list[Block], frame: Set[Element]) -> Element:
+def _outline(title: str, blocks: list[Block], boxes: list[Element]) -> _Outline:
+    headline = _find_headline(title, blocks)
+    frame = _frame_roles(blocks, headline)
+    plain = [number for number, block in enumerate(blocks) if _is_plain(block, frame)]
+    declared = {role for number in plain for role in blocks[number].element.roles} & CONTENT_ROLES
+    story = opening = densest = _densest_box(blocks, boxes, frame)
+    if headline is not None:
+        running_text = (
+            number
+            for number in plain
+            if blocks[number].link_share < 0.5 and blocks[number].element.tag not in HEADINGS
+        )
+        first = next((number for number in running_text if number > headline), headline)
+        story, opening = boxes[headline], boxes[first]
+        while not story.holds(first):
+            story = story.parent
+    return _Outline(headline, story, opening, densest, frame, sorted(declared))
+
+
+def _densest_box(blocks: list[Block], boxes: list[Element], frame: Set[Element]) -> Element:
     """The division that directly holds the most text outside links and marked boilerplate."""
     amounts = Counter()
-    for block in blocks:
+    for block, box in zip(blocks, boxes):
         trust = 1.0 if _is_plain(block, frame) else 0.001
-        amounts[_box_of(block.element)] += trust * len(block.text) * (1 - block.link_share)
+        amounts[box] += trust * len(block.text) * (1 - block.link_share)
     return max(amounts, key=amounts.get)

@@ -1,7 +1,7 @@
 """The built-in training pages of the extraction model.
 
 They teach it the ways in which sites wrap an article: with semantic tags, with telling class names,
-with meaningless ones, or in a table. Their words are filler, since the model looks at the shape of
+with idle ones or none, or in a table. Their words are filler, since the model looks at the shape of
 a text and not at its subject. Each page marks its main text as an annotator would.
 """
 
@@ -37,13 +37,16 @@ class _Layout:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         # How often a part of this page has a semantic tag, and otherwise a telling name.
-        self.tagged, self.named = self.random.choice([(1, 1), (1, 0), (0, 1), (0.5, 0.6), (0, 0)])
+        styles = [(1, 1), (1, 0), (0, 1), (0.5, 0.6), (0, 0), (0, 0)]
+        self.tagged, self.named = self.random.choice(styles)
+        self.idle_names = self.random.choice([ascii_lowercase, "c", [""]])
         self.headline = self.words(3, 10)
 
     def page(self) -> str:
         site = self.words(1, 2)
         title = self.random.choice([self.headline, f"{self.headline} | {site}", site])
-        article = self.main_text("div", self.prose()) if self.chance(0.03) else self.article()
+        note = self.main_text("div", self.prose())
+        article = self.random.choices([self.article(), note, ""], [96, 3, 1])[0]
         body = article if self.chance(0.08) else self.site_around(article, site)
         return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
 
@@ -56,7 +59,8 @@ class _Layout:
         left, right = self.some(0.3, self.sidebar), self.some(0.3, self.sidebar, self.comments)
         middle = left + centre + right
         if self.chance(0.12):
-            middle = f"<table><tr><td>{left}<td>{centre}<td>{right or self.blurb()}</table>"
+            beside = right or self.blurb()
+            middle = f"<table><tr><td>{left}<td>{article}<td>{beside}<tr><td>{below}</table>"
         body = top + middle + self.some(0.85, self.footer) + self.some(0.2, self.notice)
         if self.chance(0.3):
             wrapper = self.random.choice(["page", "wrap", "has-sidebar", "with-ads", "content"])
@@ -65,10 +69,11 @@ class _Layout:
 
     def article(self) -> str:
         tag = self.random.choice(["h1"] * 12 + ["h2", "h2", "div"])
-        head = self.main_text(tag, self.headline) if self.chance(0.85) else ""
+        head = self.main_text(tag, self.headline) if self.chance(0.75) else ""
         if self.chance(0.1):
             lines = "<br><br>".join(self.prose() for _ in range(self.random.randint(2, 5)))
-            return self.main_text(self.random.choice(["div", "td"]), head + lines)
+            tag = self.random.choice(["div", "td"])
+            return self.main_text(tag, head + lines, self.random.choice(self.idle_names))
         if self.named and self.chance(0.3):
             head += f'<div class="byline">{self.words(2, 6)}</div>'
         if self.chance(0.2):
@@ -77,7 +82,7 @@ class _Layout:
         body += self.some(0.12, self.share, self.footer, self.comments, self.sidebar, self.form)
         role = self.random.choice(["article", "article", "main"])
         forms = [self.part(role, head + body), head + self.part(role, body), head + body]
-        return self.random.choices(forms, [16, 2, 1])[0]
+        return self.random.choices(forms, [14, 2, 2])[0]
 
     def sections(self) -> str:
         paragraph = self.random.choice(["p"] * 6 + ["div"])
@@ -87,7 +92,7 @@ class _Layout:
         if count == 1 and self.chance(0.7):
             return passages[0]
         tag = self.random.choice(["div", "section"])
-        name = self.random.choice(["text", "entry-content"]) if self.named else self.word()
+        name = self.random.choice(["text", "entry-content"] if self.named else self.idle_names)
         boxes = (f'<{tag} class="{name}">{passage}</{tag}>' for passage in passages)
         return "".join(box + self.some(0.2, self.advert) for box in boxes)
 
@@ -164,13 +169,14 @@ class _Layout:
     def part(self, role: str, content: str) -> str:
         if role in _SEMANTIC_TAGS and self.chance(self.tagged):
             return f"<{_SEMANTIC_TAGS[role]}>{content}</{_SEMANTIC_TAGS[role]}>"
-        names = ROLE_WORDS[role].split() if self.chance(self.named) else [self.word()]
-        may_be_paragraph = len(names) > 1 and "<" not in content
-        tag = self.random.choice(["div", "div", "p" if may_be_paragraph else "section"])
-        return f'<{tag} class="{self.random.choice(names)}">{content}</{tag}>'
-
-    def main_text(self, tag: str, content: str) -> str:
-        return f'<{tag} {LABEL_ATTRIBUTE}="true">{content}</{tag}>'
+        is_named = self.chance(self.named)
+        name = self.random.choice(ROLE_WORDS[role].split() if is_named else self.idle_names)
+        may_be_paragraph = is_named and "<" not in content
+        tag = self.random.choice(["div"] * 4 + ["p" if may_be_paragraph else "section"])
+        return f'<{tag} class="{name}">{content}</{tag}>'
+
+    def main_text(self, tag: str, content: str, name: str = "") -> str:
+        return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="true">{content}</{tag}>'
 
     def heading(self, role: str) -> str:
         tag = self.random.choice(["h2", "h3", "h4"])

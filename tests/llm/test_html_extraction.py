@@ -123,7 +123,8 @@ def test_held_out_layouts_are_labelled_well(model):
 def test_odd_pages(spark, model):
     endless = "<article><h1>Title</h1>" + f"<p>{FIRST}" * 20_000
     deep = "<div>" * 20_000 + STORY
-    htmls = [None, "", "<br>", STORY, STORY, endless, deep, FIRST]
+    no_article = f"<nav>{LINKS}</nav><div class=ad>{NOISE}</div><footer>{NOISE}</footer>"
+    htmls = [None, "", no_article, STORY, STORY, endless, deep, FIRST]
     rows = [(number, page, "replaced") for number, page in enumerate(htmls)]
     pages = table(spark, rows, "n int, html string, text string")
     story = f"{TITLE}\n{FIRST}\n{SECOND}"
