@@ -73,7 +73,8 @@ def write_archive(
     gives an empty index.
 
     Every attempt of a task writes files under names of its own, and Spark commits the index rows
-    of exactly one attempt. What a lost executor leaves behind is thus not in the index.
+    of exactly one attempt. What a lost executor leaves behind is thus not in the index, and the
+    file that it was writing still ends in ``.open``.
     """
     spark = pages.sparkSession
     pages = pages.select(
@@ -191,8 +192,9 @@ def _write_files(
     )
     for first_page in pages:
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
+        unfinished = f"{path}/{name}.open"
         store.create_dir(path)
-        with store.open_output_stream(f"{path}/{name}", None, buffer_size=1 << 20) as archive:
+        with store.open_output_stream(unfinished, None, buffer_size=1 << 20) as archive:
             for page, payload in chain([first_page], pages):
                 fields = describe_page(**page)
                 length = archive.write(encode_record(fields, payload, date, compression_level))
@@ -200,6 +202,7 @@ def _write_files(
                 offset += length
                 if offset >= max_file_bytes:
                     break
+        store.move(unfinished, f"{path}/{name}")
 
 
 def _scan_files(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
