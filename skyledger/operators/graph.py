@@ -69,20 +69,16 @@ def _relabel(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
 def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``start``, every ``node`` that directed edges lead to and the fewest ``hops``.
 
-    A breadth-first search from all starts at once; only newly reached nodes are expanded.
+    A breadth-first search from all starts at once. Each pass stores only the newly reached nodes.
     """
     itself = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("hops"))
-    reached = materialize(itself)
-    for hops in count():
-        frontier = reached.where(F.col("hops") == hops)
-        if frontier.isEmpty():
-            return reached
+    reached = frontier = write_out(itself.distinct())
+    while not frontier.isEmpty():
         onward = frontier.join(edges, F.col("node") == F.col("source"))
-        reached = materialize(
-            reached.union(onward.select("start", "target", F.col("hops") + 1))
-            .groupBy("start", "node")
-            .agg(F.min("hops").alias("hops"))
-        )
+        steps = onward.select("start", "target", F.col("hops") + 1).toDF(*itself.columns)
+        frontier = write_out(steps.distinct().join(reached, ["start", "node"], "left_anti"))
+        reached = reached.union(frontier)
+    return reached
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
