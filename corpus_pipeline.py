@@ -4,15 +4,17 @@ Each stage takes the documents that the one before it kept, and a data folder wi
 it learns from or compares with. Results pass from stage to stage as Parquet in the shared folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.decontamination import drop_contaminated
 from skyledger.llm.jaccard import drop_near_duplicates
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.queries import SHARD_COUNT, read_table, rotating_recipe, toxicity_model
-from skyledger.llm.sharding import assign_shards
+from skyledger.llm.sharding import assign_shards, write_shards
 from skyledger.llm.toxicity import drop_toxic
-from skyledger.runtime import write_out
+from skyledger.runtime import build_session, write_out
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_out(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write a folder per shard."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
