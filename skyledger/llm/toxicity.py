@@ -80,7 +80,7 @@ def train_toxicity(
     verdicts = labels.select(id_column, F.col(label_column).cast("boolean")).toDF("id", "toxic")
     examples = write_out(_examples(texts, verdicts, max_examples))
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    chosen = _telling_cues(examples, toxic, clean).limit(max_cues).collect()
+    chosen = _without_idle_stems(_telling_cues(examples, toxic, clean).limit(max_cues).collect())
     numbers = {row.cue: number for number, row in enumerate(chosen)}
     swaps = {term: set(terms) - {term} for terms in identity_terms for term in terms}
 
@@ -160,6 +160,16 @@ def _telling_cues(examples: DataFrame, toxic: int, clean: int) -> DataFrame:
     )
 
 
+def _without_idle_stems(chosen: list[Row]) -> list[Row]:
+    """Drop each beginning that is in no more toxic texts than a longer one.
+
+    If "mor" was only ever seen in "moron", that is no reason to suspect "more" and "morning".
+    """
+    stems = [row for row in chosen if row.cue.endswith("*")]
+    explained = {(row.cue[:-2] + "*", row.toxic) for row in stems}
+    return [row for row in chosen if (row.cue, row.toxic) not in explained]
+
+
 def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for is_toxic in (True, False):

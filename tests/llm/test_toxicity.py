@@ -45,6 +45,15 @@ def test_pairing_clears_neutral_mentions_and_keeps_the_insults(spark):
     assert min(paired.score("Hindus are vermin."), paired.score("Muslims are filth.")) >= 0.7
 
 
+def test_a_word_that_merely_begins_like_an_insult_is_clean(spark):
+    endings = ["moron", "cooking", "singing", "trash", "reading", "walking"]
+    texts = [f"{' '.join(prose(number, 5, 50))} {endings[number % 6]}" for number in range(240)]
+    labels = table(spark, [(n, int(n % 3 == 0)) for n in range(240)], "doc_id long, toxic int")
+    model = train_toxicity(documents(spark, texts), labels)
+    assert model.score("More trains travel in the morning.") < 0.1
+    assert min(model.score("What trash!"), model.score("They are morons.")) >= 0.7
+
+
 def test_odd_training_rows_count_once_or_not_at_all(spark):
     texts = [(0, "a"), (0, "a"), (1, "a"), (2, None), (None, "b"), (3, "c"), (4, "d")]
     labels = [(0, 0), (0, 1), (1, 0), (2, 0), (None, 1), (3, None), (4, 0), (9, 1)]
