@@ -6,19 +6,20 @@ reads each document once. Matches are mapped back to offsets in the original tex
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from skyledger.llm.batches import utf8_values
-from skyledger.llm.frames import match_in_passes
+from skyledger.llm.automaton import Matches, WindowAutomaton, word_counts
+from skyledger.llm.batches import text_chunks, utf8_values
+from skyledger.llm.frames import Matcher, add_fields, match_in_passes, spare_name
 
+_SCAN_BYTES = 2 << 20
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
 
@@ -39,7 +40,7 @@ def find_contamination(
     text_column: str = "text",
     item_id_column: str = "item_id",
     item_text_columns: Sequence[str] = ("text",),
-    max_automaton_chars: int = 500_000,
+    max_automaton_chars: int = 8_000_000,
 ) -> DataFrame:
     """Add to each document what it shares with the benchmark.
 
@@ -51,7 +52,7 @@ def find_contamination(
     A null text has no words, on either side. An item without id is named by the empty string,
     repeated items count once, and an empty benchmark hits nothing.
 
-    An automaton needs about 400 bytes per character of the benchmark. One of more than
+    An automaton needs about 25 bytes per character of the benchmark. One of more than
     ``max_automaton_chars`` takes several automata and a scan for each, with the same result.
     """
     if window < 1:
@@ -60,20 +61,23 @@ def find_contamination(
         F.coalesce(F.col(item_id_column).cast("string"), F.lit("")).alias("item"),
         F.explode(F.array(*item_text_columns)).alias("passage"),
     ).where(F.col("passage") != "")
+    text, finding = F.col(text_column).cast("string"), from_arrow_type(_FINDING)
 
-    def matcher(part: list[Row], earlier: Column) -> Column:
-        automaton = docs.sparkSession.sparkContext.broadcast(_build_automaton(part, window))
+    def search(part: list[Row], earlier: Column) -> Column:
+        passages = _words(row.passage.encode(errors="replace") for row in part)
+        scanner = WindowAutomaton(passages, window), [row.item for row in part]
+        shared = docs.sparkSession.sparkContext.broadcast(scanner)
 
-        @F.arrow_udf(from_arrow_type(_FINDING))
-        def scan(texts: pa.Array, findings: pa.Array) -> pa.Array:
-            rows = zip(utf8_values(texts), findings.to_pylist())
-            return pa.array([_scan(automaton.value, *row) for row in rows], _FINDING)
+        @F.arrow_udf(finding)
+        def scan(texts: pa.Array, hits: pa.Array) -> pa.Array:
+            return pa.array(_scan(*shared.value, texts, hits), _FINDING)
 
-        return scan(F.col(text_column).cast("string"), earlier)
+        return scan(text, earlier)
 
-    nothing = F.lit(None).cast(from_arrow_type(_FINDING))
-    size = F.length("item") + F.length("passage")
-    return match_in_passes(docs, items, size, max_automaton_chars, matcher, nothing)
+    matcher = Matcher(text, search, finding, lambda found: found["n_hit"] > 0)
+    found, size = spare_name(docs, "found"), F.length("item") + F.length("passage")
+    matched = match_in_passes(docs, found, matcher, items, size, max_automaton_chars)
+    return add_fields(matched, F.col(found)).drop(found)
 
 
 def drop_contaminated(
@@ -85,52 +89,48 @@ def drop_contaminated(
     return found.where(F.col("n_hit") == 0).select("row.*")
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
-
-
-def _spell(words: list[bytes]) -> bytes:
-    """With a space on both sides of every word, only whole words can match."""
-    return b" %b " % b" ".join(words)
-
-
-def _build_automaton(items: list[Row], window: int) -> ahocorasick.Automaton:
-    owners = defaultdict(set)
-    for item, passage in items:
-        if words := _words(passage.encode(errors="replace")):
-            length = min(window, len(words))
-            for start in range(len(words) - length + 1):
-                owners[_spell(words[start : start + length]), length].add(item)
-    automaton = ahocorasick.Automaton()
-    for (spelled, length), owner_ids in owners.items():
-        automaton.add_word(spelled.decode("latin-1"), (length, frozenset(owner_ids)))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
-    words = _words(text)
-    finding = earlier or {"n_words": len(words), "n_hit": 0, "items": [], "spans": []}
-    spelled = _spell(words)
-    matches = list(automaton.iter(spelled.decode("latin-1"))) if len(automaton) else []
-    if not matches:
-        return finding
-
-    # A match ends on a space, and the n-th space follows the n-th word.
-    spaces = np.flatnonzero(np.frombuffer(spelled, np.uint8) == 0x20)
-    stops = np.searchsorted(spaces, [end for end, _ in matches])
-    firsts = stops - [length for _, (length, _) in matches]
-    original = text.decode(errors="replace")
-    places = np.fromiter((word.span() for word in _WORD.finditer(original)), (np.int64, 2))
-    spans = _merge(
-        [(span["start"], span["end"]) for span in finding["spans"]]
-        + list(zip(places[firsts, 0].tolist(), places[stops - 1, 1].tolist()))
-    )
-    owners = {owner_ids for _, (_, owner_ids) in matches}
+def _words(texts: Iterable[bytes]) -> pa.ListArray:
+    """The normalised words of each text, or null if it has none."""
+    spaced = [text.translate(_NORMAL_BYTES).strip() or None for text in texts]
+    return pc.ascii_split_whitespace(pa.array(spaced, pa.large_binary()).view(pa.large_string()))
+
+
+def _scan(
+    automaton: WindowAutomaton, item_ids: list[str], texts: pa.Array, earlier_hits: pa.Array
+) -> Iterator[dict]:
+    for chunk in text_chunks(texts, _SCAN_BYTES):
+        originals = list(utf8_values(texts[chunk]))
+        words = _words(originals)
+        matches = dict(automaton.scan(words))
+        rows = zip(originals, word_counts(words).tolist(), earlier_hits[chunk].to_pylist())
+        for number, (original, n_words, hits) in enumerate(rows):
+            if number not in matches and not hits:
+                yield {"n_words": n_words, "n_hit": 0, "items": [], "spans": []}
+                continue
+            places, hits = _word_places(original), hits or []
+            if found := matches.get(number):
+                items = [item_ids[passage] for passage in automaton.passages_of(found)]
+                hits.append({"items": items, "spans": _spans(found, places)})
+            yield _combined(hits, places)
+
+
+def _word_places(text: bytes) -> np.ndarray:
+    """Where each word starts and ends in the original text."""
+    words = _WORD.finditer(text.decode(errors="replace"))
+    return np.fromiter((word.span() for word in words), (np.int64, 2))
+
+
+def _spans(matches: Matches, places: np.ndarray) -> Iterator[dict]:
+    starts, ends = places[matches.starts, 0].tolist(), places[matches.stops - 1, 1].tolist()
+    return ({"start": start, "end": end} for start, end in zip(starts, ends))
+
+
+def _combined(hits: list[dict], places: np.ndarray) -> dict:
+    spans = _merge([(span["start"], span["end"]) for hit in hits for span in hit["spans"]])
     return {
-        "n_words": len(words),
+        "n_words": len(places),
         "n_hit": int(np.diff(np.searchsorted(places[:, 0], spans)).sum()),
-        "items": sorted(set(finding["items"]).union(*owners)),
+        "items": sorted({item for hit in hits for item in hit["items"]}),
         "spans": [{"start": start, "end": end} for start, end in spans],
     }
 

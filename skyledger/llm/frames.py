@@ -1,11 +1,16 @@
 """DataFrame building blocks that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
-from skyledger.runtime import write_out
+from skyledger.runtime import broadcast_if_small, write_out
+
+_BROADCAST_HIT_BYTES = 32 << 20
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
@@ -79,36 +84,57 @@ def add_position(rows: DataFrame, name: str, order: Column) -> DataFrame:
     return add_total_before(ranged, name, F.lit(1), F.lit(0), F.col(part), order).drop(part)
 
 
+@dataclass(frozen=True)
+class Matcher:
+    """A search of each row for patterns that have to be broadcast.
+
+    ``search`` gets some of the patterns and an array of the hits of the others, or null, and gives
+    their combined finding, of type ``finding``. That depends only on the text ``subject``.
+    ``is_hit`` tells whether a finding holds any match.
+    """
+
+    subject: Column
+    search: Callable[[list[Row], Column], Column]
+    finding: DataType
+    is_hit: Callable[[Column], Column]
+
+
 def match_in_passes(
-    rows: DataFrame,
-    patterns: DataFrame,
-    size: Column,
-    limit: int,
-    matcher: Callable[[list[Row], Column], Column],
-    nothing: Column,
+    rows: DataFrame, name: str, matcher: Matcher, patterns: DataFrame, size: Column, limit: int
 ) -> DataFrame:
-    """Add the fields that ``matcher`` finds in rows, given patterns that it has to broadcast.
+    """Add the finding of ``matcher`` in each row, as the new column ``name``.
 
     Patterns whose ``size`` sums to at most ``limit`` take a single pass. Larger lists are cut into
-    parts of that size, with a pass for each. ``matcher`` gets a part and what the passes before it
-    found, at first ``nothing``, and returns the combined finding.
+    parts of that size, with a pass for each. A pass reads only the subject and stores only its
+    hits, so the rows are never copied. The last pass is joined with the hits of all the others.
     """
-    found = spare_name(rows, "found")
-    rows = rows.withColumn(found, nothing)
-    for number, part in enumerate(_bounded_parts(patterns, size, limit)):
-        # Finishing the previous pass keeps two parts from being in memory together.
-        rows = write_out(rows) if number else rows
-        rows = rows.withColumn(found, matcher(part, F.col(found)))
-    return add_fields(rows, F.col(found)).drop(found)
-
-
-def _bounded_parts(rows: DataFrame, size: Column, limit: int) -> Iterator[list[Row]]:
-    """All rows, in one or more lists that exceed ``limit`` by less than their last row."""
+    *earlier_parts, last_part = _bounded_parts(patterns, size, limit)
+    key, digest = spare_name(rows, f"{name}_key"), F.sha2(matcher.subject, 256)
+    nothing = F.lit(None).cast(ArrayType(matcher.finding))
+
+    def hits_of(part: DataFrame) -> DataFrame:
+        # A plain filter would make Spark search twice.
+        hit = F.explode(F.filter(F.array(matcher.search(part.collect(), nothing)), matcher.is_hit))
+        return write_out(rows.select(digest.alias(key), hit.alias(name)).distinct())
+
+    earlier = nothing
+    if earlier_parts:
+        hits = reduce(DataFrame.union, map(hits_of, earlier_parts))
+        gathered = hits.groupBy(key).agg(F.collect_list(name).alias(name))
+        weight = F.octet_length(F.to_json(F.struct(key, name)))
+        gathered = broadcast_if_small(gathered, weight, _BROADCAST_HIT_BYTES)
+        rows, earlier = rows.join(gathered, digest == F.col(key), "left").drop(key), F.col(name)
+    return rows.withColumn(name, matcher.search(last_part.collect(), earlier))
+
+
+def _bounded_parts(rows: DataFrame, size: Column, limit: int) -> list[DataFrame]:
+    """All rows, in one or more parts that exceed ``limit`` by less than their last row."""
     total = rows.agg(F.sum(size)).first()[0] or 0
     if total <= limit:
-        yield rows.collect()
-        return
+        return [rows]
     before, order = spare_name(rows, "before"), F.xxhash64(*rows.columns)
     placed = write_out(add_total_before(rows, before, size, F.lit(0), F.pmod(order, 4096), order))
-    for start in range(0, total, limit):
-        yield placed.where(F.col(before).between(start, start + limit - 1)).drop(before).collect()
+    return [
+        placed.where(F.col(before).between(start, start + limit - 1)).drop(before)
+        for start in range(0, total, limit)
+    ]

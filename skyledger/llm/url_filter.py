@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from skyledger.llm.batches import text_values
-from skyledger.llm.frames import add_fields, match_in_passes, spare_name
+from skyledger.llm.frames import Matcher, add_fields, match_in_passes, spare_name
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -42,10 +42,8 @@ def judge_urls(
     null path fits every path, and repeated rules count once. Rules of more than ``max_trie_chars``
     characters in all are broadcast as several tries, one after the other, with the same result.
     """
-    match = spare_name(rows, "match")
-    holder = pa.struct({match: _MATCH})
 
-    def matcher(part: list[Row], earlier: Column) -> Column:
+    def search(part: list[Row], earlier: Column) -> Column:
         trie = rows.sparkSession.sparkContext.broadcast(_build_trie(part))
 
         @F.arrow_udf(from_arrow_type(_MATCH))
@@ -53,15 +51,16 @@ def judge_urls(
             urls = zip(text_values(hosts), text_values(paths))
             return pa.array([_longest_match(trie.value, *url) for url in urls], _MATCH)
 
-        return F.struct(F.greatest(longest_matches("host", "path"), earlier[match]).alias(match))
+        return F.greatest(longest_matches("host", "path"), F.array_max(earlier))
 
+    address, match = F.concat("host", "path"), spare_name(rows, "match")
     matched = match_in_passes(
         add_fields(rows, _host_and_path(F.col(url_column), bare_hosts)),
+        match,
+        Matcher(address, search, from_arrow_type(_MATCH), lambda found: found["labels"] > 0),
         _usable(rules),
-        F.length("host") + F.length("path"),
+        F.length(address),
         max_trie_chars,
-        matcher,
-        nothing=F.lit(None).cast(from_arrow_type(holder)),
     )
     verdict = F.coalesce(F.col(match)["verdict"], F.lit(default))
     return matched.withColumns({"rule": F.col(match)["rule"], "verdict": verdict}).drop(match)
