@@ -7,8 +7,10 @@ the same length, the tree's ``reach``, and give the query a 0 there (Bachrach et
 
 so the nearest vectors are those with the highest scores, and the triangle inequality applies.
 
-The index is a table of pages. Vectors are dealt by hash into trees of bounded size. Each block of
-queries searches each tree best first, and the winners of the trees are merged.
+The index is a table of pages. Vectors are divided into regions (see ``mtree_regions``), and each
+region is dealt by hash into trees of bounded size. A query first searches one tree of its most
+promising region. The k-th score there is its floor, with which it visits only those other trees
+that may reach it. Queries travel in blocks, and the winners of the trees are merged.
 """
 
 import heapq
@@ -23,10 +25,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from skyledger.runtime import write_out
-
-# Distances only prune, and this share of slack keeps their rounding from pruning a winner.
-_SLACK = 1e-6
+from skyledger.llm.mtree_regions import (
+    SLACK,
+    Regions,
+    as_matrix,
+    by_region,
+    covering_radius,
+    nearest_pivots,
+    parts_per_region,
+    sample_pivots,
+)
+from skyledger.runtime import without_working_tables, write_out
 
 
 class Page(NamedTuple):
@@ -39,34 +48,46 @@ class Page(NamedTuple):
     parent_distances: np.ndarray
 
 
+@without_working_tables
 def build_index(
     vectors: DataFrame,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     tree_size: int = 8192,
     page_size: int = 256,
+    max_pivots: int = 1024,
 ) -> DataFrame:
     """Index every usable row, in trees of about ``tree_size`` vectors. Returns a row per page.
 
+    The regions' pivots are a sample of one vector per tree, and of at most ``max_pivots``. They
+    decide how much a search can skip, and never what it finds.
+
     Rows whose integer id or vector is null, or with a null or non-finite component, take no part.
     Identical rows count once. Shorter vectors are read as padded with zeros. Integer vectors are
     scored exactly, as long as the scores fit into 64 bits; others are scored as doubles.
     """
     if page_size < 2:
         raise ValueError("a page has room for at least two entries")
-    trees = math.ceil(vectors.count() / tree_size) or 1
     rows = _usable(vectors, id_column, vector_column)
-    dealt = rows.withColumn("tree", F.pmod(F.xxhash64("id", "vector"), trees))
-    layout = (
-        "tree long, reach double, page long, is_leaf boolean, targets array<long>, "
-        f"vectors {dict(rows.dtypes)['vector']}, "
-        "covering_radii array<double>, parent_distances array<double>"
-    )
+    sample = sample_pivots(rows, min(max_pivots, vectors.count() // tree_size))
+    pivots = vectors.sparkSession.sparkContext.broadcast(sample)
+
+    @F.arrow_udf("int")
+    def region_of(batch: pa.Array) -> pa.Array:
+        return pa.array(nearest_pivots(batch, pivots.value), pa.int32())
 
     def load(tree: pa.Table) -> pa.Table:
-        return _load_tree(tree.sort_by("id"), page_size)
+        return _load_tree(tree.sort_by("id"), pivots.value, page_size)
 
-    return write_out(dealt.distinct().groupBy("tree").applyInArrow(load, layout))
+    placed = write_out(rows.withColumn("region", region_of("vector")))
+    tree = F.pmod(F.xxhash64("id", "vector"), parts_per_region(placed, tree_size))
+    layout = (
+        "region int, tree long, pivot array<double>, pivot_radius double, reach double, "
+        f"page long, is_leaf boolean, targets array<long>, vectors {dict(rows.dtypes)['vector']}, "
+        "covering_radii array<double>, parent_distances array<double>"
+    )
+    dealt = placed.withColumn("tree", tree).distinct()
+    return dealt.groupBy("region", "tree").applyInArrow(load, layout)
 
 
 def search(
@@ -87,31 +108,84 @@ def search(
         raise ValueError("k is at least 1")
     asked = _usable(queries, id_column, vector_column)
     exact = dict(asked.dtypes)["vector"] == dict(index.dtypes)["vectors"] == "array<bigint>"
-    score = pa.int64() if exact else pa.float64()
-    winner = pa.struct({"query_id": pa.int64(), "id": pa.int64(), "score": score})
-    asked = write_out(asked.groupBy("id").agg(F.min("vector").alias("vector")))
-    blocks = math.ceil(asked.count() / block_size) or 1
-    last_tree = index.agg(F.max("tree")).first()[0] or 0
-
-    def each(last: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last)))
-
-    def search_block(block: pa.Table, pages: pa.Table) -> pa.Table:
-        found = _search_block(block, pages, k, skip_own_id) if block and pages else ()
-        return pa.Table.from_struct_array(pa.array(found, winner))
-
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    winners = (
-        asked.withColumn("tree", each(last_tree))
-        .groupBy("tree", "block")
-        .cogroup(index.withColumn("block", each(blocks - 1)).groupBy("tree", "block"))
-        .applyInArrow(search_block, from_arrow_type(winner))
-    )
+    asked = asked.groupBy("id").agg(F.min("vector").alias("vector"))
+    forest = Forest(index, k, skip_own_id, block_size, pa.int64() if exact else pa.float64())
+    first_visits = forest.first_visits(asked)
+    first_winners = write_out(forest.visit(first_visits))
+    winners = first_winners.union(forest.visit(forest.later_visits(first_visits, first_winners)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = winners.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
     return ranked.where(F.col("rank") <= k)
 
 
+class Forest:
+    """The steps of one search.
+
+    A row of visits has a query's ``id``, ``vector`` and ``floor``, and the ``trees`` of a
+    ``region`` that it goes to.
+    """
+
+    def __init__(
+        self, index: DataFrame, k: int, skip_own_id: bool, block_size: int, score: pa.DataType
+    ):
+        self.index, self.k, self.skip_own_id, self.block_size = index, k, skip_own_id, block_size
+        self.winner = pa.struct({"query_id": pa.int64(), "id": pa.int64(), "score": score})
+        regions = Regions.of_index(index)
+        self.is_empty = not len(regions.numbers)
+        self.regions = index.sparkSession.sparkContext.broadcast(regions)
+        self.tree_count = by_region(regions.numbers, regions.tree_counts)
+
+    def first_visits(self, queries: DataFrame) -> DataFrame:
+        """Send each query, without a floor, to one tree of its most promising region."""
+        regions, k = self.regions, self.k
+
+        @F.arrow_udf("int")
+        def most_promising(batch: pa.Array) -> pa.Array:
+            return pa.array(regions.value.most_promising(batch, k))
+
+        routed = queries.where(F.lit(not self.is_empty)).select(
+            "id", "vector", most_promising("vector").alias("region")
+        )
+        trees = F.array(F.pmod(F.hash("id"), self.tree_count))
+        floor = F.lit(None).cast(from_arrow_type(self.winner["score"].type))
+        return write_out(routed.withColumns({"trees": trees, "floor": floor}))
+
+    def later_visits(self, first_visits: DataFrame, first_winners: DataFrame) -> DataFrame:
+        """Send each query to all other trees whose region may reach its k-th score so far."""
+        regions = self.regions
+
+        @F.arrow_udf("array<int>")
+        def reaching(batch: pa.Array, floors: pa.Array) -> pa.Array:
+            return pa.array(regions.value.reaching(batch, floors), pa.list_(pa.int32()))
+
+        floor = F.when(F.count("*") == self.k, F.min("score")).alias("floor")
+        floors = first_winners.groupBy(F.col("query_id").alias("id")).agg(floor)
+        queries = first_visits.select("id", "vector", F.struct("region", "trees").alias("first"))
+        routed = queries.join(floors, "id", "left").withColumn("to", reaching("vector", "floor"))
+        seen = F.when(F.col("region") == F.col("first.region"), F.col("first.trees"))
+        trees = F.array_except(_numbers_below(self.tree_count), seen.otherwise(F.array()))
+        visits = write_out(routed).withColumn("region", F.explode("to"))
+        return visits.select("id", "vector", "region", trees.alias("trees"), "floor")
+
+    def visit(self, visits: DataFrame) -> DataFrame:
+        """The winners of each visited tree. Pages of a region without visits are not shuffled."""
+        k, skip_own_id, winner = self.k, self.skip_own_id, self.winner
+
+        def search_block(block: pa.Table, pages: pa.Table) -> pa.Table:
+            found = _search_block(block, pages, k, skip_own_id) if block and pages else ()
+            return pa.Table.from_struct_array(pa.array(found, winner))
+
+        blocks, task = parts_per_region(visits, self.block_size), ("region", "tree", "block")
+        visitors = (
+            visits.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+            .withColumn("tree", F.explode(F.col("trees").cast("array<long>")))
+            .drop("trees")
+        )
+        pages = self.index.drop("pivot").withColumn("block", F.explode(_numbers_below(blocks)))
+        meetings = visitors.groupBy(*task).cogroup(pages.groupBy(*task))
+        return meetings.applyInArrow(search_block, from_arrow_type(winner))
+
+
 def bulk_load(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> tuple[list[Page], float]:
     """The pages of one tree, root last, and its reach. Vectors gather around sampled pivots."""
     points = vectors.astype(np.float64)
@@ -133,21 +207,29 @@ def bulk_load(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> tuple[lis
         pages.append(Page(is_leaf, targets, vectors[entries], radii, distances(entries, parent)))
         return len(pages) - 1
 
-    add_page(np.arange(len(ids)), 0)
+    root = pages[add_page(np.arange(len(ids)), 0)]
+    # The root has no parent, and distances of zero rule nothing out.
+    root.parent_distances[:] = 0
     return pages, math.sqrt(squares.max())
 
 
 def best_first(
-    pages: list[Page], reach: float, query: np.ndarray, k: int, skipped_id: int | None = None
+    pages: list[Page],
+    reach: float,
+    query: np.ndarray,
+    k: int,
+    skipped_id: int | None = None,
+    floor: float | None = None,
 ) -> tuple[list[tuple[int, float]], int]:
-    """A tree's best ``(id, score)`` pairs, and how many inner products it took to find them."""
+    """A tree's best ``(id, score)`` pairs not below ``floor``, and how many products it took."""
     norm = float(np.linalg.norm(query))
-    slack = _SLACK * (norm + reach)
+    slack = SLACK * (norm + reach)
 
     def distance(scores: np.ndarray | float) -> np.ndarray:
         return np.sqrt(np.maximum(norm**2 + reach**2 - 2.0 * scores, 0))
 
-    best, least_score, radius, computed = [], -math.inf, math.inf, 0
+    least_score = -math.inf if floor is None else floor
+    best, radius, computed = [], distance(least_score) + slack, 0
     waiting = [(0.0, len(pages) - 1, 0.0)]
     while waiting and waiting[0][0] <= radius:
         _, number, to_parent = heapq.heappop(waiting)
@@ -193,18 +275,21 @@ def _gather(
     return np.array([group[0] for group in groups]), groups
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Vectors as the rows of a matrix, padded with zeros or cut to ``width``."""
-    vectors = vectors.combine_chunks()
-    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), width or 0)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix[:, :width]
+def _numbers_below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
-def _load_tree(tree: pa.Table, page_size: int) -> pa.Table:
-    pages, reach = bulk_load(tree["id"].to_numpy(), _matrix(tree["vector"]), page_size)
-    common = {"tree": tree["tree"][0].as_py(), "reach": reach}
+def _load_tree(tree: pa.Table, pivots: np.ndarray, page_size: int) -> pa.Table:
+    vectors, region = as_matrix(tree["vector"]), tree["region"][0]
+    pages, reach = bulk_load(tree["id"].to_numpy(), vectors, page_size)
+    pivot = pivots[region.as_py()]
+    common = {
+        "region": region,
+        "tree": tree["tree"][0],
+        "pivot": pivot,
+        "pivot_radius": covering_radius(vectors, pivot),
+        "reach": reach,
+    }
     return pa.Table.from_pylist(
         [
             common | {"page": number} | page._replace(vectors=page.vectors.ravel())._asdict()
@@ -222,7 +307,7 @@ def _read_page(stored: pa.Table, number: int) -> Page:
 def _search_block(block: pa.Table, stored: pa.Table, k: int, skip_own_id: bool) -> Iterator[tuple]:
     pages = list(map(partial(_read_page, stored.sort_by("page")), range(stored.num_rows)))
     reach = stored["reach"][0].as_py()
-    queries = _matrix(block["vector"], pages[0].vectors.shape[1])
-    for query_id, query in zip(block["id"].to_pylist(), queries):
-        best, _ = best_first(pages, reach, query, k, query_id if skip_own_id else None)
+    queries = as_matrix(block["vector"], pages[0].vectors.shape[1])
+    for query_id, floor, query in zip(block["id"].to_pylist(), block["floor"].to_pylist(), queries):
+        best, _ = best_first(pages, reach, query, k, query_id if skip_own_id else None, floor)
         yield from ((query_id, *pair) for pair in best)

@@ -1,9 +1,10 @@
 """M-tree search against scoring every vector."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from skyledger.llm.mtree import best_first, build_index, bulk_load, search
+from skyledger.llm.mtree import Forest, best_first, build_index, bulk_load, search
 from tests.builders import table, values
 
 
@@ -45,6 +46,50 @@ def test_a_forest_searched_in_blocks_has_full_recall(spark):
     ]
 
 
+def test_a_floor_keeps_ties_and_saves_work():
+    vectors = clustered(3000)
+    pages, reach = bulk_load(np.arange(3000), vectors, page_size=16)
+    for query_id in range(30):
+        best, computed = best_first(pages, reach, vectors[query_id], 10, query_id)
+        again, fewer = best_first(pages, reach, vectors[query_id], 10, query_id, best[-1][1])
+        assert again == best and fewer <= computed
+        assert not best_first(pages, reach, vectors[query_id], 10, query_id, best[0][1] + 1)[0]
+
+
+def test_queries_skip_most_trees_of_clustered_vectors(spark):
+    vectors = clustered(4000)
+    rows = table(spark, enumerate(vectors.tolist()), "id long, vector array<long>")
+    index = build_index(rows, "id", "vector", tree_size=64, page_size=8)
+    queries = rows.where("id % 100 = 0")
+    found = search(index, queries, 5, "id", "vector", block_size=4)
+    assert values(found, "query_id", "rank", "id", "score") == [
+        (query_id, rank, *pair)
+        for query_id in range(0, 4000, 100)
+        for rank, pair in enumerate(by_brute_force(vectors, query_id, 5), start=1)
+    ]
+    forest = Forest(index, 5, True, 4, pa.int64())
+    first = forest.first_visits(queries)
+    visited = sum(map(len, values(forest.later_visits(first, forest.visit(first)), "trees")))
+    sizes = index.where("is_leaf").selectExpr("region", "tree", "size(targets) AS size")
+    sizes = values(sizes.groupBy("region", "tree").sum("size"), "sum(size)")
+    assert visited < queries.count() * len(sizes) / 4
+    assert sum(sizes) == 4000 and max(sizes) < 2 * 64
+
+
+def test_vectors_of_any_length_meet_across_regions(spark):
+    source = np.random.default_rng(2)
+    lengths = source.integers(0, 5, 80)
+    vectors = source.integers(-3, 4, (80, 4)) * (np.arange(4) < lengths[:, None])
+    cut = [vector[:length] for vector, length in zip(vectors.tolist(), lengths)]
+    rows = table(spark, enumerate(cut), "vec_id long, embedding array<long>")
+    found = search(build_index(rows, tree_size=8, page_size=2), rows, k=3)
+    assert values(found, "query_id", "rank", "vec_id", "score") == [
+        (query_id, rank, *pair)
+        for query_id in range(80)
+        for rank, pair in enumerate(by_brute_force(vectors, query_id, 3), start=1)
+    ]
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [0.5]), (3, []), (4, [0.0, 0.25, 9.0])]
     unusable = [(None, [1.0]), (5, None), (6, [None]), (7, [float("nan")]), (8, [float("-inf")])]
