@@ -50,13 +50,14 @@ def file_schemas(spark: SparkSession, location: str, limit: int = 10) -> dict[st
     }
 
 
-def _open_store(location: str) -> tuple[FileSystem, str]:
+def open_store(location: str) -> tuple[FileSystem, str]:
+    """The pyarrow file system of a location as Spark spells it, and its path there."""
     return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def _arrow_reaches(location: str) -> bool:
     try:
-        store, path = _open_store(location)
+        store, path = open_store(location)
         return store.get_file_info(path).type != FileType.NotFound
     except (OSError, pa.ArrowException):
         return False
@@ -65,7 +66,7 @@ def _arrow_reaches(location: str) -> bool:
 def _stored_schema(source: str | bytes) -> StructType:
     if isinstance(source, bytes):
         return StructType(list(map(_field, pq.read_schema(pa.BufferReader(source)))))
-    store, path = _open_store(source)
+    store, path = open_store(source)
     return StructType(list(map(_field, pq.read_schema(path, filesystem=store))))
 
 
