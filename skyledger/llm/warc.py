@@ -13,10 +13,8 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched, chain, groupby
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -35,6 +33,7 @@ from skyledger.llm.warc_format import (
 )
 from skyledger.runtime import broadcast_if_small, write_out
 from skyledger.sources.files import qualified
+from skyledger.sources.footers import open_store
 
 INDEX = pa.schema(
     [
@@ -169,10 +168,6 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return join_summary(digests, repeated.drop("last"), "digest").where("original < page_id")
 
 
-def _open_store(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location, safe=":/@"))
-
-
 def _index_batches(entries: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     return (pa.RecordBatch.from_pylist(list(rows), INDEX) for rows in batched(entries, 4096))
 
@@ -184,7 +179,7 @@ def _write_files(
     date: str,
     compression_level: int,
 ) -> Iterator[dict]:
-    store, path = _open_store(folder)
+    store, path = open_store(folder)
     pages = (
         page
         for batch in batches
@@ -207,7 +202,7 @@ def _write_files(
 
 def _scan_files(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for file in (file for batch in batches for file in batch["path"].to_pylist()):
-        store, path = _open_store(file)
+        store, path = open_store(file)
         with store.open_input_stream(path, None, buffer_size=MAX_RANGE_BYTES) as archive:
             for offset, length, content in gzip_members(archive):
                 fields = decode_record(content)
@@ -228,7 +223,7 @@ def _fetch(locations: Iterable[tuple[str | None, int, int]]) -> Iterator[dict |
         if file is None:
             yield from (None for _ in in_file)
             continue
-        store, path = _open_store(file)
+        store, path = open_store(file)
         with store.open_input_file(path) as archive:
             for run in coalesce_ranges(location[1:] for location in in_file):
                 start = run[0][0]
