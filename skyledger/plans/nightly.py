@@ -31,9 +31,8 @@ def run_nightly(
     """Run the night, and run it again up to ``retries`` times if it fails.
 
     A failed stage stops the later ones. Every write can be repeated, so a new attempt needs no
-    clean-up and ends with the same tables as an undisturbed run. The one exception is a crash in
-    the instant in which a changed partition is swapped: its rows that bronze can no longer rebuild
-    are then lost. A failed data check is raised at once, since the same data would fail it again.
+    clean-up and ends with the same tables as an undisturbed run, even after a crash in the middle
+    of an upsert. A failed data check is raised at once, since the same data would fail it again.
     """
     clock = as_utc(clock)
     for retries_left in range(retries, -1, -1):

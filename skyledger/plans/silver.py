@@ -62,6 +62,7 @@ def refresh_flights(
     A late report can renumber all of an aircraft's later flights, so each such aircraft is
     rebuilt from its whole history in ``states``, and ids that it no longer has are deleted.
     """
+    target.recover()
     aircraft = broadcast_if_small(arrived.select("icao24").distinct())
     rebuilt = materialize(build_flights(states.join(aircraft, "icao24", "left_semi"), airports))
     stored = target.read().join(aircraft, "icao24", "left_semi")

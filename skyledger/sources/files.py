@@ -1,5 +1,6 @@
 """Files and folders on any store that Spark can reach."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -59,6 +60,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(path) or ()]
 
 
+def as_pattern(location: str) -> str:
+    """The glob pattern that matches just this location, whatever characters it holds."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The full form of a location, with its scheme, so that two spellings compare equal."""
     file_system, path = open_path(spark, location)

@@ -2,7 +2,8 @@
 
 Every write is a dynamic partition overwrite: Spark stages the new files and swaps them in only
 after all tasks have succeeded, so a failed job leaves the table as it was and can be run again.
-The swap itself goes partition by partition, and a table must have one writer at a time.
+The swap itself goes partition by partition. An upsert therefore keeps a copy of the merged rows
+until it is over (see ``staging``). A table must have one writer at a time.
 """
 
 import json
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from skyledger.runtime import cached, write_out
-from skyledger.sources import files
+from skyledger.runtime import cached, local_rows, write_out
+from skyledger.sources import files, staging
 
 # A partition's values as text. A glitched time can give a date that Python cannot represent.
 Partition = tuple[str | None, ...]
@@ -64,23 +65,24 @@ class Table:
         self.register()
         return self.spark.table(self.name).select(*self.layout.schema.names)
 
+    def recover(self) -> None:
+        """Finish an upsert that a crash cut short. Every write does this first."""
+        staging.finish_swaps(self.spark, self.location, self._swap_in)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the others."""
-        self.register()
-        stored_order = self.spark.table(self.name).columns
-        with files.compact_writer(rows.select(*stored_order), self.layout.partition_by) as writer:
-            writer.insertInto(self.name, overwrite=True)
-        # A micro-batch writes through its own session, which leaves this one's file list stale.
-        self.spark.catalog.refreshTable(self.name)
+        self.recover()
+        self._overwrite(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, including partitions that ``rows`` have nothing for."""
+        self.recover()
         if self._is_empty():
-            self.overwrite_partitions(rows)
+            self._overwrite(rows)
             return
         with cached(rows) as rows:
             stale = self._partitions_of(self.read()) - self._partitions_of(rows)
-            self.overwrite_partitions(rows)
+            self._overwrite(rows)
         self._clear(stale)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
@@ -89,10 +91,11 @@ class Table:
         Only the partitions that gain or lose a row are rewritten. Nothing is deleted except the
         keys listed in ``delete``. Repeating an upsert changes nothing.
         """
+        self.recover()
         with cached(rows) as rows:
             filled = self._partitions_of_unique(rows)
             if self._is_empty():
-                self.overwrite_partitions(rows)
+                self._overwrite(rows)
                 return
             gone = rows.select(*self.layout.key)
             if delete is not None:
@@ -102,8 +105,8 @@ class Table:
             if touched := filled | set(losing):
                 stored = self.read().where(self._within(touched)).alias("stored")
                 kept = stored.join(gone.alias("gone"), self._same_key(), "left_anti")
-                self.overwrite_partitions(kept.unionByName(rows.select(*kept.columns)))
-        self._clear({partition for partition, emptied in losing.items() if emptied} - filled)
+                emptied = {partition for partition, is_empty in losing.items() if is_empty} - filled
+                self._rewrite(kept.unionByName(rows.select(*kept.columns)), emptied)
 
     def upsert_changes(self, rows: DataFrame) -> None:
         """Like ``upsert``, for rows of which most are stored already; those are left alone.
@@ -111,6 +114,7 @@ class Table:
         So a partition is rewritten only if a row in it changes. Doubles that differ by no more than
         adding in another order can explain count as equal.
         """
+        self.recover()
         if self._is_empty():
             self.upsert(rows)
             return
@@ -120,6 +124,27 @@ class Table:
                 is_same = reduce(and_, map(_is_unchanged, self.layout.schema))
                 self.upsert(write_out(rows.alias("new").join(stored, is_same, "left_anti")))
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        self.register()
+        stored_order = self.spark.table(self.name).columns
+        with files.compact_writer(rows.select(*stored_order), self.layout.partition_by) as writer:
+            writer.insertInto(self.name, overwrite=True)
+        # A micro-batch writes through its own session, which leaves this one's file list stale.
+        self.spark.catalog.refreshTable(self.name)
+
+    def _rewrite(self, merged: DataFrame, emptied: Collection[Partition]) -> None:
+        parts = {"merged": merged}
+        if emptied:
+            as_text = ", ".join(f"{name} string" for name in self.layout.partition_by)
+            parts["emptied"] = local_rows(self.spark, emptied, as_text)
+        staging.stage_and_swap(self.spark, self.location, parts, self._swap_in)
+
+    def _swap_in(self, stage: str) -> None:
+        pattern = files.as_pattern(stage)
+        self._overwrite(self.spark.read.schema(self.layout.schema).parquet(f"{pattern}/merged"))
+        if files.exists(self.spark, f"{stage}/emptied"):
+            self._clear(self.spark.read.parquet(f"{pattern}/emptied").collect())
+
     def _require_own_entry(self) -> None:
         """Refuse a table of the same name that is elsewhere or that an overwrite would empty."""
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
