@@ -3,8 +3,9 @@
     P(word | previous word) = P(class of word | class of previous word) · P(word | its class)
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token. Every
-word of the corpus is counted exactly, and exchange clustering finds its class: frequent words move
-on their own, and the others together with all that end alike, which also places unknown words.
+word of the corpus is counted exactly, and exchange clustering finds its class: all words with a
+minimum count move on their own, however many they are. Words seen less often move together with
+all that end alike, which also places unknown words.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,28 +16,35 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import text_chunks
+from skyledger.llm.batches import batched_by_size, text_chunks
 from skyledger.llm.exchange import cluster_symbols
-from skyledger.runtime import write_out
+from skyledger.llm.frames import add_position
+from skyledger.runtime import without_working_tables, write_out
 
 END = ""
 
 # Words that are not clustered on their own fall into this many groups by their last two bytes.
 _ENDINGS = 509
 _MAX_FREQUENT_WORD_BYTES = 64
+# Pairs are summed in one bucket per so many tokens of the corpus.
+_BUCKET_TOKENS = 1 << 20
+
+_RARE_TOKEN = "word string, next_word string, before long, own long, after long"
+_RARE_TOKENS = f"array<struct<{_RARE_TOKEN}>>"
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """A trained model.
 
-    ``vocabulary`` has the ``count`` of every ``word``. ``frequent`` repeats its most frequent rows,
-    after the end token. The first ``clustered`` of those are symbols of their own, and the endings
-    follow. ``classes`` has the class of each symbol, and ``log_steps[a, b]`` is log10 of P(b | a)
-    divided by the smoothed size of class b.
+    ``vocabulary`` has the ``count`` of every ``word`` and the ``label`` of its class, which is null
+    if the word takes the class of its ending. ``frequent`` repeats the most frequent words and
+    counts, after the end token. ``classes`` has the classes of the first ``clustered`` of those,
+    which have their own, and then of the endings. ``log_steps[a, b]`` is log10 of P(b | a) divided
+    by the smoothed size of class b.
     """
 
     vocabulary: DataFrame
@@ -55,16 +63,15 @@ def train_class_model(
     class_count: int = 64,
     sweeps: int = 10,
     smoothing: float = 0.1,
-    clustered_words: int = 16_384,
     min_clustered_count: int = 10,
     broadcast_words: int = 250_000,
 ) -> ClassModel:
     """Learn a model from every row; a null text is empty, and a repeated row counts again.
 
-    Up to ``clustered_words`` words that occur ``min_clustered_count`` times choose their own class.
-    ``smoothing`` is added to the count of each word, and of one unknown word per ending. The counts
-    of up to ``broadcast_words`` words of at most 64 bytes are sent to the executors, and all others
-    are found by a join. Without any row, the model spreads its probability over the endings.
+    Every word that occurs ``min_clustered_count`` times chooses its own class. ``smoothing`` is
+    added to the count of each word, and of one unknown word per ending. Up to ``broadcast_words``
+    words of at most 64 bytes are sent to the executors, and all others are found by a join, with
+    the same result. Without any row, the model spreads its probability over the endings.
     """
     if class_count < 2 or smoothing <= 0:
         raise ValueError("a model needs two classes and some smoothing")
@@ -72,21 +79,28 @@ def train_class_model(
     vocabulary = write_out(_summed(texts.mapInArrow(_count_words, "word string, count long")))
     frequent = _most_frequent(vocabulary, broadcast_words)
     is_common = frequent["count"].to_numpy()[1:] >= min_clustered_count
-    clustered = 1 + min(clustered_words, int(is_common.sum()))
-    symbol_count = clustered + _ENDINGS
-    own_words = frequent["word"].take(np.arange(clustered)).combine_chunks()
-
-    pairs = texts.mapInArrow(partial(_count_pairs, own_words=own_words), "pair long, count long")
-    bigrams = _summed(pairs).selectExpr(
-        f"pair div {symbol_count} AS left", f"pair % {symbol_count} AS right", "count"
-    )
-    classes, transitions = cluster_symbols(write_out(bigrams), symbol_count, class_count, sweeps)
-
-    types = _types_per_symbol(vocabulary, own_words)
-    unknown = np.arange(symbol_count) >= clustered
-    slots = np.bincount(classes, np.maximum(types + unknown, 1), class_count)
+    clustered = 1 + int(is_common.sum())
+    moves_alone = (F.col("count") >= min_clustered_count) | (F.col("word") == END)
+    own_words = _numbered(vocabulary.where(moves_alone))
+    other_words = vocabulary.where(~moves_alone)
+    first_ending = max(own_words.count(), 1)
+    symbol_count = first_ending + _ENDINGS
+
+    sent_symbols = np.append(np.arange(clustered), np.arange(first_ending, symbol_count))
+    tokens, types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    bigrams = _count_bigrams(texts, own_words, frequent, sent_symbols, symbol_count, tokens)
+    labels, transitions = cluster_symbols(bigrams, symbol_count, class_count, sweeps)
+    sent = labels.where(~F.col("symbol").between(clustered, first_ending - 1)).toArrow()
+    classes = sent.sort_by("symbol")["label"].to_numpy()
+
+    # A symbol stands for its word or, if it is an ending, for an unknown word and the known ones.
+    slots = np.bincount(classes[clustered:], _types_per_ending(other_words), class_count)
+    for label, symbols in labels.groupBy("label").count().collect():
+        slots[label] += symbols
     log_steps = _log_steps(transitions, transitions.sum(axis=0) + smoothing * slots)
-    totals = int(transitions.sum()), int(types.sum())
+    totals = int(transitions.sum()), types
+    labelled = write_out(own_words.join(labels, "symbol").drop("symbol"))
+    vocabulary = labelled.unionByName(other_words, allowMissingColumns=True)
     return ClassModel(vocabulary, frequent, clustered, classes, log_steps, *totals, smoothing)
 
 
@@ -105,17 +119,14 @@ def score_texts(
     scored = rows.mapInArrow(
         partial(_score_frequent, model=docs.sparkSession.sparkContext.broadcast(parts)),
         f"id {dict(rows.dtypes)['id']}, text_hash long, n_tokens long, n_known long, "
-        "log_counts double, log_steps double, rare array<string>",
+        f"log_counts double, log_steps double, rare {_RARE_TOKENS}",
     )
     scored, key = write_out(scored), F.struct("id", "text_hash").alias("key")
-    rare = (
-        scored.select(key, F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word", "left")
-        .select(
-            "key",
-            F.col("count").isNotNull().cast("long").alias("n_known"),
-            F.log10(F.coalesce("count", F.lit(0)) + model.smoothing).alias("log_counts"),
-        )
+    rare = _look_up(scored.select(key, F.inline("rare")), model.vocabulary).select(
+        "key",
+        F.col("count").isNotNull().cast("long").alias("n_known"),
+        F.log10(F.coalesce("count", F.lit(0)) + model.smoothing).alias("log_counts"),
+        _rare_log_steps(model.log_steps).alias("log_steps"),
     )
     measures = ["n_tokens", "n_known", "log_counts", "log_steps"]
     copies = F.count("n_tokens")
@@ -159,17 +170,77 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return pa.concat_tables([end, ordered]).combine_chunks()
 
 
-def _types_per_symbol(vocabulary: DataFrame, own_words: pa.Array) -> np.ndarray:
+def _numbered(words: DataFrame) -> DataFrame:
+    """Give each word a ``symbol``. The words of ``_most_frequent`` get their position there."""
+    order = F.struct(
+        (F.col("word") != END).alias("is_word"),
+        (F.octet_length("word") > _MAX_FREQUENT_WORD_BYTES).alias("is_long"),
+        (-F.col("count")).alias("rarity"),
+        "word",
+    )
+    return write_out(add_position(words, "symbol", order))
+
+
+@without_working_tables
+def _count_bigrams(
+    texts: DataFrame,
+    own_words: DataFrame,
+    frequent: pa.Table,
+    sent_symbols: np.ndarray,
+    symbol_count: int,
+    token_count: int,
+) -> DataFrame:
+    """How often each symbol follows each other. Pairs with a rare word get its symbol by a join."""
+    known = texts.sparkSession.sparkContext.broadcast((frequent["word"].chunk(0), sent_symbols))
+    rare = write_out(texts.mapInArrow(partial(_list_rare, known=known), _RARE_TOKEN))
+    rare = _look_up(rare, own_words.selectExpr("word", "symbol AS label"))
+    sizes = {"symbol_count": symbol_count, "buckets": 1 + token_count // _BUCKET_TOKENS}
+    schema = "bucket long, pairs array<long>, counts array<int>"
+    pieces = texts.mapInArrow(partial(_count_frequent_pairs, known=known, **sizes), schema).union(
+        rare["before", "own", "after"].mapInArrow(partial(_count_rare_pairs, **sizes), schema)
+    )
+    pairs = pieces.groupBy("bucket").applyInArrow(_sum_bucket, "pair long, count long")
+    return pairs.selectExpr(
+        f"pair div {symbol_count} AS left", f"pair % {symbol_count} AS right", "count"
+    )
+
+
+def _look_up(rare: DataFrame, words: DataFrame) -> DataFrame:
+    """Join ``_rare_tokens`` with ``words``, whose ``label``, if any, replaces the ending's."""
+    runs = (
+        rare.where(F.col("next_word").isNotNull())
+        .join(words.selectExpr("word AS next_word", "label").dropna(), "next_word", "left")
+        .withColumn("after", F.coalesce("label", "after"))
+    )
+    return (
+        rare.where(F.col("next_word").isNull())
+        .unionByName(runs.drop("label"))
+        .join(words, "word", "left")
+        .withColumn("own", F.coalesce("label", "own"))
+    )
+
+
+def _types_per_ending(words: DataFrame) -> np.ndarray:
     @F.arrow_udf("long")
-    def symbol_of(words: pa.Array) -> pa.Array:
-        return pa.array(_symbols(words, _ranks(words, own_words), len(own_words)))
+    def ending_of(words: pa.Array) -> pa.Array:
+        return pa.array(_symbols(words, np.zeros(len(words)), clustered=0))
 
-    types = np.zeros(len(own_words) + _ENDINGS)
-    for symbol, count in vocabulary.groupBy(symbol_of("word")).count().collect():
-        types[symbol] = count
+    types = np.zeros(_ENDINGS)
+    for ending, count in words.groupBy(ending_of("word")).count().collect():
+        types[ending] = count
     return types
 
 
+def _rare_log_steps(log_steps: np.ndarray) -> Column:
+    @F.arrow_udf("double")
+    def steps(before: pa.Array, own: pa.Array, after: pa.Array) -> pa.Array:
+        into = log_steps[before.fill_null(0).to_numpy(), own.to_numpy()]
+        onward = log_steps[own.to_numpy(), after.to_numpy()]
+        return pc.if_else(before.is_valid(), into + onward, onward)
+
+    return steps("before", "own", "after")
+
+
 def _log_steps(transitions: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     """Transitions are interpolated with the class sizes by the rule of Witten and Bell."""
     class_sizes = np.maximum(class_sizes, 1e-100)
@@ -207,21 +278,84 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(tokens.flatten()).flatten(), ["word", "count"])
 
 
-def _count_pairs(
-    batches: Iterable[pa.RecordBatch], own_words: pa.Array
-) -> Iterator[pa.RecordBatch]:
+def _paths(
+    batches: Iterable[pa.RecordBatch], known: Broadcast
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Runs of tokens, their symbols, and which are rare and so have their ending's for now."""
+    frequent, symbols = known.value
     for _, tokens in _tokenize(batches):
         words = tokens.flatten()
-        symbols = _symbols(words, _ranks(words, own_words), len(own_words))
+        ranks = _ranks(words, frequent)
+        path = symbols[_symbols(words, ranks, len(symbols) - _ENDINGS)]
+        yield words, path, ranks == len(frequent)
+
+
+def _count_frequent_pairs(
+    batches: Iterable[pa.RecordBatch], known: Broadcast, symbol_count: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    for _, path, is_rare in _paths(batches, known):
         # Every text ends in END, so rolling puts END before the first word of each.
-        pairs = np.roll(symbols, 1) * (len(own_words) + _ENDINGS) + symbols
-        yield pa.record_batch(list(np.unique(pairs, return_counts=True)), ["pair", "count"])
+        pairs = (np.roll(path, 1) * symbol_count + path)[~(np.roll(is_rare, 1) | is_rare)]
+        yield _count_by_bucket(pairs, buckets)
+
+
+def _count_rare_pairs(
+    batches: Iterable[pa.RecordBatch], symbol_count: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    for gathered in batched_by_size(batches, lambda batch: batch.nbytes):
+        columns = pa.Table.from_batches(gathered).columns
+        before, own, after = (column.fill_null(-1).to_numpy() for column in columns)
+        pairs = np.append((before * symbol_count + own)[before >= 0], own * symbol_count + after)
+        yield _count_by_bucket(pairs, buckets)
+
+
+def _count_by_bucket(pairs: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A row of distinct pairs and counts per hash bucket, which is cheaper than a row per pair."""
+    pairs, counts = np.unique(pairs, return_counts=True)
+    hashes = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
+    bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
+    order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+    used = np.flatnonzero(sizes)
+    per_bucket = partial(pa.ListArray.from_arrays, np.append(0, np.cumsum(sizes[used])))
+    columns = [used, per_bucket(pairs[order]), per_bucket(counts[order].astype(np.int32))]
+    return pa.record_batch(columns, ["bucket", "pairs", "counts"])
+
+
+def _sum_bucket(pieces: pa.Table) -> pa.Table:
+    pairs = pieces["pairs"].combine_chunks().flatten().to_numpy()
+    counts = pieces["counts"].combine_chunks().flatten().to_numpy()
+    order = np.argsort(pairs)
+    starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
+    return pa.table({"pair": pairs[order[starts]], "count": totals})
+
+
+def _list_rare(batches: Iterable[pa.RecordBatch], known: Broadcast) -> Iterator[pa.RecordBatch]:
+    for words, path, is_rare in _paths(batches, known):
+        yield pa.RecordBatch.from_struct_array(_rare_tokens(words, path, is_rare))
+
+
+def _rare_tokens(words: pa.Array, path: np.ndarray, is_rare: np.ndarray) -> pa.StructArray:
+    """Each token that was not broadcast, with the labels that ``path`` has before, at and after it.
+
+    A step between two such tokens belongs to the first, which names its ``next_word``, and the
+    second has no ``before``. The end token is never rare, so no step leaves its text.
+    """
+    at = np.flatnonzero(is_rare)
+    fields = {
+        "word": words.take(at),
+        "next_word": words.take(pa.array(at + 1, mask=~is_rare[at + 1])),
+        "before": pa.array(path[at - 1], mask=is_rare[at - 1]),
+        "own": pa.array(path[at]),
+        "after": pa.array(path[at + 1]),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _score_frequent(
     batches: Iterable[pa.RecordBatch], model: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Score all but the counts of rare words, and list those words."""
+    """Score all but the rare tokens and the steps next to them, and list those tokens."""
     frequent, clustered, classes, log_steps, smoothing = model.value
     counts = frequent["count"].to_numpy()
     is_known = np.append(counts > 0, 0)
@@ -232,6 +366,7 @@ def _score_frequent(
         ranks = _ranks(words, frequent["word"].chunk(0))
         path = classes[_symbols(words, ranks, clustered)]
         is_rare = ranks == len(counts)
+        steps = np.where(np.roll(is_rare, 1) | is_rare, 0, log_steps[np.roll(path, 1), path])
         rare_offsets = np.append(0, np.cumsum(per_text(is_rare, dtype=np.int64)))
         yield pa.record_batch(
             {
@@ -240,7 +375,7 @@ def _score_frequent(
                 "n_tokens": lengths,
                 "n_known": per_text(is_known[ranks]),
                 "log_counts": per_text(log_counts[ranks]),
-                "log_steps": per_text(log_steps[np.roll(path, 1), path]),
-                "rare": pa.ListArray.from_arrays(rare_offsets, words.filter(is_rare)),
+                "log_steps": per_text(steps),
+                "rare": pa.ListArray.from_arrays(rare_offsets, _rare_tokens(words, path, is_rare)),
             }
         )

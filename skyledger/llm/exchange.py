@@ -3,37 +3,69 @@
 Symbols are numbered from 0, and symbol 0, the boundary between texts, has class 0 to itself. In a
 sweep, half of the symbols each look for the class in which the corpus would be likeliest if they
 alone moved. Moving only half of them at a time keeps them from chasing each other.
+
+Symbols are dealt out to blocks in turn. The classes are a table with a row per block, and the
+bigrams one with a row, or tile, per pair of blocks. A sweep joins the two, and only the counts of
+class after class go to every task. More symbols or bigrams make more blocks, not larger ones.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.llm.batches import CHUNK_BYTES, batched_by_size
+from skyledger.runtime import setting, without_working_tables, write_out
+
+_BLOCK_SYMBOLS = 1 << 13
+_TILE_BIGRAMS = 1 << 19
+# So many symbols' gains fit in the processor's cache.
+_MOVES_AT_ONCE = 1024
 
-_BLOCK_SYMBOLS = 1024
+_CLASSES = "block long, classes binary"
 
 
 def cluster_symbols(
     bigrams: DataFrame, symbol_count: int, class_count: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each symbol, and how often each class follows each other one.
+) -> tuple[DataFrame, np.ndarray]:
+    """The ``label`` of the class of each ``symbol``, and how often each class follows each other.
 
-    ``bigrams`` has a row of ``left``, ``right`` and ``count`` per pair of symbols, so its size is
-    bounded whatever the size of the corpus. The likeliest assignment of any sweep is returned.
+    ``bigrams`` has a row of ``left``, ``right`` and ``count`` per pair of symbols. The likeliest
+    assignment of any sweep is returned.
     """
-    random = np.random.default_rng(0)
-    classes = np.append(0, 1 + np.arange(symbol_count - 1) % (class_count - 1))
-    tried = []
-    for sweep in range(sweeps + 1):
-        if sweep % 2 == 0:
-            halves = random.integers(2, size=symbol_count)
-        may_move = (halves == sweep % 2) & (classes > 0) & (sweep < sweeps)
-        moved, transitions = _sweep(bigrams, classes, class_count, may_move)
+    tiles_a_side = math.sqrt(bigrams.count() / _TILE_BIGRAMS)
+    blocks = math.ceil(max(symbol_count / _BLOCK_SYMBOLS, tiles_a_side))
+    tiles, tried = _tiles(bigrams, blocks), []
+
+    @F.udf("binary")
+    def first_classes(block):
+        symbols = np.arange(block, symbol_count, blocks)
+        return _pack(np.where(symbols == 0, 0, 1 + (symbols - 1) % (class_count - 1)))
+
+    def measure(classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        with setting(tiles.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", CHUNK_BYTES):
+            contexts = write_out(_contexts(tiles, classes, class_count))
+        transitions = _transitions(contexts, class_count)
         tried.append((classes, transitions))
-        classes = moved
-    return max(tried, key=lambda assignment: log_likelihood(assignment[1]))
+        return contexts.drop("transitions"), transitions
+
+    @without_working_tables
+    def exchange(classes: DataFrame, sweep: int) -> DataFrame:
+        contexts, transitions = measure(classes)
+        return contexts.mapInArrow(partial(_move, transitions=transitions, sweep=sweep), _CLASSES)
+
+    numbers = bigrams.sparkSession.range(blocks).toDF("block")
+    classes = write_out(numbers.withColumn("classes", first_classes("block")))
+    for sweep in range(sweeps):
+        classes = exchange(classes, sweep)
+    measure(classes)
+    classes, transitions = max(tried, key=lambda assignment: log_likelihood(assignment[1]))
+    labels = classes.mapInArrow(partial(_list_symbols, blocks=blocks), "symbol long, label long")
+    return write_out(labels), transitions
 
 
 def log_likelihood(transitions: np.ndarray) -> float:
@@ -42,90 +74,190 @@ def log_likelihood(transitions: np.ndarray) -> float:
 
 
 def move_gains(
-    transitions: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, doubled: float
+    transitions: np.ndarray,
+    current: int | np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    doubled: float | np.ndarray,
 ) -> np.ndarray:
     """The change in ``log_likelihood`` if a symbol left class ``current`` for each class.
 
     ``after`` and ``before`` count the classes of the other symbols next to it, and ``doubled`` is
-    how often it follows itself.
+    how often it follows itself. Given a row of each per symbol, it returns a row per symbol.
     """
-    rest = transitions.copy()
-    rest[current] -= after
-    rest[:, current] -= before
-    rest[current, current] -= doubled
-    count, sizes = after.sum() + doubled, transitions.sum(axis=1)
-    sizes[current] -= count
-
-    without, own = _xlogx(rest), rest.diagonal()
-    gains = (_xlogx(rest + after) - without).sum(axis=1)
-    gains += (_xlogx(rest + before[:, None]) - without).sum(axis=0)
+    shape = after.shape
+    after, before, current = np.atleast_2d(after), np.atleast_2d(before), np.atleast_1d(current)
+    doubled, home = np.reshape(doubled, (-1, 1)), (np.arange(len(current)), current)
+
+    # Taking a symbol out changes only the row and the column of its class.
+    row, column = transitions[current] - after, transitions.T[current] - before
+    own = np.tile(transitions.diagonal(), (len(current), 1))
+    own[home] = row[home] = column[home] = row[home] - before[home] - doubled[:, 0]
+    count = after.sum(axis=1, keepdims=True) + doubled
+    sizes = np.tile(transitions.sum(axis=1), (len(current), 1))
+    sizes[home] -= count[:, 0]
+
+    gains = _row_gains(transitions, home, after, row, column)
+    gains += _row_gains(transitions.T, home, before, column, row)
     # The new class's row and column cross in one cell, which gets both additions at once.
-    gains += _xlogx(own + after + before + doubled) + _xlogx(own)
-    gains -= _xlogx(own + after) + _xlogx(own + before)
-    gains -= 2 * (_xlogx(sizes + count) - _xlogx(sizes))
-    return gains - gains[current]
+    gains += _growth(own + after, before + doubled) - _growth(own, before)
+    gains -= 2 * _growth(sizes, count)
+    return (gains - gains[home][:, None]).reshape(shape)
+
+
+def _row_gains(
+    transitions: np.ndarray, home: tuple, added: np.ndarray, row: np.ndarray, column: np.ndarray
+) -> np.ndarray:
+    """What each row gains by ``added``, once ``row`` and ``column`` replace those at ``home``."""
+    gains = _growth(column, added[home][:, None])
+    elsewhere = added.copy()
+    elsewhere[home] = 0
+    for cells, counts in zip(transitions.T, elsewhere.T, strict=True):
+        # Most symbols share a few small counts, which saves most of the logarithms.
+        distinct, which = np.unique(counts, return_inverse=True)
+        gains += _growth(cells, distinct[:, None])[which]
+    gains[home] = _growth(row, added).sum(axis=1)
+    return gains
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _xlogx(counts + added) - _xlogx(counts)
 
 
 def _xlogx(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _sweep(
-    bigrams: DataFrame, classes: np.ndarray, class_count: int, may_move: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The classes after one sweep, and the transition counts before it."""
+def _pack(numbers: np.ndarray) -> bytes:
+    """Natural numbers in the narrowest type that holds them all, and then that type's width."""
+    width = np.min_scalar_type(numbers.max()).itemsize
+    return numbers.astype(f"<u{width}").tobytes() + bytes([width])
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(memoryview(data)[:-1], f"<u{data[-1]}")
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for number in range(len(batch)):
+            yield from batch.slice(number, 1).to_pylist()
+
 
-    def exchange(partial_counts: pa.Table) -> pa.Table:
-        return _exchange_block(partial_counts, classes, class_count, may_move)
+def _tiles(bigrams: DataFrame, blocks: int) -> DataFrame:
+    """Each tile twice: for its left symbols as ``side`` 0, and for its right ones as side 1.
 
-    count = partial(_count_contexts, classes=classes, class_count=class_count)
-    blocks = (
-        bigrams.mapInArrow(count, "first long, contexts binary, transitions binary")
-        .groupBy("first")
-        .applyInArrow(exchange, "first long, classes array<long>, transitions binary")
+    ``places`` are those symbols' positions in ``block``, and ``others`` their neighbours' positions
+    in ``other_block``.
+    """
+    cut = partial(_cut_into_tiles, blocks=blocks)
+    tiles = write_out(
+        bigrams.mapInArrow(cut, "row long, column long, cells array<int>, counts array<long>")
+        .groupBy("row", "column")
+        .applyInArrow(
+            _merge_tile, "row long, column long, lefts binary, rights binary, counts binary"
+        )
     )
-    moved, transitions = classes.copy(), np.zeros(class_count**2)
-    for block in blocks.collect():
-        moved[block.first : block.first + len(block.classes)] = block.classes
-        transitions = np.frombuffer(block.transitions)
-    return moved, transitions.reshape(class_count, class_count)
+    sides = "stack(2, 0, row, lefts, column, rights, 1, column, rights, row, lefts)"
+    return tiles.selectExpr(f"{sides} AS (side, block, places, other_block, others)", "counts")
+
+
+def _cut_into_tiles(batches: Iterable[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    for gathered in batched_by_size(batches, lambda batch: batch.nbytes):
+        bigrams = pa.Table.from_batches(gathered)
+        lefts, rows = np.divmod(bigrams["left"].to_numpy(), blocks)
+        rights, columns = np.divmod(bigrams["right"].to_numpy(), blocks)
+        tiles, cells = rows * blocks + columns, (lefts * _BLOCK_SYMBOLS + rights).astype(np.int32)
+        order = np.argsort(tiles)
+        starts = np.flatnonzero(np.diff(tiles[order], prepend=-1))
+        per_tile = partial(pa.ListArray.from_arrays, np.append(starts, len(order)))
+        yield pa.record_batch(
+            {
+                "row": rows[order[starts]],
+                "column": columns[order[starts]],
+                "cells": per_tile(cells[order]),
+                "counts": per_tile(bigrams["count"].to_numpy()[order]),
+            }
+        )
+
+
+def _merge_tile(pieces: pa.Table) -> pa.Table:
+    cells = pieces["cells"].combine_chunks().flatten().to_numpy()
+    counts = pieces["counts"].combine_chunks().flatten().to_numpy()
+    # Sorted places compress better in the shuffles of every sweep.
+    order = np.argsort(cells)
+    lefts, rights = np.divmod(cells[order], _BLOCK_SYMBOLS)
+    packed = {"lefts": [_pack(lefts)], "rights": [_pack(rights)], "counts": [_pack(counts[order])]}
+    return pa.table({"row": pieces["row"][:1], "column": pieces["column"][:1], **packed})
+
+
+def _contexts(tiles: DataFrame, classes: DataFrame, class_count: int) -> DataFrame:
+    """Per block: its ``classes``, its ``contexts`` and its share of the ``transitions``.
+
+    The contexts count, per symbol and side, the neighbours of each class and then the doublings.
+    """
 
+    def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _rows(batches):
+            others = _unpack(tile.pop("others"))
+            labels = _unpack(tile.pop("classes")).take(others)
+            if tile.pop("other_block") == tile["block"]:
+                labels = np.where(others == _unpack(tile["places"]), np.int64(class_count), labels)
+            yield pa.RecordBatch.from_pylist([tile | {"labels": _pack(labels)}])
 
-def _count_contexts(
-    batches: Iterable[pa.RecordBatch], classes: np.ndarray, class_count: int
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((_BLOCK_SYMBOLS, 2, class_count + 1), np.int64)
+        for part in _rows(batches):
+            if part["classes"] is not None:
+                block = {"block": part["block"], "classes": part["classes"]}
+                continue
+            sides = 2 * _unpack(part["places"]).astype(np.int64) + part["side"]
+            cells = sides * (class_count + 1) + _unpack(part["labels"])
+            np.add.at(counts.reshape(-1), cells, _unpack(part["counts"]).astype(np.int64))
+        own, transitions = _unpack(block["classes"]), np.zeros((class_count, class_count), np.int64)
+        counts = counts[: len(own)]
+        np.add.at(transitions, own, counts[:, 0, :-1])
+        np.add.at(transitions, (own, own), counts[:, 0, -1])
+        block |= {"contexts": _pack(counts), "transitions": transitions.ravel()}
+        yield pa.RecordBatch.from_pylist([block])
+
+    return (
+        tiles.join(classes.toDF("other_block", "classes").hint("shuffle_hash"), "other_block")
+        .withColumn("side", F.col("side").cast("long"))
+        .mapInArrow(classify, "side long, block long, places binary, counts binary, labels binary")
+        .unionByName(classes, allowMissingColumns=True)
+        .groupBy("block")
+        .applyInArrow(gather, f"{_CLASSES}, contexts binary, transitions array<long>")
+    )
+
+
+def _transitions(contexts: DataFrame, class_count: int) -> np.ndarray:
+    cells = contexts.select(F.posexplode("transitions")).groupBy("pos").sum("col").toArrow()
+    return cells.sort_by("pos")[1].to_numpy().astype(float).reshape(class_count, class_count)
+
+
+def _move(
+    batches: Iterable[pa.RecordBatch], transitions: np.ndarray, sweep: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per symbol, side by side: the classes after it, the classes before it, and its doublings."""
-    width = 2 * class_count + 1
-    contexts, transitions = np.zeros(len(classes) * width), np.zeros(class_count**2)
-    for batch in batches:
-        left, right = batch["left"].to_numpy(), batch["right"].to_numpy()
-        counts = batch["count"].to_numpy().astype(float)
-        differ = left != right
-        np.add.at(transitions, classes[left] * class_count + classes[right], counts)
-        np.add.at(contexts, left * width + np.where(differ, classes[right], width - 1), counts)
-        np.add.at(contexts, right * width + class_count + classes[left], counts * differ)
-    for first in range(0, len(classes), _BLOCK_SYMBOLS):
-        block = contexts[first * width : (first + _BLOCK_SYMBOLS) * width]
-        row = {"first": first, "contexts": block.tobytes(), "transitions": transitions.tobytes()}
-        yield pa.RecordBatch.from_pylist([row])
-
-
-def _exchange_block(
-    partial_counts: pa.Table, classes: np.ndarray, class_count: int, may_move: np.ndarray
-) -> pa.Table:
-    def total(name: str, width: int) -> np.ndarray:
-        parts = (np.frombuffer(part.as_buffer()) for part in partial_counts[name])
-        return sum(parts).reshape(-1, width)
-
-    first = partial_counts["first"][0].as_py()
-    contexts = total("contexts", 2 * class_count + 1)
-    transitions = total("transitions", class_count)
-    block = slice(first, first + len(contexts))
-    moved = classes[block].copy()
-    for symbol in np.flatnonzero(may_move[block] & contexts.any(axis=1)):
-        after, before = contexts[symbol, :-1].reshape(2, class_count)
-        gains = move_gains(transitions, moved[symbol], after, before, contexts[symbol, -1])
-        best = 1 + gains[1:].argmax()
-        if gains[best] > 1e-9:
-            moved[symbol] = best
-    return pa.table({"first": [first], "classes": [moved], "transitions": [transitions.tobytes()]})
+    """The classes of each block after a sweep. Two sweeps in a row give every symbol its turn."""
+    for block in _rows(batches):
+        classes = _unpack(block["classes"]).astype(np.int64)
+        contexts = _unpack(block["contexts"]).reshape(len(classes), 2, -1)
+        random = np.random.default_rng(block["block"])
+        halves = random.integers(2, size=(sweep // 2 + 1, len(classes)))[-1]
+        movers = np.flatnonzero((halves == sweep % 2) & (classes > 0) & contexts.any(axis=(1, 2)))
+        for start in range(0, len(movers), _MOVES_AT_ONCE):
+            places = movers[start : start + _MOVES_AT_ONCE]
+            own = contexts[places].astype(float)
+            after, before, doubled = own[:, 0, :-1], own[:, 1, :-1], own[:, 0, -1]
+            gains = move_gains(transitions, classes[places], after, before, doubled)[:, 1:]
+            improves = gains.max(axis=1) > 1e-9
+            classes[places[improves]] = 1 + gains.argmax(axis=1)[improves]
+        yield pa.record_batch({"block": [block["block"]], "classes": [_pack(classes)]})
+
+
+def _list_symbols(batches: Iterable[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    for block in _rows(batches):
+        classes = _unpack(block["classes"]).astype(np.int64)
+        symbols = block["block"] + blocks * np.arange(len(classes))
+        yield pa.record_batch({"symbol": symbols, "label": classes})

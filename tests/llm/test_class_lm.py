@@ -4,7 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pytest
@@ -75,6 +75,73 @@ def test_classes_follow_a_planted_grammar_and_probabilities_sum_to_one(spark):
     assert dict(scores)[2] > dict(scores)[3] + 3
 
 
+def test_each_of_many_words_gets_the_class_of_its_own_contexts(spark):
+    """All these words end alike, so only their neighbours tell the two kinds apart."""
+    frames = ["the {} sleeps", "we {} it"]
+    words = [f"w{n:05}zz" for n in range(20_000)] + ["n" * 70 + "zz", "v" * 70 + "zz"]
+    texts = [" ".join([frames[n % 2].format(word)] * 10) for n, word in enumerate(words)]
+    model = train_class_model(documents(spark, texts), sweeps=4, broadcast_words=100)
+
+    def scores(shift: int) -> np.ndarray:
+        probes = [frames[(n + shift) % 2].format(word) for n, word in enumerate(words)]
+        return np.array(values(score_texts(documents(spark, probes), model), "doc_id", "score"))
+
+    assert ((scores(0) - scores(1))[:, 1] < 1).sum() == 0
+
+
+def test_joined_words_give_the_same_exact_model_as_broadcast_ones(spark):
+    source = random.Random(2)
+    words = ["long" * 20, "é", *(f"w{n}" for n in range(200))]
+    weights = [1 / (n + 3) for n in range(len(words))]
+    texts = [" ".join(source.choices(words, weights, k=n % 30)) for n in range(200)]
+    docs = documents(spark, texts)
+    broadcast = train_class_model(docs, class_count=6, sweeps=2)
+    joined = train_class_model(docs, class_count=6, sweeps=2, broadcast_words=5)
+    labels = dict(values(joined.vocabulary, "word", "label"))
+    assert labels == dict(values(broadcast.vocabulary, "word", "label"))
+    counts = Counter(token for text in texts for token in tokens(text))
+    assert all((labels[token.decode()] is None) == (count < 10) for token, count in counts.items())
+
+    endings = joined.classes[joined.clustered :]
+
+    def class_of(token: bytes) -> int:
+        label = labels[token.decode()]
+        return endings[int.from_bytes(token[-2:], "little") % 509] if label is None else label
+
+    steps = [list(pairwise([b"", *tokens(text)])) for text in texts]
+    transitions = np.zeros((6, 6))
+    for previous, token in chain(*steps):
+        transitions[class_of(previous), class_of(token)] += 1
+    slots = np.bincount([*map(class_of, counts), *endings], minlength=6)
+    sizes = transitions.sum(axis=0) + 0.1 * slots
+    smoothed = transitions + (transitions > 0).sum(axis=1, keepdims=True) * sizes / sizes.sum()
+
+    def probability(previous: bytes, token: bytes) -> float:
+        row, label = smoothed[class_of(previous)], class_of(token)
+        return row[label] / row.sum() * (counts[token] + 0.1) / sizes[label]
+
+    expected = [sum(math.log10(probability(*step)) for step in text) for text in steps]
+    for model in (broadcast, joined):
+        scores = values(score_texts(docs, model), "doc_id", "score")
+        assert [score for _, score in scores] == pytest.approx(expected, rel=1e-9)
+
+
+def test_move_gains_of_many_symbols_equal_recounting():
+    bigrams = np.random.default_rng(1).integers(0, 4, (7, 7)).astype(float)
+    bigrams += bigrams.T + 5 * np.roll(np.eye(7), 1, axis=1)
+    classes, others = np.array([0, 1, 1, 2, 2, 3, 1]), bigrams * (1 - np.eye(7))
+    members = np.eye(5)[classes]
+    transitions = members.T @ bigrams @ members
+
+    gains = move_gains(
+        transitions, classes, others @ members, others.T @ members, bigrams.diagonal()
+    )
+    for (symbol, target), gain in np.ndenumerate(gains):
+        moved = np.eye(5)[np.where(np.arange(7) == symbol, target, classes)]
+        change = log_likelihood(moved.T @ bigrams @ moved) - log_likelihood(transitions)
+        assert gain == pytest.approx(change, abs=1e-9)
+
+
 def test_move_gains_equal_recounting():
     bigrams = np.random.default_rng(0).integers(0, 9, (7, 7)).astype(float)
     bigrams += bigrams.T
