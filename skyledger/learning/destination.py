@@ -2,24 +2,24 @@
 
 The model is a mixture of counts. Earlier flights vote for their destination in every context that
 they share with the departure, and a narrow context, such as the same callsign from the same
-airport, outweighs a broad one.
+airport, outweighs a broad one. A context's votes are one map, so a departure stays one row however
+many destinations there are.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import carrier_code
-from skyledger.runtime import broadcast_if_small
+from skyledger.runtime import broadcast_if_small, materialize
 
 # The columns of each context, and its weight. The empty context holds all flights.
-_CONTEXTS = (
-    (("callsign", "origin_airport"), 20.0),
-    (("icao24", "origin_airport"), 1.0),
-    (("carrier_code", "origin_airport"), 1.0),
-    (("origin_airport",), 1.0),
-    (("icao24",), 0.3),
-    ((), 0.01),
-)
+_NARROW_CONTEXTS = {
+    "by_callsign": (("callsign", "origin_airport"), 20.0),
+    "by_aircraft_here": (("icao24", "origin_airport"), 1.0),
+    "by_aircraft": (("icao24",), 0.3),
+    "by_carrier": (("carrier_code", "origin_airport"), 1.0),
+}
+_CONTEXTS = _NARROW_CONTEXTS | {"by_origin": (("origin_airport",), 1.0), "overall": ((), 0.01)}
 
 
 def predict_destinations(training: DataFrame, departures: DataFrame, top: int = 3) -> DataFrame:
@@ -28,45 +28,79 @@ def predict_destinations(training: DataFrame, departures: DataFrame, top: int =
     Only the aircraft, callsign and origin of a departure are read. Without training flights there
     are no rows.
     """
-    in_context = F.sum("count").over(Window.partitionBy("context"))
-    votes = (
-        _in_contexts(training, "dest_airport")
-        .groupBy("context", "weight", "dest_airport")
-        .count()
-        .select(
-            "context",
-            "dest_airport",
-            (F.col("weight") * F.col("count") / (in_context + 1)).alias("vote"),
-        )
+    # Narrow votes only add, so an airport without any can win only as a favourite of the origin or
+    # of all flights. One of the latter may be the origin itself.
+    overall = _tally(training, "overall").where(F.size("overall") > 0)
+    by_vote = F.transform(
+        F.map_entries("overall"), lambda vote: F.struct(-vote.value, vote.key.alias("airport"))
     )
-    # A flight between two airports cannot end at its origin, so that comes last.
-    preference = F.struct(
-        F.col("dest_airport") == F.col("origin_airport"), -F.col("votes"), "dest_airport"
+    favourites = F.slice(F.sort_array(by_vote), 1, top + 1)["airport"]
+    overall = F.broadcast(materialize(overall.withColumn("favourites", favourites)))
+    local = _likeliest(F.map_keys("by_origin"), F.array("by_origin", "overall"), top)["airport"]
+    by_origin = (
+        _tally(training, "by_origin")
+        .crossJoin(overall)
+        .select("origin_airport", "by_origin", local.alias("local_favourites"))
     )
-    ranking = F.sort_array(F.collect_list(preference))["dest_airport"]
+
+    named = F.concat(F.transform("narrow", F.map_keys), F.array("local_favourites", "favourites"))
+    candidates = F.array_distinct(F.flatten(F.array_compact(named)))
+    broad = F.flatten(F.array_repeat(F.array("by_origin", "overall"), F.col("copies")))
+    likeliest = _likeliest(candidates, F.concat("narrow", broad), top)
+    ranking = F.sort_array(F.flatten(F.collect_list("likeliest")))["airport"]
     return (
-        _in_contexts(departures, "flight_id", "origin_airport")
-        .join(broadcast_if_small(votes), "context")
-        .groupBy("flight_id", "origin_airport", "dest_airport")
-        .agg(F.sum("vote").alias("votes"))
+        _with_narrow_votes(training, departures)
+        .join(broadcast_if_small(by_origin, F.size("by_origin")), "origin_airport", "left")
+        .crossJoin(overall)
+        .select("flight_id", likeliest.alias("likeliest"))
         .groupBy("flight_id")
         .agg(F.slice(ranking, 1, top).alias("predicted_airports"))
     )
 
 
-def _in_contexts(flights: DataFrame, *columns: str) -> DataFrame:
-    """Repeat ``columns`` of each flight for every ``context`` whose values it has."""
+def _tally(training: DataFrame, context: str) -> DataFrame:
+    """Per known value of a context's columns, a map from destination to vote under its name."""
+    names, weight = _CONTEXTS[context]
+    flights = training.withColumn("carrier_code", carrier_code())
+    for name in names:
+        flights = flights.where(F.col(name) != "")
+    entry = F.when(F.isnotnull("dest_airport"), F.struct("dest_airport", "count"))
+    counts = F.map_from_entries(F.collect_list(entry))
+    votes = F.transform_values("counts", lambda _, count: weight * count / (F.col("flights") + 1))
+    return (
+        flights.groupBy(*names, "dest_airport")
+        .count()
+        .groupBy(*names)
+        .agg(counts.alias("counts"), F.sum("count").alias("flights"))
+        .select(*names, votes.alias(context))
+    )
 
-    def context(number: int, names: tuple[str, ...], weight: float) -> Column:
-        is_known = F.lit(True)
-        for name in names:
-            is_known &= F.col(name) != ""
-        key = F.when(is_known, F.xxhash64(F.lit(number), *names))
-        return F.struct(key.alias("context"), F.lit(weight).alias("weight"))
 
-    contexts = F.array(*(context(number, *entry) for number, entry in enumerate(_CONTEXTS)))
-    return (
-        flights.withColumn("carrier_code", carrier_code())
-        .select(*columns, F.inline(contexts))
-        .where(F.isnotnull("context"))
+def _with_narrow_votes(training: DataFrame, departures: DataFrame) -> DataFrame:
+    """Per flight and origin, the tallies of the ``narrow`` contexts of all its ``copies``."""
+    rows = departures.select("flight_id", "icao24", "callsign", "origin_airport")
+    rows = rows.withColumn("carrier_code", carrier_code())
+    for context, (names, _) in _NARROW_CONTEXTS.items():
+        tally = broadcast_if_small(_tally(training, context), F.size(context))
+        rows = rows.join(tally, list(names), "left")
+    tallies = F.flatten(F.collect_list(F.array(*_NARROW_CONTEXTS)))
+    return rows.groupBy("flight_id", "origin_airport").agg(
+        tallies.alias("narrow"), F.count("*").cast("int").alias("copies")
     )
+
+
+def _likeliest(candidates: Column, tallies: Column, top: int) -> Column:
+    """The ``top`` candidates by their votes in ``tallies``, as sort keys ending in ``airport``."""
+
+    def preference(airport: Column) -> Column:
+        def add(votes: Column, tally: Column) -> Column:
+            return votes + F.coalesce(F.try_element_at(tally, airport), F.lit(0.0))
+
+        # A flight between two airports cannot end at its origin, so that comes last.
+        return F.struct(
+            (airport == F.col("origin_airport")).alias("is_origin"),
+            (-F.aggregate(tallies, F.lit(0.0), add)).alias("doubt"),
+            airport.alias("airport"),
+        )
+
+    return F.slice(F.sort_array(F.transform(candidates, preference)), 1, top)

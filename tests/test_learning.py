@@ -1,6 +1,8 @@
 """The models beat simple baselines on held-out data, and never see what they predict."""
 
 import random
+from collections import Counter
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -20,6 +22,7 @@ from skyledger.queries import models
 from skyledger.queries.traffic import MOVEMENT_SERIES_SQL
 from tests.builders import NAN, NOON, airports, cruise, flight, flights, report, states, values
 from tests.comparison import run_sql
+from tests.tasks import most_rows_in_a_task
 
 DAY = 86_400
 
@@ -88,6 +91,52 @@ def test_an_unseen_departure_gets_all_known_destinations(spark):
     assert predict_destinations(training.where("false"), departures).isEmpty()
 
 
+def test_destinations_equal_summing_the_votes_of_every_airport(spark):
+    source, codes = random.Random(3), [f"Q{n:03}" for n in range(25)]
+
+    def draw(aircraft: int, origins: int) -> tuple:
+        callsign = source.choice([None, "", f"QA{source.randrange(9)}{source.randrange(3)}"])
+        return f"a{source.randrange(aircraft)}", callsign, source.choice([None, *codes[:origins]])
+
+    def contexts(address, callsign, origin) -> list[tuple]:
+        carrier = callsign and callsign[:3]
+        return [(callsign, origin), (address, origin), (address,), (carrier, origin), (origin,), ()]
+
+    earlier = [(*draw(80, 20), min(source.choices(codes, k=2))) for _ in range(150)]
+    later = [(f"z_{n % 180:03}", *draw(160, 25)) for n in range(200)]
+    later += [("z_000", "a1", "QA11", later[0][3]), later[1]]
+    votes = {flight_id: Counter() for flight_id, *_ in later}
+    for flight_id, *seen in later:
+        for number, weight in enumerate([20, 1, 0.3, 1, 1, 0.01]):
+            if all(context := contexts(*seen)[number]):
+                ends = Counter(end for *was, end in earlier if contexts(*was)[number] == context)
+                for end, count in ends.items():
+                    votes[flight_id][seen[2], end] += weight * count / (ends.total() + 1)
+    expected = []
+    for flight_id, tally in votes.items():
+        ranking = sorted(
+            (origin is not None, end == origin, -vote, end) for (origin, end), vote in tally.items()
+        )
+        expected.append((flight_id, [end for *_, end in ranking[:3]]))
+
+    columns = "icao24 string, callsign string, origin_airport string"
+    training = spark.createDataFrame(earlier, f"{columns}, dest_airport string")
+    departures = spark.createDataFrame(later, f"flight_id string, {columns}")
+    found = predict_destinations(training, departures)
+    assert values(found, "flight_id", "predicted_airports") == expected
+
+
+def test_departures_are_not_repeated_for_every_destination(spark):
+    rows = spark.range(1000).selectExpr(
+        "string(id) AS flight_id",
+        "string(id) AS icao24",
+        "string(id) AS callsign",
+        "'QHUB' AS origin_airport",
+        "concat('Q', id % 200) AS dest_airport",
+    )
+    assert most_rows_in_a_task(partial(predict_destinations, rows), rows) < 500
+
+
 def test_the_forecast_beats_repeating_last_week(spark, sample):
     series = run_sql(f"{MOVEMENT_SERIES_SQL} ORDER BY ALL", sample.folder).to_pandas()
     series["week_before"] = series.groupby("airport_icao").total_movements.shift(7)
