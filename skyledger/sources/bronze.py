@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.runtime import broadcast_if_small
 from skyledger.sources import files
 
 BRONZE_PARTITIONS = ("ingest_date", "ingest_hour")
@@ -42,7 +43,8 @@ def publish_states(
     """Copy one or several bronze folders, or one day of them, into few large files.
 
     The copy, or that day of it, then holds exactly their rows. Each partition replaces its earlier
-    copy, and one that they no longer have is overwritten with no rows.
+    copy, and one that they no longer have is overwritten with no rows. A run that fails may have
+    replaced some partitions already; running it again finishes the copy.
     """
     sources = [source] if isinstance(source, str) else source
     for folder in sources:
@@ -50,9 +52,10 @@ def publish_states(
         if inner.startswith(outer):
             raise ValueError(f"cannot publish {folder} to {target}: one contains the other")
     _require_batch_folder(spark, target)
-    states = reduce(DataFrame.unionByName, (scan_states(spark, at, ingest_date) for at in sources))
-    files.overwrite_partitions(states, target, BRONZE_PARTITIONS)
+    scans = [scan_states(spark, at, ingest_date) for at in sources]
+    files.merge_partitions(scans, target, BRONZE_PARTITIONS)
 
+    states = reduce(DataFrame.unionByName, scans)
     copied = scan_states(spark, target, ingest_date).select(*BRONZE_PARTITIONS).distinct()
     nothing = states.drop(*BRONZE_PARTITIONS).limit(0)
     for stale in copied.subtract(states.select(*BRONZE_PARTITIONS).distinct()).collect():
@@ -60,15 +63,28 @@ def publish_states(
 
 
 def partition_files(spark: SparkSession, bronze: str) -> DataFrame:
-    """Per partition of a bronze folder: its rows, its distinct rows and its data files."""
+    """Per partition of a bronze folder: its rows, its distinct rows and its data files.
+
+    Rows are compared in full only if they share their hash with another.
+    """
     states = scan_states(spark, bronze)
     sizes = states.groupBy(*BRONZE_PARTITIONS).agg(
         F.count("*").alias("row_count"), F.count_distinct("_metadata.file_name").alias("file_count")
     )
-    versions = states.distinct().groupBy(*BRONZE_PARTITIONS)
-    distinct = versions.agg(F.count("*").alias("distinct_rows"))
-    return sizes.join(distinct, list(BRONZE_PARTITIONS)).select(
-        *BRONZE_PARTITIONS, "row_count", "distinct_rows", "file_count"
+    hashed = states.withColumn("hash", F.xxhash64(*states.columns))
+    shared = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    repeats = (
+        hashed.join(broadcast_if_small(shared), "hash", "left_semi")
+        .groupBy(*hashed.columns)
+        .count()
+        .groupBy(*BRONZE_PARTITIONS)
+        .agg(F.sum(F.col("count") - 1).alias("repeats"))
+    )
+    distinct = (F.col("row_count") - F.coalesce("repeats", F.lit(0))).alias("distinct_rows")
+    return (
+        sizes.dropna(subset=BRONZE_PARTITIONS)
+        .join(repeats, list(BRONZE_PARTITIONS), "left")
+        .select(*BRONZE_PARTITIONS, "row_count", distinct, "file_count")
     )
 
 

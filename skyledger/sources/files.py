@@ -4,13 +4,22 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import reduce
+from itertools import batched
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.runtime import ADAPTIVE_EXECUTION, open_path, setting
+from skyledger.runtime import ADAPTIVE_EXECUTION, cores, open_path, setting
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Shuffling a partition of fewer stored bytes is cheaper than planning a scan just for it.
+_OWN_SCAN_BYTES = 1 << 20
+_MERGED_FILE_BYTES = 32 << 20
+_SCANS_PER_CORE = 4
+
 
 @contextmanager
 def compact_writer(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrameWriter]:
@@ -29,8 +38,50 @@ def compact_writer(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[Dat
 def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions of a Parquet folder that ``rows`` fall into, and leave the others."""
     with compact_writer(rows, partition_by) as writer:
-        dynamic = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        dynamic.partitionBy(*partition_by).parquet(folder)
+        _overwrite(writer, folder, partition_by)
+
+
+def merge_partitions(scans: Sequence[DataFrame], folder: str, partition_by: Sequence[str]) -> None:
+    """Like ``overwrite_partitions``, for file scans that are already partitioned the same way.
+
+    Only small partitions are shuffled. The files of any other are read by the tasks that write its
+    copy, which never has more files than they were. Those partitions are replaced group by group.
+    """
+    spark, rows = scans[0].sparkSession, reduce(DataFrame.unionByName, scans)
+    partition = F.struct(*partition_by).cast("string")
+    stored = (
+        scan.select(partition.alias("name"), "_metadata.file_path", "_metadata.file_size")
+        for scan in scans
+    )
+    size, in_folder = F.sum("file_size"), F.col("file_path").contains(f"/{partition_by[-1]}=")
+    found = (
+        reduce(DataFrame.union, (listed.distinct() for listed in stored))
+        .groupBy("name")
+        .agg(
+            size.alias("size"),
+            F.least(F.count("*"), F.ceil(size / _MERGED_FILE_BYTES)).alias("files"),
+            F.every(in_folder).alias("in_folders"),
+        )
+        .collect()
+    )
+    # Files outside partition folders would be read again by every scan.
+    can_prune = all(part.in_folders for part in found)
+    large = [part for part in found if can_prune and part.size >= _OWN_SCAN_BYTES]
+    is_large = partition.isin([part.name for part in large])
+    overwrite_partitions(rows.where(~is_large), folder, partition_by)
+    with (
+        # Otherwise Spark runs scans of one task each in a single task, and compiles each anew.
+        setting(spark, "spark.sql.unionOutputPartitioning", False),
+        setting(spark, "spark.sql.codegen.useIdInClassName", False),
+    ):
+        for group in batched(sorted(large, key=itemgetter("size")), _SCANS_PER_CORE * cores(spark)):
+            merged = (rows.where(partition == part.name).coalesce(part.files) for part in group)
+            _overwrite(reduce(DataFrame.union, merged).write, folder, partition_by)
+
+
+def _overwrite(writer: DataFrameWriter, folder: str, partition_by: Sequence[str]) -> None:
+    dynamic = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    dynamic.partitionBy(*partition_by).parquet(folder)
 
 
 def partition_folder(table: str, values: Mapping[str, date | int | None]) -> str:

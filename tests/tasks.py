@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.runtime import setting
 
@@ -25,3 +25,16 @@ def most_rows_in_a_task(operator: Callable[[DataFrame], DataFrame], rows: DataFr
                 if task.taskMetrics().isDefined():
                     most = max(most, task.taskMetrics().get().shuffleReadMetrics().recordsRead())
     return most
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many bytes all its stages wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)

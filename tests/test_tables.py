@@ -12,6 +12,7 @@ from skyledger.sources.bronze import append_states, partition_files, publish_sta
 from skyledger.sources.tables import DuplicateKeyError, Layout
 from tests.builders import MIDNIGHT, NAN, NOON, report, states, table, values
 from tests.comparison import assert_same_rows
+from tests.tasks import shuffled_bytes
 
 LAYOUT = Layout(schema(id=STRING, day=DATE, value=INT), partition_by=("day",), key=("id",))
 MON, TUE, WED = (date(2025, 3, day) for day in (10, 11, 12))
@@ -121,3 +122,34 @@ def test_publishing_again_drops_what_the_source_has_lost(spark, tmp_path):
     assert_same_rows(scan_states(spark, published), states(spark, [kept, next_day]))
     publish_states(spark, after, published)
     assert_same_rows(scan_states(spark, published), states(spark, [kept]))
+
+
+def test_large_partitions_are_published_and_counted_without_shuffling_their_rows(spark, tmp_path):
+    first, second, published = (str(tmp_path / name) for name in ("first", "second", "published"))
+    hours = states(spark, [report(NOON), report(NOON + 3600), report(NOON + 7200)])
+    hours = hours.withColumn("ingest_hour", F.nullif("ingest_hour", F.lit(14)))
+    sensors = F.expr("transform(sequence(1, 200), n -> hash(id, n))")
+    busy = spark.range(600).crossJoin(hours).withColumn("sensors", sensors)
+    for squawk, source in (("1000", first), ("2000", first), ("3000", second)):
+        append_states(busy.withColumn("squawk", F.lit(squawk)), source)
+    append_states(states(spark, [report(NOON), report(NOON), report(NOON - 3600)]), second)
+    stored, partitions = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")), []
+
+    def publish_twice_and_count() -> None:
+        for _ in range(2):
+            publish_states(spark, [first, second], published)
+        partitions.extend(sorted(partition_files(spark, published).collect()))
+
+    assert shuffled_bytes(spark, publish_twice_and_count) < stored / 10
+    assert partitions == [(MON, 11, 1, 1, 1), (MON, 12, 1802, 1801, 1), (MON, 13, 1800, 1800, 1)]
+    both = scan_states(spark, first).union(scan_states(spark, second))
+    copy = scan_states(spark, published)
+    assert copy.exceptAll(both).isEmpty() and both.exceptAll(copy).isEmpty()
+
+
+def test_rows_that_only_share_their_hash_are_distinct(spark, tmp_path):
+    """Spark's hash passes over nulls, so it cannot tell which of two columns holds a value."""
+    alike = [report(velocity=1.0, true_track=None), report(velocity=None, true_track=1.0)]
+    equal = [report(velocity=speed) for speed in (NAN, NAN, None, None, 0.0, -0.0)]
+    append_states(states(spark, alike + equal), str(tmp_path))
+    assert partition_files(spark, str(tmp_path)).collect() == [(MON, 12, 8, 5, 1)]
