@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 8 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
@@ -27,6 +28,18 @@ def text_values(texts: pa.Array) -> Iterator[str]:
     return (data.decode(errors="replace") for data in utf8_values(texts))
 
 
+def pack_runs(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The raw bytes of each run of numbers. Spark copies those whole, but a list item by item."""
+    offsets = pa.array(np.append(starts, len(numbers)) * numbers.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def unpack_runs(runs: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of packed runs, one run after the other."""
+    return np.frombuffer(b"".join(runs.to_pylist()), kind)
+
+
 def batched_by_size[Item](items: Iterable[Item], size: Callable[[Item], int]) -> Iterator[list]:
     """Gather items into lists, closing each once it holds ``CHUNK_BYTES``."""
     batch, held = [], 0

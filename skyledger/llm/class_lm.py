@@ -19,10 +19,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import batched_by_size, text_chunks
+from skyledger.llm.batches import (
+    ARROW_BATCH_BYTES,
+    batched_by_size,
+    pack_runs,
+    text_chunks,
+    unpack_runs,
+)
 from skyledger.llm.exchange import cluster_symbols
 from skyledger.llm.frames import add_position
-from skyledger.runtime import without_working_tables, write_out
+from skyledger.runtime import setting, without_working_tables, write_out
 
 END = ""
 
@@ -31,6 +37,10 @@ _ENDINGS = 509
 _MAX_FREQUENT_WORD_BYTES = 64
 # Pairs are summed in one bucket per so many tokens of the corpus.
 _BUCKET_TOKENS = 1 << 20
+# Rows of so many summed pairs are few, yet a whole Arrow batch of them stays small.
+_ROW_PAIRS = 32
+# Just under a chunk of texts, so that a task holds no more than it works on.
+_TEXT_BATCH_BYTES = 7 << 20
 
 _RARE_TOKEN = "word string, next_word string, before long, own long, after long"
 _RARE_TOKENS = f"array<struct<{_RARE_TOKEN}>>"
@@ -76,7 +86,8 @@ def train_class_model(
     if class_count < 2 or smoothing <= 0:
         raise ValueError("a model needs two classes and some smoothing")
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
-    vocabulary = write_out(_summed(texts.mapInArrow(_count_words, "word string, count long")))
+    with setting(docs.sparkSession, ARROW_BATCH_BYTES, _TEXT_BATCH_BYTES):
+        vocabulary = write_out(_summed(texts.mapInArrow(_count_words, "word string, count long")))
     frequent = _most_frequent(vocabulary, broadcast_words)
     is_common = frequent["count"].to_numpy()[1:] >= min_clustered_count
     clustered = 1 + int(is_common.sum())
@@ -88,7 +99,8 @@ def train_class_model(
 
     sent_symbols = np.append(np.arange(clustered), np.arange(first_ending, symbol_count))
     tokens, types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    bigrams = _count_bigrams(texts, own_words, frequent, sent_symbols, symbol_count, tokens)
+    with setting(docs.sparkSession, ARROW_BATCH_BYTES, _TEXT_BATCH_BYTES):
+        bigrams = _count_bigrams(texts, own_words, frequent, sent_symbols, symbol_count, tokens)
     labels, transitions = cluster_symbols(bigrams, symbol_count, class_count, sweeps)
     sent = labels.where(~F.col("symbol").between(clustered, first_ending - 1)).toArrow()
     classes = sent.sort_by("symbol")["label"].to_numpy()
@@ -121,7 +133,8 @@ def score_texts(
         f"id {dict(rows.dtypes)['id']}, text_hash long, n_tokens long, n_known long, "
         f"log_counts double, log_steps double, rare {_RARE_TOKENS}",
     )
-    scored, key = write_out(scored), F.struct("id", "text_hash").alias("key")
+    with setting(docs.sparkSession, ARROW_BATCH_BYTES, _TEXT_BATCH_BYTES):
+        scored, key = write_out(scored), F.struct("id", "text_hash").alias("key")
     rare = _look_up(scored.select(key, F.inline("rare")), model.vocabulary).select(
         "key",
         F.col("count").isNotNull().cast("long").alias("n_known"),
@@ -195,14 +208,11 @@ def _count_bigrams(
     rare = write_out(texts.mapInArrow(partial(_list_rare, known=known), _RARE_TOKEN))
     rare = _look_up(rare, own_words.selectExpr("word", "symbol AS label"))
     sizes = {"symbol_count": symbol_count, "buckets": 1 + token_count // _BUCKET_TOKENS}
-    schema = "bucket long, pairs array<long>, counts array<int>"
+    schema = "bucket long, pairs binary, counts binary"
     pieces = texts.mapInArrow(partial(_count_frequent_pairs, known=known, **sizes), schema).union(
         rare["before", "own", "after"].mapInArrow(partial(_count_rare_pairs, **sizes), schema)
     )
-    pairs = pieces.groupBy("bucket").applyInArrow(_sum_bucket, "pair long, count long")
-    return pairs.selectExpr(
-        f"pair div {symbol_count} AS left", f"pair % {symbol_count} AS right", "count"
-    )
+    return pieces.groupBy("bucket").applyInArrow(_sum_bucket, "pairs binary, counts binary")
 
 
 def _look_up(rare: DataFrame, words: DataFrame) -> DataFrame:
@@ -256,6 +266,8 @@ def _tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
             texts = batch["text"][chunk].cast(pa.string()).fill_null("")
             spaced = pc.binary_join_element_wise(pc.ascii_lower(texts), " ", "")
             yield batch[chunk], pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
+    # The worker goes on to numpy steps, which cannot reuse what Arrow's allocator keeps.
+    pa.default_memory_pool().release_unused()
 
 
 def _ranks(words: pa.Array, known: pa.Array) -> np.ndarray:
@@ -316,18 +328,18 @@ def _count_by_bucket(pairs: np.ndarray, buckets: int) -> pa.RecordBatch:
     bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
     order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
     used = np.flatnonzero(sizes)
-    per_bucket = partial(pa.ListArray.from_arrays, np.append(0, np.cumsum(sizes[used])))
+    per_bucket = partial(pack_runs, starts=(np.cumsum(sizes) - sizes)[used])
     columns = [used, per_bucket(pairs[order]), per_bucket(counts[order].astype(np.int32))]
     return pa.record_batch(columns, ["bucket", "pairs", "counts"])
 
 
 def _sum_bucket(pieces: pa.Table) -> pa.Table:
-    pairs = pieces["pairs"].combine_chunks().flatten().to_numpy()
-    counts = pieces["counts"].combine_chunks().flatten().to_numpy()
+    pairs, counts = unpack_runs(pieces["pairs"], np.int64), unpack_runs(pieces["counts"], np.int32)
     order = np.argsort(pairs)
     starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
     totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
-    return pa.table({"pair": pairs[order[starts]], "count": totals})
+    per_row = partial(pack_runs, starts=np.arange(0, len(totals), _ROW_PAIRS))
+    return pa.table({"pairs": per_row(pairs[order[starts]]), "counts": per_row(totals)})
 
 
 def _list_rare(batches: Iterable[pa.RecordBatch], known: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -5,24 +5,32 @@ sweep, half of the symbols each look for the class in which the corpus would be
 alone moved. Moving only half of them at a time keeps them from chasing each other.
 
 Symbols are dealt out to blocks in turn. The classes are a table with a row per block, and the
-bigrams one with a row, or tile, per pair of blocks. A sweep joins the two, and only the counts of
-class after class go to every task. More symbols or bigrams make more blocks, not larger ones.
+bigrams one with a row, or tile, per pair of blocks. A sweep joins the two. While the classes are
+few enough to broadcast, the tiles are summed where they are stored; beyond that they are shuffled,
+with the same result. More symbols or bigrams make more blocks, not larger ones.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import CHUNK_BYTES, batched_by_size
+from skyledger.llm.batches import ARROW_BATCH_BYTES, batched_by_size, pack_runs, unpack_runs
 from skyledger.runtime import setting, without_working_tables, write_out
 
 _BLOCK_SYMBOLS = 1 << 13
 _TILE_BIGRAMS = 1 << 19
+# With up to 256 classes, a symbol's class takes one byte.
+_BROADCAST_SYMBOLS = 1 << 25
+# A tile or a block is one large row, so sweeps read and pass on only a few at a time.
+_SWEEP_BATCH_ROWS = 8
+_SWEEP_BATCH_BYTES = 1 << 20
 # So many symbols' gains fit in the processor's cache.
 _MOVES_AT_ONCE = 1024
 
@@ -34,21 +42,24 @@ def cluster_symbols(
 ) -> tuple[DataFrame, np.ndarray]:
     """The ``label`` of the class of each ``symbol``, and how often each class follows each other.
 
-    ``bigrams`` has a row of ``left``, ``right`` and ``count`` per pair of symbols. The likeliest
-    assignment of any sweep is returned.
+    ``bigrams`` has ``pairs`` and their ``counts`` as packed runs of 64-bit integers. A pair of
+    symbols occurs once, as ``left * symbol_count + right``. The likeliest assignment of any sweep
+    is returned.
     """
-    tiles_a_side = math.sqrt(bigrams.count() / _TILE_BIGRAMS)
+    bigram_count = bigrams.selectExpr("sum(octet_length(counts) div 8)").first()[0] or 0
+    tiles_a_side = math.sqrt(bigram_count / _TILE_BIGRAMS)
     blocks = math.ceil(max(symbol_count / _BLOCK_SYMBOLS, tiles_a_side))
-    tiles, tried = _tiles(bigrams, blocks), []
+    tiles, tried = _tiles(bigrams, symbol_count, blocks), []
+    broadcast = symbol_count <= _BROADCAST_SYMBOLS
 
-    @F.udf("binary")
-    def first_classes(block):
-        symbols = np.arange(block, symbol_count, blocks)
-        return _pack(np.where(symbols == 0, 0, 1 + (symbols - 1) % (class_count - 1)))
+    def first_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _rows(batches):
+            symbols = np.arange(block["block"], symbol_count, blocks)
+            classes = np.where(symbols == 0, 0, 1 + (symbols - 1) % (class_count - 1))
+            yield pa.RecordBatch.from_pylist([block | {"classes": _pack(classes)}])
 
     def measure(classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
-        with setting(tiles.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", CHUNK_BYTES):
-            contexts = write_out(_contexts(tiles, classes, class_count))
+        contexts = write_out(_contexts(tiles, classes, class_count, broadcast))
         transitions = _transitions(contexts, class_count)
         tried.append((classes, transitions))
         return contexts.drop("transitions"), transitions
@@ -58,11 +69,15 @@ def cluster_symbols(
         contexts, transitions = measure(classes)
         return contexts.mapInArrow(partial(_move, transitions=transitions, sweep=sweep), _CLASSES)
 
-    numbers = bigrams.sparkSession.range(blocks).toDF("block")
-    classes = write_out(numbers.withColumn("classes", first_classes("block")))
-    for sweep in range(sweeps):
-        classes = exchange(classes, sweep)
-    measure(classes)
+    spark = bigrams.sparkSession
+    classes = write_out(spark.range(blocks).toDF("block").mapInArrow(first_classes, _CLASSES))
+    with (
+        setting(spark, "spark.sql.parquet.columnarReaderBatchSize", _SWEEP_BATCH_ROWS),
+        setting(spark, ARROW_BATCH_BYTES, _SWEEP_BATCH_BYTES),
+    ):
+        for sweep in range(sweeps):
+            classes = exchange(classes, sweep)
+        measure(classes)
     classes, transitions = max(tried, key=lambda assignment: log_likelihood(assignment[1]))
     labels = classes.mapInArrow(partial(_list_symbols, blocks=blocks), "symbol long, label long")
     return write_out(labels), transitions
@@ -144,76 +159,99 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(number, 1).to_pylist()
 
 
-def _tiles(bigrams: DataFrame, blocks: int) -> DataFrame:
+def _tiles(bigrams: DataFrame, symbol_count: int, blocks: int) -> DataFrame:
     """Each tile twice: for its left symbols as ``side`` 0, and for its right ones as side 1.
 
     ``places`` are those symbols' positions in ``block``, and ``others`` their neighbours' positions
-    in ``other_block``.
+    in ``other_block``. The tiles of a ``block`` are stored one after the other.
     """
-    cut = partial(_cut_into_tiles, blocks=blocks)
-    tiles = write_out(
-        bigrams.mapInArrow(cut, "row long, column long, cells array<int>, counts array<long>")
+    cut = partial(_cut_into_tiles, symbol_count=symbol_count, blocks=blocks)
+    sides = "stack(2, 0, row, lefts, column, rights, 1, column, rights, row, lefts)"
+    return write_out(
+        bigrams.mapInArrow(cut, "row long, column long, cells binary, counts binary")
         .groupBy("row", "column")
         .applyInArrow(
             _merge_tile, "row long, column long, lefts binary, rights binary, counts binary"
         )
+        .selectExpr(f"{sides} AS (side, block, places, other_block, others)", "counts")
+        .repartition("block")
+        .sortWithinPartitions("block")
     )
-    sides = "stack(2, 0, row, lefts, column, rights, 1, column, rights, row, lefts)"
-    return tiles.selectExpr(f"{sides} AS (side, block, places, other_block, others)", "counts")
 
 
-def _cut_into_tiles(batches: Iterable[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
-    for gathered in batched_by_size(batches, lambda batch: batch.nbytes):
+def _cut_into_tiles(
+    batches: Iterable[pa.RecordBatch], symbol_count: int, blocks: int
+) -> Iterator[pa.RecordBatch]:
+    # A pair is taken apart into four numbers, so its bytes count twice.
+    for gathered in batched_by_size(batches, lambda batch: 2 * batch.nbytes):
         bigrams = pa.Table.from_batches(gathered)
-        lefts, rows = np.divmod(bigrams["left"].to_numpy(), blocks)
-        rights, columns = np.divmod(bigrams["right"].to_numpy(), blocks)
+        lefts, rights = np.divmod(unpack_runs(bigrams["pairs"], np.int64), symbol_count)
+        lefts, rows = np.divmod(lefts, blocks)
+        rights, columns = np.divmod(rights, blocks)
         tiles, cells = rows * blocks + columns, (lefts * _BLOCK_SYMBOLS + rights).astype(np.int32)
         order = np.argsort(tiles)
         starts = np.flatnonzero(np.diff(tiles[order], prepend=-1))
-        per_tile = partial(pa.ListArray.from_arrays, np.append(starts, len(order)))
+        per_tile = partial(pack_runs, starts=starts)
         yield pa.record_batch(
             {
                 "row": rows[order[starts]],
                 "column": columns[order[starts]],
                 "cells": per_tile(cells[order]),
-                "counts": per_tile(bigrams["count"].to_numpy()[order]),
+                "counts": per_tile(unpack_runs(bigrams["counts"], np.int64)[order]),
             }
         )
 
 
 def _merge_tile(pieces: pa.Table) -> pa.Table:
-    cells = pieces["cells"].combine_chunks().flatten().to_numpy()
-    counts = pieces["counts"].combine_chunks().flatten().to_numpy()
-    # Sorted places compress better in the shuffles of every sweep.
+    cells, counts = unpack_runs(pieces["cells"], np.int32), unpack_runs(pieces["counts"], np.int64)
+    # Sorted places compress better, and every sweep reads them.
     order = np.argsort(cells)
     lefts, rights = np.divmod(cells[order], _BLOCK_SYMBOLS)
     packed = {"lefts": [_pack(lefts)], "rights": [_pack(rights)], "counts": [_pack(counts[order])]}
     return pa.table({"row": pieces["row"][:1], "column": pieces["column"][:1], **packed})
 
 
-def _contexts(tiles: DataFrame, classes: DataFrame, class_count: int) -> DataFrame:
+def _contexts(tiles: DataFrame, classes: DataFrame, class_count: int, broadcast: bool) -> DataFrame:
     """Per block: its ``classes``, its ``contexts`` and its share of the ``transitions``.
 
     The contexts count, per symbol and side, the neighbours of each class and then the doublings.
     """
+    shape = (_BLOCK_SYMBOLS, 2, class_count + 1)
+
+    def label(tile: dict) -> dict:
+        others = _unpack(tile.pop("others"))
+        labels = _unpack(tile.pop("classes")).take(others)
+        if tile.pop("other_block") == tile["block"]:
+            labels = np.where(others == _unpack(tile["places"]), np.int64(class_count), labels)
+        return tile | {"labels": _pack(labels)}
+
+    def add(counts: np.ndarray, part: dict) -> None:
+        sides = 2 * _unpack(part["places"]).astype(np.int64) + part["side"]
+        cells = sides * (class_count + 1) + _unpack(part["labels"])
+        np.add.at(counts.reshape(-1), cells, _unpack(part["counts"]).astype(np.int64))
+
+    def combine(parts: Iterable[dict]) -> Iterator[dict]:
+        for block, run in groupby(parts, itemgetter("block")):
+            counts = np.zeros(shape, np.int64)
+            for part in run:
+                add(counts, part)
+            for side in np.flatnonzero(counts.any(axis=(0, 2))):
+                places, labels = np.nonzero(counts[:, side])
+                summed = {"places": _pack(places), "counts": _pack(counts[places, side, labels])}
+                yield {"side": side, "block": block, **summed, "labels": _pack(labels)}
 
     def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _rows(batches):
-            others = _unpack(tile.pop("others"))
-            labels = _unpack(tile.pop("classes")).take(others)
-            if tile.pop("other_block") == tile["block"]:
-                labels = np.where(others == _unpack(tile["places"]), np.int64(class_count), labels)
-            yield pa.RecordBatch.from_pylist([tile | {"labels": _pack(labels)}])
+        parts = map(label, _rows(batches))
+        for part in combine(parts) if broadcast else parts:
+            yield pa.RecordBatch.from_pylist([part])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((_BLOCK_SYMBOLS, 2, class_count + 1), np.int64)
+        counts = np.zeros(shape, np.int64)
         for part in _rows(batches):
             if part["classes"] is not None:
                 block = {"block": part["block"], "classes": part["classes"]}
                 continue
-            sides = 2 * _unpack(part["places"]).astype(np.int64) + part["side"]
-            cells = sides * (class_count + 1) + _unpack(part["labels"])
-            np.add.at(counts.reshape(-1), cells, _unpack(part["counts"]).astype(np.int64))
+            add(counts, part)
         own, transitions = _unpack(block["classes"]), np.zeros((class_count, class_count), np.int64)
         counts = counts[: len(own)]
         np.add.at(transitions, own, counts[:, 0, :-1])
@@ -221,8 +259,9 @@ def _contexts(tiles: DataFrame, classes: DataFrame, class_count: int) -> DataFra
         block |= {"contexts": _pack(counts), "transitions": transitions.ravel()}
         yield pa.RecordBatch.from_pylist([block])
 
+    strategy = "broadcast" if broadcast else "shuffle_hash"
     return (
-        tiles.join(classes.toDF("other_block", "classes").hint("shuffle_hash"), "other_block")
+        tiles.join(classes.toDF("other_block", "classes").hint(strategy), "other_block")
         .withColumn("side", F.col("side").cast("long"))
         .mapInArrow(classify, "side long, block long, places binary, counts binary, labels binary")
         .unionByName(classes, allowMissingColumns=True)

@@ -9,11 +9,12 @@ from itertools import chain, pairwise
 import numpy as np
 import pytest
 
-from skyledger.llm import queries
+from skyledger.llm import exchange, queries
 from skyledger.llm.class_lm import score_texts, train_class_model
 from skyledger.llm.exchange import log_likelihood, move_gains
 from tests.builders import values
 from tests.llm.corpus import documents, read_rows
+from tests.tasks import shuffled_bytes
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -126,6 +127,26 @@ def test_joined_words_give_the_same_exact_model_as_broadcast_ones(spark):
         assert [score for _, score in scores] == pytest.approx(expected, rel=1e-9)
 
 
+def test_sweeps_leave_bigrams_in_place_and_agree_with_shuffling_them(spark, monkeypatch):
+    source, words = random.Random(3), [f"w{n}" for n in range(600)]
+    docs = documents(spark, [" ".join(source.choices(words, k=1000)) for _ in range(200)])
+    monkeypatch.setattr(exchange, "_TILE_BIGRAMS", 30_000)
+    models = []
+
+    def train(sweeps: int) -> int:
+        return shuffled_bytes(
+            spark, lambda: models.append(train_class_model(docs, class_count=4, sweeps=sweeps))
+        )
+
+    counting, in_place = train(0), train(2)
+    assert in_place - counting < 100_000
+    monkeypatch.setattr(exchange, "_BROADCAST_SYMBOLS", 0)
+    assert train(2) - counting > 1_000_000
+    unswept, broadcast, shuffled = (values(model.vocabulary, "word", "label") for model in models)
+    assert unswept != broadcast == shuffled
+    assert (models[1].log_steps == models[2].log_steps).all()
+
+
 def test_move_gains_of_many_symbols_equal_recounting():
     bigrams = np.random.default_rng(1).integers(0, 4, (7, 7)).astype(float)
     bigrams += bigrams.T + 5 * np.roll(np.eye(7), 1, axis=1)
